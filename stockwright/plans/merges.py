@@ -1,0 +1,118 @@
+"""The stored tables that batch jobs merge into, each with its rule for which row wins.
+
+Every merge may be repeated, or given its inputs in any order, and leaves the same table.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockwright.functions.dates import moment
+from stockwright.functions.numbers import total
+from stockwright.operators import catalogue, stock_pages, suppliers
+from stockwright.operators.relational import last_per_key, skew_join
+from stockwright.operators.stock_pages import PULL_ORDER, STOCK_KEY
+from stockwright.settings import Settings
+from stockwright.sources.schemas import SCHEMAS
+from stockwright.sources.stored import StoredTable
+
+_ORIGIN = "fetched_at timestamp_ntz, download_id bigint, record_no int"
+
+
+def sales_lines_table(spark: SparkSession, folder: str) -> StoredTable:
+    """Sales order lines, each with the date of the export that supplied it."""
+    return StoredTable(spark, folder, SCHEMAS["so_lines"] + ", export_date date", ("order_ref",))
+
+
+def merge_sales_export(table: StoredTable, export: DataFrame, export_date: date) -> None:
+    """Replace whole orders, since lines have no key, unless a later export has supplied them."""
+    newer = table.read().where(F.col("export_date") > export_date).select("order_ref").distinct()
+    current = skew_join(export, newer, "order_ref", "left_anti")
+    table.upsert(current.withColumn("export_date", F.lit(export_date)), str(export_date))
+
+
+def branch_stock_table(spark: SparkSession, folder: str) -> StoredTable:
+    """Stock per code and branch, with the record of the pull that last set it."""
+    schema = f"code string, branch_id bigint, available double, outcome string, {_ORIGIN}"
+    return StoredTable(spark, folder, schema, STOCK_KEY)
+
+
+def start_branch_stock(table: StoredTable, branch_stock: DataFrame) -> None:
+    """Fill the table with a snapshot that is older than any pull."""
+    per_pair = branch_stock.where(F.isnotnull("code")).groupBy(*STOCK_KEY)
+    table.replace(per_pair.agg(total("available").alias("available"), F.lit("kept").alias("outcome")))
+
+
+def merge_stock_pulls(table: StoredTable, downloads: DataFrame) -> None:
+    """Set each pair to its last pulled figure, unless the table holds a newer one."""
+    pulled = stock_pages.latest_stock(stock_pages.stock_records(downloads))
+    stored = table.read().select(
+        *STOCK_KEY, F.col("outcome").alias("so_far"), F.struct(*PULL_ORDER).alias("set_by")
+    )
+    newer = pulled.join(stored, list(STOCK_KEY), "left").where(
+        F.isnull("set_by") | (F.struct(*PULL_ORDER) > F.col("set_by"))
+    )
+    outcome = F.expr("IF(so_far IN ('kept', 'updated'), 'updated', 'inserted')")
+    table.upsert(newer.withColumn("outcome", outcome))
+
+
+def price_history_table(spark: SparkSession, folder: str) -> StoredTable:
+    """Each code's prices on every export date, with the days that start a version marked.
+
+    The days inside a version are kept too: a late export may split it, and then they say where
+    the old price resumed.
+    """
+    schema = f"""
+        code string, export_date date, retail_price double, cost_price double, {_ORIGIN},
+        starts_version boolean, valid_to date"""
+    return StoredTable(spark, folder, schema, ("code", "export_date"))
+
+
+def merge_catalogue_exports(table: StoredTable, files: DataFrame) -> None:
+    """Work out the versions of the codes in these files again, and write the days that differ."""
+    arrived = catalogue.daily_prices(files)
+    known = table.read(matching=arrived.select("code").distinct())
+    candidates = arrived.unionByName(known.select(*arrived.columns))
+    marked = catalogue.mark_versions(last_per_key(candidates, table.key, catalogue.ARRIVAL_ORDER))
+    table.upsert(marked.select(*known.columns).subtract(known))
+
+
+def catalogue_table(spark: SparkSession, folder: str) -> StoredTable:
+    """A copy of the catalogue."""
+    return StoredTable(spark, folder, SCHEMAS["products"], ("code",))
+
+
+def message_log_table(spark: SparkSession, folder: str) -> StoredTable:
+    """Each change that a run has made to a product's stock message."""
+    schema = "changed_at timestamp_ntz, code string, old_message string, message string"
+    return StoredTable(spark, folder, schema, ("changed_at", "code"))
+
+
+def merge_stock_messages(
+    table: StoredTable, log: StoredTable, feeds: DataFrame, lookups: DataFrame, settings: Settings
+) -> DataFrame:
+    """Apply today's messages to the stored catalogue, and return this run's entries in the log.
+
+    The log is written first and the catalogue from it, so a stop in between loses no entry.
+    """
+    stored, now = table.read(), moment(settings.as_of)
+    changes = suppliers.message_changes(stored, feeds, lookups, settings)
+    log.upsert(changes.withColumn("changed_at", now))
+    logged = log.read().where(F.col("changed_at") == now)
+    outdated = stored.join(logged, "code").where("NOT stock_status_out <=> message")
+    table.upsert(outdated.withColumn("stock_status_out", F.col("message")))
+    return logged
+
+
+def stock_record_table(spark: SparkSession, folder: str) -> StoredTable:
+    """Records of stock pages, replaced page by page."""
+    schema = f"url string, {_ORIGIN}, code string, branch_id bigint, available double, problem string"
+    return StoredTable(spark, folder, schema, ("download_id",))
+
+
+def not_yet_in(table: StoredTable, downloads: DataFrame) -> DataFrame:
+    """The downloads of which the table holds no row."""
+    return downloads.join(table.read().select("download_id").distinct(), "download_id", "left_anti")

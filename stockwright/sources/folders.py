@@ -1,0 +1,68 @@
+"""Shared folders: where outputs and intermediate results go, and what is already there.
+
+Paths go through Hadoop's file system, so they may name HDFS or an object store.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stockwright.settings import Settings
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local session may leave that unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="stockwright-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, settings: Settings) -> str:
+    """The folder that the settings name for outputs, or else a new scratch folder."""
+    return settings.output_dir or scratch_folder(spark, "output")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a scratch table that outlives any executor.
+
+    This cuts the lineage of iterative jobs and lets several outputs share one result. Later joins
+    also see the table's real size. It is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    rows.write.parquet(folder)
+    file_system, path = _resolve(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to the folder ran to its end."""
+    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    return file_system.exists(marker)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder; none if it does not exist."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def _resolve(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location. PySpark has no Python API for them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
