@@ -22,12 +22,14 @@ def records(file_text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.regexp_replace(file_text, "\\A\ufeff", ""), F.lit(_RECORD), 0)
 
 
-def fields(record: ColumnOrName) -> Column:
-    """The raw fields of a record."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+def fields(record: Column) -> Column:
+    """The raw fields of a record. Most have no quotes, and a plain split is far cheaper."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def value(field: Column) -> Column:
     """A raw field without its quoting; null when empty. Nothing is trimmed."""
-    unquoted = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
+    inside = F.regexp_replace(F.regexp_extract(field, _QUOTED, 1), '""', '"')
+    unquoted = F.concat(inside, F.regexp_replace(field, rf"\A{_QUOTED}", ""))
     return empty_to_null(F.when(field.startswith('"'), unquoted).otherwise(field))

@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockwright.functions.columns import ColumnOrName, as_column, let
+from stockwright.functions.columns import ColumnOrName, let
 from stockwright.functions.text import WHITE_SPACE
 
 # Tags that never have content or a closing tag.
@@ -22,7 +22,7 @@ _VALUE = r"""=\s*+"[^"]*+"|=\s*+'[^']*+'|="""
 _ATTRIBUTES = rf"(?:[^>=]++|{_VALUE})*+"
 _UP_TO_CLASSES = rf"(?:[^>=\s]++|{_VALUE}|\s(?!(?i:class)\s*=))*+\s(?i:class)\s*=\s*"
 _NAME_END = r"(?=[\s/>])"
-_ANY_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>|<[!?][^>]*+>"
+_ANY_TAG = rf"<(?:/?[A-Za-z]{_ATTRIBUTES}|[!?][^>]*+)>"
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
 
 
@@ -31,33 +31,24 @@ def visible(page: ColumnOrName) -> Column:
     return F.regexp_replace(page, _HIDDEN, "")
 
 
-def after(markup: ColumnOrName, selector: str) -> Column:
-    """Everything after the first such element's opening tag; null if there is none."""
-    return F.get(F.split(markup, _opening_tag(selector), 2), 1)
+def element(markup: ColumnOrName, selector: str, flatten: bool = False) -> Column:
+    """The markup inside the first such element; null if there is none.
 
-
-def element(markup: ColumnOrName, selector: str) -> Column:
-    """The markup inside the first such element; null if there is none."""
-    rest = after(markup, selector)
-    if not selector.startswith("."):
-        return _content(rest, F.lit(selector.split(".")[0]))
-    return let(
-        F.regexp_extract(markup, _opening_tag(selector), 1),
-        lambda tag: F.when(tag.rlike(rf"(?i)\A(?:{VOID_TAGS})\z"), "").otherwise(
-            _content(rest, tag)
-        ),
-    )
+    With ``flatten``, inner elements of the same tag are reduced to their text.
+    """
+    found = F.regexp_extract(markup, _element_pattern(selector), 1)
+    return let(found, lambda each: _content(each, flatten))
 
 
 def elements(markup: ColumnOrName, selector: str) -> Column:
-    """The markup inside each such element, in document order. The selector must name a tag."""
-    rests = F.regexp_extract_all(markup, F.lit(_opening_tag(selector) + "(?s:(?=(.*)))"), 2)
-    return F.transform(rests, lambda rest: _content(rest, F.lit(selector.split(".")[0])))
+    """The markup inside each such element, in document order."""
+    found = F.regexp_extract_all(markup, F.lit(_element_pattern(selector)), 1)
+    return F.transform(found, lambda each: _content(each, flatten=False))
 
 
 def table_rows(markup: ColumnOrName) -> Column:
-    """The markup inside each row of the first table; null if there is no table."""
-    return _siblings(_flatten_inner_tables(element(markup, "table")), "tr")
+    """The markup inside each of the first table's own rows; null if there is no table."""
+    return _siblings(element(markup, "table", flatten=True), "tr")
 
 
 def row_cells(row: ColumnOrName) -> Column:
@@ -83,61 +74,56 @@ def text(markup: ColumnOrName) -> Column:
     return trim(raw_text(markup))
 
 
-def _opening_tag(selector: str) -> str:
-    """A pattern for the element's opening tag, whose first group is the tag's name."""
+def _element_pattern(selector: str) -> str:
+    """A pattern whose first group is an element, starting at the name in its opening tag.
+
+    Most elements hold no tag of their own name, and then the group ends with the ``</`` of their
+    closing tag. A pattern cannot count, so for the others it runs on to the end of the markup.
+    The group lies in a lookahead, which lets an element be found inside another.
+    """
     tag, *classes = selector.split(".")
     has_classes = "".join(
-        rf"""(?={_UP_TO_CLASSES}(?:"(?:[^"]*\s)?{name}[\s"]|'(?:[^']*\s)?{name}[\s']|{name}[\s>]))"""
-        for name in map(re.escape, classes)
+        rf"""(?={_UP_TO_CLASSES}(?:"(?:[^"]*\s)?{it}[\s"]|'(?:[^']*\s)?{it}[\s']|{it}[\s>]))"""
+        for it in map(re.escape, classes)
     )
-    return f"<((?i:{tag or '[a-z][a-z0-9-]*+'})){_NAME_END}{has_classes}{_ATTRIBUTES}>"
-
-
-def _pieces(rest: Column, tag: Column) -> Column:
-    """``rest`` cut before each tag of that name. A leading space stands for the opening tag."""
-    before_tag = F.concat(F.lit("(?i)(?=</?"), tag, F.lit(_NAME_END + ")"))
-    return F.split(F.concat(F.lit(" "), rest), before_tag)
+    opening = f"((?i:{tag or '[a-z][a-z0-9-]*+'})){_NAME_END}{has_classes}{_ATTRIBUTES}>"
+    plain_content = rf"(?:[^<]++|<(?!/?(?i:\2){_NAME_END}))*+"
+    return f"<(?=({opening}(?:{plain_content}</|(?s:.*)(?<!</)(?!/))))"
 
 
-def _depth_after(state: Column, piece: Column) -> Column:
-    return state["depth"] + F.when(piece.startswith("</"), -1).otherwise(1)
-
-
-def _content(rest: Column, tag: Column) -> Column:
-    """``rest`` up to the tag that closes the element, or all of it if the element never closes."""
-
-    def measure(state: Column, piece: Column) -> Column:
-        # The depth turns null at the closing tag and stays so, which ends the count.
-        depth = F.nullifzero(_depth_after(state, piece))
-        length = state["length"] + F.when(depth > 0, F.length(piece)).otherwise(0)
-        return F.struct(depth.alias("depth"), length.alias("length"))
-
-    start = F.expr("named_struct('depth', 0, 'length', -1)")
-    return let(rest, lambda it: F.left(it, F.aggregate(_pieces(it, tag), start, measure)["length"]))
+def _content(found: Column, flatten: bool) -> Column:
+    """The markup between the tags of what ``_element_pattern`` found; null if that is nothing."""
+    own = F.when(found.endswith("</"), F.left(found, F.length(found) - 2)).when(
+        found != "", _up_to_closing_tag(found, flatten)
+    )
+    return F.regexp_replace(own, rf"(?is)\A(?:(?:{VOID_TAGS}){_NAME_END}.*|{_ATTRIBUTES}>)", "")
 
 
-def _flatten_inner_tables(table: Column) -> Column:
-    """Reduce tables inside cells to their text, so that their rows are not taken for ours."""
+def _up_to_closing_tag(found: Column, flatten: bool) -> Column:
+    """Walk the tags of the element's own name until it closes. If it never does, keep everything."""
 
-    def append(state: Column, piece: Column) -> Column:
-        depth = _depth_after(state, piece)
-        kept = F.when(depth > 1, F.regexp_replace(piece, _ANY_TAG, "")).otherwise(piece)
-        return F.struct(depth.alias("depth"), F.concat(state["markup"], kept).alias("markup"))
+    def take(so_far: Column, piece: Column) -> Column:
+        # The depth turns null at the closing tag and stays so, which drops all later pieces.
+        depth = F.nullifzero(so_far["depth"] + F.when(piece.startswith("</"), -1).otherwise(1))
+        inner = F.regexp_replace(piece, _ANY_TAG, "") if flatten else piece
+        kept = F.when(depth == 1, piece).when(depth > 1, inner)
+        return F.struct(depth.alias("depth"), F.concat_ws("", so_far["kept"], kept).alias("kept"))
 
-    start = F.expr("named_struct('depth', 0, 'markup', '')")
-    return F.aggregate(_pieces(table, F.lit("table")), start, append)["markup"]
+    tag = F.regexp_extract(found, "[A-Za-z0-9-]+", 0)
+    pieces = F.split(found, F.format_string(f"(?i)(?=</?%s{_NAME_END})", tag))
+    return F.aggregate(pieces, F.expr("struct(0 AS depth, '' AS kept)"), take)["kept"]
 
 
 def _siblings(markup: ColumnOrName, tag: str) -> Column:
     """The content of elements that end at the next tag of their kind, closed or not."""
     pattern = f"(?i)<{tag}{_NAME_END}{_ATTRIBUTES}>((?:[^<]++|<(?!/?{tag}{_NAME_END}))*+)"
-    return F.regexp_extract_all(as_column(markup), F.lit(pattern), 1)
+    return F.regexp_extract_all(markup, F.lit(pattern), 1)
 
 
 def _decode_entities(value: Column) -> Column:
-    """Decode numeric references and the named ones of HTML 4 and XML with Spark's bundled codec."""
+    """Decode numeric references and the names of HTML 4 and XML, with a codec that Spark bundles."""
     return F.try_reflect(
         F.lit("org.apache.commons.text.StringEscapeUtils"),
         F.lit("unescapeHtml4"),
-        F.replace(value, F.lit("&apos;"), F.lit("'")),
+        F.regexp_replace(value, "&apos;", "'"),
     )

@@ -62,9 +62,14 @@ def contains_any(text: ColumnOrName, words: Sequence[str]) -> Column:
 
 
 def word_set(text: ColumnOrName, word: str = ASCII_WORD) -> Column:
-    """The distinct lower-cased words of the text, sorted so that equal sets compare equal."""
-    words = F.regexp_extract_all(text, F.lit(word), 0)
-    return F.sort_array(F.array_distinct(F.transform(words, lambda each: F.lower(each))))
+    """The distinct lower-cased words of the text; none for null."""
+    words = F.regexp_extract_all(or_empty(text), F.lit(word), 0)
+    return F.array_distinct(F.transform(words, lambda each: F.lower(each)))
+
+
+def word_key(words: Column) -> Column:
+    """A set of words as one text, sorted and spaced, so that equal sets are equal keys."""
+    return F.array_join(F.sort_array(words), " ")
 
 
 def plain_decimal(text: ColumnOrName) -> Column:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions.text import UNICODE_WORD, or_empty, word_set
-from stockwright.operators.relational import first_per_key, skew_join, union_all
+from stockwright.functions.text import UNICODE_WORD, or_empty, word_key, word_set
+from stockwright.operators.relational import first_per_key, skew_join
 
 # A word seen less often than this is judged by its shape, as a new model number has to be.
 MIN_SIGHTINGS = 3
@@ -82,17 +82,18 @@ def _proposals(products: DataFrame, model: DataFrame) -> DataFrame:
         per_product.select("*", F.inline(F.array_append("flips", no_flip)))
         .select(
             "code",
-            F.sort_array(F.array_compact(flipped)).alias("words"),
+            word_key(flipped).alias("words"),
             F.round(F.expr("likelihood * odds"), 6).alias("confidence"),
         )
-        .where((F.col("confidence") >= MIN_CONFIDENCE) & (F.size("words") > 0))
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
 
 
 def _listed_word_sets(listing_offers: DataFrame) -> DataFrame:
     """Per set of ``words``, the spelling that most shops list."""
-    names = listing_offers.groupBy(F.col("listed_name").alias("suggested_name")).agg(
+    has_words = listing_offers.where(F.col("listed_name").rlike(UNICODE_WORD))
+    names = has_words.groupBy(F.col("listed_name").alias("suggested_name")).agg(
         F.count("*").alias("shop_count"), F.min("price").alias("lowest_price")
     )
-    spelled = names.withColumn("words", word_set("suggested_name", UNICODE_WORD))
+    spelled = names.withColumn("words", word_key(word_set("suggested_name", UNICODE_WORD)))
     return first_per_key(spelled, ["words"], [F.desc("shop_count"), "suggested_name"])

@@ -1,4 +1,5 @@
 """The business logic, as functions from DataFrames to a DataFrame.
 
-Operators never read the clock, open an input or publish anything; the jobs in ``plans`` do.
+Operators never read the clock, open an input or publish anything; the jobs in ``plans`` do. The
+few that need an intermediate result more than once write it to scratch with ``materialize``.
 """

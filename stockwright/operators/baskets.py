@@ -10,72 +10,43 @@ from stockwright.operators.relational import skew_join
 from stockwright.settings import Settings
 from stockwright.sources.folders import materialize
 
+PAIR = ("item_a", "item_b")
 
-def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 256) -> DataFrame:
+
+def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 128) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` that share at least ``min_baskets`` baskets, and how many.
 
-    ``members`` holds each ``basket`` and ``item`` once. The result is exact, yet a basket's items
-    are not all paired up. Each item holds back its ``min_baskets - 1`` largest baskets: a frequent
-    pair shares more than that, so it must also meet in a smaller one. Only those meetings make
-    candidates, and the baskets held back are then merely asked whether they hold the partner. An
-    order for a third of the range therefore pairs nothing.
+    ``members`` holds each ``basket`` and ``item`` once. Pairing a basket of up to ``block_size``
+    items costs a bounded amount per item. Larger ones are not simply paired up: each item holds
+    back the ``min_baskets - 1`` largest of them. A frequent pair shares more baskets than that, so
+    it still meets in one, and the baskets held back are then only asked whether they hold the
+    partner. The counts are exact, and an order for a third of the range pairs nothing.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    sized = skew_join(members, sizes, "basket").select(
-        "item", F.struct("size", "basket").alias("basket")
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    sized = skew_join(members, materialize(sizes.where(F.col("size") > block_size)), "basket", "left")
+    held = materialize(_largest_baskets(sized.where(F.isnotnull("size")), min_baskets - 1))
+    meetings = skew_join(sized, held, "item", "left").where(
+        "held IS NULL OR NOT array_contains(held, basket)"
     )
-    sized = materialize(sized)
-    largest = materialize(_largest_baskets(sized, min_baskets))
-    meetings = skew_join(sized, largest, "item").where("basket <= threshold")
-    candidates = _count_meetings(meetings.select("basket", "item"), block_size)
-
-    # Shared baskets up to the lower of the two thresholds are counted already. Any above it are
-    # among those that the item with that threshold held back.
-    pair = ["item_a", "item_b"]
-    for side in "ab":
-        of_side = largest.toDF(*(f"{name}_{side}" for name in largest.columns))
-        candidates = skew_join(candidates, of_side, f"item_{side}")
-    questions = candidates.selectExpr(
-        *pair,
+    candidates = _for_both_items(_count_meetings(meetings, block_size), held, "left").selectExpr(
+        *PAIR,
         "met",
-        "IF(threshold_a <= threshold_b, item_b, item_a) AS item",
-        "explode_outer(IF(threshold_a <= threshold_b, held_back_a, held_back_b)) AS basket",
+        "coalesce(held_a, array()) AS ask_b",
+        "array_except(coalesce(held_b, array()), coalesce(held_a, array())) AS ask_a",
+    )
+    questions = (
+        candidates.where(F.expr("met + size(ask_a) + size(ask_b)") >= min_baskets)
+        .withColumn("basket", F.explode_outer(F.concat("ask_a", "ask_b")))
+        .withColumn("item", F.expr("IF(array_contains(ask_a, basket), item_a, item_b)"))
     )
     return (
-        skew_join(questions, sized.withColumn("found", F.lit(True)), ["basket", "item"], "left")
-        .groupBy(*pair)
-        .agg((F.max("met") + F.count("found")).alias("baskets"))
+        skew_join(questions, sized.where(F.isnotnull("size")), ["basket", "item"], "left")
+        .groupBy(*PAIR)
+        .agg((F.max("met") + F.count("size")).alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
     )
 
 
-def _largest_baskets(sized: DataFrame, min_baskets: int) -> DataFrame:
-    """Per item in enough baskets: those it holds back, and as ``threshold`` the next largest."""
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("basket")))
-    top = sized.withColumn("rank", rank).where(F.col("rank") <= min_baskets)
-    is_held_back, basket = F.col("rank") < min_baskets, F.col("basket")
-    per_item = top.groupBy("item").agg(
-        F.collect_list(F.when(is_held_back, basket)).alias("held_back"),
-        F.max(F.when(~is_held_back, basket)).alias("threshold"),
-    )
-    return per_item.where(F.isnotnull("threshold"))
-
-
-def _count_meetings(meetings: DataFrame, block_size: int) -> DataFrame:
-    """Per pair, the baskets in which it meets. A large basket is split over tasks in blocks."""
-    blocks = F.ceil(F.col("basket.size") / block_size)
-    left = meetings.select(
-        "basket", F.col("item").alias("item_a"), F.pmod(F.xxhash64("item"), blocks).alias("block")
-    )
-    right = meetings.select(
-        "basket",
-        F.col("item").alias("item_b"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-    )
-    pairs = left.join(right.hint("merge"), ["basket", "block"]).where("item_a < item_b")
-    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("met"))
-
-
 def kit_candidates(
     so_lines: DataFrame, kits: DataFrame, settings: Settings, min_baskets: int = 3
 ) -> DataFrame:
@@ -83,31 +54,60 @@ def kit_candidates(
     bought = so_lines.where((F.col("qty") > 0) & (F.col("item_code") != settings.catch_all_code))
     members = materialize(bought.selectExpr("order_ref AS basket", "item_code AS item").distinct())
     pairs = materialize(frequent_pairs(members, min_baskets))
-    rows = pairs.join(_in_one_kit(pairs, kits), ["item_a", "item_b"], "left")
+    orders = members.groupBy("item").agg(F.count("*").alias("orders"))
+    all_orders = members.select(F.count_distinct("basket")).scalar()
+    lift = F.expr("double(baskets)") * all_orders / F.expr("double(orders_a) * orders_b")
+    return (
+        _for_both_items(pairs, orders)
+        .join(_in_one_kit(pairs, kits), list(PAIR), "left")
+        .select(
+            *PAIR,
+            F.col("baskets").alias("pair_orders"),
+            "orders_a",
+            "orders_b",
+            lift.alias("lift"),
+            F.isnotnull("in_kit").alias("in_kit"),
+        )
+    )
+
+
+def _for_both_items(pairs: DataFrame, per_item: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of ``per_item`` twice, ending in ``_a`` and in ``_b``."""
     for side in "ab":
-        orders = members.groupBy("item").count().toDF(f"item_{side}", f"orders_{side}")
-        rows = skew_join(rows, orders, f"item_{side}")
-    all_baskets = members.select(F.count_distinct("basket")).scalar()
-    expected = F.col("orders_a").cast("double") * F.col("orders_b")
-    return rows.select(
-        "item_a", "item_b", F.col("baskets").alias("pair_orders"), "orders_a", "orders_b",
-        (F.col("baskets").cast("double") * all_baskets / expected).alias("lift"),
-        F.isnotnull("in_kit").alias("in_kit"),
+        of_side = per_item.toDF(*(f"{name}_{side}" for name in per_item.columns))
+        pairs = skew_join(pairs, of_side, f"item_{side}", how)
+    return pairs
+
+
+def _largest_baskets(sized: DataFrame, count: int) -> DataFrame:
+    """Per item, that many of its largest baskets. All items must break ties the same way."""
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    largest = sized.withColumn("rank", rank).where(F.col("rank") <= count)
+    return largest.groupBy("item").agg(F.collect_list("basket").alias("held"))
+
+
+def _count_meetings(meetings: DataFrame, block_size: int) -> DataFrame:
+    """Per pair, the baskets in which it meets. A large basket is spread over tasks in blocks."""
+    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
+    in_one_block = meetings.select("basket", "item", F.pmod(F.xxhash64("item"), blocks))
+    in_every_block = meetings.select("basket", "item", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return (
+        in_one_block.toDF("basket", "item_a", "block")
+        .join(in_every_block.toDF("basket", "item_b", "block"), ["basket", "block"])
+        .where("item_a < item_b")
+        .groupBy(*PAIR)
+        .agg(F.count("*").alias("met"))
     )
 
 
 def _in_one_kit(pairs: DataFrame, kits: DataFrame) -> DataFrame:
     """The pairs that some kit holds. Only the kits of the item that is in fewer are searched."""
-    contents = components(kits).selectExpr("kit_id", "component_code AS item").distinct()
-    for side in "ab":
-        counts = contents.groupBy("item").count().toDF(f"item_{side}", f"kits_{side}")
-        pairs = skew_join(pairs, counts, f"item_{side}")
-    rarer_first = pairs.selectExpr(
-        "item_a",
-        "item_b",
-        "IF(kits_a <= kits_b, item_a, item_b) AS item",
-        "IF(kits_a <= kits_b, item_b, item_a) AS partner",
+    contents = components(kits).selectExpr("kit_id", "component_code AS item").dropna().distinct()
+    rarer_first = _for_both_items(pairs, contents.groupBy("item").count()).selectExpr(
+        *PAIR,
+        "IF(count_a <= count_b, item_a, item_b) AS item",
+        "IF(count_a <= count_b, item_b, item_a) AS partner",
     )
-    searched = skew_join(rarer_first, contents, "item")
-    found = skew_join(searched, contents.toDF("kit_id", "partner"), ["kit_id", "partner"], "left_semi")
-    return found.selectExpr("item_a", "item_b", "true AS in_kit").distinct()
+    searched, partners = skew_join(rarer_first, contents, "item"), contents.toDF("kit_id", "partner")
+    found = skew_join(searched, partners, partners.columns, "left_semi")
+    return found.selectExpr(*PAIR, "true AS in_kit").distinct()

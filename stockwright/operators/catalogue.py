@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.dates import parse_timestamp
 from stockwright.functions.text import plain_decimal
 from stockwright.operators.relational import last_per_key
-from stockwright.operators.tabular import csv_records
+from stockwright.operators.tabular import CSV_FILE, table_records
 
 EXPORT_HEADERS = {
     "code": "Code",
@@ -47,7 +47,7 @@ def export_records(files: DataFrame) -> DataFrame:
         .when(_any_unreadable(numbers), "bad_number")
         .when(_any_unreadable(dates), "bad_date")
     )
-    records = csv_records(files, EXPORT_HEADERS)
+    records = table_records(files, CSV_FILE, EXPORT_HEADERS)
     return records.withColumns({**numbers, **dates, "problem": problem}).drop("is_whole")
 
 
@@ -60,7 +60,7 @@ def daily_prices(files: DataFrame) -> DataFrame:
     prices = "retail_price", "cost_price"
     headers = {name: EXPORT_HEADERS[name] for name in ("code", *prices)}
     records = (
-        csv_records(files.where(F.isnotnull("export_date")), headers)
+        table_records(files.where(F.isnotnull("export_date")), CSV_FILE, headers)
         .withColumns({name: plain_decimal(name) for name in prices})
         .where("is_whole")
         .dropna(subset=list(headers))

@@ -13,7 +13,8 @@ from stockwright.functions import html
 from stockwright.functions.numbers import or_zero
 from stockwright.functions.text import LISTING_PRICE_NOISE, parse_money
 from stockwright.operators.relational import first_per_key, skew_join
-from stockwright.operators.tabular import html_table_records
+from stockwright.operators.tabular import FIRST_HTML_TABLE, table_records
+from stockwright.sources.folders import materialize
 
 # Where the rival's pages keep each part of an offer.
 NAME_ELEMENTS = {"product": "h1", "campaign": "div.h1"}
@@ -40,16 +41,16 @@ def listing_offers(downloads: DataFrame) -> DataFrame:
 
     Pages from the end of a listing on are stale and ignored.
     """
-    pages = listing_pages(downloads)
-    header_cells = html.row_cells(F.get(html.table_rows(html.visible("body")), 0))
+    rows = materialize(
+        table_records(listing_pages(downloads), FIRST_HTML_TABLE, LISTING_HEADERS, keep_empty=True)
+    )
     ends = (
-        pages.where(or_zero(F.array_size(header_cells)) < LISTING_MIN_COLUMNS)
+        rows.where(or_zero("width") < LISTING_MIN_COLUMNS)
         .groupBy("shop", "url")
         .agg(F.min("page_offset").alias("end_offset"))
     )
-    rows = html_table_records(pages, LISTING_HEADERS).where(F.col("listed_name") != "")
     offers = (
-        skew_join(rows, ends, ["shop", "url"], "left")
+        skew_join(rows.where(F.col("listed_name") != ""), ends, ["shop", "url"], "left")
         .where("end_offset IS NULL OR page_offset < end_offset")
         .select(
             "shop",
@@ -76,13 +77,14 @@ def read_product_pages(downloads: DataFrame, *kinds: str) -> DataFrame:
     parts = {
         "name": name,
         "price": html.element("page", PRICE_ELEMENT),
-        "number": html.element("page", LABEL_ELEMENT),
-        "sku": html.element(html.after("page", LABEL_ELEMENT), LABEL_ELEMENT),
+        "number": F.get("labels", 0),
+        "sku": F.get("labels", 1),
         "stock": html.element(html.element("page", SHIPPING_ELEMENT), "span"),
     }
     texts = (
         downloads.where(F.col("kind").isin(*kinds))
         .withColumn("page", html.visible("body"))
+        .withColumn("labels", html.elements("page", LABEL_ELEMENT))
         .withColumns({part: html.raw_text(markup) for part, markup in parts.items()})
     )
     required = "body", "name", "price", "sku", "stock"

@@ -23,10 +23,18 @@ def skew_join(
     still broadcast, and then this costs nothing.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, other))
+    key_hash = F.xxhash64(*(_as_common_type(key, rows, other) for key in keys))
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, other))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def _as_common_type(key: str, left: DataFrame, right: DataFrame) -> ColumnOrName:
+    """Equal values of different types hash differently, so such a key is widened first."""
+    if left.schema[key].dataType == right.schema[key].dataType:
+        return key
+    return F.col(key).cast(left.select(key).union(right.select(key)).schema[key].dataType)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key in that order, which must have no ties.
 

@@ -6,32 +6,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.operators.relational import skew_join
+from stockwright.session import concurrently
 from stockwright.sources.folders import materialize
 
 
 def similarity_join(left: DataFrame, right: DataFrame, key: str, threshold: float) -> DataFrame:
-    """The pairs of rows with the same ``key`` whose ``words`` reach the threshold, and how far.
+    """The pairs of rows with the same ``key`` whose ``words`` have at least that ``similarity``.
 
-    ``words`` is a sorted list of distinct words on both sides. Each distinct set is matched once,
-    however many rows share it. Candidates come from prefix filtering (Xiao et al., "Efficient
-    Similarity Joins for Near Duplicate Detection", 2008): two similar sets must share one of their
-    few rarest words, so common words pair nothing up and yet no pair is lost.
+    On both sides ``words`` is a ``word_key``, so each distinct set is matched once however many
+    rows share it. Candidates come from prefix filtering (Xiao et al., "Efficient Similarity Joins
+    for Near Duplicate Detection", 2008): two similar sets must share one of their few rarest words.
+    Common words therefore pair nothing up, and yet no pair is lost.
     """
+    left, right = concurrently(left.sparkSession, materialize, [left, right])
     sets = (
         left.select(key, "words", F.lit(True).alias("is_left"))
         .unionByName(right.select(key, "words", F.lit(False).alias("is_left")))
+        .where("words != ''")
         .distinct()
     )
     prefixes = materialize(_rank_words(sets, key).where(_is_in_prefix(threshold)))
 
     # The smaller of two similar sets shares more of its words, so a shorter prefix of it will do.
     smaller = prefixes.where(_is_in_prefix(2 * threshold / (1 + threshold))).selectExpr(
-        key, "word", "NOT is_left AS is_left", "words AS other"
+        key, "word", "NOT is_left AS is_left", "words AS other", "size AS other_size"
     )
-    similarity = F.expr("size(array_intersect(words, other)) / size(array_union(words, other))")
+    shared = F.size(F.array_intersect(F.split("words", " "), F.split("other", " ")))
+    similarity = shared / (F.col("size") + F.col("other_size") - shared)
     pairs = (
         skew_join(prefixes, smaller, [key, "word", "is_left"])
-        .where(F.expr("size(other) <= size(words)") & (similarity >= threshold))
+        .where((F.col("other_size") <= F.col("size")) & (similarity >= threshold))
         .select(
             key,
             F.expr("IF(is_left, words, other)").alias("words"),
@@ -46,16 +50,16 @@ def similarity_join(left: DataFrame, right: DataFrame, key: str, threshold: floa
 
 
 def _rank_words(sets: DataFrame, key: str) -> DataFrame:
-    """One row per word of each set, with its ``rank`` there from rarest to commonest."""
-    words = sets.withColumn("word", F.explode("words"))
-    counts = words.groupBy(key, "word").count()
-    rarest_first = Window.partitionBy(key, "words", "is_left").orderBy("count", "word")
-    ranked = skew_join(words, counts, [key, "word"])
-    return ranked.withColumn("rank", F.row_number().over(rarest_first)).drop("count")
+    """One row per word of each set, with the set's ``size`` and the word's ``rank`` by rarity."""
+    each = F.split("words", " ")
+    words = sets.select("*", F.size(each).alias("size"), F.explode(each).alias("word"))
+    counted = skew_join(words, words.groupBy(key, "word").count(), [key, "word"])
+    rarest_first = Window.partitionBy("words", key, "is_left").orderBy("count", "word")
+    return counted.withColumn("rank", F.row_number().over(rarest_first)).drop("count")
 
 
 def _is_in_prefix(shared: float) -> Column:
-    """Whether a partner that holds that share of the set's words must hold one this rare."""
-    # The allowance keeps 0.8 * 15 from being rounded up to 13.
-    size = F.size("words")
+    """Whether the word is among the rarest few, of which a partner with that share must hold one."""
+    # The allowance keeps a product that is whole but for its last bit from being rounded up.
+    size = F.col("size")
     return F.col("rank") <= size - F.ceil(size * shared - 1e-9) + 1

@@ -14,13 +14,14 @@ from stockwright.functions.text import (
     or_empty,
     parse_quantity,
     plain_decimal,
+    word_key,
     word_set,
 )
 from stockwright.operators.lookups import named_list
 from stockwright.operators.ranking import running_totals
 from stockwright.operators.relational import skew_join
 from stockwright.operators.similarity import similarity_join
-from stockwright.operators.tabular import csv_records
+from stockwright.operators.tabular import CSV_FILE, table_records
 from stockwright.settings import Settings
 
 # Feed layouts that give stock as text such as '10+', or as a word. The others give a number.
@@ -123,12 +124,11 @@ def feed_name_matches(
     known = listed.select("supplier", match_key("stock_code").alias("match_key")).distinct()
     supplied = skew_join(products, listed.select("supplier").distinct(), "supplier", "left_semi")
     unmatched = skew_join(_keyed(supplied), known, FEED_ITEM, "left_anti").select(
-        "code", "supplier", word_set("product_name").alias("words")
+        "code", "supplier", word_key(word_set("product_name")).alias("words")
     )
     items = listed.select("supplier", "stock_code", "item_name").distinct()
-    pairs = similarity_join(
-        unmatched, items.withColumn("words", word_set("item_name")), "supplier", threshold
-    )
+    named_items = items.withColumn("words", word_key(word_set("item_name")))
+    pairs = similarity_join(unmatched, named_items, "supplier", threshold)
     return pairs.select("code", "supplier", "stock_code", "item_name", "similarity")
 
 
@@ -147,7 +147,8 @@ def vendor_stock(downloads: DataFrame, products: DataFrame, settings: Settings)
             F.when(is_only_match, total("soh")).alias("stock_qty"),
         )
     )
-    return skew_join(csv_records(forms, VENDOR_FORM_HEADERS), stock, "sku", "left").select(
+    lines = table_records(forms, CSV_FILE, VENDOR_FORM_HEADERS)
+    return skew_join(lines, stock, "sku", "left").select(
         "download_id", "record_no", "sku", "product_name",
         or_zero("match_count").alias("match_count"), "incoming_qty", "stock_qty",
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,48 +11,50 @@ from pyspark.sql import functions as F
 from stockwright.functions import csv_text, html
 
 
-def csv_records(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """One row per record of the CSV file in ``body``, with the file's other columns.
+class TableFormat(NamedTuple):
+    """How to cut a document into lines and a line into cells, and how to read a cell."""
 
-    ``headers`` maps each wanted column to its header. Adds ``record_no`` from 1, and
-    ``is_whole``: whether the record has as many fields as the header.
-    """
-    lines = files.withColumn("_lines", csv_text.records("body")).drop("body")
-    return _below_header(lines, 1, headers, csv_text.fields, csv_text.value)
+    lines: Callable[[Column], Column]
+    cells: Callable[[Column], Column]
+    value: Callable[[Column], Column]
 
 
-def html_table_records(
-    pages: DataFrame, headers: Mapping[str, str], header_row: int = 1
-) -> DataFrame:
-    """Like ``csv_records``, for the rows below the header of the first table in a web page."""
-    lines = pages.withColumn("_lines", html.table_rows(html.visible("body"))).drop("body")
-    return _below_header(lines, header_row, headers, html.row_cells, html.text)
+CSV_FILE = TableFormat(csv_text.records, csv_text.fields, csv_text.value)
+FIRST_HTML_TABLE = TableFormat(
+    lambda page: html.table_rows(html.visible(page)), html.row_cells, html.text
+)
 
 
-def _below_header(
+def table_records(
     documents: DataFrame,
-    header_row: int,
+    table_format: TableFormat,
     headers: Mapping[str, str],
-    cells_of: Callable[[Column], Column],
-    value_of: Callable[[Column], Column],
+    header_row: int = 1,
+    keep_empty: bool = False,
 ) -> DataFrame:
-    """Read each header once, then decode only the wanted cells of every line below it."""
-    kept = [name for name in documents.columns if name != "_lines"]
-    header = F.transform(cells_of(F.get("_lines", header_row - 1)), lambda cell: value_of(cell))
-    places = F.array(*(F.array_position("_header", title) - 1 for title in headers.values()))
-    below = F.slice("_lines", header_row + 1, F.array_size("_lines"))
-    lines = (
-        documents.withColumn("_header", header)
-        .withColumns({"_places": places.cast("array<int>"), "_width": F.array_size("_header")})
-        .select(*kept, "_places", "_width", F.posexplode(below).alias("_index", "_line"))
-        .withColumn("_cells", cells_of(F.col("_line")))
+    """One row per line below the header of the table in ``body``, with the document's other columns.
+
+    ``headers`` maps each wanted column to its header; only those cells are decoded. Also adds
+    ``record_no`` from 1, the ``width`` of the header, and ``is_whole``: whether the record has that
+    many cells. With ``keep_empty``, a document without records gives one row of nulls.
+    """
+    lines, cells, value = table_format
+    kept = [name for name in documents.columns if name != "body"]
+    header = F.transform(cells(F.get("lines", header_row - 1)), lambda cell: value(cell))
+    places = F.array(*(F.array_position("header", title) - 1 for title in headers.values()))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    below_header = explode(F.slice("lines", header_row + 1, F.array_size("lines")))
+    record = F.struct(
+        F.expr("index + 1 AS record_no"),
+        F.expr("array_size(cells) = width AS is_whole"),
+        *(value(F.get("cells", F.col("places")[i])).alias(name) for i, name in enumerate(headers)),
     )
-    return lines.select(
-        *kept,
-        (F.col("_index") + 1).alias("record_no"),
-        (F.array_size("_cells") == F.col("_width")).alias("is_whole"),
-        *(
-            value_of(F.get("_cells", F.col("_places")[index])).alias(name)
-            for index, name in enumerate(headers)
-        ),
+    # Coming out of a generator, the values cannot be copied into later filters and parsed again.
+    return (
+        documents.select(*kept, lines(F.col("body")).alias("lines"))
+        .withColumn("header", header)
+        .withColumns({"places": places.cast("array<int>"), "width": F.array_size("header")})
+        .select(*kept, "places", "width", below_header.alias("index", "line"))
+        .withColumn("cells", cells(F.col("line")))
+        .select(*kept, "width", F.inline(F.array(record)))
     )

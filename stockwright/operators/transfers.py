@@ -9,7 +9,7 @@ from stockwright.functions.columns import is_true
 from stockwright.functions.dates import moment
 from stockwright.functions.numbers import round_even, total
 from stockwright.operators import assortment
-from stockwright.operators.tabular import html_table_records
+from stockwright.operators.tabular import FIRST_HTML_TABLE, table_records
 from stockwright.settings import Settings
 
 DIRECTIONS = ("to_main", "to_satellite")
@@ -50,7 +50,7 @@ def branch_availability(branch_stock: DataFrame, settings: Settings) -> DataFram
 def kept_at_main(downloads: DataFrame) -> DataFrame:
     """The codes that staff have listed, in the stored sheet pages, as never to go to the satellite."""
     sheets = downloads.where(F.col("kind") == "sheet").select("body")
-    codes = html_table_records(sheets, {"code": "Code"}, header_row=2).select("code")
+    codes = table_records(sheets, FIRST_HTML_TABLE, {"code": "Code"}, header_row=2).select("code")
     return codes.where(F.col("code") != "").distinct()
 
 

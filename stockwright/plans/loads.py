@@ -114,17 +114,20 @@ def order_list_load(
 
 
 def sales_export_merge(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, redo: bool = False
 ) -> DataFrame:
     """Merge a folder of overlapping daily sales exports into one table, and summarise it by month.
 
-    ``input_dir`` holds the exports, named ``so_lines-dd-mm-yyyy.csv``.
+    ``input_dir`` holds the exports, named ``so_lines-dd-mm-yyyy.csv``. Those merged before are
+    skipped, unless ``redo`` is set because one of them has been corrected.
     """
     table = merges.sales_lines_table(spark, f"{output_folder(spark, settings)}/sales_lines")
     headers = exports.headers("so_lines", settings)
     for day in exports.export_dates(spark, input_dir, "so_lines"):
-        path = exports.dated_path(input_dir, "so_lines", day)
-        merges.merge_sales_export(table, exports.read_csv(spark, path, "so_lines", headers), day)
+        if redo or not table.has(str(day)):
+            path = exports.dated_path(input_dir, "so_lines", day)
+            export = exports.read_csv(spark, path, "so_lines", headers)
+            merges.merge_sales_export(table, export, day)
     month = F.expr("trunc(date(created_at), 'month') AS sale_month")
     return table.read().groupBy("export_date", month).agg(
         F.count("*").alias("line_count"),

@@ -29,9 +29,11 @@ def sales_lines_table(spark: SparkSession, folder: str) -> StoredTable:
 
 def merge_sales_export(table: StoredTable, export: DataFrame, export_date: date) -> None:
     """Replace whole orders, since lines have no key, unless a later export has supplied them."""
-    newer = table.read().where(F.col("export_date") > export_date).select("order_ref").distinct()
-    current = skew_join(export, newer, "order_ref", "left_anti")
-    table.upsert(current.withColumn("export_date", F.lit(export_date)), str(export_date))
+    newer = table.read().where(F.col("export_date") > export_date).select("order_ref")
+    # Exports nearly always come in order, and then need no shuffle at all.
+    if not newer.isEmpty():
+        export = skew_join(export, newer.distinct(), "order_ref", "left_anti")
+    table.upsert(export.withColumn("export_date", F.lit(export_date)), str(export_date))
 
 
 def branch_stock_table(spark: SparkSession, folder: str) -> StoredTable:

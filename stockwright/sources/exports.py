@@ -118,6 +118,7 @@ LIST_HEADERS = {
 
 # Besides ISO 8601, times in exports may take these forms. The day always comes first.
 TIME_FORMATS = ("dd/MM/yyyy HH:mm:ss", "dd/MM/yyyy HH:mm", "dd/MM/yyyy", "dd-MM-yyyy")
+MISSING = ("", "nan", "NaN")
 FILE_DATE = "%d-%m-%Y"
 _DATED_NAME = re.compile(r"(.+)-(\d\d-\d\d-\d{4})\.csv")
 
@@ -156,9 +157,13 @@ def read_csv(
 
     Columns without a header take their value from ``constants``, or are null. A missing header or
     a value of the wrong type stops the job. Quoted line breaks keep Spark from splitting a file,
-    so a large export should be a folder of files.
+    so a large export should be a folder of files with the same header.
     """
-    raw = spark.read.options(**CSV_READING).csv(path, enforceSchema=False)
+    reader = spark.read.options(**CSV_READING)
+    raw = reader.csv(path)
+    if len(raw.inputFiles()) > 1:
+        # Spark goes by the first file's header alone, unless told to check the others against it.
+        raw = reader.csv(path, raw.schema, enforceSchema=False)
     if missing := [header for header in header_of.values() if header not in raw.columns]:
         raise SchemaError(f"{path} has no column {', '.join(missing)}")
     columns = {
@@ -171,12 +176,12 @@ def read_csv(
 
 
 def _typed(header: str, data_type: DataType) -> Column:
-    """The column as that type. Blanks and 'nan' mean missing; other unreadable text is an error."""
+    """The column as that type. Unreadable text is an error, unless it stands for ``MISSING``."""
     text = F.col(f"`{header}`")
     if isinstance(data_type, StringType):
         return text
     value = text.try_cast(data_type)
     if isinstance(data_type, TimestampNTZType):
         value = F.coalesce(value, parse_timestamp(F.trim(text), TIME_FORMATS))
-    complaint = F.concat(F.lit(f"{header} is not a {data_type.simpleString()}: "), text)
-    return F.when(~text.rlike(r"(?i)\A\s*(?:nan)?\s*\z"), F.coalesce(value, F.raise_error(complaint)))
+    complaint = F.concat(F.lit(f"{header} is not of type {data_type.simpleString()}: "), text)
+    return F.when(~F.trim(text).isin(*MISSING), F.coalesce(value, F.raise_error(complaint)))

@@ -43,17 +43,17 @@ class StoredTable:
         """Whether any write has completed."""
         return bool(self._current())
 
-    def last_label(self) -> str | None:
-        """The label of the last completed write, by which a stream knows a replayed batch."""
-        commits = self._current()
-        return commits[-1].label if commits else None
+    def has(self, label: str) -> bool:
+        """Whether a write with that label has completed, so that its input need not be read again."""
+        labelled = (commit for commit in self._started() if commit.label == label)
+        return any(is_complete(self.spark, commit.folder) for commit in labelled)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or only the rows whose key columns match a row of ``matching``."""
         commits = self._current()
         rows = self._scan(commits)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = skew_join(rows, matching, matching.columns, "left_semi")
         if len(commits) > 1:
             # Only the changes are grouped, so a large first copy is filtered but not shuffled.
             newest = self._scan(commits[1:]).groupBy(*self.key).agg(F.max("_commit").alias("_last"))

@@ -12,26 +12,22 @@ from stockwright.sources.schemas import SCHEMAS
 
 
 class SchemaError(ValueError):
-    """An input lacks a column that the jobs rely on, or holds it as another type."""
+    """An input lacks a column that the jobs rely on."""
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, a file or a folder of files.
 
     Columns may come in any order, and further ones are ignored. Spark would read a missing column
-    as nulls, which the reports would take for zero stock or zero cost, so that stops the job.
+    as nulls, which the reports would take for zero stock or zero cost, so that stops the job. So
+    does a type that cannot safely become the expected one, such as text in place of numbers.
     """
     table = spark.read.parquet(f"{folder}/{name}.parquet")
     expected = StructType.fromDDL(SCHEMAS[name])
-    found = dict(_leaves(table.schema))
-    problems = [
-        f"{path} is {found[path]}, not {kind}" if path in found else f"{path} is missing"
-        for path, kind in _leaves(expected)
-        if found.get(path) != kind
-    ]
-    if problems:
-        raise SchemaError(f"table {name}: " + "; ".join(problems))
-    return table if table.columns == expected.names else table.select(*expected.names)
+    if missing := set(_field_paths(expected)) - set(_field_paths(table.schema)):
+        raise SchemaError(f"table {name} has no column {', '.join(sorted(missing))}")
+    # Converting rebuilds nested lists, which keeps the scan from skipping their unused fields.
+    return table if table.schema.simpleString() == expected.simpleString() else table.to(expected)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -51,12 +47,12 @@ def read_stream(
     )
 
 
-def _leaves(data_type: DataType, path: str = "") -> Iterator[tuple[str, str]]:
-    """The dotted path and type of every plain field, however deeply it is nested."""
+def _field_paths(data_type: DataType, path: tuple[str, ...] = ()) -> Iterator[str]:
+    """The dotted path of every plain field, however deeply it is nested."""
     if isinstance(data_type, StructType):
         for field in data_type:
-            yield from _leaves(field.dataType, f"{path}.{field.name}" if path else field.name)
+            yield from _field_paths(field.dataType, (*path, field.name))
     elif isinstance(data_type, ArrayType):
-        yield from _leaves(data_type.elementType, path + "[]")
+        yield from _field_paths(data_type.elementType, path)
     else:
-        yield path, data_type.simpleString()
+        yield ".".join(path)

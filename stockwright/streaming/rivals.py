@@ -24,7 +24,7 @@ def rival_prices(downloads: DataFrame, folder: str) -> LiveTable:
     sightings = pages.select("url", "fetched_at", "download_id", page_price("body").alias("price"))
 
     def merge(batch: DataFrame, label: str) -> None:
-        if table.last_label() == label:
+        if table.has(label):
             return
         with cached(batch.where(F.isnotnull("price"))) as priced:
             arrived = _summarise(priced)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -13,10 +13,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stockwright.operators.orders import APPROVED, PO_PLACED
 from stockwright.settings import DEFAULTS
 from stockwright.sources.schemas import SCHEMAS
 
@@ -38,6 +40,27 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
 
 
+def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """``arrow_table`` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(SCHEMAS[name]))
+
+
+def stopping(rows: DataFrame) -> DataFrame:
+    """Rows that fail while they are being written, as if the job had been stopped."""
+    return rows.repartition(2).where(F.assert_true(F.rand() > 2, "stopped").isNull())
+
+
+def evaluate(
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: Iterable,
+    data_type: str = "string",
+) -> list:
+    """What a column function gives for each of the values."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
+    return [row[0] for row in rows.select(function(F.col("value"))).collect()]
+
+
 def add_files(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Add one file of rows to each named table in the folder."""
     for name, rows in tables.items():
@@ -53,6 +76,61 @@ def download(download_id: int, kind: str, body: str | None, **more: object) -> d
     return {"download_id": download_id, "kind": kind, "body": body, **usual, **more}
 
 
+def listing(download_id: int, shop: str | None, page_offset: int, *offers: tuple[str, str]) -> dict:
+    """A comparison-site page with these names and prices."""
+    header = "<tr><th>Stock</th><th>Shop price</th><th> Product </th><th></th><th></th></tr>"
+    rows = "".join(f"<tr><td></td><td>{it}</td><td><a>{name}</a></td></tr>" for name, it in offers)
+    place = {"url": f"https://compare.example/{shop}", "shop": shop, "page_offset": page_offset}
+    return download(download_id, "listing", f"<table>{header}{rows}</table>", **place)
+
+
+def product_page(price: str, sku: str = "AB-1") -> str:
+    """A rival's page with a whole offer, as a product page or as a campaign page."""
+    return f"""
+        <h1> Caf&eacute; <em>Lens</em> 7&quot;</h1><div class="mb-2 h1">On sale</div>
+        <span class="text-nowrap">Product #55 |</span><span class="small text-nowrap">SKU {sku}</span>
+        <!-- <span class="price-with-cents">$1</span> --><span class="price-with-cents">{price}</span>
+        <div class="shipping-indent mt-3"><i></i><span><b>Low</b> stock</span><span>Ask</span></div>"""
+
+
+def sold(code: str | None, qty: float | None, age: float = 0, **more: object) -> dict:
+    """A row of ``so_lines``."""
+    return {"order_ref": "SO-1", "item_code": code, "qty": qty, "created_at": ago(age), **more}
+
+
+def line(code: str, qty: float | None, po_ref: str | None = None, **more: object) -> dict:
+    """A line of a sales or purchase order, with nothing shipped or held."""
+    return {"code": code, "qty": qty, "option2": po_ref, "qty_shipped": 0, "holding_qty": 0, **more}
+
+
+def sales_order(order_id: int, *lines: dict, **more: object) -> dict:
+    """An approved sales order that waits for a purchase order."""
+    return {"order_id": order_id, "status": APPROVED, "stage": PO_PLACED, "line_items": lines, **more}
+
+
+def purchase_order(po_id: int, po_ref: str, arrival: datetime | None, **more: object) -> dict:
+    """An open purchase order."""
+    return {"po_id": po_id, "po_ref": po_ref, "status": APPROVED, "arrival_eta": arrival, **more}
+
+
+def kit(kit_id: int, code: str | None, *components: tuple) -> dict:
+    """A named kit of these codes and quantities."""
+    entries = [{"code": component, "qty": qty} for component, qty in components]
+    return {"kit_id": kit_id, "product": {"code": code, "kit_name": "Kit", "components": entries}}
+
+
+def feed(stock_code: str, quantity: str | None, **more: object) -> dict:
+    """A row of today's feed from supplier S."""
+    usual = {"supplier": "S", "feed_date": DEFAULTS.today, "layout": 1}
+    return {"stock_code": stock_code, "quantity": quantity, **usual, **more}
+
+
+def files_in(folder: str) -> dict[str, int]:
+    """When each file under the folder was last written."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or those columns of them, as sorted tuples."""
     chosen = result.select(*columns) if columns else result
@@ -70,6 +148,7 @@ def report_lines(root: Path | str, name: str, day: object = DEFAULTS.today) -> l
     """A published report in file order, as a CSV reader other than Spark's sees it."""
     folder = Path(root, name, f"report_date={day}" if day else "")
     assert (folder / "_SUCCESS").exists(), f"{folder} is not published"
+    csv.field_size_limit(2**30)
     lines = []
     for part in sorted(folder.glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as file:
