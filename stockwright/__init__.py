@@ -2,7 +2,7 @@
 
 ``plans`` holds the jobs, which read a folder of tables and publish reports. They are assembled
 from ``operators`` and ``models`` (DataFrames in, DataFrame out), ``functions`` (Columns in, Column
-out) and ``sources`` (everything that touches storage). ``streaming`` keeps live tables.
+out) and ``sources`` (inputs and outputs). ``streaming`` keeps live tables.
 """
 
 from stockwright.settings import DEFAULTS, Settings

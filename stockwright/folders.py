@@ -5,7 +5,6 @@ Paths go through Hadoop's file system, so they may name HDFS or an object store.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
@@ -22,7 +21,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="stockwright-"))
         root = context.getCheckpointDir()

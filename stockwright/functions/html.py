@@ -100,7 +100,7 @@ def _content(found: Column, flatten: bool) -> Column:
 
 
 def _up_to_closing_tag(found: Column, flatten: bool) -> Column:
-    """Walk the tags of the element's own name until it closes. If it never does, keep everything."""
+    """Walk the tags of the element's own name until it closes, or else to the markup's end."""
 
     def take(so_far: Column, piece: Column) -> Column:
         # The depth turns null at the closing tag and stays so, which drops all later pieces.
@@ -121,7 +121,7 @@ def _siblings(markup: ColumnOrName, tag: str) -> Column:
 
 
 def _decode_entities(value: Column) -> Column:
-    """Decode numeric references and the names of HTML 4 and XML, with a codec that Spark bundles."""
+    """Decode numeric references and the names of HTML 4 and XML, by a codec bundled in Spark."""
     return F.try_reflect(
         F.lit("org.apache.commons.text.StringEscapeUtils"),
         F.lit("unescapeHtml4"),

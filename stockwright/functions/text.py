@@ -73,7 +73,7 @@ def word_key(words: Column) -> Column:
 
 
 def plain_decimal(text: ColumnOrName) -> Column:
-    """Digits with an optional minus and fraction, as a double; null for 'nan', '1e3' and the like."""
+    """Digits with an optional minus and fraction, as a double; null even for 'nan' or '1e3'."""
     return F.regexp_extract(text, PLAIN_DECIMAL, 0).try_cast("double")
 
 

@@ -1,7 +1,7 @@
 """Learned replacements for the fixed weights in the monthly sales rate.
 
-Both models are judged on the last ``HORIZON_DAYS`` before a run, so they stand at a cutoff that
-much earlier. Ages here are counted back from the cutoff, and returns are left out.
+Each stands at a cutoff: the run itself to look ahead, or ``HORIZON_DAYS`` earlier to be judged on
+what happened since. Ages here are counted back from the cutoff, and returns are left out.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import aged_at_most, elapsed_days
-from stockwright.functions.numbers import total
-from stockwright.operators.demand import HISTORY_DAYS, PERIODS, period_quantities
+from stockwright.functions.numbers import or_zero, round_even, total
+from stockwright.operators.assortment import orderable
+from stockwright.operators.demand import HISTORY_DAYS, PERIODS, by_code, period_quantities
 from stockwright.operators.sales import with_brand
 from stockwright.settings import Settings
 
@@ -67,6 +68,30 @@ def forecast(
     )
 
 
+def reorder_quantities(products: DataFrame, forecasts: DataFrame, settings: Settings) -> DataFrame:
+    """The whole units to order so that stock covers the ``forecast``, and as many by the rule.
+
+    A product is listed if either calls for an order. Quantities are rounded to the nearest unit,
+    since rounding up would stock every item that has ever sold.
+    """
+    supply = or_zero("stock_avail") + or_zero("incoming")
+
+    def to_order(units: str) -> Column:
+        return F.greatest(round_even(F.col(units) - supply), F.lit(0)).cast("long")
+
+    return (
+        orderable(products, settings)
+        .join(by_code(forecasts), "code")
+        .select(
+            "code", "supplier", "forecast_units", "rule_units",
+            supply.alias("supply"),
+            to_order("forecast_units").alias("order_qty"),
+            to_order("rule_units").alias("rule_order_qty"),
+        )
+        .where("order_qty > 0 OR rule_order_qty > 0")
+    )
+
+
 def fit_brand_weights(
     so_lines: DataFrame, products: DataFrame, cutoff: datetime, settings: Settings
 ) -> DataFrame:

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.dates import days_between, moment
 from stockwright.functions.numbers import or_zero
+from stockwright.functions.text import REFERENCE_NOISE, match_key
+from stockwright.operators.backorders import customer_eta
 from stockwright.operators.lookups import with_supplier_type
 from stockwright.operators.relational import skew_join
+from stockwright.settings import Settings
 
 # The levels of the model, broadest first. A row's level counts the columns it is grouped by.
 LEVELS = ("supplier_type", "supplier")
@@ -44,18 +47,10 @@ def predict(
 ) -> DataFrame:
     """Per purchase order and item, the predicted lead time and the actual one, if it has arrived.
 
-    A line's estimate is its supplier's median, pulled towards the level above where deliveries are
-    few. Lines of one order travel together, so all get the median of the estimates for its lines
-    with a known supplier. That also dates the items that the catalogue does not know.
+    Lines of one order travel together, so all get the median of the estimates for its lines with a
+    known supplier. That also dates the items that the catalogue does not know.
     """
-    overall = model.where("level = 0").select("median_days").scalar()
-    lines = _with_supplier(_with_lead_days(po_lines), products, lookups)
-    lines = lines.where(F.isnotnull("item_code")).withColumn("estimate", or_zero(overall))
-    for level, key in enumerate(LEVELS, start=1):
-        learned = model.where(F.col("level") == level).select(key, "deliveries", "median_days")
-        lines = skew_join(lines, learned, key, "left")
-        lines = lines.withColumn("estimate", _blended()).drop("deliveries", "median_days")
-
+    lines = _with_estimate(po_lines.where(F.isnotnull("item_code")), products, lookups, model)
     known = F.when(F.isnotnull("supplier"), F.col("estimate"))
     per_order = lines.groupBy("po_ref").agg(
         F.coalesce(F.median(known), F.max("estimate")).alias("predicted_days")
@@ -69,6 +64,47 @@ def predict(
     return skew_join(per_item, per_order, "po_ref")
 
 
+def expected_dates(
+    lines: DataFrame,
+    po_lines: DataFrame,
+    products: DataFrame,
+    lookups: DataFrame,
+    model: DataFrame,
+    settings: Settings,
+) -> DataFrame:
+    """A date for each back-order line, from the lead time that its item's supplier usually takes.
+
+    That counts from when the item was put on the purchase order that the line names, or from today
+    if it is on none. Goods that should be here by now are expected today.
+    """
+    placed = (
+        po_lines.where(F.isnull("received_at"))
+        .groupBy(match_key("po_ref", REFERENCE_NOISE).alias("po_key"), "item_code")
+        .agg(F.min("created_at").cast("date").alias("ordered_on"))
+    )
+    rows = skew_join(lines.withColumn("item_code", lines.code), placed, placed.columns[:2], "left")
+    today, lead_days = F.lit(settings.today), F.ceil("estimate").cast("int")
+    arrival = F.greatest(F.date_add(F.coalesce("ordered_on", today), lead_days), today)
+    return _with_estimate(rows, products, lookups, model).select(
+        "order_id", "line_no", "code", "bo_qty", "supplier", "promised_date", "ordered_on",
+        lead_days.alias("lead_days"),
+        customer_eta(arrival, settings).alias("customer_eta"),
+    )
+
+
+def _with_estimate(
+    lines: DataFrame, products: DataFrame, lookups: DataFrame, model: DataFrame
+) -> DataFrame:
+    """Add the supplier's median days, pulled towards the level above where deliveries are few."""
+    overall = model.where("level = 0").select("median_days").scalar()
+    lines = _with_supplier(lines, products, lookups).withColumn("estimate", or_zero(overall))
+    for level, key in enumerate(LEVELS, start=1):
+        learned = model.where(F.col("level") == level).select(key, "deliveries", "median_days")
+        lines = skew_join(lines, learned, key, "left")
+        lines = lines.withColumn("estimate", _blended()).drop("deliveries", "median_days")
+    return lines
+
+
 def _blended() -> Column:
     evidence = F.expr("median_days * deliveries") + F.col("estimate") * PRIOR_DELIVERIES
     return F.coalesce(evidence / (F.col("deliveries") + PRIOR_DELIVERIES), "estimate")

@@ -65,9 +65,9 @@ def _proposals(products: DataFrame, model: DataFrame) -> DataFrame:
     """Per product, its likeliest set of carried ``words``, and each set one word away from that."""
     words = products.select("code", F.explode(word_set("product_name", UNICODE_WORD)).alias("word"))
     by_word = skew_join(words, model.toDF("word", "of_word"), "word", "left")
-    rated = skew_join(
-        by_word.withColumn("shape", _shape("word")), model.toDF("shape", "of_shape"), "shape", "left"
-    ).withColumn("chance", F.expr("coalesce(of_word, of_shape, 0.5)"))
+    shaped = by_word.withColumn("shape", _shape("word"))
+    by_shape = skew_join(shaped, model.toDF("shape", "of_shape"), "shape", "left")
+    rated = by_shape.withColumn("chance", F.expr("coalesce(of_word, of_shape, 0.5)"))
     odds_against = F.expr("least(chance, 1 - chance) / greatest(chance, 1 - chance)")
     per_product = rated.groupBy("code").agg(
         F.expr("collect_list(IF(chance >= 0.5, word, NULL)) AS carried"),
@@ -75,9 +75,9 @@ def _proposals(products: DataFrame, model: DataFrame) -> DataFrame:
         F.collect_list(F.struct("word", odds_against.alias("odds"))).alias("flips"),
     )
     no_flip = F.expr("named_struct('word', string(NULL), 'odds', 1D)")
-    flipped = F.expr(
-        "IF(array_contains(carried, word), array_remove(carried, word), array_append(carried, word))"
-    )
+    word = F.col("word")
+    dropped, added = F.array_remove("carried", word), F.array_append("carried", word)
+    flipped = F.when(F.array_contains("carried", word), dropped).otherwise(added)
     return (
         per_product.select("*", F.inline(F.array_append("flips", no_flip)))
         .select(

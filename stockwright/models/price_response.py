@@ -63,20 +63,16 @@ def clearance_plan(
     """Per overstocked product, the highest clearance price expected to clear its excess in time.
 
     Its recent daily sales are scaled by (tier price / price recently paid) ^ elasticity. If no tier
-    is fast enough, the fastest is chosen and ``clears_in_time`` is false. A tier that would not be a
-    cut, or is 0 for want of a cost, is passed over, and with none left the plan's columns are null.
+    is fast enough, the fastest is chosen and ``clears_in_time`` is false. A tier that would not be
+    a cut, or is 0 for want of a cost, is passed over; with none left the plan's columns are null.
     """
     is_sale = F.expr("qty > 0 AND unit_price > 0")
     paid = F.try_divide(total(F.expr("unit_price * qty"), is_sale), total("qty", is_sale))
     velocity = demand.sales_velocity(so_lines, settings, paid.alias("paid_price"))
-    priced = pricing.with_clearance_prices(pricing.with_rounded_prices(products, settings), settings)
-    excess = inventory.excess_stock(priced, velocity, lookups, settings).select("*", brand_key())
-
-    pooled = model.select(_shrunk(total("covariation"), total("variation"), F.lit(PRIOR_ELASTICITY)))
-    with_response = skew_join(excess, model, "brand_key", "left").withColumn("pooled", pooled.scalar())
-    own = _shrunk(F.col("covariation"), F.col("variation"), F.col("pooled"))
+    priced = pricing.with_rounded_prices(products, settings)
+    excess = inventory.excess_stock(priced, velocity, lookups, settings)
     planned = (
-        with_response.withColumn("elasticity", F.least(F.coalesce(own, "pooled"), F.lit(0.0)))
+        _with_elasticity(pricing.with_clearance_prices(excess, settings), model)
         .withColumn("choice", F.array_min(_tier_options(settings)))
         .select("*", "choice.*")
     )
@@ -90,6 +86,17 @@ def clearance_plan(
     )
 
 
+def _with_elasticity(products: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the brand's slope, pulled towards that of all brands. A cut is never taken to hurt."""
+    of_all = _shrunk(total("covariation"), total("variation"), F.lit(PRIOR_ELASTICITY))
+    of_brand = _shrunk(F.col("covariation"), F.col("variation"), F.col("pooled"))
+    return (
+        skew_join(products.select("*", brand_key()), model, "brand_key", "left")
+        .withColumn("pooled", model.select(of_all).scalar())
+        .withColumn("elasticity", F.least(F.coalesce(of_brand, "pooled"), F.lit(0.0)))
+    )
+
+
 def _shrunk(covariation: Column, variation: Column, prior: Column) -> Column:
     return (covariation + prior * PRIOR_VARIATION) / (variation + PRIOR_VARIATION)
 

@@ -42,10 +42,11 @@ def repeated_keys(
         )
 
     overall, per_supplier = F.lit(""), or_empty("supplier")
+    turns = named_list(lookups, "stock_turn")
     open_pos = orders.open_purchase_orders(purchase_orders)
     today = suppliers.todays_feeds(feeds, settings)
     checks = [
-        check("stock_turn", named_list(lookups, "stock_turn"), "entry", match_key("entry"), overall),
+        check("stock_turn", turns, "entry", match_key("entry"), overall),
         check("open_po", open_pos, "po_ref", match_key("po_ref", REFERENCE_NOISE), overall),
         check("sku_option", orders.sku_stock(product_options), "code", F.col("code"), overall),
         check("feed", today, "stock_code", match_key("stock_code"), per_supplier),

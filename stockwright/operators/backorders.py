@@ -2,7 +2,7 @@
 
 ``lines`` come from ``orders.backorder_lines``, ``open_pos`` from ``orders.open_purchase_orders``
 and ``position`` from ``orders.stock_position``. A line meets a purchase order by its typed
-reference alone; nothing checks that the order holds the item. Very many lines may wait for one
+reference alone; only ``not_on_po`` looks at what the order holds. Very many lines may wait for one
 order or one item, so each join lets Spark split a hot key.
 """
 
@@ -43,6 +43,21 @@ def without_eta(lines: DataFrame, open_pos: DataFrame) -> DataFrame:
     return checked.where("has_po IS NULL OR po_id IS NOT NULL").select(*paired.columns)
 
 
+def not_on_po(lines: DataFrame, open_pos: DataFrame, settings: Settings) -> DataFrame:
+    """Lines that name an open purchase order, none of whose parts brings any of their item."""
+    real_items = lines.where(_is_real_item(settings))
+    named = skew_join(real_items, open_pos.select("po_key").distinct(), "po_key", "left_semi")
+    on_order = open_pos.select("po_key", F.inline("line_items")).where("qty > 0")
+    contents = on_order.select("po_key", "code").distinct()
+    return skew_join(named, contents, contents.columns, "left_anti").select(*lines.columns)
+
+
+def undated(lines: DataFrame, open_pos: DataFrame) -> DataFrame:
+    """Lines, each once, for which no purchase order gives any date at all."""
+    dated = open_pos.where(F.isnotnull("arrival_eta")).select("po_key").distinct()
+    return skew_join(lines, dated, "po_key", "left_anti")
+
+
 def past_promise(lines: DataFrame, settings: Settings) -> DataFrame:
     """Lines promised for a day before today, with the days since."""
     late = lines.where(F.col("promised_date") < settings.today)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwright.folders import materialize
 from stockwright.operators.kits import components
 from stockwright.operators.relational import skew_join
 from stockwright.settings import Settings
-from stockwright.sources.folders import materialize
 
 PAIR = ("item_a", "item_b")
 
@@ -23,7 +23,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 128)
     partner. The counts are exact, and an order for a third of the range pairs nothing.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = skew_join(members, materialize(sizes.where(F.col("size") > block_size)), "basket", "left")
+    large = materialize(sizes.where(F.col("size") > block_size))
+    sized = skew_join(members, large, "basket", "left")
     held = materialize(_largest_baskets(sized.where(F.isnotnull("size")), min_baskets - 1))
     meetings = skew_join(sized, held, "item", "left").where(
         "held IS NULL OR NOT array_contains(held, basket)"
@@ -108,6 +109,7 @@ def _in_one_kit(pairs: DataFrame, kits: DataFrame) -> DataFrame:
         "IF(count_a <= count_b, item_a, item_b) AS item",
         "IF(count_a <= count_b, item_b, item_a) AS partner",
     )
-    searched, partners = skew_join(rarer_first, contents, "item"), contents.toDF("kit_id", "partner")
+    searched = skew_join(rarer_first, contents, "item")
+    partners = contents.toDF("kit_id", "partner")
     found = skew_join(searched, partners, partners.columns, "left_semi")
     return found.selectExpr(*PAIR, "true AS in_kit").distinct()

@@ -33,8 +33,8 @@ def exports(downloads: DataFrame, day: date | None = None) -> DataFrame:
     if day:
         files = files.where(F.col("url").endswith(f"catalogue-{day:%d-%m-%Y}.csv"))
     named_date = F.regexp_extract("url", r"catalogue-([0-9-]{10})\.csv\z", 1)
-    export_date = parse_timestamp(named_date, ["dd-MM-yyyy"]).cast("date")
-    return files.select("download_id", "url", "fetched_at", export_date.alias("export_date"), "body")
+    export_date = parse_timestamp(named_date, ["dd-MM-yyyy"]).cast("date").alias("export_date")
+    return files.select("download_id", "url", "fetched_at", export_date, "body")
 
 
 def export_records(files: DataFrame) -> DataFrame:
@@ -92,8 +92,8 @@ def mark_versions(prices: DataFrame) -> DataFrame:
     both = F.struct("retail_price", "cost_price")
     marked = prices.withColumn("starts_version", ~both.eqNullSafe(F.lag(both).over(by_date)))
     starts = F.col("starts_version")
-    next_start = F.lead("export_date").over(Window.partitionBy("code", starts).orderBy("export_date"))
-    return marked.withColumn("valid_to", F.when(starts, next_start))
+    among_starts = Window.partitionBy("code", starts).orderBy("export_date")
+    return marked.withColumn("valid_to", F.when(starts, F.lead("export_date").over(among_starts)))
 
 
 def versions(marked: DataFrame) -> DataFrame:

@@ -68,12 +68,12 @@ def compare_by_sku(products: DataFrame, page_offers: DataFrame, settings: Settin
     return _with_page_verdict(skew_join(ours, offers, "sku_key", "left").drop("sku_key"), settings)
 
 
-def compare_watched(products: DataFrame, watched_offers: DataFrame, settings: Settings) -> DataFrame:
+def compare_watched(products: DataFrame, watched: DataFrame, settings: Settings) -> DataFrame:
     """Each watched offer with how much cheaper it is, and our margin if we matched it."""
     ours = pricing.with_rounded_prices(products, settings).select(
         "code", "product_name", "soh", "current_price", "rrc", "current_margin"
     )
-    return skew_join(watched_offers, ours, "code").withColumns(
+    return skew_join(watched, ours, "code").withColumns(
         {
             "cheaper_by": round_even(F.expr("current_price - rival_price"), 2),
             "rival_margin": round_even(pricing.margin("rrc", "rival_price", settings), 2),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.folders import materialize
 from stockwright.operators.relational import skew_join, union_all
-from stockwright.sources.folders import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -67,13 +67,10 @@ def expand_to_leaves(links: DataFrame) -> DataFrame:
         paths = materialize(_double_reach(paths))
         before, remaining = remaining, _unfinished(paths).count()
     cyclic = _unfinished(paths)
-    finished = skew_join(paths, cyclic, "parent", "left_anti")
-    return union_all(
-        [
-            finished.selectExpr("parent", "child", "qty", "int(depth) AS depth", "false AS has_cycle"),
-            cyclic.withColumn("has_cycle", F.lit(True)),
-        ]
+    finished = skew_join(paths, cyclic, "parent", "left_anti").selectExpr(
+        "parent", "child", "qty", "int(depth) AS depth", "false AS has_cycle"
     )
+    return union_all([finished, cyclic.withColumn("has_cycle", F.lit(True))])
 
 
 def _unfinished(paths: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.folders import materialize
 from stockwright.functions import html
 from stockwright.functions.numbers import or_zero
 from stockwright.functions.text import LISTING_PRICE_NOISE, parse_money
 from stockwright.operators.relational import first_per_key, skew_join
 from stockwright.operators.tabular import FIRST_HTML_TABLE, table_records
-from stockwright.sources.folders import materialize
 
 # Where the rival's pages keep each part of an offer.
 NAME_ELEMENTS = {"product": "h1", "campaign": "div.h1"}
@@ -71,11 +71,9 @@ def page_price(body: str) -> Column:
 
 def read_product_pages(downloads: DataFrame, *kinds: str) -> DataFrame:
     """One row per fetched product or campaign page: its offer, or the ``problem`` with it."""
-    name = F.coalesce(
-        *(F.when(F.col("kind") == kind, html.element("page", NAME_ELEMENTS[kind])) for kind in kinds)
-    )
+    names = {kind: html.element("page", NAME_ELEMENTS[kind]) for kind in kinds}
     parts = {
-        "name": name,
+        "name": F.coalesce(*(F.when(F.col("kind") == kind, names[kind]) for kind in kinds)),
         "price": html.element("page", PRICE_ELEMENT),
         "number": F.get("labels", 0),
         "sku": F.get("labels", 1),

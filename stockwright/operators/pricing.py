@@ -123,7 +123,7 @@ def wholesale_prices(products: DataFrame) -> DataFrame:
 
 
 def with_clearance_prices(products: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``tier1`` and ``tier2``, which give up part of the markup, and ``tier3``, just over cost."""
+    """Add ``tier1`` and ``tier2``, which give up part of the markup, and ``tier3``, near cost."""
     markup = or_zero("retail_price") - or_zero("landed_cost") * settings.tax_factor
     break_even = or_zero("cost_price") * settings.tax_factor
     first, second = settings.clearance_markups

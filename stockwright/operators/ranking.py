@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwright.folders import materialize
 from stockwright.functions.columns import ColumnOrName
 from stockwright.functions.numbers import or_zero
-from stockwright.sources.folders import materialize
 
 
 def running_totals(

@@ -27,7 +27,7 @@ def with_brand(rows: DataFrame, products: DataFrame, *more: ColumnOrName) -> Dat
 
 
 def realised_margins(so_lines: DataFrame, products: DataFrame, settings: Settings) -> DataFrame:
-    """Per brand and month, the margin left after discounts and returns, at today's rebated costs."""
+    """Per brand and month, the margin after discounts and returns, at today's rebated costs."""
     net_value = F.expr("unit_price * qty") - or_zero(demand.signed_discount())
     per_item = (
         so_lines.dropna(subset=["created_at", "qty", "unit_price"])
@@ -84,7 +84,8 @@ def promotion_uplift(products: DataFrame, so_lines: DataFrame, settings: Setting
     promotions = products.where((start < now) & has_end).select(
         "code", start, end.alias("promo_end"), (start - (end - start)).alias("base_start")
     )
-    lines = demand.by_code(so_lines).where(F.col("created_at") < now)
+    earliest = promotions.select(F.min("base_start")).scalar()
+    lines = demand.by_code(so_lines).where(F.col("created_at").between(earliest, now))
     during, value = F.col("created_at") >= start, F.expr("unit_price * qty")
     figures = {
         "promo_units": total("qty", during),
@@ -113,7 +114,9 @@ def brand_reach(so_lines: DataFrame, products: DataFrame) -> DataFrame:
     never shuffled for counting. They are hashed first because a sketch skips empty text.
     """
     lines = so_lines.where("qty > 0 AND created_at IS NOT NULL").selectExpr(
-        "item_code", "xxhash64(order_ref) AS order_hash", "trunc(date(created_at), 'month') AS month"
+        "item_code",
+        "xxhash64(order_ref) AS order_hash",
+        "trunc(date(created_at), 'month') AS month",
     )
     monthly = with_brand(lines, products).groupBy("brand_key", "month").agg(
         F.count("*").alias("lines"),

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwright.folders import materialize
 from stockwright.operators.relational import skew_join
 from stockwright.session import concurrently
-from stockwright.sources.folders import materialize
 
 
 def similarity_join(left: DataFrame, right: DataFrame, key: str, threshold: float) -> DataFrame:
@@ -59,7 +59,7 @@ def _rank_words(sets: DataFrame, key: str) -> DataFrame:
 
 
 def _is_in_prefix(shared: float) -> Column:
-    """Whether the word is among the rarest few, of which a partner with that share must hold one."""
+    """Whether the word is among the rarest few; a set that shares so much holds one of them."""
     # The allowance keeps a product that is whole but for its last bit from being rounded up.
     size = F.col("size")
     return F.col("rank") <= size - F.ceil(size * shared - 1e-9) + 1

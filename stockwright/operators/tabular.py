@@ -32,7 +32,7 @@ def table_records(
     header_row: int = 1,
     keep_empty: bool = False,
 ) -> DataFrame:
-    """One row per line below the header of the table in ``body``, with the document's other columns.
+    """One row per line below the header of the table in ``body``, beside the other columns.
 
     ``headers`` maps each wanted column to its header; only those cells are decoded. Also adds
     ``record_no`` from 1, the ``width`` of the header, and ``is_whole``: whether the record has that

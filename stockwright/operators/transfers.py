@@ -48,7 +48,7 @@ def branch_availability(branch_stock: DataFrame, settings: Settings) -> DataFram
 
 
 def kept_at_main(downloads: DataFrame) -> DataFrame:
-    """The codes that staff have listed, in the stored sheet pages, as never to go to the satellite."""
+    """The codes that staff have listed in the stored sheets as never to go to the satellite."""
     sheets = downloads.where(F.col("kind") == "sheet").select("body")
     codes = table_records(sheets, FIRST_HTML_TABLE, {"code": "Code"}, header_row=2).select("code")
     return codes.where(F.col("code") != "").distinct()

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.folders import materialize
 from stockwright.operators import backorders, orders
 from stockwright.operators.relational import sort_report
 from stockwright.session import concurrently
 from stockwright.settings import DEFAULTS, Settings
-from stockwright.sources.folders import materialize
 from stockwright.sources.reports import Reports
 from stockwright.sources.tables import read_table, read_tables
 
@@ -32,9 +32,8 @@ def backorder_exceptions(
     sales_orders, purchase_orders, options = read_tables(
         spark, input_dir, "sales_orders", "purchase_orders", "product_options"
     )
-    open_pos, skus = concurrently(
-        spark, materialize, [orders.open_purchase_orders(purchase_orders), orders.sku_stock(options)]
-    )
+    snapshots = orders.open_purchase_orders(purchase_orders), orders.sku_stock(options)
+    open_pos, skus = concurrently(spark, materialize, snapshots)
     position = orders.stock_position(skus, open_pos)
     flagged = materialize(
         backorders.exceptions(orders.backorder_lines(sales_orders), open_pos, position, settings)
@@ -70,6 +69,17 @@ def backorders_without_eta(
     return published.select(*_LINE, "stage", "typed_ref", "po_id")
 
 
+def backorders_not_on_po(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the back-order lines that wait for a purchase order which does not hold their item.
+
+    The other reports give these customers that order's date, on which nothing will come for them.
+    """
+    missing = backorders.not_on_po(*_lines_and_open_pos(spark, input_dir), settings)
+    return missing.select(*_LINE, "typed_ref", "promised_date")
+
+
 def backorders_past_promise(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -4,26 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.folders import materialize
 from stockwright.operators import competitors, demand, inventory, offers, pricing
 from stockwright.settings import DEFAULTS, Settings
-from stockwright.sources.folders import materialize
 from stockwright.sources.reports import Reports
 from stockwright.sources.tables import read_table, read_tables
 
+MAX_SHOP_COLUMNS = 50
+
 _COMPARISON = ("current_price", "rrc", "rival_price", "gap", "verdict", "margin", "rival_margin")
 
 
 def market_position(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish each product's price against every shop's on the comparison site, and the lowest."""
+    """Publish each product's price against every shop's on the comparison site, and the lowest.
+
+    Should there be too many shops for a column each, their prices go out as a list beside it.
+    """
     products, downloads = read_tables(spark, input_dir, "products", "downloads")
-    # The shops become columns, so their names must be known here. Finding them reads no page.
-    shops = offers.listing_pages(downloads).select("shop").distinct().collect()
-    report = competitors.market_position(
-        products, offers.listing_offers(downloads), settings, sorted(row.shop for row in shops)
-    )
-    return Reports.of(spark, settings).publish("market_position", report).select(
+    reports, listed = Reports.of(spark, settings), offers.listing_offers(downloads)
+    names = offers.listing_pages(downloads).select("shop").distinct().orderBy("shop")
+    shops = [row.shop for row in names.head(MAX_SHOP_COLUMNS + 1)]
+    if len(shops) > MAX_SHOP_COLUMNS:
+        listed, shops = reports.publish("market_position_shop_prices", listed), []
+    report = competitors.market_position(products, listed, settings, shops)
+    return reports.publish("market_position", report).select(
         "code", "current_price", "own_price", "min_price", "gap", "verdict"
     )
 
@@ -82,7 +88,7 @@ def watchlist_price_check(
 def shop_listing_offers(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Extract each shop's offers from the comparison site's listings, the first seen per product."""
+    """Extract each shop's offers from the comparison site, keeping the first seen per product."""
     return offers.listing_offers(read_table(spark, input_dir, "downloads"))
 
 
@@ -110,7 +116,8 @@ def overstock_price_matches(
     products, so_lines, lookups, downloads = read_tables(
         spark, input_dir, "products", "so_lines", "lookups", "downloads"
     )
-    priced, velocity = pricing.with_prices(products, settings), demand.sales_velocity(so_lines, settings)
+    priced = pricing.with_prices(products, settings)
+    velocity = demand.sales_velocity(so_lines, settings)
     excess = inventory.excess_stock(priced, velocity, lookups, settings)
     position = competitors.market_position(products, offers.listing_offers(downloads), settings)
     return competitors.price_matches(excess, position, settings)

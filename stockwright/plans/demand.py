@@ -7,11 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.folders import materialize
 from stockwright.operators import demand
 from stockwright.operators.relational import union_all
 from stockwright.session import concurrently
 from stockwright.settings import DEFAULTS, Settings
-from stockwright.sources.folders import materialize
 from stockwright.sources.reports import Reports
 from stockwright.sources.tables import read_table
 

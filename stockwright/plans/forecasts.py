@@ -1,15 +1,20 @@
-"""Jobs that fit a model, store it under the run's date, and apply it as stored."""
+"""Jobs that fit a model, store it under the run's date, and apply it as stored.
+
+Given the folder of an earlier one as ``model``, they apply that and do no training.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import moment
 from stockwright.models import demand, lead_time, listed_names, price_response
-from stockwright.operators.offers import listing_offers
+from stockwright.operators import backorders, offers, orders
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.reports import Reports
 from stockwright.sources.tables import read_table, read_tables
@@ -19,13 +24,25 @@ LEAD_TIME_HOLDOUT_DAYS = 91
 
 
 def demand_forecast(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, model: str | None = None
 ) -> DataFrame:
-    """Learn each item's next 30 days of demand, and show how it did on the last 30 days."""
+    """Learn each item's next 30 days of demand, and show how that did on the last 30 days."""
     so_lines = read_table(spark, input_dir, "so_lines")
     cutoff = settings.days_ago(demand.HORIZON_DAYS)
-    model = Reports.of(spark, settings).store("demand_model", demand.fit_forecast(so_lines, cutoff))
-    return demand.forecast(so_lines, model, cutoff, settings)
+    fit = partial(demand.fit_forecast, so_lines, cutoff)
+    fitted = _load_or_fit(spark, settings, model, "demand_trial_model", fit)
+    return demand.forecast(so_lines, fitted, cutoff, settings)
+
+
+def forecast_reorder(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, model: str | None = None
+) -> DataFrame:
+    """Say what to order for the coming 30 days by the learned forecast and by the fixed weights."""
+    so_lines, products = read_tables(spark, input_dir, "so_lines", "products")
+    fit = partial(demand.fit_forecast, so_lines, settings.as_of)
+    fitted = _load_or_fit(spark, settings, model, "demand_model", fit)
+    coming = demand.forecast(so_lines, fitted, settings.as_of, settings)
+    return demand.reorder_quantities(products, coming, settings)
 
 
 def demand_weights_fit(
@@ -38,15 +55,29 @@ def demand_weights_fit(
 
 
 def lead_time_forecast(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, model: str | None = None
 ) -> DataFrame:
-    """Learn how long purchase lines take to arrive, and predict it for the recent ones."""
-    po_lines, products, lookups = read_tables(spark, input_dir, "po_lines", "products", "lookups")
+    """Learn how long purchase lines take to arrive, and show how that did on the recent ones."""
+    po_lines, *catalogue = read_tables(spark, input_dir, "po_lines", "products", "lookups")
     cutoff = datetime.combine(settings.days_ago(LEAD_TIME_HOLDOUT_DAYS), time.min)
-    fitted = lead_time.fit(po_lines, products, lookups, cutoff)
-    model = Reports.of(spark, settings).store("lead_time_model", fitted)
+    fit = partial(lead_time.fit, po_lines, *catalogue, cutoff)
+    fitted = _load_or_fit(spark, settings, model, "lead_time_trial_model", fit)
     recent = po_lines.where(F.col("created_at") >= moment(cutoff))
-    return lead_time.predict(recent, products, lookups, model)
+    return lead_time.predict(recent, *catalogue, fitted)
+
+
+def backorder_predicted_etas(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, model: str | None = None
+) -> DataFrame:
+    """Give back orders without a supplier's date one from the learned lead times."""
+    sales_orders, purchase_orders, *history = read_tables(
+        spark, input_dir, "sales_orders", "purchase_orders", "po_lines", "products", "lookups"
+    )
+    fit = partial(lead_time.fit, *history, settings.as_of)
+    fitted = _load_or_fit(spark, settings, model, "lead_time_model", fit)
+    open_pos = orders.open_purchase_orders(purchase_orders)
+    undated = backorders.undated(orders.backorder_lines(sales_orders), open_pos)
+    return lead_time.expected_dates(undated, *history, fitted, settings)
 
 
 def price_elasticity(
@@ -54,24 +85,35 @@ def price_elasticity(
 ) -> DataFrame:
     """Estimate how strongly each brand's weekly sales answer to price."""
     so_lines, products = read_tables(spark, input_dir, "so_lines", "products")
-    model = price_response.fit_elasticity(so_lines, products, settings)
-    return model.select("brand_key", "item_count", "observations", "elasticity")
+    fitted = price_response.fit_elasticity(so_lines, products, settings)
+    return fitted.select("brand_key", "item_count", "observations", "elasticity")
 
 
 def clearance_tier_plan(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, model: str | None = None
 ) -> DataFrame:
     """Choose the clearance price that clears each product's excess in time at the least loss."""
     products, so_lines, lookups = read_tables(spark, input_dir, "products", "so_lines", "lookups")
-    fitted = price_response.fit_elasticity(so_lines, products, settings)
-    model = Reports.of(spark, settings).store("price_response_model", fitted)
-    return price_response.clearance_plan(products, so_lines, lookups, model, settings)
+    fit = partial(price_response.fit_elasticity, so_lines, products, settings)
+    fitted = _load_or_fit(spark, settings, model, "price_response_model", fit)
+    return price_response.clearance_plan(products, so_lines, lookups, fitted, settings)
 
 
 def comparison_name_suggestions(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, model: str | None = None
 ) -> DataFrame:
     """Suggest the comparison-site name of products that lack one, so more prices get compared."""
     products, downloads = read_tables(spark, input_dir, "products", "downloads")
-    model = Reports.of(spark, settings).store("listed_name_model", listed_names.fit(products))
-    return listed_names.suggest(products, listing_offers(downloads), model)
+    fit = partial(listed_names.fit, products)
+    fitted = _load_or_fit(spark, settings, model, "listed_name_model", fit)
+    return listed_names.suggest(products, offers.listing_offers(downloads), fitted)
+
+
+def _load_or_fit(
+    spark: SparkSession,
+    settings: Settings,
+    stored: str | None,
+    name: str,
+    fit: Callable[[], DataFrame],
+) -> DataFrame:
+    return spark.read.parquet(stored) if stored else Reports.of(spark, settings).store(name, fit())

@@ -18,34 +18,37 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.folders import list_names
 from stockwright.operators.relational import union_all
 from stockwright.session import concurrently
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources import exports, pages
-from stockwright.sources.folders import list_names
 from stockwright.sources.reports import Reports
 
+# Rows found among the raw files, each with the name of the table that they belong to.
+Found = Iterator[tuple[str, DataFrame]]
+
 
 def ingest(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the tables for which there are raw files to the output folder, and count their rows."""
+    """Build the tables for which there are raw files, and count their rows.
+
+    They go to ``tables/<date>`` in the output folder, which is then the input of the other jobs.
+    """
     parts: dict[str, list[DataFrame]] = {}
     for find in (_exports, _service_pages, _feeds, _lists):
         for table, rows in find(spark, input_dir, settings):
             parts.setdefault(table, []).append(rows)
     if not parts:
         raise FileNotFoundError(f"{input_dir} holds no raw files for {settings.today}")
-    tables = Reports.of(spark, settings).dated(None)
+    outputs = Reports.of(spark, settings).dated(None)
 
     def store(name: str) -> DataFrame:
-        stored = tables.store(f"{name}.parquet", union_all(parts[name]))
+        stored = outputs.store(f"tables/{settings.today}/{name}.parquet", union_all(parts[name]))
         return stored.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
 
     return union_all(concurrently(spark, store, parts))
 
 
-Found = Iterator[tuple[str, DataFrame]]
-
-
 def _exports(spark: SparkSession, folder: str, settings: Settings) -> Found:
     for table in exports.EXPORT_HEADERS:
         if settings.today in exports.export_dates(spark, folder, table):
@@ -67,7 +70,8 @@ def _feeds(spark: SparkSession, folder: str, settings: Settings) -> Found:
             if day == settings.today:
                 path = exports.dated_path(layout_folder, supplier, day)
                 feed = {"supplier": supplier, "feed_date": day, "layout": layout}
-                yield "supplier_feeds", exports.read_csv(spark, path, "supplier_feeds", headers, feed)
+                rows = exports.read_csv(spark, path, "supplier_feeds", headers, feed)
+                yield "supplier_feeds", rows
 
 
 def _lists(spark: SparkSession, folder: str, settings: Settings) -> Found:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.folders import materialize
 from stockwright.operators import demand, inventory, transfers
 from stockwright.operators.relational import sort_report, union_all
 from stockwright.settings import DEFAULTS, Settings
-from stockwright.sources.folders import materialize
 from stockwright.sources.reports import Reports
 from stockwright.sources.tables import read_table, read_tables
 
@@ -25,8 +25,9 @@ def overstock_report(
     )
     reports = Reports.of(spark, settings)
     cover = inventory.stock_cover(products, so_lines, po_lines, settings)
-    report = inventory.overstock(reports.store("stock_cover", cover), lookups, settings)
-    return reports.publish("overstock_report", sort_report(report, "brand", "cover", "code")).select(
+    overstock = inventory.overstock(reports.store("stock_cover", cover), lookups, settings)
+    report = sort_report(overstock, "brand", "cover", "code")
+    return reports.publish("overstock_report", report).select(
         "code", "brand", "monthly_sales", "cover", "turn_months",
         "qty_to_clear", "qty_to_clear_simple",
     )

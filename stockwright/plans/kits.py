@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.folders import materialize
 from stockwright.operators import kits
 from stockwright.operators.relational import sort_report
 from stockwright.operators.transfers import branch_availability
 from stockwright.settings import DEFAULTS, Settings
-from stockwright.sources.folders import materialize
 from stockwright.sources.reports import Reports
 from stockwright.sources.tables import read_table, read_tables
 

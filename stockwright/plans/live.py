@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.folders import output_folder
 from stockwright.settings import DEFAULTS, Settings
-from stockwright.sources.folders import output_folder
 from stockwright.sources.reports import Reports
 from stockwright.sources.tables import read_stream, read_table
 from stockwright.streaming import backorders, rivals, sales, suppliers

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.folders import materialize, output_folder
 from stockwright.operators import catalogue, orders, receivables, stock_pages
-from stockwright.plans import merges
 from stockwright.session import concurrently
 from stockwright.settings import DEFAULTS, Settings
-from stockwright.sources import exports
-from stockwright.sources.folders import materialize, output_folder
+from stockwright.sources import exports, merges
 from stockwright.sources.pages import read_pages
 from stockwright.sources.reports import Reports, replace_dates
 from stockwright.sources.tables import read_table, read_tables
@@ -85,7 +86,9 @@ def stock_message_merge(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Apply today's supplier messages to a stored copy of the day's catalogue, and log them."""
-    products, feeds, lookups = read_tables(spark, input_dir, "products", "supplier_feeds", "lookups")
+    products, feeds, lookups = read_tables(
+        spark, input_dir, "products", "supplier_feeds", "lookups"
+    )
     reports = Reports.of(spark, settings)
     table = merges.catalogue_table(spark, reports.folder("catalogue"))
     log = merges.message_log_table(spark, f"{reports.root}/stock_message_log")
@@ -101,9 +104,10 @@ def order_list_load(
 ) -> DataFrame:
     """Store the order list as a typed table, and quarantine the raw text of unreadable dates."""
     cleaned = receivables.clean_order_list(read_table(spark, input_dir, "order_list"))
+    raw_columns = "status_html", "paid_html", "created_text", "dispatched_text"
     outputs = {
-        "orders": cleaned.drop("status_html", "paid_html", "created_text", "dispatched_text"),
-        "order_quarantine": cleaned.where("bad_date"),
+        "order_list_typed": cleaned.drop(*raw_columns),
+        "order_list_quarantine": cleaned.where("bad_date"),
     }
     tables = Reports.of(spark, settings).dated(None)
     stored, _ = concurrently(spark, lambda name: tables.store(name, outputs[name]), outputs)
@@ -150,5 +154,6 @@ def order_pages_load(
     return orders.order_totals(snapshot).drop("line_items")
 
 
-def _export_dates(rows: DataFrame) -> set:
+def _export_dates(rows: DataFrame) -> set[date | None]:
+    """One value for each day, so few enough to bring back from the cluster."""
     return {row.export_date for row in rows.select("export_date").distinct().collect()}

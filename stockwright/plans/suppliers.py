@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.folders import materialize
 from stockwright.operators import orders, suppliers
 from stockwright.operators.relational import sort_report
 from stockwright.settings import DEFAULTS, Settings
-from stockwright.sources.folders import materialize
 from stockwright.sources.reports import Reports
 from stockwright.sources.tables import read_tables
 
@@ -25,7 +25,7 @@ def supplier_feed_messages(
 def supplier_availability(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the stock message that today's feeds imply for each product, and those that change."""
+    """Publish the stock message that today's feeds imply for each product, and the changes."""
     tables = read_tables(spark, input_dir, "products", "supplier_feeds", "lookups")
     reports = Reports.of(spark, settings)
     published = reports.publish("supplier_availability", suppliers.availability(*tables, settings))
@@ -55,7 +55,7 @@ def feed_name_matches(
 def vendor_stock_report(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the vendor's form with our stock filled in, and the SKUs that match several products."""
+    """Publish the vendor's form with our stock filled in, and a list of its ambiguous SKUs."""
     downloads, products = read_tables(spark, input_dir, "downloads", "products")
     form = materialize(suppliers.vendor_stock(downloads, products, settings))
     published = Reports.of(spark, settings).publish_all(

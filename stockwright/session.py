@@ -20,6 +20,8 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,7 +29,7 @@ TUNING = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs. Without ``master``, ``spark-submit`` decides where it runs."""
+    """A session tuned for these jobs. Without ``master``, ``spark-submit`` says where it runs."""
     builder = SparkSession.builder.appName("stockwright").config(map={**TUNING, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

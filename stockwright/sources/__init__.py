@@ -1 +1 @@
-"""Everything that touches storage: input tables, raw files, reports, stored tables and scratch."""
+"""Inputs and outputs: the tables, the raw files behind them, reports and stored tables."""

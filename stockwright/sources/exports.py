@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType
 
+from stockwright.folders import list_names
 from stockwright.functions.dates import parse_timestamp
 from stockwright.settings import Settings
-from stockwright.sources.folders import list_names
 from stockwright.sources.reports import CSV_READING
 from stockwright.sources.schemas import SCHEMAS
 from stockwright.sources.tables import SchemaError
@@ -124,7 +124,7 @@ _DATED_NAME = re.compile(r"(.+)-(\d\d-\d\d-\d{4})\.csv")
 
 
 def dated_path(folder: str, prefix: str, day: date) -> str:
-    """Where the export of that day lies: ``<prefix>-dd-mm-yyyy.csv``, a file or a folder of them."""
+    """Where that day's export lies: ``<prefix>-dd-mm-yyyy.csv``, a file or a folder of them."""
     return f"{folder}/{prefix}-{day:{FILE_DATE}}.csv"
 
 

@@ -45,7 +45,8 @@ def branch_stock_table(spark: SparkSession, folder: str) -> StoredTable:
 def start_branch_stock(table: StoredTable, branch_stock: DataFrame) -> None:
     """Fill the table with a snapshot that is older than any pull."""
     per_pair = branch_stock.where(F.isnotnull("code")).groupBy(*STOCK_KEY)
-    table.replace(per_pair.agg(total("available").alias("available"), F.lit("kept").alias("outcome")))
+    start = per_pair.agg(total("available").alias("available"))
+    table.replace(start.withColumn("outcome", F.lit("kept")))
 
 
 def merge_stock_pulls(table: StoredTable, downloads: DataFrame) -> None:
@@ -111,7 +112,8 @@ def merge_stock_messages(
 
 def stock_record_table(spark: SparkSession, folder: str) -> StoredTable:
     """Records of stock pages, replaced page by page."""
-    schema = f"url string, {_ORIGIN}, code string, branch_id bigint, available double, problem string"
+    schema = f"""
+        url string, {_ORIGIN}, code string, branch_id bigint, available double, problem string"""
     return StoredTable(spark, folder, schema, ("download_id",))
 
 

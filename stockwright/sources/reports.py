@@ -6,13 +6,13 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from stockwright.folders import is_complete, list_names, output_folder
 from stockwright.session import concurrently
 from stockwright.settings import Settings
-from stockwright.sources.folders import is_complete, output_folder
 
 # RFC 4180 quoting, with outer spaces and microseconds kept, so that a report loses nothing.
 CSV_DIALECT = {
@@ -68,7 +68,7 @@ class Reports:
         lists = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
         if lists:
             rows = rows.withColumns({column: F.to_json(column) for column in lists})
-        rows.write.options(**CSV_DIALECT).csv(self.folder(name), mode="overwrite", lineSep="\n")
+        _replacing(rows, self.folder(name)).save(format="csv", lineSep="\n", **CSV_DIALECT)
         return self.read(name, rows.schema)
 
     def publish_all(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -84,7 +84,7 @@ class Reports:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table, for other programs rather than people, and return it as stored."""
-        rows.write.parquet(self.folder(name), mode="overwrite")
+        _replacing(rows, self.folder(name)).save(format="parquet")
         return self.spark.read.schema(rows.schema).parquet(self.folder(name))
 
 
@@ -100,4 +100,12 @@ def replace_dates(
     writer.parquet(folder, mode="overwrite", partitionBy=column)
     for day in emptied:
         partition = f"{folder}/{column}={day or NULL_PARTITION}"
-        rows.drop(column).limit(0).write.parquet(partition, mode="overwrite")
+        _replacing(rows.drop(column).limit(0), partition).save(format="parquet")
+
+
+def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output, but refuses a folder that holds anything else."""
+    for name in list_names(rows.sparkSession, folder):
+        if not name.startswith(("part-", "_", ".")):
+            raise FileExistsError(f"{folder} holds {name}, which no job wrote")
+    return rows.write.mode("overwrite").option("path", folder)

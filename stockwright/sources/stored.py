@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockwright.folders import is_complete, list_names
 from stockwright.operators.relational import skew_join
-from stockwright.sources.folders import is_complete, list_names
 
 _COMMIT_NAME = re.compile(r"(\d+)-(full|change)-(.*)")
 
@@ -44,12 +44,12 @@ class StoredTable:
         return bool(self._current())
 
     def has(self, label: str) -> bool:
-        """Whether a write with that label has completed, so that its input need not be read again."""
+        """Whether a write with that label has completed, so its input need not be read again."""
         labelled = (commit for commit in self._started() if commit.label == label)
         return any(is_complete(self.spark, commit.folder) for commit in labelled)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or only the rows whose key columns match a row of ``matching``."""
+        """The table as it stands, or only the rows that agree with some row of ``matching``."""
         commits = self._current()
         rows = self._scan(commits)
         if matching is not None:
@@ -57,7 +57,8 @@ class StoredTable:
         if len(commits) > 1:
             # Only the changes are grouped, so a large first copy is filtered but not shuffled.
             newest = self._scan(commits[1:]).groupBy(*self.key).agg(F.max("_commit").alias("_last"))
-            rows = skew_join(rows, newest, self.key, "left").where("_last IS NULL OR _last = _commit")
+            rows = skew_join(rows, newest, self.key, "left")
+            rows = rows.where("_last IS NULL OR _last = _commit")
         return rows.where("NOT _deleted").drop("_commit", "_deleted", "_last").to(self._struct())
 
     def replace(self, rows: DataFrame, label: str = "load") -> None:

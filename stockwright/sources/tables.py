@@ -27,7 +27,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if missing := set(_field_paths(expected)) - set(_field_paths(table.schema)):
         raise SchemaError(f"table {name} has no column {', '.join(sorted(missing))}")
     # Converting rebuilds nested lists, which keeps the scan from skipping their unused fields.
-    return table if table.schema.simpleString() == expected.simpleString() else table.to(expected)
+    if table.schema.simpleString() != expected.simpleString():
+        table = table.to(expected)
+    return _spread(table) if name == "downloads" else table
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -47,6 +49,16 @@ def read_stream(
     )
 
 
+def _spread(downloads: DataFrame) -> DataFrame:
+    """Documents are small on disk but slow to parse, so a scan that leaves cores idle is dealt out.
+
+    A large table already has a task for every core, and its documents are never shuffled.
+    """
+    cores = downloads.sparkSession.sparkContext.defaultParallelism
+    is_narrow = 2 * downloads.rdd.getNumPartitions() <= cores
+    return downloads.repartition(cores, "download_id") if is_narrow else downloads
+
+
 def _field_paths(data_type: DataType, path: tuple[str, ...] = ()) -> Iterator[str]:
     """The dotted path of every plain field, however deeply it is nested."""
     if isinstance(data_type, StructType):

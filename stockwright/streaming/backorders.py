@@ -63,12 +63,13 @@ def backorder_etas(
 
 def _order_etas(waits: DataFrame, arrivals: DataFrame, settings: Settings) -> DataFrame:
     undated = total("lines", F.isnull("arrival_date"))
+    complete_on = customer_eta(F.max("arrival_date"), settings)
     return (
         skew_join(waits, arrivals, "po_key", "left")
         .groupBy("order_id")
         .agg(
             F.sum("lines").alias("line_count"),
             undated.alias("undated_lines"),
-            F.when(undated == 0, customer_eta(F.max("arrival_date"), settings)).alias("customer_eta"),
+            F.when(undated == 0, complete_on).alias("customer_eta"),
         )
     )

@@ -19,7 +19,7 @@ class LiveTable:
     writers: Sequence[DataStreamWriter]
 
     def start(self, **trigger: object) -> list[StreamingQuery]:
-        """Start from where the last run stopped, for instance with ``processingTime="1 minute"``."""
+        """Go on from where the last run stopped, say with ``processingTime="1 minute"``."""
         return [writer.trigger(**trigger).start() for writer in self.writers]
 
     def catch_up(self) -> DataFrame:

@@ -28,9 +28,9 @@ def stock_changes(feeds: DataFrame, lookups: DataFrame, folder: str) -> LiveTabl
 
     def merge(batch: DataFrame, label: str) -> None:
         seen = normalize_feeds(batch, lookups).where(F.isnotnull("match_key"))
-        known = table.read(matching=seen.select(*FEED_ITEM).distinct()).withColumn("stored", outcome)
+        known = table.read(matching=seen.select(*FEED_ITEM).distinct())
         days = (
-            seen.unionByName(known, allowMissingColumns=True)
+            seen.unionByName(known.withColumn("stored", outcome), allowMissingColumns=True)
             .groupBy(*SIGHTING_KEY)
             .agg(F.bool_or("in_stock").alias("in_stock"), F.max("stored").alias("stored"))
             .withColumn("previous_date", F.lag("feed_date").over(by_date))

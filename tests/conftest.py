@@ -37,6 +37,8 @@ def inputs(spark, tmp_path_factory):
     """Makes an input folder from rows given by table name. The other tables are empty."""
 
     def make(**tables):
-        return add_files(tmp_path_factory.mktemp("input"), **{**dict.fromkeys(SCHEMAS, ()), **tables})
+        return add_files(
+            tmp_path_factory.mktemp("input"), **{**dict.fromkeys(SCHEMAS, ()), **tables}
+        )
 
     return make

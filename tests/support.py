@@ -88,9 +88,12 @@ def product_page(price: str, sku: str = "AB-1") -> str:
     """A rival's page with a whole offer, as a product page or as a campaign page."""
     return f"""
         <h1> Caf&eacute; <em>Lens</em> 7&quot;</h1><div class="mb-2 h1">On sale</div>
-        <span class="text-nowrap">Product #55 |</span><span class="small text-nowrap">SKU {sku}</span>
-        <!-- <span class="price-with-cents">$1</span> --><span class="price-with-cents">{price}</span>
-        <div class="shipping-indent mt-3"><i></i><span><b>Low</b> stock</span><span>Ask</span></div>"""
+        <span class="text-nowrap">Product #55 |</span>
+        <span class="small text-nowrap">SKU {sku}</span>
+        <!-- <span class="price-with-cents">$1</span> -->
+        <span class="price-with-cents">{price}</span>
+        <div class="shipping-indent mt-3"><i></i><span><b>Low</b> stock</span>
+        <span>Ask</span></div>"""
 
 
 def sold(code: str | None, qty: float | None, age: float = 0, **more: object) -> dict:
@@ -105,7 +108,9 @@ def line(code: str, qty: float | None, po_ref: str | None = None, **more: object
 
 def sales_order(order_id: int, *lines: dict, **more: object) -> dict:
     """An approved sales order that waits for a purchase order."""
-    return {"order_id": order_id, "status": APPROVED, "stage": PO_PLACED, "line_items": lines, **more}
+    return {
+        "order_id": order_id, "status": APPROVED, "stage": PO_PLACED, "line_items": lines, **more
+    }
 
 
 def purchase_order(po_id: int, po_ref: str, arrival: datetime | None, **more: object) -> dict:
@@ -175,7 +180,7 @@ def assert_matches_sql(result: DataFrame, folder: str, query: str) -> int:
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    """The same rows in any order. Doubles may differ as much as the order of a sum can make them."""
+    """The same rows in any order. Doubles may differ as far as the order of a sum explains."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for ours, theirs in zip(actual, expected):
         assert len(ours) == len(theirs) and all(map(_is_same, ours, theirs)), f"{ours} != {theirs}"

@@ -107,7 +107,9 @@ def walk_every_path(links):
 def test_leaves_of_deep_shared_and_looping_links(spark):
     rng = random.Random(7)
     links = [(level, level + 1, 1.0) for level in range(70)]
-    links += [(a, a + rng.randint(1, 9), rng.choice([0.5, 2.0, 3.0])) for a in 2 * [*range(100, 130)]]
+    links += [
+        (a, a + rng.randint(1, 9), rng.choice([0.5, 2.0, 3.0])) for a in 2 * [*range(100, 130)]
+    ]
     links += [(200, 200, 1.0), (201, 200, 1.0), (201, 5, 1.0)]
     links += [(300 + step, 300 + (step + 1) % 9, 4.0) for step in range(9)] + [(299, 303, 1.0)]
     found = expand_to_leaves(spark.createDataFrame(links, "parent int, child int, qty double"))
@@ -127,7 +129,9 @@ def test_similarity_join_loses_no_pair(spark, threshold):
     bases = [set(rng.sample(vocabulary, size)) for size in (0, 1, 3, 4, 5, 8, 9, 12, 15, 20, 30)]
 
     def side():
-        sets = (rng.choice(bases) ^ set(rng.sample(vocabulary, rng.randint(0, 3))) for _ in range(200))
+        sets = (
+            rng.choice(bases) ^ set(rng.sample(vocabulary, rng.randint(0, 3))) for _ in range(200)
+        )
         return [(rng.choice("st"), " ".join(sorted(words)), n) for n, words in enumerate(sets)]
 
     left, right, expected = side(), side(), []

@@ -30,7 +30,7 @@ def test_duplicates_are_chained_through_any_kind_of_link(spark, inputs):
         {"code": "c", "comparison_name": "Lens", "competitor_url": "page"},
         {"code": "b", "competitor_url": "page", "supplier": "S", "supplier_code": "A-1", "soh": 2},
         {"code": "e", "supplier": "S", "supplier_code": "a 1"},
-        {"code": "other supplier", "supplier": "T", "supplier_code": "A-1", "comparison_name": "page"},
+        {"code": "apart", "supplier": "T", "supplier_code": "A-1", "comparison_name": "page"},
         {"code": "blank 1", "supplier_code": "A-1", "comparison_name": ""},
         {"code": "blank 2", "supplier_code": "A-1", "comparison_name": ""},
     ]
@@ -61,7 +61,9 @@ def test_a_source_that_lacks_a_code_differs_from_one_with_no_stock(spark, inputs
 def test_an_item_exactly_on_a_class_border_falls_in_the_lower_class(spark, inputs):
     values = {"a": 0.7, "b": 0.1, "c": 0.1, "d": 0.05, "e": 0.05, "miscitem": 9, "free": 0}
     lines = [sold(code, 1, unit_price=value) for code, value in values.items()]
-    assert by_key(sales.abc_classes(spark, inputs(so_lines=lines)), "item_code", "sales_rank", "abc_class") == {
+    assert by_key(
+        sales.abc_classes(spark, inputs(so_lines=lines)), "item_code", "sales_rank", "abc_class"
+    ) == {
         "a": (1, "A"), "b": (2, "A"), "c": (3, "B"), "d": (4, "B"), "e": (5, "C"),
     }
 
@@ -69,7 +71,9 @@ def test_an_item_exactly_on_a_class_border_falls_in_the_lower_class(spark, input
 def test_a_running_promotion_is_compared_with_as_long_a_time_before_it(spark, inputs):
     specials = {"running": 30, "unsold": 2, "clearance": 999}
     folder = inputs(
-        products=[{"code": it, "special_start": ago(5), "special_days": n} for it, n in specials.items()],
+        products=[
+            {"code": it, "special_start": ago(5), "special_days": n} for it, n in specials.items()
+        ],
         so_lines=[
             sold("running", qty, age, unit_price=2)
             for qty, age in [(100, 0), (6, 5), (1, 5.1), (3, 10), (100, 10.1)]

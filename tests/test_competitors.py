@@ -51,10 +51,20 @@ def test_market_position_leaves_our_own_listing_out_of_the_minimum(spark, inputs
     assert (dear["price_foto_one"], dear["price_foto_one_"]) == ("95.0", "110.0")
     assert (dear["margin"], dear["rival_margin"]) == ("0.54", "0.516")
 
-    plain = competitors.market_position(spark, folder, replace(settings, missing_listing_price=None))
+    plain = competitors.market_position(
+        spark, folder, replace(settings, missing_listing_price=None)
+    )
     assert by_key(plain, "code", "min_price", "verdict")["alone"] == (None, None)
 
 
+def test_too_many_shops_for_columns_are_all_compared_and_listed(spark, inputs, settings):
+    shops = range(competitors.MAX_SHOP_COLUMNS + 5)
+    pages = [listing(n, f"shop {n:03d}", 0, ("Lens", str(900 - n))) for n in shops]
+    folder = inputs(products=[{"code": "a", "comparison_name": "Lens"}], downloads=pages)
+    assert competitors.market_position(spark, folder, settings).first().min_price == 900 - shops[-1]
+    assert len(report_lines(settings.output_dir, "market_position_shop_prices")) == len(shops)
+
+
 def test_each_page_holds_an_offer_or_has_a_problem(spark, inputs):
     whole = product_page("$1,250<sup>.50</sup>")
     bodies = {
@@ -78,7 +88,9 @@ def test_each_page_holds_an_offer_or_has_a_problem(spark, inputs):
 def test_only_the_latest_fetch_of_a_page_counts_even_if_it_failed(spark, inputs, settings):
     fetches = [("a", 1, "$90"), ("a", 2, "$10"), ("b", 2, "$90"), ("b", 2, None)]
     folder = inputs(
-        products=[{"code": it, "competitor_url": it, "retail_price": 80, "cost_price": 40} for it in "ab"],
+        products=[
+            {"code": it, "competitor_url": it, "retail_price": 80, "cost_price": 40} for it in "ab"
+        ],
         downloads=[
             download(n, "product", price and product_page(price), url=url, fetched_at=ago(age))
             for n, (url, age, price) in enumerate(fetches)
@@ -114,7 +126,9 @@ def test_a_watched_offer_is_read_from_inside_its_own_block(spark, inputs):
     bodies = [(page, "a"), (None, "a"), (page, "unknown")]
     folder = inputs(
         products=[{"code": "a", "retail_price": 100, "cost_price": 40}],
-        downloads=[download(n, "watch", it, watch_code=code) for n, (it, code) in enumerate(bodies)],
+        downloads=[
+            download(n, "watch", it, watch_code=code) for n, (it, code) in enumerate(bodies)
+        ],
     )
     assert rows_of(competitors.watchlist_price_check(spark, folder)) == [
         (0, 1, "a", "Lens", 92, 100, 40, 8, 0.5),

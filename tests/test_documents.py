@@ -27,7 +27,8 @@ def random_element(rng, depth=0):
         random_element(rng, depth + 1) if rng.random() < 0.7 - depth / 8 else rng.choice(TEXTS)
         for _ in range(rng.randint(0, 3))
     ]
-    return rng.choice(["div", "span", "b", "divx"]), rng.sample(CLASSES, rng.randint(0, 3)), children
+    tag = rng.choice(["div", "span", "b", "divx"])
+    return tag, rng.sample(CLASSES, rng.randint(0, 3)), children
 
 
 def render(node, rng):
@@ -62,7 +63,9 @@ def test_elements_are_found_as_in_the_tree_they_were_rendered_from(spark, select
     trees = [random_element(rng) for _ in range(400)]
 
     def first_and_all(page):
-        every = F.transform(html.elements(html.visible(page), selector), lambda it: html.raw_text(it))
+        every = F.transform(
+            html.elements(html.visible(page), selector), lambda it: html.raw_text(it)
+        )
         return F.struct(html.raw_text(html.element(html.visible(page), selector)), every)
 
     found = evaluate(spark, first_and_all, [render(tree, rng) for tree in trees])
@@ -96,7 +99,9 @@ def test_long_and_hostile_pages_are_read_whole(spark):
         "<" * 100000 + wanted,
         '<span class="x">' + "<span>" * 3000 + "found" + "</span>" * 3001 + "outside",
     ]
-    found = evaluate(spark, lambda page: html.text(html.element(html.visible(page), "span.x")), pages)
+    found = evaluate(
+        spark, lambda page: html.text(html.element(html.visible(page), "span.x")), pages
+    )
     assert found == ["found"] * len(pages)
 
 
@@ -151,7 +156,9 @@ def test_each_csv_file_has_its_own_column_order(spark):
 
 def test_only_a_whole_json_array_is_a_page(spark):
     record = '{"code": "a", "branchId": 3, "available": 1}'
-    broken = [None, "", "null", '"[]"', record, f"[{record}", f"[{record}] x", f"[{record}]]", "[1,]"]
+    broken = [
+        None, "", "null", '"[]"', record, f"[{record}", f"[{record}] x", f"[{record}]]", "[1,]"
+    ]
     pages = [download(number, "stock", body) for number, body in enumerate([*broken, " [] "])]
     found = rows_of(stock_records(frame(spark, "downloads", pages)), "record_no", "code", "problem")
     assert found == [(0, None, "bad_page")] * len(broken)

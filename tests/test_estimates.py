@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -14,7 +14,19 @@ from stockwright.operators.offers import listing_offers
 from stockwright.plans import forecasts, sales
 from stockwright.plans.expected import with_shared
 from stockwright.sources.tables import read_table, read_tables
-from tests.support import ago, assert_same_rows, by_key, listing, rows_of, run_sql, sample, sold
+from tests.support import (
+    ago,
+    assert_same_rows,
+    by_key,
+    line,
+    listing,
+    purchase_order,
+    rows_of,
+    run_sql,
+    sales_order,
+    sample,
+    sold,
+)
 
 HISTORIES = """
     SELECT item_code,
@@ -35,7 +47,8 @@ def test_brand_sketches_are_within_five_percent(spark):
     query = """
         SELECT brand_key, period, count(*), count(DISTINCT order_ref), count(DISTINCT code)
         FROM (SELECT *, unnest([strftime(created_at, '%Y-%m'), 'all']) AS period
-              FROM so_lines JOIN priced ON code = item_code WHERE qty > 0 AND created_at IS NOT NULL)
+              FROM so_lines JOIN priced ON code = item_code
+              WHERE qty > 0 AND created_at IS NOT NULL)
         GROUP BY 1, 2"""
     truths = sorted(exact(sample("sf0.1"), query))
     estimates = rows_of(sales.approx_brand_orders(spark, sample("sf0.1")))
@@ -90,9 +103,11 @@ def test_the_forecast_beats_the_fixed_weights(spark, tables, error_share):
 
 def test_the_stored_forecast_model_knows_nothing_after_the_cutoff(spark, settings):
     folder, cutoff = sample("sf0.001"), ago(30)
-    result = forecasts.demand_forecast(spark, folder, settings).select("item_code", "forecast_units")
+    result = forecasts.demand_forecast(spark, folder, settings).select(
+        "item_code", "forecast_units"
+    )
     known = read_table(spark, folder, "so_lines").where(F.col("created_at") <= moment(cutoff))
-    stored = spark.read.parquet(f"{settings.output_dir}/demand_model")
+    stored = spark.read.parquet(f"{settings.output_dir}/demand_trial_model")
     for model in (stored, demand.fit_forecast(known, cutoff)):
         again = demand.forecast(known, model, cutoff, settings).select(result.columns)
         assert_same_rows(again.collect(), result.collect())
@@ -123,9 +138,11 @@ def test_the_stored_lead_time_model_knows_no_later_receipt(spark, settings):
     received = F.col("received_at")
     known = lines.withColumn("received_at", F.when(received < moment(cutoff), received))
     recent = known.where(F.col("created_at") >= moment(cutoff))
-    stored = spark.read.parquet(f"{settings.output_dir}/lead_time_model")
+    stored = spark.read.parquet(f"{settings.output_dir}/lead_time_trial_model")
     for model in (stored, lead_time.fit(known, *catalogue, cutoff)):
-        assert result <= set(rows_of(lead_time.predict(recent, *catalogue, model).drop("actual_days")))
+        assert result <= set(
+            rows_of(lead_time.predict(recent, *catalogue, model).drop("actual_days"))
+        )
 
 
 def test_models_give_usable_answers_without_any_history(spark, inputs):
@@ -137,13 +154,46 @@ def test_models_give_usable_answers_without_any_history(spark, inputs):
     assert rows_of(forecasts.comparison_name_suggestions(spark, folder)) == []
 
 
+def test_a_stored_model_sets_order_quantities_without_training(spark, inputs, tmp_path):
+    spark.createDataFrame([([0.25] * 5,)], "weights array<double>").write.parquet(f"{tmp_path}/m")
+    stock = {"short": 2, "covered": 6, "plenty": 11}
+    folder = inputs(
+        products=[{"code": code, "stock_avail": n - 1, "incoming": 1} for code, n in stock.items()],
+        so_lines=[sold(code, 20, 3) for code in stock],
+    )
+    result = forecasts.forecast_reorder(spark, folder, model=f"{tmp_path}/m")
+    quantities = by_key(result, "code", "order_qty", "rule_order_qty")
+    assert quantities == {"short": (3, 8), "covered": (0, 4)}
+
+
+def test_undated_back_orders_get_their_suppliers_usual_lead_time(spark, inputs):
+    def bought(po_ref, age, received=None):
+        return {"po_ref": po_ref, "item_code": "a", "created_at": ago(age), "received_at": received}
+
+    references = ["po 1", "po 2", "to order", "po 3"]
+    folder = inputs(
+        products=[{"code": "a", "supplier": "S"}],
+        po_lines=[bought("PO-0", 50, ago(40)), bought("PO-1", 4), bought("PO-2", 30)],
+        sales_orders=[sales_order(1, *(line("a", 1, it) for it in references))],
+        purchase_orders=[purchase_order(1, "PO-1", None), purchase_order(3, "PO-3", ago(-1))],
+    )
+    result = forecasts.backorder_predicted_etas(spark, folder)
+    assert by_key(result, "line_no", "lead_days", "customer_eta") == {
+        1: (10, date(2024, 7, 10)),
+        2: (10, date(2024, 7, 4)),
+        3: (10, date(2024, 7, 14)),
+    }
+
+
 def test_more_excess_calls_for_a_deeper_clearance_tier(spark, inputs):
     # Sales follow price to the power of -2, at 36 a day for the average price of 138. So in 90 days
     # the three tiers would sell about 1,700, 2,650 and 4,490 units.
     stock = {"little": 1500, "more": 2500, "much": 4300, "hopeless": 9000}
     prices = {"retail_price": 230, "cost_price": 100, "landed_cost": 100}
     products = [{"code": code, "stock_avail": n, **prices} for code, n in stock.items()]
-    products.append({"code": "below cost", "stock_avail": 1, "soh": 1, **prices, "retail_price": 50})
+    products.append(
+        {"code": "below cost", "stock_avail": 1, "soh": 1, **prices, "retail_price": 50}
+    )
     lines = [
         sold(code, 100 * (230 / price) ** 2, 7 * week, unit_price=price)
         for code in stock
@@ -167,7 +217,9 @@ def test_name_suggestions_recover_held_out_hand_matches(spark):
     truths = by_key(products.where(is_held_out), "code", "comparison_name")
     truths = {code: name for code, name in truths.items() if name in listed}
     hidden = products.withColumn("comparison_name", F.when(~is_held_out, F.col("comparison_name")))
-    found = by_key(listed_names.suggest(hidden, offers, listed_names.fit(hidden)), "code", "suggested_name")
+    found = by_key(
+        listed_names.suggest(hidden, offers, listed_names.fit(hidden)), "code", "suggested_name"
+    )
     right = sum(found.get(code) == name for code, name in truths.items())
     assert right >= 0.9 * len(truths) > 1000
     assert right >= 0.97 * len(found.keys() & truths.keys())
@@ -179,7 +231,9 @@ def test_a_suggestion_needs_the_right_model_and_colour(spark, inputs):
     for number in range(100, 160):
         kind, colour = rng.choice(["Zoom Lens", "Bag"]), rng.choice(["Black", "Silver"])
         names = {"product_name": f"Kamo Pro AB{number} {kind} {colour}"}
-        products.append({"code": str(number), "comparison_name": f"Kamo AB{number} {colour}", **names})
+        products.append(
+            {"code": str(number), "comparison_name": f"Kamo AB{number} {colour}", **names}
+        )
     products += [
         {"code": "listed", "product_name": "Kamo Pro XY900 Zoom Lens Black"},
         {"code": "other colour", "product_name": "Kamo Pro XY901 Bag Black"},

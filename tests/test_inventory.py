@@ -10,7 +10,9 @@ from tests.support import ago, by_key, download, files_in, report_lines, rows_of
 
 def steady_sales(code):
     """10, 20 and 30 units in the three periods, and more that is too old to count."""
-    return [sold(code, qty, age) for qty, age in [(10, 30), (12, 31), (8, 90), (30, 180), (99, 181)]]
+    return [
+        sold(code, qty, age) for qty, age in [(10, 30), (12, 31), (8, 90), (30, 180), (99, 181)]
+    ]
 
 
 def turn(brand, months):
@@ -28,7 +30,9 @@ def test_velocity(spark, inputs):
 
 
 def test_the_trend_ends_at_the_latest_sale_of_any_line(spark, inputs):
-    lines = [sold(None, 1, 10), sold("a", 1, 39), sold("a", 2, 40), sold("a", 4, 178), sold("b", 1, 179)]
+    lines = [
+        sold(None, 1, 10), sold("a", 1, 39), sold("a", 2, 40), sold("a", 4, 178), sold("b", 1, 179)
+    ]
     assert rows_of(demand.sales_trend(spark, inputs(so_lines=lines))) == [("a", 4, 0, 0, 0, 2, 1)]
 
 
@@ -62,16 +66,22 @@ def test_backfill_shows_each_day_as_it_stood_and_completes_missing_dates(spark,
 
 def test_overstock(spark, inputs, settings):
     stock = {"excess": 100, "on target": 51, "short": 17, "dead": 7}
-    products = [{"code": it, "brand": "Ka-Mo", "stock_avail": n, "soh": n} for it, n in stock.items()]
+    products = [
+        {"code": it, "brand": "Ka-Mo", "stock_avail": n, "soh": n} for it, n in stock.items()
+    ]
     products += [{"code": "no turn", "brand": " ", "stock_avail": 34}, {"code": "sold out"}]
     folder = inputs(
         products=products,
-        so_lines=[it for code in ("excess", "on target", "short", "no turn") for it in steady_sales(code)],
+        so_lines=[
+            it for code in ("excess", "on target", "short", "no turn") for it in steady_sales(code)
+        ],
         po_lines=[{"po_ref": "p", "item_code": "dead", "created_at": ago(400)}],
         lookups=[turn("KA MO", 3), turn("kamo", 5), turn("ka_mo", 1), turn("-", 9)],
     )
     result = inventory.overstock_report(spark, folder, settings)
-    assert by_key(result, "code", "cover", "turn_months", "qty_to_clear", "qty_to_clear_simple") == {
+    assert by_key(
+        result, "code", "cover", "turn_months", "qty_to_clear", "qty_to_clear_simple"
+    ) == {
         "excess": (5.88, 3, 49, 70),
         "on target": (3, 3, 51, 21),
         "short": (1, 3, -34, -13),
@@ -104,7 +114,9 @@ def test_reorder(spark, inputs, settings):
         ],
         so_lines=[*steady_sales("a"), sold("box", 1), sold("returned", -1), sold("miscitem", 1)],
         po_lines=[{"po_ref": "p", "item_code": "a", "created_at": ago(50), "qty": 4}],
-        lookups=[turn("kamo", 3), {"list_name": "supplier_type", "entry": "Zed", "detail": "Local"}],
+        lookups=[
+            turn("kamo", 3), {"list_name": "supplier_type", "entry": "Zed", "detail": "Local"}
+        ],
     )
     assert rows_of(inventory.reorder_report(spark, folder, settings)) == [
         ("a", "Zed", "Local", 10, 30, 60, -5, 15, 45, 17, 51),
@@ -126,7 +138,11 @@ def test_drafts_are_numbered_by_supplier_type_then_name(spark, inputs, settings)
     settings = replace(settings, delivery=Delivery(city="Harbourtown"))
     result = inventory.draft_purchase_orders(spark, folder, settings)
     assert by_key(result.drop("code").distinct(), "po_ref", "supplier") == {
-        "PO-100000": "Zed", "PO-100001": "", "PO-100002": "Bo", "PO-100003": "abe", "PO-100004": None,
+        "PO-100000": "Zed",
+        "PO-100001": "",
+        "PO-100002": "Bo",
+        "PO-100003": "abe",
+        "PO-100004": None,
     }
     lines = report_lines(settings.output_dir, "draft_purchase_orders")
     assert "".join(line["code"] for line in lines) == "1475326"
@@ -134,7 +150,9 @@ def test_drafts_are_numbered_by_supplier_type_then_name(spark, inputs, settings)
 
 
 def test_transfers(spark, inputs, settings):
-    stock = {"2": (2, 0), "6": (6, -4), "10": (10, 0), "out": (0, 6), "kept": (0, 6), "both": (2, 1)}
+    stock = {
+        "2": (2, 0), "6": (6, -4), "10": (10, 0), "out": (0, 6), "kept": (0, 6), "both": (2, 1)
+    }
     sheet = "<table><tr><th>A<tr><td>Code<tr><td> kept <tr><td>10<tr><td></table>"
     folder = inputs(
         products=[{"code": code, "product_name": code, "stock_avail": 2} for code in stock],

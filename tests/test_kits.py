@@ -9,9 +9,10 @@ from tests.support import ago, by_key, kit, report_lines, rows_of, sold
 @pytest.fixture
 def folder(inputs):
     special = {"special_price": 80, "special_start": ago(5.5), "special_days": 10}
+    on_sale = {**special, "name_promo": "Sale"}
     return inputs(
         products=[
-            {"code": "body", "retail_price": 100, "cost_price": 50, "name_promo": "Sale", **special},
+            {"code": "body", "retail_price": 100, "cost_price": 50, **on_sale},
             {"code": "bag", "retail_price": 50, "cost_price": 20, "name_promo": ""},
             {"code": "duo", "retail_price": 250},
             {"code": "bags", "retail_price": 140, **special},
@@ -24,7 +25,9 @@ def folder(inputs):
             kit(4, "not for sale", ("retired", 1)),
             {"kit_id": 5},
         ],
-        lookups=[{"list_name": "kit_exclusion", "entry": "by hand"}, {"list_name": "kit_exclusion"}],
+        lookups=[
+            {"list_name": "kit_exclusion", "entry": "by hand"}, {"list_name": "kit_exclusion"}
+        ],
     )
 
 
@@ -34,7 +37,8 @@ def test_repricing(spark, folder, settings):
         (2, "bags", 150, 150, 60, 148, 8, 0.53, None, None, None),
     ]
     (due,) = report_lines(settings.output_dir, "kits_due_special")
-    assert (due["kit_code"], due["new_start"], due["is_on_special"]) == ("duo", "2024-07-01", "false")
+    assert (due["kit_code"], due["new_start"]) == ("duo", "2024-07-01")
+    assert due["is_on_special"] == "false"
     (regular,) = report_lines(settings.output_dir, "kits_regular")
     assert (regular["kit_code"], regular["kit_special_price"]) == ("bags", "80.0")
     (promotion,) = report_lines(settings.output_dir, "kit_promo_check")

@@ -8,9 +8,9 @@ from datetime import date, datetime
 import pytest
 
 from stockwright.operators import catalogue
-from stockwright.plans import loads, merges
+from stockwright.plans import loads
 from stockwright.plans.ingest import ingest
-from stockwright.sources import exports
+from stockwright.sources import exports, merges
 from stockwright.sources.reports import CSV_DIALECT
 from stockwright.sources.tables import SchemaError, read_table
 from tests.support import ago, by_key, download, frame, rows_of, sample
@@ -32,6 +32,10 @@ def pull(download_id, age, *records):
     return download(download_id, "stock", body, fetched_at=ago(age))
 
 
+def ingested(spark, settings, name):
+    return read_table(spark, f"{settings.output_dir}/tables/{settings.today}", name)
+
+
 def write_files(folder, files):
     for name, text in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
@@ -58,7 +62,9 @@ def test_loading_a_date_again_replaces_it_in_the_table_and_the_quarantine(spark,
     table = spark.read.parquet(f"{settings.output_dir}/catalogue_exports")
     assert by_key(table, "code", "export_date") == {"a": june(27), "mended": june(28)}
     quarantine = spark.read.parquet(f"{settings.output_dir}/catalogue_quarantine")
-    assert rows_of(quarantine, "url", "record_no", "problem") == [(first[0]["url"], 2, "bad_number")]
+    assert rows_of(quarantine, "url", "record_no", "problem") == [
+        (first[0]["url"], 2, "bad_number")
+    ]
 
 
 @pytest.mark.parametrize("order", list(itertools.permutations(range(3))))
@@ -83,7 +89,9 @@ def test_price_history_is_the_same_in_any_order_of_arrival(spark, tmp_path, orde
 def test_loading_stock_pages_again_adds_no_rows(spark, inputs, settings):
     pages = [pull(1, 0, ("a", 1), ("a", 1), (None, 1)), download(2, "stock", "[{")]
     loads.stock_pages_load(spark, inputs(downloads=pages), settings)
-    result = loads.stock_pages_load(spark, inputs(downloads=[*pages, pull(3, 0, ("b", 0))]), settings)
+    result = loads.stock_pages_load(
+        spark, inputs(downloads=[*pages, pull(3, 0, ("b", 0))]), settings
+    )
     assert rows_of(result, "download_id", "record_no", "problem") == [
         (1, 1, None), (1, 2, None), (1, 3, "bad_record"), (2, 0, "bad_page"), (3, 1, None),
     ]
@@ -92,7 +100,9 @@ def test_loading_stock_pages_again_adds_no_rows(spark, inputs, settings):
 
 
 def test_an_older_pull_never_overwrites_a_newer_one(spark, inputs, settings):
-    start = [{"code": code, "branch_id": 3, "available": 1} for code in ("kept", "kept", "old", None)]
+    start = [
+        {"code": code, "branch_id": 3, "available": 1} for code in ("kept", "kept", "old", None)
+    ]
     newer = pull(1, 1, ("old", 9), ("old", 0), ("new", -2))
     older = pull(2, 2, ("old", 5), ("new", 5), ("newest", 5))
     for page in (newer, older, pull(3, 0, ("newest", 6)), newer):
@@ -110,7 +120,7 @@ def test_orders_with_a_bad_date_are_quarantined_until_it_is_mended(spark, inputs
     def load(text):
         listed = [{"order_ref": "a", "created_text": " ", "dispatched_text": text}]
         result = loads.order_list_load(spark, inputs(order_list=listed), settings)
-        quarantine = spark.read.parquet(f"{settings.output_dir}/order_quarantine")
+        quarantine = spark.read.parquet(f"{settings.output_dir}/order_list_quarantine")
         return rows_of(result, "dispatched_at", "bad_date"), rows_of(quarantine, "dispatched_text")
 
     assert load("06/13/2024 09:00") == ([(None, True)], [("06/13/2024 09:00",)])
@@ -131,10 +141,14 @@ def test_an_order_has_the_lines_of_the_latest_export_that_holds_it(spark, tmp_pa
 
 def test_order_pages_keep_undispatched_orders_wherever_pages_end(spark, tmp_path, settings):
     lines = [{"qty": 3, "holdingQty": 1}, {"qty": -1}]
-    first = {"id": 1, "reference": "", "createdDate": "2024-06-01T10:00:00.000001Z", "lineItems": lines}
+    first = {
+        "id": 1, "reference": "", "createdDate": "2024-06-01T10:00:00.000001Z", "lineItems": lines
+    }
     gone = {"id": 2, "dispatchedDate": "2024-06-02T00:00:00"}
     pages = "\n".join(map(json.dumps, [[first, gone], [], [{"id": 3}]]))
-    result = loads.order_pages_load(spark, write_files(tmp_path / "in", {"1.json": pages}), settings)
+    result = loads.order_pages_load(
+        spark, write_files(tmp_path / "in", {"1.json": pages}), settings
+    )
     assert rows_of(result.drop("status", "stage", "delivery_eta")) == [
         (1, "", datetime(2024, 6, 1, 10, 0, 0, 1), 2, 2, 1),
         (3, None, None, 0, 0, 0),
@@ -148,15 +162,16 @@ def test_exports_of_the_sample_tables_load_back_unchanged(spark, tmp_path, setti
         headed.write.options(**CSV_DIALECT).csv(exports.dated_path(tmp_path, name, settings.today))
     ingest(spark, str(tmp_path), settings)
     for name, table in tables.items():
-        assert rows_of(read_table(spark, settings.output_dir, name)) == rows_of(table)
+        assert rows_of(ingested(spark, settings, name)) == rows_of(table)
 
 
 def test_ingest_reads_pages_feeds_and_lists(spark, tmp_path, settings):
     bill = {"id": 7, "product": {"id": 8, "name": "Duo", "components": [{"id": 9, "productId": 8}]}}
+    order = {"id": 1, "estimatedArrivalDate": "2024-06-30T12:00:00Z"}
     files = {
         "pages/kits/1.json": json.dumps([bill], indent=2),
         "pages/kits/2.json": "[]",
-        "pages/purchase_orders/1.json": '[{"id": 1, "estimatedArrivalDate": "2024-06-30T12:00:00Z"}]',
+        "pages/purchase_orders/1.json": json.dumps([order]),
         "feeds/2/Jes & Co., Ltd-01-07-2024.csv": "ONHAND,NAME,BRAND,STOCKCODE\n10+,Lens,Kamo,007\n",
         "feeds/2/Jes & Co., Ltd-30-06-2024.csv": "yesterday's file",
         "feeds/4/Urv-01-07-2024.csv": "Part,Name,Brand,StockRemaining\nB1,Bag,Kamo,2\n",
@@ -165,10 +180,12 @@ def test_ingest_reads_pages_feeds_and_lists(spark, tmp_path, settings):
     }
     settings = replace(settings, zone="Pacific/Auckland", headers={"feed4": {"stock_code": "Part"}})
     counts = ingest(spark, write_files(tmp_path / "raw", files), settings)
-    assert rows_of(counts) == [("kits", 1), ("lookups", 2), ("purchase_orders", 1), ("supplier_feeds", 2)]
+    assert rows_of(counts) == [
+        ("kits", 1), ("lookups", 2), ("purchase_orders", 1), ("supplier_feeds", 2)
+    ]
 
     def table(name):
-        return read_table(spark, settings.output_dir, name)
+        return ingested(spark, settings, name)
 
     assert rows_of(table("kits")) == [(7, (8, None, "Duo", [(9, 8, None, None, None)]))]
     assert table("purchase_orders").first().arrival_eta == datetime(2024, 7, 1)

@@ -22,7 +22,9 @@ def folder(inputs):
     return inputs(
         sales_orders=[
             sales_order(1, line("a", 5, "po 1", qty_shipped=1, holding_qty=1), delivery_eta=ago(2)),
-            sales_order(2, line("a", 0), line("a", 1, " - "), stage=PO_PENDING, delivery_eta=ago(0.4)),
+            sales_order(
+                2, line("a", 0), line("a", 1, " - "), stage=PO_PENDING, delivery_eta=ago(0.4)
+            ),
             sales_order(3, line("miscitem", 1, "PO-2"), line("b", None), stage=BACKORDER),
             sales_order(4, line("a", 1), status="approved"),
             sales_order(5, line("a", 1), dispatched_at=ago(1)),
@@ -63,10 +65,29 @@ def test_a_line_appears_once_for_each_of_its_purchase_orders(spark, folder):
     ]
 
 
+def test_a_line_may_name_a_purchase_order_that_lacks_its_item(spark, inputs):
+    lines = [
+        line(code, 1, "PO-1") for code in ("first part", "second part", "cancelled", "miscitem")
+    ]
+    folder = inputs(
+        sales_orders=[sales_order(1, *lines, line("no such order", 1, "PO-9"))],
+        purchase_orders=[
+            purchase_order(
+                1, "PO-1", None, line_items=[line("first part", 1), line("cancelled", 0)]
+            ),
+            purchase_order(2, "po 1", None, line_items=[line("second part", 1)]),
+        ],
+    )
+    assert rows_of(backorders.backorders_not_on_po(spark, folder), "code") == [("cancelled",)]
+
+
 def test_lateness_goes_by_calendar_dates(spark, folder):
     promised = backorders.backorders_past_promise(spark, folder)
-    assert rows_of(promised, "order_id", "promised_date", "overdue_days") == [(1, date(2024, 6, 29), 2)]
-    assert by_key(backorders.backorders_overdue_po(spark, folder), "po_id", "overdue_days") == {11: -1}
+    assert rows_of(promised, "order_id", "promised_date", "overdue_days") == [
+        (1, date(2024, 6, 29), 2)
+    ]
+    overdue = backorders.backorders_overdue_po(spark, folder)
+    assert by_key(overdue, "po_id", "overdue_days") == {11: -1}
     assert by_key(backorders.backorders_late_po(spark, folder), "po_id", "days_late") == {12: 7}
 
 
@@ -110,7 +131,9 @@ def test_held_stock_is_at_the_distributing_branch(spark, inputs, settings):
     names = [(5, "Main"), (5, "Old name"), (3, "Hill")]
     folder = inputs(
         sales_orders=[
-            sales_order(id_, held, line("b", 1), status="VOID", branch_id=own, distribution_branch_id=by)
+            sales_order(
+                id_, held, line("b", 1), status="VOID", branch_id=own, distribution_branch_id=by
+            )
             for id_, (own, by) in branches.items()
         ],
         lookups=[{"list_name": "branch", "branch_id": id_, "entry": name} for id_, name in names],
@@ -145,7 +168,7 @@ def test_unpaid_orders_by_segment(spark, inputs, settings):
     folder = inputs(
         order_list=[{"order_ref": ref, "total_incl": 10, **more} for ref, more in listed.items()],
         so_lines=[{"order_ref": "trade"}],
-        lookups=2 * [{"list_name": "wholesaler", "entry": "Trade Co"}] + [{"list_name": "wholesaler"}],
+        lookups=[{"list_name": "wholesaler", "entry": it} for it in ("Trade Co", "Trade Co", None)],
     )
     result = orders.unpaid_orders(spark, folder, settings)
     assert by_key(result, "order_ref", "segment", "paid_pct", "qty_moved") == {

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from stockwright.operators import backorders, inventory, orders
+from stockwright.operators import backorders, inventory, offers, orders
 from stockwright.operators.relational import first_per_key, skew_join
-from stockwright.plans import competitors, demand
+from stockwright.plans import demand
 from stockwright.plans.expected import expected_sql, stated_jobs
 from stockwright.plans.registry import JOBS
 from stockwright.settings import DEFAULTS
@@ -45,7 +45,9 @@ def test_velocity_reads_three_columns_of_recent_lines_and_shuffles_once(spark):
 def test_the_reorder_report_shuffles_each_table_of_lines_once(spark):
     names = "products", "so_lines", "po_lines", "lookups"
     with configured(spark, LARGE_DATA):
-        plan = plan_of(inventory.reorder_report(*read_tables(spark, sample("sf0.001"), *names), DEFAULTS))
+        plan = plan_of(
+            inventory.reorder_report(*read_tables(spark, sample("sf0.001"), *names), DEFAULTS)
+        )
     assert len(re.findall(r"Exchange hashpartitioning\(item_code", plan)) == 2
     assert len(re.findall(r"Exchange hashpartitioning\(code", plan)) == 1
 
@@ -53,12 +55,15 @@ def test_the_reorder_report_shuffles_each_table_of_lines_once(spark):
 def test_closed_orders_are_skipped_at_the_scan_and_lines_need_no_shuffle(spark):
     lines = orders.backorder_lines(read_table(spark, sample("sf0.001"), "sales_orders"))
     plan = plan_of(backorders.past_promise(lines, DEFAULTS))
-    assert all(it in plan for it in ("EqualTo(status,APPROVED)", "IsNull(dispatched_at)", "In(stage"))
+    assert all(
+        it in plan for it in ("EqualTo(status,APPROVED)", "IsNull(dispatched_at)", "In(stage")
+    )
     assert "Exchange" not in plan
 
 
 def test_pages_are_chosen_at_the_scan_and_cleaned_once(spark):
-    plan = plan_of(competitors.product_page_offers(spark, sample("sf0.001")))
+    downloads = spark.read.parquet(sample("sf0.001/downloads.parquet"))
+    plan = plan_of(offers.page_offers(offers.read_product_pages(downloads, "product", "campaign")))
     assert "In(kind" in plan and "Exchange" not in plan
     assert plan.count("regexp_replace(body") == 1
 

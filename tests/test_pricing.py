@@ -8,7 +8,9 @@ from tests.support import ago, by_key, report_lines, rows_of
 
 def test_a_special_is_current_until_it_ends_even_before_it_starts(spark, inputs):
     starts = {"over": ago(10, seconds=1), "last moment": ago(10), "future": ago(-8.5), "none": None}
-    products = [{"code": code, "special_start": at, "special_days": 10} for code, at in starts.items()]
+    products = [
+        {"code": code, "special_start": at, "special_days": 10} for code, at in starts.items()
+    ]
     result = pricing.margin_check(spark, inputs(products=products))
     assert by_key(result, "code", "special_ends_in", "special_status") == {
         "over": (0, "No Special"),
@@ -19,7 +21,9 @@ def test_a_special_is_current_until_it_ends_even_before_it_starts(spark, inputs)
 
 
 def test_replacement_cost_and_margins(spark, inputs):
-    base = {"cost_price": 100, "retail_price": 230, "special_price": 184, "scan_value": 10, "soh": 3}
+    base = {
+        "cost_price": 100, "retail_price": 230, "special_price": 184, "scan_value": 10, "soh": 3
+    }
     products = [
         {**base, "code": "promoted", "rebate": 0.9, "scan_end": ago(0), "special_start": ago(0)},
         {**base, "code": "plain", "rebate": 0, "scan_end": ago(seconds=1)},
@@ -70,6 +74,7 @@ def test_the_trade_list_is_sorted_by_brand_and_shows_no_costs(spark, inputs, set
     ]
     pricing.wholesale_price_list(spark, inputs(products=products), settings)
     lines = report_lines(settings.output_dir, "wholesale_price_list")
-    assert [(it["brand"], it["code"]) for it in lines] == [("alpha", "003"), ("zed", "2"), ("", "1")]
+    in_order = [(line["brand"], line["code"]) for line in lines]
+    assert in_order == [("alpha", "003"), ("zed", "2"), ("", "1")]
     assert lines[1]["product_name"] == 'Arm, 7"\nboxed'
     assert not [column for column in lines[0] if "cost" in column or "soh" in column]

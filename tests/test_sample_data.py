@@ -1,25 +1,31 @@
 """Every job whose result is stated in SQL, against DuckDB."""
 
-from pathlib import Path
-
 import pytest
 
 from stockwright.plans.expected import expected_sql, stated_jobs
 from stockwright.plans.registry import JOBS
+from tests.disturb import disturbed_copy
 from tests.support import assert_matches_sql, sample
 
+pytestmark = pytest.mark.parametrize("job", stated_jobs())
+
+
+@pytest.fixture(scope="module")
+def disturbed(spark, tmp_path_factory):
+    return disturbed_copy(sample("sf0.01"), tmp_path_factory.mktemp("disturbed"), seed=1)
+
 
-@pytest.mark.parametrize("job", stated_jobs())
-@pytest.mark.parametrize("tables", ["sf0.01", pytest.param("odd", marks=pytest.mark.thorough)])
-def test_job_gives_the_stated_rows(spark, tables, job):
-    folder = sample(tables)
-    if tables == "odd" and not Path(folder).exists():
-        pytest.skip("no tables with odd rows")
+def test_job_gives_the_stated_rows_despite_odd_values(spark, disturbed, job):
+    assert assert_matches_sql(JOBS[job](spark, disturbed), disturbed, expected_sql(job)) > 0
+
+
+@pytest.mark.thorough
+def test_job_gives_the_stated_rows_on_the_largest_sample(spark, job):
+    folder = sample("sf0.1")
     assert assert_matches_sql(JOBS[job](spark, folder), folder, expected_sql(job)) > 0
 
 
 @pytest.mark.thorough
-@pytest.mark.parametrize("job", stated_jobs())
 def test_job_copes_with_empty_tables(spark, inputs, job):
     folder = inputs()
     assert_matches_sql(JOBS[job](spark, folder), folder, expected_sql(job))

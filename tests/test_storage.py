@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from stockwright.sources.folders import materialize, scratch_folder
+from stockwright.folders import materialize, scratch_folder
 from stockwright.sources.reports import Reports
 from stockwright.sources.stored import StoredTable
 from stockwright.sources.tables import SchemaError, read_table
@@ -25,7 +25,9 @@ def reports(spark, tmp_path):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), "key string, n int", ("key",), compact_after=4)
+    return StoredTable(
+        spark, str(tmp_path / "table"), "key string, n int", ("key",), compact_after=4
+    )
 
 
 def pairs(spark, *rows):
@@ -96,6 +98,15 @@ def test_a_rerun_replaces_only_its_own_date_even_with_nothing(spark, reports):
     assert only_file.read_text() == "key,n\n"
 
 
+def test_a_rerun_does_not_remove_what_someone_else_put_there(spark, reports):
+    reports.publish("stock", pairs(spark, ("a", 1)))
+    notes = Path(reports.folder("stock"), "notes.txt")
+    notes.write_text("checked")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        reports.publish("stock", pairs(spark))
+    assert notes.exists() and reports.is_published("stock")
+
+
 def test_a_half_written_report_is_not_published(spark, reports):
     with pytest.raises(Exception, match="stopped"):
         reports.publish("stock", stopping(pairs(spark, ("a", 1))))

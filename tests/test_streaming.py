@@ -36,7 +36,9 @@ def arrive(spark, tmp_path, settings, monkeypatch):
 
     def run(job, **tables):
         folder = add_files(tmp_path / "input", **tables)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="stopped"
+        ):
             patch.setattr(StoredTable, "upsert", upsert_then_stop)
             job(spark, folder, settings)
         return job(spark, folder, settings)
@@ -46,7 +48,9 @@ def arrive(spark, tmp_path, settings, monkeypatch):
 
 def test_late_lines_update_their_own_day(spark, arrive, settings):
     job = live.stream_daily_branch_sales
-    arrive(job, so_lines=[sold("a", 2, 0, unit_price=0.1), sold("a", 1, 400), {"order_ref": "undated"}])
+    arrive(
+        job, so_lines=[sold("a", 2, 0, unit_price=0.1), sold("a", 1, 400), {"order_ref": "undated"}]
+    )
     late = [sold("a", -1, 400, unit_price=5), sold("a", None, 0, branch="Hillside Branch")]
     assert rows_of(arrive(job, so_lines=late)) == [
         (ago(400).date(), "main", 2, 1, 1, -5),
@@ -59,7 +63,9 @@ def test_late_lines_update_their_own_day(spark, arrive, settings):
 
 def test_alerts_are_inserted_updated_and_deleted(arrive):
     job = live.stream_reorder_alerts
-    products = [{"code": code, "stock_avail": 1} for code in ("rising", "returned", "later", "miscitem")]
+    products = [
+        {"code": code, "stock_avail": 1} for code in ("rising", "returned", "later", "miscitem")
+    ]
     lines = [sold("rising", 2, 1), sold("returned", 3), sold("later", 1), sold("miscitem", 9)]
     alerts = arrive(job, products=products, so_lines=lines)
     assert by_key(alerts, "code", "need") == {"rising": 1, "returned": 2}
@@ -76,14 +82,18 @@ def test_a_late_feed_corrects_the_change_log(arrive):
 
     def changes(*rows):
         log = arrive(live.stream_supplier_stock_changes, supplier_feeds=rows, lookups=[])
-        return [(key, day.day, before.day, in_stock) for _, key, day, before, in_stock in rows_of(log)]
+        return [
+            (key, day.day, before.day, in_stock) for _, key, day, before, in_stock in rows_of(log)
+        ]
 
     first = seen("a", 1, "1"), seen("a", 4, "0"), seen("b", 1, "1"), seen("b", 3, "1")
     assert changes(*first, seen("c", 1, "1"), seen("c", 2, "0"), seen("-", 1, "1")) == [
         ("a", 4, 1, False),
         ("c", 2, 1, False),
     ]
-    assert changes(seen("A", 2, "0"), seen("b", 2, "junk"), seen("c", 2, "5"), seen("-", 2, "0")) == [
+    assert changes(
+        seen("A", 2, "0"), seen("b", 2, "junk"), seen("c", 2, "5"), seen("-", 2, "0")
+    ) == [
         ("a", 2, 1, False),
         ("b", 2, 1, False),
         ("b", 3, 2, True),
@@ -111,7 +121,9 @@ def test_a_purchase_order_dates_the_orders_before_and_after_it(arrive):
         sales_orders=[sales_order(2, line("a", 1, "PO1")), sales_order(3, line("a", 1))],
         purchase_orders=[purchase_order(2, "PO-2", ago(-9)), purchase_order(3, "PO-1", ago(0))],
     )
-    assert rows_of(etas) == [(1, 3, 0, date(2024, 7, 13)), (2, 1, 0, date(2024, 7, 8)), (3, 1, 1, None)]
+    assert rows_of(etas) == [
+        (1, 3, 0, date(2024, 7, 13)), (2, 1, 0, date(2024, 7, 8)), (3, 1, 1, None)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -124,7 +136,9 @@ def test_a_purchase_order_dates_the_orders_before_and_after_it(arrive):
         (live.stream_backorder_etas, ["sales_orders", "purchase_orders"], []),
     ],
 )
-def test_shuffled_batches_give_the_table_of_one_batch(spark, tmp_path, settings, job, streamed, static):
+def test_shuffled_batches_give_the_table_of_one_batch(
+    spark, tmp_path, settings, job, streamed, static
+):
     whole = sample("sf0.001")
     for name in (*streamed, *static):
         rows = spark.read.parquet(f"{whole}/{name}.parquet").toArrow().to_pylist()

@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
-from stockwright.plans import loads, merges, suppliers
+from stockwright.plans import loads, suppliers
 from stockwright.settings import DEFAULTS
+from stockwright.sources import merges
 from stockwright.sources.tables import read_table
 from tests.support import ago, by_key, download, feed, report_lines, rows_of
 
@@ -103,7 +104,9 @@ def test_the_vendor_form_keeps_its_order_and_never_adds_stock_up(spark, inputs,
     ]
     form = report_lines(settings.output_dir, "vendor_stock_report")
     assert [line["record_no"] for line in form] == ["1", "2", "3", "4"]
-    assert [it["sku"] for it in report_lines(settings.output_dir, "vendor_ambiguous_skus")] == ["two"]
+    assert [
+        it["sku"] for it in report_lines(settings.output_dir, "vendor_ambiguous_skus")
+    ] == ["two"]
 
 
 def test_receipts_are_sorted_by_style_as_a_number(spark, inputs, settings):
@@ -125,8 +128,8 @@ def test_receipts_are_sorted_by_style_as_a_number(spark, inputs, settings):
 
 def test_lead_time_percentiles_are_values_that_occurred(spark, inputs):
     def bought(code, age, took):
-        received = None if took is None else ago(age - took)
-        return {"po_ref": "p", "item_code": code, "qty": 1, "created_at": ago(age), "received_at": received}
+        times = {"created_at": ago(age), "received_at": None if took is None else ago(age - took)}
+        return {"po_ref": "p", "item_code": code, "qty": 1, **times}
 
     lines = [bought("a", 100, took) for took in (1, 1, 1, 2, 2.5, 4, 4, 4, 10, 70.5, -1)]
     lines += [bought("a", age, None) for age in (-3, 10, 10.5)] + [bought("b", 5, None)]
