@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +27,11 @@ def is_true(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a costly ``value`` once, however often ``body`` refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

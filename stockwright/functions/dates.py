@@ -43,7 +43,9 @@ def days_between(start: Moment, end: Moment) -> Column:
 
 def elapsed_days(start: Moment, end: Moment) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, floored also when negative."""
-    return F.floor(days_between(start, end)).cast("int")
+    gap = moment(end) - moment(start)
+    towards_zero = F.extract(F.lit("DAY"), gap)
+    return towards_zero - (gap < F.make_dt_interval(towards_zero)).cast("int")
 
 
 def aged_at_most(time: ColumnOrName, days: int, as_of: datetime) -> Column:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockwright.functions.columns import ColumnOrName, as_column, is_true
+from stockwright.functions.columns import ColumnOrName, any_of, as_column, is_true
 from stockwright.functions.numbers import or_zero
 
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
@@ -56,9 +55,7 @@ def brand_key(brand: ColumnOrName = "brand") -> Column:
 
 def contains_any(text: ColumnOrName, words: Sequence[str]) -> Column:
     """Whether the text holds one of the words in that exact case; false for null."""
-    if not words:
-        return F.lit(False)
-    return is_true(as_column(text).rlike("|".join(map(re.escape, words))))
+    return is_true(any_of(map(as_column(text).contains, words)))
 
 
 def word_set(text: ColumnOrName, word: str = ASCII_WORD) -> Column:

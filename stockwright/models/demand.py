@@ -34,17 +34,15 @@ def fit_forecast(so_lines: DataFrame, cutoff: datetime) -> DataFrame:
     The cluster adds up the normal equations; only those few numbers are solved locally.
     """
     shifts = [HORIZON_DAYS * (step + 1) for step in range(TRAINING_CUTOFFS)]
-    replayed = (
-        _daily_units(so_lines, cutoff, 0, HISTORY_DAYS + shifts[-1])
-        .withColumn("shift", F.explode(F.lit(shifts)))
-        .withColumn("age", F.expr("age - shift"))
-    )
+    inputs = [f"x[{index}]" for index in range(len(FEATURE_AGES))]
     examples = (
-        replayed.groupBy("item_code", "shift")
-        .agg(_features().alias("x"), _units(0, HISTORY_DAYS).alias("volume"), _outcome().alias("y"))
+        _sold_lines(so_lines, cutoff, 0, HISTORY_DAYS + shifts[-1])
+        .groupBy("item_code")
+        .agg(F.array(*(F.struct(*_example(shift)) for shift in shifts)).alias("examples"))
+        .select(F.inline("examples"))
+        .withColumn("volume", F.expr(" + ".join(inputs)))
         .where("volume > 0")
     )
-    inputs = [f"x[{index}]" for index in range(len(FEATURE_AGES))]
     products = [f"coalesce(sum({a} * {b} / volume), 0)" for a in inputs for b in (*inputs, "y")]
     sums = np.reshape(examples.selectExpr(*products).first(), (len(inputs), -1))
     # A light pull towards steady demand keeps the answer unique when there is little history.
@@ -136,29 +134,22 @@ def _sold_lines(so_lines: DataFrame, cutoff: datetime, youngest: int, oldest: in
     return sold.select("item_code", elapsed_days("created_at", cutoff).alias("age"), "qty")
 
 
-def _daily_units(so_lines: DataFrame, cutoff: datetime, youngest: int, oldest: int) -> DataFrame:
-    lines = _sold_lines(so_lines, cutoff, youngest, oldest)
-    return lines.groupBy("item_code", "age").agg(F.sum("qty").alias("qty"))
-
-
 def _item_histories(so_lines: DataFrame, cutoff: datetime) -> DataFrame:
     """Per item that sold before the cutoff: the three periods, features ``x`` and outcome ``y``."""
     periods = period_quantities(lambda days: F.col("age").between(0, days), F.col("qty"))
     return (
         _sold_lines(so_lines, cutoff, -HORIZON_DAYS, HISTORY_DAYS)
         .groupBy("item_code")
-        .agg(*periods, _features().alias("x"), _outcome().alias("y"))
+        .agg(*periods, *_example(0))
         .where("b1 + b2 + b3 > 0")
     )
 
 
-def _units(youngest: int, oldest: int) -> Column:
-    return total("qty", F.col("age").between(youngest, oldest))
-
-
-def _features() -> Column:
-    return F.array(*(_units(*ages) for ages in FEATURE_AGES))
+def _example(shift: int) -> tuple[Column, Column]:
+    """Aggregates: the features ``x`` and outcome ``y`` as of that many days before the cutoff."""
 
+    def units(youngest: int, oldest: int) -> Column:
+        return total("qty", F.expr(f"age BETWEEN {youngest + shift} AND {oldest + shift}"))
 
-def _outcome() -> Column:
-    return _units(-HORIZON_DAYS, -1)
+    features = F.array(*(units(*ages) for ages in FEATURE_AGES))
+    return features.alias("x"), units(-HORIZON_DAYS, -1).alias("y")

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.folders import materialize
 from stockwright.functions.dates import days_between, moment
 from stockwright.functions.numbers import or_zero
 from stockwright.functions.text import REFERENCE_NOISE, match_key
@@ -47,21 +48,28 @@ def predict(
 ) -> DataFrame:
     """Per purchase order and item, the predicted lead time and the actual one, if it has arrived.
 
-    Lines of one order travel together, so all get the median of the estimates for its lines with a
-    known supplier. That also dates the items that the catalogue does not know.
+    An order goes to one supplier, which need not be each item's usual one. So where most of an
+    order's items agree on an estimate, all get it; an item without a supplier always takes the
+    commonest. Items that were only ever received before they were ordered are left out.
     """
-    lines = _with_estimate(po_lines.where(F.isnotnull("item_code")), products, lookups, model)
-    known = F.when(F.isnotnull("supplier"), F.col("estimate"))
-    per_order = lines.groupBy("po_ref").agg(
-        F.coalesce(F.median(known), F.max("estimate")).alias("predicted_days")
-    )
-    per_item = (
-        _with_lead_days(po_lines)
-        .where("item_code IS NOT NULL AND coalesce(lead_days, 0) >= 0")
+    items = (
+        _with_lead_days(po_lines.where(F.isnotnull("item_code")))
         .groupBy("po_ref", "item_code")
-        .agg(F.max("lead_days").alias("actual_days"))
+        .agg(
+            F.expr("max(lead_days) FILTER (WHERE lead_days >= 0)").alias("actual_days"),
+            F.expr("bool_or(coalesce(lead_days, 0) >= 0)").alias("is_possible"),
+        )
+    )
+    items = materialize(_with_estimate(items, products, lookups, model))
+    votes = items.where(F.isnotnull("supplier")).groupBy("po_ref", "estimate").count()
+    per_order = votes.groupBy("po_ref").agg(
+        F.max_by("estimate", F.struct("count", "estimate")).alias("commonest"),
+        (2 * F.max("count") > F.sum("count")).alias("is_agreed"),
     )
-    return skew_join(per_item, per_order, "po_ref")
+    of_order = F.when(F.col("is_agreed") | F.isnull("supplier"), F.col("commonest"))
+    predicted = F.coalesce(of_order, "estimate").alias("predicted_days")
+    rows = skew_join(items.where("is_possible"), per_order, "po_ref", "left")
+    return rows.select("po_ref", "item_code", "actual_days", predicted)
 
 
 def expected_dates(

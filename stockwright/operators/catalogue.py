@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwright.functions.columns import any_of
 from stockwright.functions.dates import parse_timestamp
 from stockwright.functions.text import plain_decimal
 from stockwright.operators.relational import last_per_key
@@ -52,7 +51,7 @@ def export_records(files: DataFrame) -> DataFrame:
 
 
 def _any_unreadable(parsed: dict[str, Column]) -> Column:
-    return reduce(or_, (F.isnotnull(name) & value.isNull() for name, value in parsed.items()))
+    return any_of(F.isnotnull(name) & value.isNull() for name, value in parsed.items())
 
 
 def daily_prices(files: DataFrame) -> DataFrame:

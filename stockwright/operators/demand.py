@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,18 +88,19 @@ def sales_velocity_history(
 ) -> DataFrame:
     """Per report date and item, the sales rates as they stood at that day's run.
 
-    Lines are summed per item and day of age first, so each date works on those sums and the lines
-    are read once, however many dates there are. Nothing sold after a date's run counts for it.
+    Lines are summed per item and age first, so each date works on those sums and the lines are
+    read once, however many dates there are. Nothing sold after a date's run counts for it.
     """
     days_back = [(settings.today - day).days for day in report_dates]
-    per_day = (
+    per_age = (
         recent_lines(so_lines, settings, HISTORY_DAYS + max(days_back))
-        .groupBy("item_code", elapsed_days("created_at", settings.as_of).alias("age_today"))
+        .withColumn("age", elapsed_days("created_at", settings.as_of))
+        .groupBy("item_code", _merge_alike_ages(F.col("age"), days_back).alias("age_today"))
         .agg(F.sum("qty").alias("qty"))
     )
     age = F.col("age_today") - F.col("days_back")
     per_date = (
-        per_day.withColumn("days_back", F.explode(F.lit(days_back)))
+        per_age.withColumn("days_back", F.explode(F.lit(days_back)))
         .where(age.between(0, HISTORY_DAYS))
         .groupBy(F.date_sub(F.lit(settings.today), "days_back").alias("report_date"), "item_code")
         .agg(*period_quantities(lambda days: age <= days, F.col("qty")))
@@ -133,6 +135,13 @@ def _least_age(settings: Settings) -> Column:
     return elapsed_days(F.max("created_at"), settings.as_of)
 
 
+def _merge_alike_ages(age: Column, days_back: Sequence[int]) -> Column:
+    """Let one age stand for all that fall in the same period on every one of those past days."""
+    bounds = pairwise((-1, *PERIOD_ENDS))
+    spans = [(after + 1 + max(days_back), last + min(days_back)) for after, last in bounds]
+    return F.coalesce(*(F.when(age.between(*span), span[0]) for span in spans), age)
+
+
 def _with_rates(per_item: DataFrame, settings: Settings) -> DataFrame:
     b1, b2, b3 = map(F.col, PERIODS)
     w1, w2, w3 = settings.demand_weights

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.functions.columns import any_of
 from stockwright.functions.json_text import array_elements, typed_field
 from stockwright.operators.relational import last_per_key
 
@@ -32,7 +33,7 @@ def stock_records(downloads: DataFrame) -> DataFrame:
         .select("*", F.posexplode(elements_or_blank).alias("index", "element"))
         .withColumns({name: typed_field("element", *json) for name, json in STOCK_FIELDS.items()})
     )
-    is_incomplete = F.greatest(*map(F.isnull, STOCK_FIELDS))
+    is_incomplete = any_of(map(F.isnull, STOCK_FIELDS))
     return records.select(
         "download_id",
         "url",

@@ -84,4 +84,5 @@ def daily_run(
             F.count("*").alias("row_count"),
         )
         reports.store(job.record, record)
-    return spark.read.schema(RECORD).parquet(*(reports.folder(job.record) for job in DAILY_JOBS))
+    records = [reports.folder(job.record) for job in DAILY_JOBS]
+    return spark.read.schema(RECORD).parquet(*records).orderBy("run_order")

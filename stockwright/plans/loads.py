@@ -104,13 +104,9 @@ def order_list_load(
 ) -> DataFrame:
     """Store the order list as a typed table, and quarantine the raw text of unreadable dates."""
     cleaned = receivables.clean_order_list(read_table(spark, input_dir, "order_list"))
-    raw_columns = "status_html", "paid_html", "created_text", "dispatched_text"
-    outputs = {
-        "order_list_typed": cleaned.drop(*raw_columns),
-        "order_list_quarantine": cleaned.where("bad_date"),
-    }
     tables = Reports.of(spark, settings).dated(None)
-    stored, _ = concurrently(spark, lambda name: tables.store(name, outputs[name]), outputs)
+    stored = tables.store("order_list_typed", cleaned.drop("status_html", "paid_html"))
+    tables.store("order_list_quarantine", stored.where("bad_date"))
     return stored.select(
         "order_ref", "stage", "total_incl", "status", "paid_pct",
         "created_at", "dispatched_at", "bad_date",

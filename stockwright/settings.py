@@ -17,7 +17,7 @@ class Delivery:
     address_2: str = "Goods Inwards"
     city: str = "Example City"
     postal_code: str = "0000"
-    country: str = "NZ"
+    country: str = "Example Country"
 
 
 @dataclass(frozen=True)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructType, TimestampNTZType
 
 from stockwright.folders import is_complete, list_names, output_folder
 from stockwright.session import concurrently
@@ -21,7 +21,7 @@ CSV_DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 # Null is written as nothing and empty text as "". Spark reads both as null unless its marker for
 # null is something else; this one is a pair of Unicode noncharacters, which no text holds.
@@ -65,10 +65,10 @@ class Reports:
         A large report is several files, each with a header. If it is sorted, they continue one
         another in the order of their names. A list is written, and so returned, as JSON text.
         """
-        lists = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
-        if lists:
-            rows = rows.withColumns({column: F.to_json(column) for column in lists})
-        _replacing(rows, self.folder(name)).save(format="csv", lineSep="\n", **CSV_DIALECT)
+        rows = _converted(rows, ArrayType, F.to_json)
+        # Cast to text, a time shows fractions of a second only if it has any.
+        written = _converted(rows, TimestampNTZType, lambda time: time.cast("string"))
+        _replacing(written, self.folder(name)).save(format="csv", lineSep="\n", **CSV_DIALECT)
         return self.read(name, rows.schema)
 
     def publish_all(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -103,6 +103,11 @@ def replace_dates(
         _replacing(rows.drop(column).limit(0), partition).save(format="parquet")
 
 
+def _converted(rows: DataFrame, kind: type, convert: Callable[[Column], Column]) -> DataFrame:
+    names = [field.name for field in rows.schema if isinstance(field.dataType, kind)]
+    return rows.withColumns({name: convert(F.col(name)) for name in names}) if names else rows
+
+
 def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier output, but refuses a folder that holds anything else."""
     for name in list_names(rows.sparkSession, folder):

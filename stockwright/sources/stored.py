@@ -83,9 +83,11 @@ class StoredTable:
         )
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _commit int")
-        rows = reader.parquet(*(commit.folder for commit in commits))
-        return rows if commits else rows.limit(0)
+        schema = f"{self.schema}, _deleted boolean, _commit int"
+        if not commits:
+            # The limit lets the optimiser see that there are no rows, and drop joins to them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
 
     def _started(self) -> list[_Commit]:
         names = filter(None, map(_COMMIT_NAME.fullmatch, list_names(self.spark, self.folder)))

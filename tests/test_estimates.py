@@ -145,6 +145,21 @@ def test_the_stored_lead_time_model_knows_no_later_receipt(spark, settings):
         )
 
 
+def test_an_item_follows_its_order_only_where_most_of_the_order_agrees(spark, inputs):
+    def bought(po_ref, code, age, received=None):
+        times = {"created_at": ago(age), "received_at": received}
+        return {"po_ref": po_ref, "item_code": code, **times}
+
+    history = 99 * [bought("old", "a", 200, ago(197)), bought("old", "z", 200, ago(170))]
+    recent = [bought(codes, code, 5) for codes in ("abz", "az", "z?") for code in codes]
+    products = [{"code": code, "supplier": name} for code, name in zip("abz", "NNF")]
+    result = forecasts.lead_time_forecast(
+        spark, inputs(po_lines=history + recent, products=products)
+    )
+    days = {(order, code): round(predicted) for order, code, _, predicted in result.collect()}
+    assert [days["abz", "z"], days["az", "a"], days["az", "z"], days["z?", "?"]] == [3, 3, 30, 30]
+
+
 def test_models_give_usable_answers_without_any_history(spark, inputs):
     bought = {"po_ref": "p", "item_code": "new", "created_at": ago(1)}
     folder = inputs(so_lines=[sold("new", 181, 31)], po_lines=[bought], products=[{"code": "a"}])

@@ -167,7 +167,7 @@ def test_exports_of_the_sample_tables_load_back_unchanged(spark, tmp_path, setti
 
 def test_ingest_reads_pages_feeds_and_lists(spark, tmp_path, settings):
     bill = {"id": 7, "product": {"id": 8, "name": "Duo", "components": [{"id": 9, "productId": 8}]}}
-    order = {"id": 1, "estimatedArrivalDate": "2024-06-30T12:00:00Z"}
+    order = {"id": 1, "estimatedArrivalDate": "2024-06-30T15:00:00Z"}
     files = {
         "pages/kits/1.json": json.dumps([bill], indent=2),
         "pages/kits/2.json": "[]",
@@ -178,7 +178,7 @@ def test_ingest_reads_pages_feeds_and_lists(spark, tmp_path, settings):
         "lists/stock_turn.csv": "\ufeffBrand,Stock turn Month\r\nKamo,3\r\n",
         "lists/branch.csv": ',id,company\n0,64,"Annex, Upper\nFloor"\n',
     }
-    settings = replace(settings, zone="Pacific/Auckland", headers={"feed4": {"stock_code": "Part"}})
+    settings = replace(settings, zone="Asia/Tokyo", headers={"feed4": {"stock_code": "Part"}})
     counts = ingest(spark, write_files(tmp_path / "raw", files), settings)
     assert rows_of(counts) == [
         ("kits", 1), ("lookups", 2), ("purchase_orders", 1), ("supplier_feeds", 2)
