@@ -17,6 +17,8 @@ from stockwright.functions.text import WHITE_SPACE
 
 # Tags that never have content or a closing tag.
 VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
+# How deeply an element may nest its own tag and still be delimited by a pattern alone.
+PATTERN_DEPTH = 4
 
 _VALUE = r"""=\s*+"[^"]*+"|=\s*+'[^']*+'|="""
 _ATTRIBUTES = rf"(?:[^>=]++|{_VALUE})*+"
@@ -31,18 +33,23 @@ def visible(page: ColumnOrName) -> Column:
     return F.regexp_replace(page, _HIDDEN, "")
 
 
+def after(markup: ColumnOrName, selector: str) -> Column:
+    """Everything after the first such element's opening tag, in which to look for the next one."""
+    return F.regexp_extract(markup, f"<{_opening_pattern(selector)}((?s:.*))", 2)
+
+
 def element(markup: ColumnOrName, selector: str, flatten: bool = False) -> Column:
     """The markup inside the first such element; null if there is none.
 
     With ``flatten``, inner elements of the same tag are reduced to their text.
     """
-    found = F.regexp_extract(markup, _element_pattern(selector), 1)
+    found = F.regexp_extract(markup, _element_pattern(selector, 0 if flatten else PATTERN_DEPTH), 1)
     return let(found, lambda each: _content(each, flatten))
 
 
 def elements(markup: ColumnOrName, selector: str) -> Column:
     """The markup inside each such element, in document order."""
-    found = F.regexp_extract_all(markup, F.lit(_element_pattern(selector)), 1)
+    found = F.regexp_extract_all(markup, F.lit(_element_pattern(selector, PATTERN_DEPTH)), 1)
     return F.transform(found, lambda each: _content(each, flatten=False))
 
 
@@ -74,21 +81,29 @@ def text(markup: ColumnOrName) -> Column:
     return trim(raw_text(markup))
 
 
-def _element_pattern(selector: str) -> str:
-    """A pattern whose first group is an element, starting at the name in its opening tag.
-
-    Most elements hold no tag of their own name, and then the group ends with the ``</`` of their
-    closing tag. A pattern cannot count, so for the others it runs on to the end of the markup.
-    The group lies in a lookahead, which lets an element be found inside another.
-    """
+def _opening_pattern(selector: str) -> str:
+    """A pattern for the element's opening tag after the ``<``, with the tag's name as a group."""
     tag, *classes = selector.split(".")
     has_classes = "".join(
         rf"""(?={_UP_TO_CLASSES}(?:"(?:[^"]*\s)?{it}[\s"]|'(?:[^']*\s)?{it}[\s']|{it}[\s>]))"""
         for it in map(re.escape, classes)
     )
-    opening = f"((?i:{tag or '[a-z][a-z0-9-]*+'})){_NAME_END}{has_classes}{_ATTRIBUTES}>"
-    plain_content = rf"(?:[^<]++|<(?!/?(?i:\2){_NAME_END}))*+"
-    return f"<(?=({opening}(?:{plain_content}</|(?s:.*)(?<!</)(?!/))))"
+    return f"((?i:{tag or '[a-z][a-z0-9-]*+'})){_NAME_END}{has_classes}{_ATTRIBUTES}>"
+
+
+def _element_pattern(selector: str, depth: int) -> str:
+    """A pattern whose first group is an element, starting at the name in its opening tag.
+
+    The group ends with the ``</`` of the closing tag. But a pattern cannot count, so if the element
+    nests its own tag more than ``depth`` deep, or never closes, it runs to the end of the markup.
+    The group lies in a lookahead, which lets an element be found inside another.
+    """
+    own_name = rf"(?i:\2){_NAME_END}"
+    other = rf"[^<]++|<(?!/?{own_name})"
+    content = f"(?:{other})*+"
+    for _ in range(depth):
+        content = f"(?:{other}|<{own_name}{content}</)*+"
+    return f"<(?=({_opening_pattern(selector)}(?:{content}</|(?s:.*)(?<!</)(?!/))))"
 
 
 def _content(found: Column, flatten: bool) -> Column:

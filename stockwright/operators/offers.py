@@ -1,6 +1,6 @@
 """Rival offers, extracted from stored web pages.
 
-Pages are read where they are scanned and only the extracted fields are ever shuffled. A page that
+Each page is read once, before any grouping, so only the extracted fields are shuffled. A page that
 is broken in any way gives nulls or a named problem, never an error.
 """
 
@@ -75,14 +75,13 @@ def read_product_pages(downloads: DataFrame, *kinds: str) -> DataFrame:
     parts = {
         "name": F.coalesce(*(F.when(F.col("kind") == kind, names[kind]) for kind in kinds)),
         "price": html.element("page", PRICE_ELEMENT),
-        "number": F.get("labels", 0),
-        "sku": F.get("labels", 1),
+        "number": html.element("page", LABEL_ELEMENT),
+        "sku": html.element(html.after("page", LABEL_ELEMENT), LABEL_ELEMENT),
         "stock": html.element(html.element("page", SHIPPING_ELEMENT), "span"),
     }
     texts = (
         downloads.where(F.col("kind").isin(*kinds))
         .withColumn("page", html.visible("body"))
-        .withColumn("labels", html.elements("page", LABEL_ELEMENT))
         .withColumns({part: html.raw_text(markup) for part, markup in parts.items()})
     )
     required = "body", "name", "price", "sku", "stock"

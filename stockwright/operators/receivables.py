@@ -47,13 +47,19 @@ def unpaid_orders(order_list: DataFrame, so_lines: DataFrame, lookups: DataFrame
 
     A wholesaler is chased from the start, other customers only once their order is under way.
     """
+    unpaid = outstanding(order_list)
     wholesalers = entries(lookups, "wholesaler", "company").withColumn("segment", F.lit(WHOLESALER))
     to_chase = (
-        skew_join(outstanding(order_list), wholesalers, "company", "left")
+        skew_join(unpaid, wholesalers, "company", "left")
         .where(F.isnotnull("segment") | is_not("stage", NEW))
         .fillna(OTHER, "segment")
     )
-    moved = so_lines.groupBy("order_ref").agg(total("qty_moved").alias("qty_moved"))
+    # Few of all orders are unpaid, so the totals of the others go no further than this.
+    moved = (
+        so_lines.groupBy("order_ref")
+        .agg(total("qty_moved").alias("qty_moved"))
+        .join(unpaid.select("order_ref").distinct(), "order_ref", "left_semi")
+    )
     return skew_join(to_chase, moved, "order_ref", "left").select(
         "order_ref", "segment", "company", "stage", "status", "total_incl", "paid_pct", "qty_moved",
         "created_text", "invoice_no", "invoice", "customer_name", "dispatched_text", "item_count",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, TimestampNTZType
 
-from stockwright.folders import is_complete, list_names, output_folder
+from stockwright.folders import is_complete, list_names, marking_writer, output_folder
 from stockwright.session import concurrently
 from stockwright.settings import Settings
 
@@ -113,4 +113,4 @@ def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     for name in list_names(rows.sparkSession, folder):
         if not name.startswith(("part-", "_", ".")):
             raise FileExistsError(f"{folder} holds {name}, which no job wrote")
-    return rows.write.mode("overwrite").option("path", folder)
+    return marking_writer(rows).mode("overwrite").option("path", folder)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockwright.folders import is_complete, list_names
+from stockwright.folders import is_complete, list_names, marking_writer
 from stockwright.operators.relational import skew_join
 
 _COMMIT_NAME = re.compile(r"(\d+)-(full|change)-(.*)")
@@ -77,10 +77,9 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         number = max((commit.number for commit in self._started()), default=0) + 1
-        stamped = rows.to(self._struct().add("_deleted", "boolean"))
-        stamped.withColumn("_commit", F.lit(number)).write.parquet(
-            f"{self.folder}/{number:08d}-{kind}-{label}"
-        )
+        stored = rows.to(self._struct().add("_deleted", "boolean"))
+        writer = marking_writer(stored.withColumn("_commit", F.lit(number)))
+        writer.parquet(f"{self.folder}/{number:08d}-{kind}-{label}")
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         schema = f"{self.schema}, _deleted boolean, _commit int"

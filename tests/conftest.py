@@ -9,7 +9,8 @@ import pytest
 from stockwright.session import build_session
 from stockwright.settings import DEFAULTS
 from stockwright.sources.schemas import SCHEMAS
-from tests.support import add_files
+from tests.disturb import disturbed_copy
+from tests.support import add_files, sample
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def disturbed(spark, tmp_path_factory):
+    """A folder of sample tables with nulls, repeats and extreme values strewn in."""
+    return disturbed_copy(sample("sf0.01"), tmp_path_factory.mktemp("disturbed"), seed=1)
+
+
 @pytest.fixture
 def settings(tmp_path):
     """The default settings, with an output folder of the test's own."""

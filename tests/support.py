@@ -190,14 +190,17 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in conf}
+    before = {name: spark.conf.get(name, None) for name in conf}
     try:
         for name, value in conf.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _is_same(ours: object, theirs: object) -> bool:

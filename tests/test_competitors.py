@@ -85,6 +85,12 @@ def test_each_page_holds_an_offer_or_has_a_problem(spark, inputs):
     ]
 
 
+def test_a_page_of_thousands_of_unclosed_labels_is_just_a_problem(spark, inputs):
+    page = download(1, "product", "<h1>Lens</h1>" + '<span class="text-nowrap">x' * 4000)
+    errors = competitors.page_extraction_errors(spark, inputs(downloads=[page]))
+    assert rows_of(errors, "problem") == [("no_price",)]
+
+
 def test_only_the_latest_fetch_of_a_page_counts_even_if_it_failed(spark, inputs, settings):
     fetches = [("a", 1, "$90"), ("a", 2, "$10"), ("b", 2, "$90"), ("b", 2, None)]
     folder = inputs(

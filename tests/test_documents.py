@@ -57,8 +57,10 @@ def select(node, selector):
     return own + [text for child in node[2] for text in select(child, selector)]
 
 
+@pytest.mark.parametrize("depth", [0, 1, html.PATTERN_DEPTH])
 @pytest.mark.parametrize("selector", ["div", "span.price", "div.big.price", ".mb-2"])
-def test_elements_are_found_as_in_the_tree_they_were_rendered_from(spark, selector):
+def test_elements_are_found_as_in_the_tree_they_came_from(spark, monkeypatch, selector, depth):
+    monkeypatch.setattr(html, "PATTERN_DEPTH", depth)
     rng = random.Random(selector)
     trees = [random_element(rng) for _ in range(400)]
 

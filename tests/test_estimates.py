@@ -39,19 +39,24 @@ HISTORIES = """
     GROUP BY 1 HAVING b1 + b2 + b3 > 0"""
 
 
+@pytest.fixture(params=["largest", "disturbed"])
+def folder(request, disturbed):
+    return disturbed if request.param == "disturbed" else sample("sf0.1")
+
+
 def exact(folder, query):
     return run_sql(folder, with_shared(f"-- uses: priced\n{query}"))[1]
 
 
-def test_brand_sketches_are_within_five_percent(spark):
+def test_brand_sketches_are_within_five_percent(spark, folder):
     query = """
         SELECT brand_key, period, count(*), count(DISTINCT order_ref), count(DISTINCT code)
         FROM (SELECT *, unnest([strftime(created_at, '%Y-%m'), 'all']) AS period
               FROM so_lines JOIN priced ON code = item_code
               WHERE qty > 0 AND created_at IS NOT NULL)
         GROUP BY 1, 2"""
-    truths = sorted(exact(sample("sf0.1"), query))
-    estimates = rows_of(sales.approx_brand_orders(spark, sample("sf0.1")))
+    truths = sorted(exact(folder, query))
+    estimates = rows_of(sales.approx_brand_orders(spark, folder))
     assert [row[:3] for row in estimates] == [row[:3] for row in truths]
     for estimate, truth in zip(estimates, truths):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05)
@@ -63,13 +68,13 @@ def test_a_blank_order_reference_is_still_an_order(spark, inputs):
     assert rows_of(result) == [("", "2024-07", 1, 1, 1), ("", "all", 1, 1, 1)]
 
 
-def test_price_quantiles_are_within_one_percent_of_their_position(spark):
+def test_price_quantiles_are_within_one_percent_of_their_position(spark, folder):
     query = """
         SELECT brand_key, list_sort(list((unit_price - coalesce(discount, 0) / qty) / retail_price))
         FROM so_lines JOIN priced ON code = item_code
         WHERE qty > 0 AND unit_price > 0 AND retail_price > 0 GROUP BY 1"""
-    shares = dict(exact(sample("sf0.1"), query))
-    rows = rows_of(sales.approx_price_quantiles(spark, sample("sf0.1")))
+    shares = dict(exact(folder, query))
+    rows = rows_of(sales.approx_price_quantiles(spark, folder))
     assert {row[0]: row[1] for row in rows} == {brand: len(it) for brand, it in shares.items()}
     for brand, count, *estimates in rows:
         for quantile, estimate in zip((0.1, 0.5, 0.9), estimates):
@@ -78,16 +83,35 @@ def test_price_quantiles_are_within_one_percent_of_their_position(spark):
             assert shares[brand][low - 1] <= estimate <= shares[brand][high - 1]
 
 
-def test_brand_weights_solve_the_ridge_problem(spark):
+def test_price_quantiles_skip_returns_gifts_and_unpriced_products(spark, inputs):
+    lines = [sold("a", 2, unit_price=100, discount=20 * step or None) for step in range(10)]
+    lines += [
+        sold("a", -1, unit_price=5), sold("a", 1, unit_price=0), sold("a", None, unit_price=5)
+    ]
+    lines += [sold(code, 1, unit_price=5) for code in ("unpriced", "unknown", None)]
+    products = [{"code": "a", "retail_price": 100}, {"code": "unpriced", "retail_price": 0}]
+    result = sales.approx_price_quantiles(spark, inputs(products=products, so_lines=lines))
+    assert rows_of(result) == [("", 10, 0.1, 0.5, 0.9)]
+
+
+def test_a_thinly_sold_brand_stays_near_the_usual_weights(spark, inputs):
+    # One unit in the first period and none after: w1 minimises w1^2 + (w1 - 0.5)^2.
+    lines = [sold("a", 1, 40), sold("a", -5, 10), sold("a", None, 100), sold("only since", 9, 10)]
+    products = [{"code": "a"}, {"code": "only since", "brand": "Kamo"}]
+    result = forecasts.demand_weights_fit(spark, inputs(products=products, so_lines=lines))
+    assert rows_of(result) == [("", 1, 0.25, 0.3, 0.2)]
+
+
+def test_brand_weights_solve_the_ridge_problem(spark, folder):
     query = f"""
         SELECT brand_key, list([b1, b2, b3, y])
         FROM ({HISTORIES}) JOIN priced ON code = item_code GROUP BY 1"""
     prior = np.column_stack([np.eye(3), [0.5, 0.3, 0.2]])
     expected = []
-    for brand, items in exact(sample("sf0.1"), query):
+    for brand, items in exact(folder, query):
         rows = np.vstack([items, prior])
         expected.append((brand, len(items), *np.linalg.lstsq(rows[:, :3], rows[:, 3])[0]))
-    assert_same_rows(forecasts.demand_weights_fit(spark, sample("sf0.1")).collect(), expected)
+    assert_same_rows(forecasts.demand_weights_fit(spark, folder).collect(), expected)
 
 
 @pytest.mark.parametrize(("tables", "error_share"), [("sf0.01", 0.85), ("sf0.1", 0.7)])
@@ -160,6 +184,23 @@ def test_an_item_follows_its_order_only_where_most_of_the_order_agrees(spark, in
     assert [days["abz", "z"], days["az", "a"], days["az", "z"], days["z?", "?"]] == [3, 3, 30, 30]
 
 
+@pytest.mark.parametrize(
+    ("job", "key", "figure"),
+    [
+        (forecasts.demand_forecast, ["item_code"], "forecast_units"),
+        (forecasts.forecast_reorder, ["code"], "order_qty"),
+        (forecasts.lead_time_forecast, ["po_ref", "item_code"], "predicted_days"),
+        (forecasts.backorder_predicted_etas, ["order_id", "line_no"], "lead_days"),
+        (forecasts.clearance_tier_plan, ["code"], "qty_to_clear"),
+        (forecasts.comparison_name_suggestions, ["code"], "confidence"),
+    ],
+)
+def test_odd_values_give_one_finite_figure_per_key(spark, disturbed, job, key, figure):
+    rows = rows_of(job(spark, disturbed), figure, *key)
+    assert len({row[1:] for row in rows}) == len(rows) > 0
+    assert all(0 <= row[0] < math.inf for row in rows)
+
+
 def test_models_give_usable_answers_without_any_history(spark, inputs):
     bought = {"po_ref": "p", "item_code": "new", "created_at": ago(1)}
     folder = inputs(so_lines=[sold("new", 181, 31)], po_lines=[bought], products=[{"code": "a"}])

@@ -4,17 +4,11 @@ import pytest
 
 from stockwright.plans.expected import expected_sql, stated_jobs
 from stockwright.plans.registry import JOBS
-from tests.disturb import disturbed_copy
 from tests.support import assert_matches_sql, sample
 
 pytestmark = pytest.mark.parametrize("job", stated_jobs())
 
 
-@pytest.fixture(scope="module")
-def disturbed(spark, tmp_path_factory):
-    return disturbed_copy(sample("sf0.01"), tmp_path_factory.mktemp("disturbed"), seed=1)
-
-
 def test_job_gives_the_stated_rows_despite_odd_values(spark, disturbed, job):
     assert assert_matches_sql(JOBS[job](spark, disturbed), disturbed, expected_sql(job)) > 0
 

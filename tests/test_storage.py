@@ -13,7 +13,7 @@ from stockwright.folders import materialize, scratch_folder
 from stockwright.sources.reports import Reports
 from stockwright.sources.stored import StoredTable
 from stockwright.sources.tables import SchemaError, read_table
-from tests.support import frame, report_lines, rows_of, stopping
+from tests.support import configured, frame, report_lines, rows_of, stopping
 
 MONDAY, TUESDAY = date(2024, 7, 1), date(2024, 7, 2)
 
@@ -115,6 +115,12 @@ def test_a_half_written_report_is_not_published(spark, reports):
         reports.read("stock", "key string, n int")
 
 
+def test_outputs_count_as_complete_where_success_markers_are_off(spark, reports, table):
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.upsert(reports.publish("stock", pairs(spark, ("a", 1))))
+    assert rows_of(table.read()) == [("a", 1)]
+
+
 def test_an_upsert_replaces_all_rows_of_a_key_and_can_delete(spark, table):
     assert not table.exists() and table.read().collect() == []
     table.replace(pairs(spark, ("a", 1), ("a", 1), ("b", 2), ("c", 3), ("d", 4)))
