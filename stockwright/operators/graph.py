@@ -1,4 +1,4 @@
-"""Two walks over a table of links. Both take a number of passes logarithmic in the depth."""
+"""Walks over a table of links. Each pass skips ahead, so a long chain takes only a few."""
 
 from __future__ import annotations
 
@@ -48,39 +48,57 @@ def _are_separate_stars(edges: DataFrame) -> bool:
     return per_node.where("unsettled").isEmpty()
 
 
+def reaching_cycles(links: DataFrame) -> DataFrame:
+    """The ``parent`` nodes from which some path of links (``parent``, ``child``) reaches a cycle.
+
+    Each pass drops the links that lead to a dead end. If that makes no new dead end, every node
+    that still has a link has an endless path; otherwise a node has gone, so the passes must end.
+    The links that are left skip a child with only one or two of its own, which halves a chain. A
+    child with more waits for them to thin out, so a hub or a large cycle never multiplies links.
+    """
+    edges = links.select("parent", "child")
+    while True:
+        # Dropping must come before skipping, or a loop would bring its dead end back for ever.
+        live = skew_join(edges, _inner_nodes(edges), "child", "left_semi")
+        next_stops = live.groupBy("parent").agg(
+            F.expr("IF(count(*) <= 2, array(min(child), max(child)), array(parent))")
+        )
+        joined = skew_join(live, next_stops.toDF("child", "stops"), "child", "left")
+        moved = materialize(joined.selectExpr("parent", "explode_outer(stops) AS child").distinct())
+        edges, new_dead_ends = moved.where("child IS NOT NULL"), moved.where("child IS NULL")
+        if new_dead_ends.isEmpty():
+            return edges.select("parent").distinct()
+
+
 def expand_to_leaves(links: DataFrame) -> DataFrame:
     """Follow weighted links (``parent``, ``child``, ``qty``) down to the nodes that have none.
 
     Gives a row for each parent and leaf ``child`` it reaches: ``qty`` is the sum over all paths of
     the product of their weights, and ``depth`` the longest path. A parent that reaches a cycle
-    gives a single row with ``has_cycle`` instead.
+    gives a single row with ``has_cycle`` instead, and is never expanded.
 
-    Each pass substitutes the paths found so far into themselves, which doubles their reach. While
-    any parent without a cycle is unfinished, the shallowest such parent finishes in the next pass.
-    So once a pass finishes none, those left all reach a cycle.
+    Each pass substitutes the paths found so far into themselves, which doubles their reach.
     """
-    paths = _merge_paths(links.withColumn("depth", F.lit(1)))
-    parents = links.selectExpr("parent AS child", "true AS is_open").distinct()
-    paths = materialize(skew_join(paths, parents, "child", "left").fillna(False, "is_open"))
-    before, remaining = None, _unfinished(paths).count()
-    while remaining not in (0, before):
+    cyclic = reaching_cycles(links)
+    finite = skew_join(links, cyclic, "parent", "left_anti").withColumn("depth", F.lit(1))
+    inner = _inner_nodes(links).withColumn("is_open", F.lit(True))
+    steps = skew_join(finite, inner, "child", "left").fillna(False, "is_open")
+    paths = materialize(_merge_paths(steps))
+    while not paths.where("is_open").isEmpty():
         paths = materialize(_double_reach(paths))
-        before, remaining = remaining, _unfinished(paths).count()
-    cyclic = _unfinished(paths)
-    finished = skew_join(paths, cyclic, "parent", "left_anti").selectExpr(
-        "parent", "child", "qty", "int(depth) AS depth", "false AS has_cycle"
-    )
-    return union_all([finished, cyclic.withColumn("has_cycle", F.lit(True))])
+    leaves = paths.selectExpr("parent", "child", "qty", "depth", "false AS has_cycle")
+    return union_all([leaves, cyclic.withColumn("has_cycle", F.lit(True))])
 
 
-def _unfinished(paths: DataFrame) -> DataFrame:
-    return paths.where("is_open").select("parent").distinct()
+def _inner_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that have links, named so as to be matched with a link's ``child``."""
+    return links.selectExpr("parent AS child").distinct()
 
 
-def _merge_paths(paths: DataFrame, *more_keys: str) -> DataFrame:
+def _merge_paths(paths: DataFrame) -> DataFrame:
     """One row per pair of ends, so that rows grow with the pairs and not with the paths."""
-    return paths.groupBy("parent", "child", *more_keys).agg(
-        F.sum("qty").alias("qty"), F.max("depth").cast("long").alias("depth")
+    return paths.groupBy("parent", "child", "is_open").agg(
+        F.sum("qty").alias("qty"), F.max("depth").alias("depth")
     )
 
 
@@ -91,4 +109,4 @@ def _double_reach(paths: DataFrame) -> DataFrame:
     longer = skew_join(upper, paths.withColumnRenamed("parent", "via"), "via").selectExpr(
         "parent", "child", "upper_qty * qty AS qty", "upper_depth + depth AS depth", "is_open"
     )
-    return _merge_paths(longer.unionByName(paths.where("NOT is_open")), "is_open")
+    return _merge_paths(longer.unionByName(paths.where("NOT is_open")))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright.operators.baskets import frequent_pairs
-from stockwright.operators.graph import connected_components, expand_to_leaves
+from stockwright.operators.graph import connected_components, expand_to_leaves, reaching_cycles
 from stockwright.operators.ranking import running_totals
 from stockwright.operators.relational import explode_children, first_per_key, skew_join
 from stockwright.operators.similarity import similarity_join
@@ -116,6 +116,28 @@ def test_leaves_of_deep_shared_and_looping_links(spark):
     assert_same_rows(found.collect(), walk_every_path(links))
 
 
+def test_cycles_are_found_in_many_small_random_graphs(spark):
+    rng = random.Random(9)
+    links = [
+        (first + rng.randrange(8), first + rng.randrange(8), 1.0)
+        for first in range(0, 20000, 10)
+        for _ in range(rng.randint(1, 12))
+    ]
+    # A loop with a branch that ends, which skipping alone would never get rid of.
+    links += [(-1, -1, 1.0), (-1, -2, 1.0), (-2, -3, 1.0)]
+    expected = sorted((row[0],) for row in walk_every_path(links) if row[-1])
+    table = spark.createDataFrame(links, "parent int, child int, qty double")
+    assert rows_of(reaching_cycles(table)) == expected
+
+
+def test_a_looping_hub_is_not_expanded_into_all_its_parents(spark):
+    # Giving each parent the leaves of the hub would take ten billion rows.
+    links = spark.range(1, 100001).selectExpr(
+        "stack(3, id, 0L, 0L, id, 0L, -id) AS (parent, child)", "1D AS qty"
+    )
+    assert rows_of(expand_to_leaves(links).groupBy("has_cycle").count()) == [(True, 100001)]
+
+
 def test_paths_are_counted_without_being_listed(spark):
     ladder = [(2 * n + a, 2 * n + 2 + b, 1.0) for n in range(40) for a in (0, 1) for b in (0, 1)]
     found = expand_to_leaves(spark.createDataFrame(ladder, "parent int, child int, qty double"))
