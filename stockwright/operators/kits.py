@@ -178,9 +178,9 @@ def component_demand(kits: DataFrame, so_lines: DataFrame, settings: Settings) -
     """
     sales = demand.recent_lines(so_lines, settings).groupBy("item_code").agg(total("qty"))
     coded = kits.withColumn("code", F.col("product.code")).where(F.isnotnull("code"))
-    entries_ = needed_components(last_per_key(coded, ["code"], ["kit_id"]))
+    uses = needed_components(last_per_key(coded, ["code"], ["kit_id"]))
     return (
-        skew_join(entries_, sales.toDF("kit_code", "kit_sales"), "kit_code", "left")
+        skew_join(uses, sales.toDF("kit_code", "kit_sales"), "kit_code", "left")
         .groupBy("component_code")
         .agg(
             F.count_distinct("kit_id").alias("kit_count"),

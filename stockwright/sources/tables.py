@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -40,7 +41,15 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The files of a table as a stream, which also takes in files that are added later."""
+    """The files of a table as a stream, which also takes in files that are added later.
+
+    The columns are checked as in ``read_table``, unless no file has arrived yet.
+    """
+    try:
+        read_table(spark, folder, name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     # A file stream wants a folder or a pattern; the braces let a single file pass as a pattern.
     return (
         spark.readStream.schema(SCHEMAS[name])

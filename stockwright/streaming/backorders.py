@@ -27,6 +27,8 @@ def backorder_etas(
     Either side may come first and may wait without limit, which an outer join of two streams does
     not allow. So what has been seen of each is stored, and a batch works out again only its own
     orders and those that wait for its purchase orders. Each step is harmless to repeat.
+
+    Each order is expected once: a later copy does not withdraw what an earlier one said.
     """
     spark = sales_orders.sparkSession
     waiting = StoredTable(spark, f"{folder}/waiting", WAITING, ("order_id",))

@@ -6,20 +6,23 @@ from stockwright.plans.expected import expected_sql, stated_jobs
 from stockwright.plans.registry import JOBS
 from tests.support import assert_matches_sql, sample
 
-pytestmark = pytest.mark.parametrize("job", stated_jobs())
+each_job = pytest.mark.parametrize("job", stated_jobs())
 
 
+@each_job
 def test_job_gives_the_stated_rows_despite_odd_values(spark, disturbed, job):
     assert assert_matches_sql(JOBS[job](spark, disturbed), disturbed, expected_sql(job)) > 0
 
 
 @pytest.mark.thorough
+@each_job
 def test_job_gives_the_stated_rows_on_the_largest_sample(spark, job):
     folder = sample("sf0.1")
     assert assert_matches_sql(JOBS[job](spark, folder), folder, expected_sql(job)) > 0
 
 
 @pytest.mark.thorough
+@each_job
 def test_job_copes_with_empty_tables(spark, inputs, job):
     folder = inputs()
     assert_matches_sql(JOBS[job](spark, folder), folder, expected_sql(job))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockwright.folders import materialize, scratch_folder
 from stockwright.sources.reports import Reports
 from stockwright.sources.stored import StoredTable
-from stockwright.sources.tables import SchemaError, read_table
+from stockwright.sources.tables import SchemaError, read_stream, read_table
 from tests.support import configured, frame, report_lines, rows_of, stopping
 
 MONDAY, TUESDAY = date(2024, 7, 1), date(2024, 7, 2)
@@ -43,10 +43,16 @@ def test_columns_are_read_by_name_and_widened_to_their_type(spark, tmp_path):
     assert (found.dtypes, found.collect()) == (expected.dtypes, expected.collect())
 
 
-def test_a_missing_column_stops_the_job(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_table, read_stream])
+def test_a_missing_column_stops_the_job(spark, tmp_path, read):
     frame(spark, "products", []).drop("soh").write.parquet(f"{tmp_path}/products.parquet")
     with pytest.raises(SchemaError, match="products has no column soh"):
-        read_table(spark, str(tmp_path), "products")
+        read(spark, str(tmp_path), "products")
+
+
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "so_lines.parquet").mkdir()
+    assert read_stream(spark, str(tmp_path), "so_lines").isStreaming
 
 
 def test_a_missing_nested_field_stops_the_job(spark, tmp_path):
