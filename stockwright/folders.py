@@ -66,6 +66,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """The location as a URI with its scheme, so that it means the same outside Spark's readers."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def _resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location. PySpark has no Python API for them."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.columns import ColumnOrName
 
+# So many ids or digests make a hash table of at most about 100 MB.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -35,6 +38,21 @@ def _as_common_type(key: str, left: DataFrame, right: DataFrame) -> ColumnOrName
     return F.col(key).cast(left.select(key).union(right.select(key)).schema[key].dataType)
 
 
+def are_few(keys: DataFrame) -> bool:
+    """Whether a stored table of fixed-width keys is small enough to send to every executor."""
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """A semi or anti join of wide rows to a stored table of fixed-width keys.
+
+    The keys are counted. If they are few the rows stay where they are; otherwise they are shuffled.
+    """
+    if are_few(keys):
+        return rows.join(F.broadcast(keys), keys.columns, how)
+    return rows.join(keys, keys.columns, how)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key in that order, which must have no ties.
 

@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     # Converting rebuilds nested lists, which keeps the scan from skipping their unused fields.
     if table.schema.simpleString() != expected.simpleString():
         table = table.to(expected)
-    return _spread(table) if name == "downloads" else table
+    return spread(table, "download_id") if name == "downloads" else table
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -58,14 +58,14 @@ def read_stream(
     )
 
 
-def _spread(downloads: DataFrame) -> DataFrame:
+def spread(documents: DataFrame, key: str) -> DataFrame:
     """Documents are small on disk but slow to parse, so a scan that leaves cores idle is dealt out.
 
     A large table already has a task for every core, and its documents are never shuffled.
     """
-    cores = downloads.sparkSession.sparkContext.defaultParallelism
-    is_narrow = 2 * downloads.rdd.getNumPartitions() <= cores
-    return downloads.repartition(cores, "download_id") if is_narrow else downloads
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    is_narrow = 2 * documents.rdd.getNumPartitions() <= cores
+    return documents.repartition(cores, key) if is_narrow else documents
 
 
 def _field_paths(data_type: DataType, path: tuple[str, ...] = ()) -> Iterator[str]:
