@@ -27,8 +27,9 @@ def skew_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.xxhash64(*(_as_common_type(key, rows, other) for key in keys))
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, other))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    name = unused_name(rows, "_key_hash")
+    left, right = (side.withColumn(name, key_hash) for side in (rows, other))
+    return left.join(right, [*keys, name], how).drop(name)
 
 
 def _as_common_type(key: str, left: DataFrame, right: DataFrame) -> ColumnOrName:
@@ -38,6 +39,14 @@ def _as_common_type(key: str, left: DataFrame, right: DataFrame) -> ColumnOrName
     return F.col(key).cast(left.select(key).union(right.select(key)).schema[key].dataType)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def are_few(keys: DataFrame) -> bool:
     """Whether a stored table of fixed-width keys is small enough to send to every executor."""
     return keys.count() <= MAX_BROADCAST_KEYS
