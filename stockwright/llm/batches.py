@@ -1,4 +1,4 @@
-"""Running NumPy code in Spark's tasks, on slices of Arrow batches that are small enough to expand."""
+"""Running NumPy code in Spark's tasks, on bounded slices of Arrow batches."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Finding licence notices: a classifier names each paragraph's family, and a template confirms it."""
+"""Licence notices: a classifier names each paragraph's family, and a template confirms it."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ class WordNgrams:
         return len(self._keys)
 
     def present_in(self, texts: Sequence[str]) -> SparseRows:
-        """A one for each feature that a text has, so a notice shows in a paragraph of any length."""
+        """A one for each feature that a text has, so that length does not dilute a notice."""
         rows, keys = map(np.concatenate, zip(*self._ngrams(texts)))
         features = np.searchsorted(self._keys, keys)
         is_known = self._keys.take(features, mode="clip") == keys

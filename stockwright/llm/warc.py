@@ -74,9 +74,8 @@ def write_archives(
     )
 
     spark, schema = pages.sparkSession, "archive string, records long"
-    date = f"{crawled_at:%Y-%m-%dT%H:%M:%SZ}"
-    written = records.mapInArrow(partial(_write_archive, qualified_uri(spark, folder), date), schema)
-    written.write.parquet(f"{folder}/_archives")
+    write = partial(_write_archive, qualified_uri(spark, folder), f"{crawled_at:%Y-%m-%dT%TZ}")
+    records.mapInArrow(write, schema).write.parquet(f"{folder}/_archives")
     return spark.read.schema(schema).parquet(f"{folder}/_archives")
 
 
@@ -97,7 +96,8 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int | None = No
     ranges = files.where("length > 0").select("_metadata.file_path", F.explode(starts))
     schema = StructType.fromDDL(_RECORD)
     read = partial(_read_ranges, split_bytes, to_arrow_schema(schema))
-    return ranges.repartitionByRange(max(ranges.count(), 1), *ranges.columns).mapInArrow(read, schema)
+    one_per_task = ranges.repartitionByRange(max(ranges.count(), 1), *ranges.columns)
+    return one_per_task.mapInArrow(read, schema)
 
 
 def describe_payloads(records: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ SYLLABLES = {
 def prose(random: Random, words: int, language: str = "aa") -> str:
     """So many invented words."""
     syllables = SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    spellings = (random.choices(syllables, k=random.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -142,7 +142,8 @@ def test_notices_in_other_words_are_found_and_look_alikes_are_not(spark, licence
 
 def test_notices_are_located_anywhere_in_a_long_text(spark, licences):
     filler = "\n".join(prose(Random(n), 50) for n in range(2000))
-    text = f"😀 {filler}\r\n  All rights reserved.\n{filler} Released under the MIT License. {filler}"
+    text = f"😀 {filler}\r\n  All rights reserved.\n"
+    text += f"{filler} Released under the MIT License. {filler}"
     row, *blank = in_order(scan_licences(documents(spark, [text, None, "", " \n"]), licences))
     assert row.licences == ["MIT", "proprietary"] and row.n_paragraphs == 6000
     assert text[row.notices[0].start : row.notices[0].end] == "All rights reserved."

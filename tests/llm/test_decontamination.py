@@ -51,18 +51,18 @@ def test_hits_are_those_of_a_plain_search(spark, automaton_characters):
         "FORTY two É", "forty two é", "a nameless item", "ha", "ha", "ha ha ha, ha\xa0ha",
         f"{prose(random, 80_000)} {third} {second} gap {first}",
     ]
-    found = find_contamination(
-        documents(spark, texts), table(spark, items, ITEMS), automaton_characters=automaton_characters
-    )
-    rows = in_order(found)
-    assert [(it.n_words, it.n_hit, it.item_ids) for it in rows] == [*search_everywhere(texts, items)]
+    tables = documents(spark, texts), table(spark, items, ITEMS)
+    rows = in_order(find_contamination(*tables, automaton_characters=automaton_characters))
+    expected = list(search_everywhere(texts, items))
+    assert [(row.n_words, row.n_hit, row.item_ids) for row in rows] == expected
     assert all(row.contaminated == (row.n_hit > 0) for row in rows)
     assert [texts[-1][start:end] for start, end in rows[-1].spans] == [f"{third} {second}", first]
 
 
 def test_spans_point_into_the_original_text(spark):
     texts = ["😀😀 --  What,\tIS  it?! no; what is it", "what is it"]
-    found = find_contamination(documents(spark, texts), table(spark, [(1, "what is it", "")], ITEMS))
+    items = table(spark, [(1, "what is it", "")], ITEMS)
+    found = find_contamination(documents(spark, texts), items)
     passages = [[row.text[start:end] for start, end in row.spans] for row in in_order(found)]
     assert passages == [["What,\tIS  it", "what is it"], ["what is it"]]
 

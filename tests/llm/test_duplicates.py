@@ -63,7 +63,8 @@ def test_text_groups_are_those_of_all_pairs(spark, size, threshold, block_size):
     texts = [edited(random, hub, random.randrange(7)) for _ in range(90)] + chain
     texts += [f"{hub[:400]} {prose(random, 25)}" for _ in range(40)]
     texts += [long_text, edited(random, long_text, 99), long_text[:150_000] + prose(random, 9000)]
-    texts += [None, None, "", " \t", "One", "oNE\n", "one two", "É", "é", "a\xa0b", "a b", "a a a a"]
+    texts += [None, None, "", " \t", "One", "oNE\n", "one two", "É", "é"]
+    texts += ["a\xa0b", "a b", "a a a a"]
     random.shuffle(texts)
     found = find_near_duplicates(
         documents(spark, texts), shingle_words=size, threshold=threshold, block_size=block_size

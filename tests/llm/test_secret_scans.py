@@ -24,13 +24,15 @@ HEX = "0123456789abcdef"
 
 
 def plain_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+    assign += "([A-Za-z0-9+/_.=-]+)"
     kinds = {
         "assign": [it for it in re.finditer(assign, text, re.I | re.A) if len(it[2]) >= 12],
         "access": [it for it in re.finditer("AKIA[A-Z0-9]+", text) if len(it[0]) >= 18],
         "hex": [it for it in re.finditer("[0-9a-f]+", text) if len(it[0]) >= 16],
     }
-    spans = sorted(((kind, *it.span()) for kind in kinds for it in kinds[kind]), key=lambda it: it[1])
+    spans = [(kind, *match.span()) for kind in kinds for match in kinds[kind]]
+    spans.sort(key=lambda span: span[1])
     listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
     return *map(len, kinds.values()), hashlib.sha256(listed.encode()).hexdigest(), listed
 
@@ -76,10 +78,11 @@ def test_a_stopped_scan_leaves_no_trace_in_the_ledger(spark, tmp_path):
 
 
 def test_secrets_of_every_kind_are_masked_and_the_rest_is_untouched(spark, tmp_path):
+    opening = "-----BEGIN EC PRIVATE KEY-----"
     cases = {
         f"😀 password={HEX}XY,\ufeff{HEX}\ufeff!": "😀 password=#,\ufeff#\ufeff!",
         f"{HEX} AKIA{'X' * 16}": "# #",
-        f"-----BEGIN EC PRIVATE KEY-----\n{'X' * 64}\n-----END": "-----BEGIN EC PRIVATE KEY-----#-----END",
+        f"{opening}\n{'X' * 64}\n-----END": f"{opening}#-----END",
         f"eyJ{'X' * 9}.eyJ{'X' * 9}.{'X' * 20} ghp_{'X' * 36}": "# #",
         "ftp://kim:madeup@host.example:21/": "ftp://kim:#@host.example:21/",
         "token: short http://host.example:8080/a@b": "token: short http://host.example:8080/a@b",
