@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockwright.functions.columns import ColumnOrName
+from stockwright.functions.columns import ColumnOrName, as_column
 from stockwright.functions.text import empty_to_null
 
 _QUOTED = r'"((?:[^"]++|"")*+)"?+'
@@ -22,6 +22,17 @@ def records(file_text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.regexp_replace(file_text, "\\A\ufeff", ""), F.lit(_RECORD), 0)
 
 
+def header(file_text: ColumnOrName) -> Column:
+    """The values in a file's first record."""
+    first = F.regexp_extract(file_text, f"\\A\ufeff?+[\\r\\n]*+({_RECORD})", 1)
+    return F.transform(fields(first), value)
+
+
+def ends_inside_quotes(line: ColumnOrName) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return as_column(line).rlike(f'\\A\ufeff?+(?:{_FIELD},)*+"(?:[^"]++|"")*+\\z')
+
+
 def fields(record: Column) -> Column:
     """The raw fields of a record. Most have no quotes, and a plain split is far cheaper."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import ColumnOrName, let
+from stockwright.functions.entities import decode_entities
 from stockwright.functions.text import WHITE_SPACE
 
 # Tags that never have content or a closing tag.
@@ -25,6 +26,7 @@ _ATTRIBUTES = rf"(?:[^>=]++|{_VALUE})*+"
 _UP_TO_CLASSES = rf"(?:[^>=\s]++|{_VALUE}|\s(?!(?i:class)\s*=))*+\s(?i:class)\s*=\s*"
 _NAME_END = r"(?=[\s/>])"
 _ANY_TAG = rf"<(?:/?[A-Za-z]{_ATTRIBUTES}|[!?][^>]*+)>"
+_TAG_AND_TEXT = rf"</?[A-Za-z]{_ATTRIBUTES}(?:[^<]++|<(?!/?[A-Za-z]))*+"
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
 
 
@@ -47,10 +49,32 @@ def element(markup: ColumnOrName, selector: str, flatten: bool = False) -> Colum
     return let(found, lambda each: _content(each, flatten))
 
 
-def elements(markup: ColumnOrName, selector: str) -> Column:
-    """The markup inside each such element, in document order."""
-    found = F.regexp_extract_all(markup, F.lit(_element_pattern(selector, PATTERN_DEPTH)), 1)
-    return F.transform(found, lambda each: _content(each, flatten=False))
+def first_in_each(markup: ColumnOrName, container: str, **selectors: str) -> Column:
+    """A struct for each container, in document order: the markup of its first such elements.
+
+    A field is null if the container holds no such element. The page's tags are paired up once and
+    only the wanted elements are cut out, so unclosed or nested containers cost no more than others.
+    """
+
+    def search(pieces: Column, spans: Column) -> Column:
+        def selected(selector: str) -> Column:
+            opening = rf"\A<{_opening_pattern(selector)}"
+            return F.sort_array(F.filter(spans, lambda span: pieces[span["start"]].rlike(opening)))
+
+        def cut(outer: Column, inner: Column) -> Column:
+            end = F.least(inner["end"], outer["end"])
+            return F.when(inner["start"] < outer["end"], _inner_markup(pieces, inner["start"], end))
+
+        def fill(outers: Column) -> Column:
+            firsts = {name: _first_after(outers, selected(it)) for name, it in selectors.items()}
+            return F.arrays_zip(*(F.zip_with(outers, firsts[it], cut).alias(it) for it in firsts))
+
+        return let(selected(container), fill)
+
+    return let(
+        F.regexp_extract_all(markup, F.lit(_TAG_AND_TEXT), 0),
+        lambda pieces: let(_element_spans(pieces), lambda spans: search(pieces, spans)),
+    )
 
 
 def table_rows(markup: ColumnOrName) -> Column:
@@ -65,10 +89,7 @@ def row_cells(row: ColumnOrName) -> Column:
 
 def raw_text(markup: ColumnOrName) -> Column:
     """The text of the markup and all elements in it, with character references decoded."""
-    return let(
-        F.regexp_replace(markup, _ANY_TAG, ""),
-        lambda bare: F.coalesce(F.when(bare.contains("&"), _decode_entities(bare)), bare),
-    )
+    return let(F.regexp_replace(markup, _ANY_TAG, ""), decode_entities)
 
 
 def trim(value: ColumnOrName) -> Column:
@@ -96,14 +117,13 @@ def _element_pattern(selector: str, depth: int) -> str:
 
     The group ends with the ``</`` of the closing tag. But a pattern cannot count, so if the element
     nests its own tag more than ``depth`` deep, or never closes, it runs to the end of the markup.
-    The group lies in a lookahead, which lets an element be found inside another.
     """
     own_name = rf"(?i:\2){_NAME_END}"
     other = rf"[^<]++|<(?!/?{own_name})"
     content = f"(?:{other})*+"
     for _ in range(depth):
         content = f"(?:{other}|<{own_name}{content}</)*+"
-    return f"<(?=({_opening_pattern(selector)}(?:{content}</|(?s:.*)(?<!</)(?!/))))"
+    return f"<({_opening_pattern(selector)}(?:{content}</|(?s:.*)(?<!</)(?!/)))"
 
 
 def _content(found: Column, flatten: bool) -> Column:
@@ -135,10 +155,58 @@ def _siblings(markup: ColumnOrName, tag: str) -> Column:
     return F.regexp_extract_all(markup, F.lit(pattern), 1)
 
 
-def _decode_entities(value: Column) -> Column:
-    """Decode numeric references and the names of HTML 4 and XML, by a codec bundled in Spark."""
-    return F.try_reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"),
-        F.lit("unescapeHtml4"),
-        F.regexp_replace(value, "&apos;", "'"),
+def _element_spans(pieces: Column) -> Column:
+    """For pieces that each begin with a tag: the ``start`` of each, and the ``end`` of its element.
+
+    Among the tags of one name, a tag's depth follows from its rank among all of them and among
+    those of its own kind. Sorted by depth, an opening tag is followed by its closing one, if any.
+    """
+
+    def describe(piece: Column, place: Column) -> Column:
+        name = F.lower(F.regexp_extract(piece, r"[A-Za-z][^\s/>]*", 0))
+        return F.struct(name.alias("name"), place.alias("place"))
+
+    def with_depths(tags: Column, closing: bool) -> Column:
+        def locate(tag: Column, own_rank: Column) -> Column:
+            depth = tag["rank"] - 2 * own_rank - 1 if closing else 2 * own_rank - tag["rank"]
+            level = F.struct(tag["name"].alias("name"), depth.alias("depth"))
+            return F.struct(level.alias("level"), tag["place"].alias("place"))
+
+        of_kind = F.filter(tags, lambda tag: pieces[tag["place"]].startswith("</") == closing)
+        return F.transform(of_kind, locate)
+
+    def span(tag: Column, following: Column) -> Column:
+        end = (
+            F.when(tag["level"]["name"].isin(VOID_TAGS.split("|")), tag["place"])
+            .when(following["level"] == tag["level"], following["place"])
+            .otherwise(F.size(pieces))
+        )
+        return F.struct(tag["place"].alias("start"), end.alias("end"))
+
+    by_name = F.sort_array(F.transform(pieces, describe))
+    ranked = F.transform(by_name, lambda tag, rank: tag.withField("rank", rank))
+    located = let(ranked, lambda tags: F.concat(with_depths(tags, False), with_depths(tags, True)))
+    return let(
+        F.sort_array(located),
+        lambda tags: F.transform(tags, lambda tag, index: span(tag, F.get(tags, index + 1))),
     )
+
+
+def _first_after(outers: Column, inners: Column) -> Column:
+    """For each of the sorted outer spans, the first of the sorted inner ones that starts later."""
+
+    def pick(candidates: Column) -> Column:
+        # Merged, an outer span (odd) lies behind as many inner ones as its place exceeds its rank.
+        evens = F.transform(candidates, lambda span: 2 * span["start"])
+        odds = F.transform(outers, lambda span: 2 * span["start"] + 1)
+        merged = F.sort_array(F.concat(evens, odds))
+        places = F.array_compact(F.transform(merged, lambda key, at: F.when(key % 2 == 1, at)))
+        return F.transform(places, lambda place, rank: F.get(candidates, place - rank))
+
+    return let(inners, pick)
+
+
+def _inner_markup(pieces: Column, start: Column, end: Column) -> Column:
+    own = F.transform(F.sequence(start, end - 1), lambda place: pieces[place])
+    inner = F.regexp_replace(F.array_join(own, ""), rf"\A{_ANY_TAG}", "")
+    return F.when(end > start, inner).otherwise("")

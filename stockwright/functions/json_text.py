@@ -1,35 +1,81 @@
 """Strict reading of JSON held in a text column.
 
-``from_json`` turns the number 7 into the text '7' and salvages cut-off documents. Going through
-``variant`` keeps each value's own JSON type, so wrong ones can be refused.
+``from_json`` cannot tell the number 7 from the text '7', and ignores whatever follows a document.
+So every string in a document first gets a mark. A *value* below is then the JSON text of a number,
+object or array, or the content of a string behind that mark, and its first character tells which.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from stockwright.functions.columns import ColumnOrName, as_column, is_true, let
+from stockwright.functions.dates import parse_timestamp
 
-from stockwright.functions.columns import ColumnOrName, let
+TIME_FORMAT = "yyyy-MM-ddTHH:mm:ssZ"
 
-# The variant types that may fill a column of each Spark type.
-_ACCEPTED = {"string": "STRING", "bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE"}
+_MARK = "'"
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def array_elements(document: ColumnOrName) -> Column:
-    """The elements of a JSON array as variants; null unless the whole text is one valid array."""
-    # The parser stops after one value. Wrapped, the last field is only reached if nothing trails.
-    wrapped = F.concat(F.lit('{"document":'), document, F.lit(',"complete":true}'))
-    return let(
-        F.try_parse_json(wrapped),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$.complete", "boolean"),
-            F.try_variant_get(parsed, "$.document", "array<variant>"),
-        ),
-    )
-
-
-def typed_field(record: ColumnOrName, name: str, data_type: str) -> Column:
-    """A field of a variant object; null when it is absent or of another JSON type."""
-    field = F.try_variant_get(record, f"$.{name}", "variant")
-    is_right_type = F.schema_of_variant(field).rlike(rf"\A(?:{_ACCEPTED[data_type]})")
-    return F.when(is_right_type, field.try_cast(data_type))
+    """The values in a JSON array; null unless the whole text is one valid array."""
+    # No string of the document lacks the mark, so only the true end can come second in this pair.
+    marked = F.regexp_replace(document, _STRING, f'"{_MARK}$1')
+    wrapped = F.concat(F.lit("["), marked, F.lit(',["end"]]'))
+    pair = F.from_json(wrapped, "array<array<string>>", _STRICT)
+    return let(pair, lambda it: F.when(F.get(it, 1) == F.lit(["end"]), F.get(it, 0)))
+
+
+def object_fields(value: ColumnOrName, names: Iterable[str]) -> Column:
+    """A struct of the values under these names; null for no object. Of repeats the last counts."""
+    names, value = list(names), as_column(value)
+    marked, plain = (", ".join(f"`{mark}{name}` string" for name in names) for mark in (_MARK, ""))
+    return F.when(value.startswith("{"), F.from_json(value, marked).cast(f"struct<{plain}>"))
+
+
+def scalar(value: Column, data_type: str) -> Column:
+    """The value as a string, bigint, double or timestamp_ntz; null for another JSON type."""
+    if data_type == "string":
+        return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
+    if data_type == "timestamp_ntz":
+        return parse_timestamp(value, [_MARK + TIME_FORMAT])
+    return value.try_cast(data_type)
+
+
+def checked(value: Column, data_type: DataType) -> Column:
+    """A struct of the ``value`` as that type, and whether it ``fits`` at every depth. Null fits."""
+    if isinstance(data_type, StructType):
+        return _checked_object(value, data_type)
+    if isinstance(data_type, ArrayType):
+        elements = F.when(value.startswith("["), F.from_json(value, "array<string>"))
+        return let(
+            F.transform(elements, lambda element: checked(element, data_type.elementType)),
+            lambda parts: _outcome(value, parts["value"], ~F.array_contains(parts["fits"], False)),
+        )
+    typed = scalar(value, data_type.simpleString())
+    return _outcome(value, typed, typed.isNotNull())
+
+
+def _checked_object(value: Column, schema: StructType) -> Column:
+    def check_fields(fields: Column) -> Column:
+        return F.struct(*(checked(fields[it.name], it.dataType).alias(it.name) for it in schema))
+
+    def combine(parts: Column) -> Column:
+        is_object = value.startswith("{")
+        typed = F.struct(*(parts[name]["value"].alias(name) for name in schema.names))
+        fits = reduce(and_, (parts[name]["fits"] for name in schema.names), is_object)
+        return _outcome(value, F.when(is_object, typed), fits)
+
+    return let(let(object_fields(value, schema.names), check_fields), combine)
+
+
+def _outcome(value: Column, typed: Column, fits: Column) -> Column:
+    return F.struct(typed.alias("value"), (value.isNull() | is_true(fits)).alias("fits"))

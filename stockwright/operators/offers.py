@@ -30,20 +30,26 @@ LISTING_HEADERS = {"listed_name": "Product", "price": "Shop price"}
 LISTING_MIN_COLUMNS = 5
 
 
-def listing_pages(downloads: DataFrame) -> DataFrame:
-    """The comparison-site pages that say whose listing they belong to, and where in it."""
+def listing_rows(downloads: DataFrame) -> DataFrame:
+    """The table rows, read once, of the comparison-site pages that name their shop and offset.
+
+    A page without any gives one row of nulls.
+    """
     pages = downloads.where("kind = 'listing' AND shop IS NOT NULL AND page_offset IS NOT NULL")
-    return pages.select("shop", "url", "page_offset", "download_id", "body")
+    pages = pages.select("shop", "url", "page_offset", "download_id", "body")
+    return materialize(table_records(pages, FIRST_HTML_TABLE, LISTING_HEADERS, keep_empty=True))
 
 
 def listing_offers(downloads: DataFrame) -> DataFrame:
-    """Per shop and listed name, the first offer in the listing, even if a later one is cheaper.
+    """The ``first_offers`` on the comparison site's pages."""
+    return first_offers(listing_rows(downloads))
+
+
+def first_offers(rows: DataFrame) -> DataFrame:
+    """Per shop and listed name, the first offer in ``listing_rows``, even if a later is cheaper.
 
     Pages from the end of a listing on are stale and ignored.
     """
-    rows = materialize(
-        table_records(listing_pages(downloads), FIRST_HTML_TABLE, LISTING_HEADERS, keep_empty=True)
-    )
     ends = (
         rows.where(or_zero("width") < LISTING_MIN_COLUMNS)
         .groupBy("shop", "url")
@@ -79,10 +85,13 @@ def read_product_pages(downloads: DataFrame, *kinds: str) -> DataFrame:
         "sku": html.element(html.after("page", LABEL_ELEMENT), LABEL_ELEMENT),
         "stock": html.element(html.element("page", SHIPPING_ELEMENT), "span"),
     }
+    found = F.transform(F.array(*parts.values()), lambda markup: html.raw_text(markup))
+    # Coming out of a generator, the texts cannot be copied into later filters and parsed again.
     texts = (
         downloads.where(F.col("kind").isin(*kinds))
         .withColumn("page", html.visible("body"))
-        .withColumns({part: html.raw_text(markup) for part, markup in parts.items()})
+        .withColumn("found", F.explode_outer(F.array(found)))
+        .withColumns({part: F.col("found")[index] for index, part in enumerate(parts)})
     )
     required = "body", "name", "price", "sku", "stock"
     return texts.select(
@@ -108,7 +117,9 @@ def page_errors(pages: DataFrame) -> DataFrame:
 
 def watched_offers(downloads: DataFrame) -> DataFrame:
     """One row per offer block on a watch-list page; block 0 stands for a page without any."""
-    blocks = html.elements(html.visible("body"), BLOCK_ELEMENT)
+    blocks = html.first_in_each(
+        html.visible("body"), BLOCK_ELEMENT, name=BLOCK_NAME_ELEMENT, price=BLOCK_PRICE_ELEMENT
+    )
     rows = downloads.where("kind = 'watch' AND watch_code IS NOT NULL").select(
         "download_id", "url", "watch_code", F.posexplode_outer(blocks).alias("index", "block")
     )
@@ -117,6 +128,6 @@ def watched_offers(downloads: DataFrame) -> DataFrame:
         or_zero(F.col("index") + 1).alias("block_no"),
         F.col("watch_code").alias("code"),
         "url",
-        html.text(html.element("block", BLOCK_NAME_ELEMENT)).alias("rival_name"),
-        parse_money(html.raw_text(html.element("block", BLOCK_PRICE_ELEMENT))).alias("rival_price"),
+        html.text("block.name").alias("rival_name"),
+        parse_money(html.raw_text("block.price")).alias("rival_price"),
     )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import any_of
-from stockwright.functions.json_text import array_elements, typed_field
+from stockwright.functions.json_text import object_fields, scalar
 from stockwright.operators.relational import last_per_key
+from stockwright.operators.tabular import json_records
 
 # Each column, with the JSON field that fills it and the type which that field must have.
 STOCK_FIELDS = {
@@ -19,28 +20,24 @@ STOCK_KEY = ("code", "branch_id")
 PULL_ORDER = ("fetched_at", "download_id", "record_no")
 
 
+def stock_pages(downloads: DataFrame) -> DataFrame:
+    """The downloads that came from the stock service."""
+    return downloads.where(F.col("kind") == "stock")
+
+
 def stock_records(downloads: DataFrame) -> DataFrame:
     """One row per record of each stock page, and one with ``record_no`` 0 per broken page.
 
     ``problem`` is 'bad_page', 'bad_record' or null. Nothing is salvaged from a cut-off page.
     """
-    pages = downloads.where(F.col("kind") == "stock").select(
-        "download_id", "url", "fetched_at", array_elements("body").alias("elements")
-    )
-    elements_or_blank = F.expr("coalesce(elements, array(CAST(NULL AS variant)))")
-    records = (
-        pages.withColumn("is_broken", F.isnull("elements"))
-        .select("*", F.posexplode(elements_or_blank).alias("index", "element"))
-        .withColumns({name: typed_field("element", *json) for name, json in STOCK_FIELDS.items()})
-    )
+    pages = stock_pages(downloads).select("download_id", "url", "fetched_at", "body")
+    fields = object_fields("element", (field for field, _ in STOCK_FIELDS.values()))
+    typed = {name: scalar(F.col("fields")[it], kind) for name, (it, kind) in STOCK_FIELDS.items()}
+    records = json_records(pages).withColumn("fields", fields).withColumns(typed)
     is_incomplete = any_of(map(F.isnull, STOCK_FIELDS))
+    problem = F.when(F.col("record_no") == 0, "bad_page").when(is_incomplete, "bad_record")
     return records.select(
-        "download_id",
-        "url",
-        "fetched_at",
-        F.expr("IF(is_broken, 0, index + 1)").alias("record_no"),
-        *STOCK_FIELDS,
-        F.when(F.col("is_broken"), "bad_page").when(is_incomplete, "bad_record").alias("problem"),
+        "download_id", "url", "fetched_at", "record_no", *STOCK_FIELDS, problem.alias("problem")
     )
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions import csv_text, html
+from stockwright.functions import csv_text, html, json_text
 
 
 class TableFormat(NamedTuple):
@@ -58,3 +58,16 @@ def table_records(
         .withColumn("cells", cells(F.col("line")))
         .select(*kept, "width", F.inline(F.array(record)))
     )
+
+
+def json_records(documents: DataFrame) -> DataFrame:
+    """One row per ``element`` of the JSON array in ``body``, with its ``record_no`` from 1.
+
+    A document that is not exactly one valid array gives a single row, numbered 0, with no element.
+    """
+    numbered = F.transform(
+        json_text.array_elements("body"),
+        lambda element, index: F.struct((index + 1).alias("record_no"), element.alias("element")),
+    )
+    broken = F.expr("array(struct(0 AS record_no, string(NULL) AS element))")
+    return documents.select("*", F.inline(F.coalesce(numbered, broken))).drop("body")

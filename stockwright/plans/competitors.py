@@ -10,26 +10,18 @@ from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.reports import Reports
 from stockwright.sources.tables import read_table, read_tables
 
-MAX_SHOP_COLUMNS = 50
-
 _COMPARISON = ("current_price", "rrc", "rival_price", "gap", "verdict", "margin", "rival_margin")
 
 
 def market_position(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish each product's price against every shop's on the comparison site, and the lowest.
-
-    Should there be too many shops for a column each, their prices go out as a list beside it.
-    """
+    """Publish each product's price against every shop's on the comparison site, and the lowest."""
     products, downloads = read_tables(spark, input_dir, "products", "downloads")
-    reports, listed = Reports.of(spark, settings), offers.listing_offers(downloads)
-    names = offers.listing_pages(downloads).select("shop").distinct().orderBy("shop")
-    shops = [row.shop for row in names.head(MAX_SHOP_COLUMNS + 1)]
-    if len(shops) > MAX_SHOP_COLUMNS:
-        listed, shops = reports.publish("market_position_shop_prices", listed), []
-    report = competitors.market_position(products, listed, settings, shops)
-    return reports.publish("market_position", report).select(
+    rows = offers.listing_rows(downloads)
+    shops = sorted(row.shop for row in rows.select("shop").distinct().collect())
+    report = competitors.market_position(products, offers.first_offers(rows), settings, shops)
+    return Reports.of(spark, settings).publish("market_position", report).select(
         "code", "current_price", "own_price", "min_price", "gap", "verdict"
     )
 

@@ -57,12 +57,13 @@ def test_market_position_leaves_our_own_listing_out_of_the_minimum(spark, inputs
     assert by_key(plain, "code", "min_price", "verdict")["alone"] == (None, None)
 
 
-def test_too_many_shops_for_columns_are_all_compared_and_listed(spark, inputs, settings):
-    shops = range(competitors.MAX_SHOP_COLUMNS + 5)
+def test_every_shop_gets_a_price_column_however_many_there_are(spark, inputs, settings):
+    shops = range(55)
     pages = [listing(n, f"shop {n:03d}", 0, ("Lens", str(900 - n))) for n in shops]
     folder = inputs(products=[{"code": "a", "comparison_name": "Lens"}], downloads=pages)
     assert competitors.market_position(spark, folder, settings).first().min_price == 900 - shops[-1]
-    assert len(report_lines(settings.output_dir, "market_position_shop_prices")) == len(shops)
+    (line,) = report_lines(settings.output_dir, "market_position")
+    assert [float(line[f"price_shop_{n:03d}"]) for n in shops] == [900 - n for n in shops]
 
 
 def test_each_page_holds_an_offer_or_has_a_problem(spark, inputs):

@@ -7,7 +7,8 @@ import csv
 import io
 import json
 import random
-from html import escape
+from html import escape, unescape
+from html.entities import html5
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,12 +50,16 @@ def text_of(node):
 
 
 def select(node, selector):
-    """The texts of the matching elements, in document order."""
+    """The matching elements, in document order."""
     if isinstance(node, str):
         return []
     tag, *classes = selector.split(".")
-    own = [text_of(node)] if tag in ("", node[0]) and set(classes) <= set(node[1]) else []
-    return own + [text for child in node[2] for text in select(child, selector)]
+    own = [node] if tag in ("", node[0]) and set(classes) <= set(node[1]) else []
+    return own + [found for child in node[2] for found in select(child, selector)]
+
+
+def first_text(nodes, selector):
+    return next((text_of(found) for node in nodes for found in select(node, selector)), None)
 
 
 @pytest.mark.parametrize("depth", [0, 1, html.PATTERN_DEPTH])
@@ -63,16 +68,42 @@ def test_elements_are_found_as_in_the_tree_they_came_from(spark, monkeypatch, se
     monkeypatch.setattr(html, "PATTERN_DEPTH", depth)
     rng = random.Random(selector)
     trees = [random_element(rng) for _ in range(400)]
+    pages = [render(tree, rng) for tree in trees]
+    found = evaluate(
+        spark, lambda page: html.raw_text(html.element(html.visible(page), selector)), pages
+    )
+    assert found == [first_text([tree], selector) for tree in trees]
 
-    def first_and_all(page):
-        every = F.transform(
-            html.elements(html.visible(page), selector), lambda it: html.raw_text(it)
-        )
-        return F.struct(html.raw_text(html.element(html.visible(page), selector)), every)
 
-    found = evaluate(spark, first_and_all, [render(tree, rng) for tree in trees])
-    expected = [select(tree, selector) for tree in trees]
-    assert [tuple(each) for each in found] == [(next(iter(it), None), it) for it in expected]
+@pytest.mark.parametrize("container", ["div", "span.price", "div.big.price", ".mb-2"])
+def test_each_container_gives_its_first_element_as_in_the_tree(spark, container):
+    rng = random.Random(container)
+    trees = [random_element(rng) for _ in range(400)]
+
+    def texts(page):
+        found = html.first_in_each(html.visible(page), container, a=".mb-2", b="div")
+        return F.transform(F.concat(found["a"], found["b"]), lambda it: html.raw_text(it))
+
+    assert evaluate(spark, texts, [render(tree, rng) for tree in trees]) == [
+        [first_text(node[2], it) for it in (".mb-2", "div") for node in select(tree, container)]
+        for tree in trees
+    ]
+
+
+def test_very_many_unclosed_containers_are_all_read(spark):
+    page = "".join(f'<div class="x"><img class="y">no<i>{n}</i>' for n in range(30_000))
+    pages = [page, '<div class="x"><i>cut</div>off</i><p class="y">', "no tags", None]
+    found = evaluate(spark, lambda it: html.first_in_each(it, "div.x", a="i", b=".y"), pages)
+    assert found == [[(str(n), "") for n in range(30_000)], [("cut", None)], [], None]
+
+
+def test_character_references_are_decoded_as_python_decodes_them(spark):
+    rng = random.Random(1)
+    numbers = [*range(300), 0xD800, 0xFDD0, 0xFEFF, 0xFFFF, 0x1F600, 0x10FFFF, 0x110000, 10**30]
+    bits = ["&", "&", "#", "x", "0", "38", ";", "amp", "not", "in", "lt", "dollar", " ", "=", "é"]
+    texts = [f"a&{name}b" for name in html5] + [f"&#{n};&#x00{n:X}-" for n in numbers]
+    texts += ["".join(rng.choices(bits, k=8)) for _ in range(3000)]
+    assert evaluate(spark, html.raw_text, texts) == list(map(unescape, texts))
 
 
 def test_odd_markup(spark):
@@ -83,7 +114,7 @@ def test_odd_markup(spark):
         '<i class="x">&#233;&#xE9;&eacute;&apos;&nbsp;&amp;lt;&unknown;&nbsp;</i>': (
             "ééé'\xa0&lt;&unknown;"
         ),
-        '<i class="x">1 < 2 &#x110000;</i>': "1 < 2 &#x110000;",
+        '<i class="x">1 < 2 &#x110000;</i>': "1 < 2 \ufffd",
         '<!-- never closed <i class="x">y</i>': None,
         '<i class="x': None,
         "": None,
@@ -159,13 +190,25 @@ def test_each_csv_file_has_its_own_column_order(spark):
 def test_only_a_whole_json_array_is_a_page(spark):
     record = '{"code": "a", "branchId": 3, "available": 1}'
     broken = [
-        None, "", "null", '"[]"', record, f"[{record}", f"[{record}] x", f"[{record}]]", "[1,]"
+        None, "", "null", '"[]"', record, f"[{record}", f"[{record}] x", f"[{record}]]", "[1,]",
+        f'[{record}],"next":2', f'[{record}],"complete":true}} junk', f'[{record}],["end"]] junk',
+        f'[{record}],["\\u0065nd"]]', f"[{record}],[]", "[NaN]", "['a']", "[01]", '["a\nb"]',
     ]
     pages = [download(number, "stock", body) for number, body in enumerate([*broken, " [] "])]
     found = rows_of(stock_records(frame(spark, "downloads", pages)), "record_no", "code", "problem")
     assert found == [(0, None, "bad_page")] * len(broken)
 
 
+def test_a_repeated_field_loses_no_record(spark):
+    body = r"""[{"code": "a\"\\", "branchId": 3, "available": 1, "bin": {"x": 1, "x": 2}, "bin": 2},
+                {"code": "b", "branchId": 3, "available": 1, "available": 2},
+                "{\"code\": \"c\"}"]"""
+    records = stock_records(frame(spark, "downloads", [download(1, "stock", body)]))
+    assert rows_of(records, "code", "available", "problem") == [
+        ('a"\\', 1, None), ("b", 2, None), (None, None, "bad_record")
+    ]
+
+
 def test_json_fields_must_have_their_own_type(spark):
     elements = [
         {"code": "a", "branchId": 3, "available": -2, "bin": {"aisle": 1}},
