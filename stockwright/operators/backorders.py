@@ -15,7 +15,7 @@ from stockwright.functions.columns import ColumnOrName, is_true
 from stockwright.functions.numbers import clamp, or_zero
 from stockwright.operators.orders import BACKORDER, PO_PENDING
 from stockwright.operators.ranking import running_totals
-from stockwright.operators.relational import skew_join
+from stockwright.operators.relational import skew_join, union_all
 from stockwright.settings import Settings
 
 FLAGS = ("has_eta", "no_eta", "past_promise", "overdue_po", "late_po", "in_stock", "uncovered")
@@ -37,10 +37,9 @@ def with_eta(lines: DataFrame, open_pos: DataFrame, settings: Settings) -> DataF
 def without_eta(lines: DataFrame, open_pos: DataFrame) -> DataFrame:
     """Lines with no purchase order, and the others once for each order that has no date."""
     # Only undated orders are paired with lines; of the dated ones it is enough to know they exist.
-    known = open_pos.select("po_key", F.lit(True).alias("has_po")).distinct()
-    paired = _with_purchase_orders(lines, open_pos.where(F.isnull("arrival_eta")), "left")
-    checked = skew_join(paired, known, "po_key", "left")
-    return checked.where("has_po IS NULL OR po_id IS NOT NULL").select(*paired.columns)
+    paired = _with_purchase_orders(lines, open_pos.where(F.isnull("arrival_eta")))
+    unmatched = skew_join(lines, open_pos.select("po_key").distinct(), "po_key", "left_anti")
+    return union_all([paired, unmatched])
 
 
 def not_on_po(lines: DataFrame, open_pos: DataFrame, settings: Settings) -> DataFrame:
@@ -169,11 +168,11 @@ def allocate(lines: DataFrame, products: DataFrame, settings: Settings) -> DataF
     )
 
 
-def _with_purchase_orders(lines: DataFrame, open_pos: DataFrame, how: str = "inner") -> DataFrame:
+def _with_purchase_orders(lines: DataFrame, open_pos: DataFrame) -> DataFrame:
     headers = open_pos.selectExpr(
         "po_key", "po_id", "stage AS po_stage", "arrival_eta", "date(arrival_eta) AS arrival_date"
     )
-    return skew_join(lines, headers, "po_key", how).select(*lines.columns, *headers.columns[1:])
+    return skew_join(lines, headers, "po_key").select(*lines.columns, *headers.columns[1:])
 
 
 def _is_real_item(settings: Settings) -> Column:

@@ -12,7 +12,7 @@ from stockwright.functions.columns import is_not
 from stockwright.functions.numbers import round_even
 from stockwright.functions.text import SKU_NOISE, match_key
 from stockwright.operators import pricing
-from stockwright.operators.relational import last_per_key, skew_join
+from stockwright.operators.relational import fan_out_join, last_per_key, skew_join
 from stockwright.settings import Settings
 
 TOO_HIGH = "Too High"
@@ -65,7 +65,7 @@ def compare_by_sku(products: DataFrame, page_offers: DataFrame, settings: Settin
     )
     sku_key = match_key("supplier_code", SKU_NOISE).alias("sku_key")
     ours = _our_side(pricing.with_rounded_prices(products, settings), "supplier_code", sku_key)
-    return _with_page_verdict(skew_join(ours, offers, "sku_key", "left").drop("sku_key"), settings)
+    return _with_page_verdict(fan_out_join(ours, offers, ["sku_key"]).drop("sku_key"), settings)
 
 
 def compare_watched(products: DataFrame, watched: DataFrame, settings: Settings) -> DataFrame:

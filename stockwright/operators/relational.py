@@ -32,6 +32,28 @@ def skew_join(
     return left.join(right, [*keys, name], how).drop(name)
 
 
+def fan_out_join(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join in which ``other`` may have a hot key too.
+
+    Spark never splits the right side of an outer join. So the matches come from an inner join,
+    which splits on both sides, and the rows without one from an anti join to the distinct keys.
+    """
+    unmatched = skew_join(rows, other.select(*on).distinct(), on, "left_anti")
+    return union_all([skew_join(rows, other, on), unmatched])
+
+
+def repeat_rows(rows: DataFrame, times: str, share: int = 1000) -> DataFrame:
+    """Each row as often as its positive column ``times`` says, made ``share`` copies at a time.
+
+    The shares are dealt out over a fixed number of tasks, as their size says nothing of the work.
+    """
+    first = F.explode(F.sequence(F.lit(1), times, F.lit(share)))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = rows.withColumn("_first", first).repartition(tasks, *rows.columns, "_first")
+    copies = F.sequence("_first", F.least(times, F.col("_first") + share - 1))
+    return shares.withColumn("_copy", F.explode(copies)).drop(times, "_first", "_copy")
+
+
 def _as_common_type(key: str, left: DataFrame, right: DataFrame) -> ColumnOrName:
     """Equal values of different types hash differently, so such a key is widened first."""
     if left.schema[key].dataType == right.schema[key].dataType:

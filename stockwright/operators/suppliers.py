@@ -19,7 +19,7 @@ from stockwright.functions.text import (
 )
 from stockwright.operators.lookups import named_list
 from stockwright.operators.ranking import running_totals
-from stockwright.operators.relational import skew_join
+from stockwright.operators.relational import repeat_rows, skew_join
 from stockwright.operators.similarity import similarity_join
 from stockwright.operators.tabular import CSV_FILE, table_records
 from stockwright.settings import Settings
@@ -70,11 +70,13 @@ def availability(
 ) -> DataFrame:
     """Products of the suppliers who sent a feed today, once for each row that lists them."""
     today = todays_feeds(feeds, settings)
-    rows = _with_message(products, today, normalize_feeds(today, lookups), settings)
-    return rows.select(
+    # An item's rows differ only in their status, so they are joined as counts and repeated after.
+    statuses = normalize_feeds(today, lookups).groupBy(*FEED_ITEM, "in_stock").count()
+    rows = _with_message(products, today, statuses, settings).select(
         "code", "product_name", "brand", "supplier", "supplier_code", "supplier_stock",
-        "old_message", "message", "changed",
+        "old_message", "message", "changed", "count",
     )
+    return repeat_rows(rows.fillna(1, "count"), "count")
 
 
 def message_changes(
@@ -93,7 +95,7 @@ def _with_message(
     """A supplier whose file is missing says nothing, so its products are left out, not blanked."""
     supplied = skew_join(products, today.select("supplier").distinct(), "supplier", "left_semi")
     return (
-        skew_join(_keyed(supplied), statuses.select(*FEED_ITEM, "in_stock"), FEED_ITEM, "left")
+        skew_join(_keyed(supplied), statuses, FEED_ITEM, "left")
         .select("*", or_empty("stock_status_out").alias("old_message"), stock_message(settings))
         .withColumn("changed", F.expr("message != old_message"))
     )

@@ -5,15 +5,17 @@ from __future__ import annotations
 import csv
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +25,7 @@ from stockwright.settings import DEFAULTS
 from stockwright.sources.schemas import SCHEMAS
 
 NOW = DEFAULTS.as_of
+UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow|Coalesce 1"
 
 
 def ago(days: float = 0, **more: float) -> datetime:
@@ -203,6 +206,26 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as it finally ran if the rows have been collected."""
+    with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def run_checking_plans(job: Callable, spark: SparkSession, folder: str) -> DataFrame:
+    """A job's result. Neither it nor anything written may need all pairs, Python or a lone task."""
+    written, make_writer = [], DataFrameWriter.__init__
+
+    def note_rows(writer: DataFrameWriter, rows: DataFrame) -> None:
+        written.append(rows)
+        make_writer(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", note_rows):
+        result = job(spark, folder)
+    assert not re.findall(UNSCALABLE, "\n".join(map(plan_of, [*written, result])))
+    return result
+
+
 def _is_same(ours: object, theirs: object) -> bool:
     if isinstance(ours, float) and isinstance(theirs, (int, float)):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9)

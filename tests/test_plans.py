@@ -1,21 +1,30 @@
 """What makes the jobs scale: pruned scans, few shuffles, no Python in tasks, and split hot keys."""
 
-import contextlib
-import io
 import re
+from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from stockwright.operators import backorders, inventory, offers, orders
+from stockwright.operators import backorders, competitors, inventory, offers, orders, suppliers
 from stockwright.operators.relational import first_per_key, skew_join
 from stockwright.plans import demand
 from stockwright.plans.expected import expected_sql, stated_jobs
 from stockwright.plans.registry import JOBS
 from stockwright.settings import DEFAULTS
 from stockwright.sources.tables import read_table, read_tables
-from tests.support import assert_matches_sql, configured, sample
+from tests.support import (
+    assert_matches_sql,
+    configured,
+    feed,
+    frame,
+    line,
+    plan_of,
+    purchase_order,
+    run_checking_plans,
+    sales_order,
+    sample,
+)
 
 # As on a cluster, where nothing is small enough to broadcast and a few kilobytes stand for a lot.
 LARGE_DATA = {
@@ -25,14 +34,6 @@ LARGE_DATA = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
-UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow|Coalesce 1"
-
-
-def plan_of(rows):
-    with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        with contextlib.redirect_stdout(io.StringIO()) as text:
-            rows.explain()
-    return text.getvalue()
 
 
 def test_velocity_reads_three_columns_of_recent_lines_and_shuffles_once(spark):
@@ -84,19 +85,51 @@ def test_only_skew_join_splits_a_hot_key_between_two_aggregations(spark, join, i
         assert ("skew=true" in plan_of(result)) == is_split
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("job", stated_jobs())
-def test_job_needs_no_broadcast_python_or_ansi_mode(spark, monkeypatch, job):
-    plans, make_writer = [], DataFrameWriter.__init__
+def with_hot_key(one_row, key, unique):
+    """So many copies of a row, a third of them with the key 'hot'."""
+    ids = one_row.sparkSession.range(90000, numPartitions=8)
+    copies = ids.select("id", one_row.select(F.struct("*")).scalar().alias("row"))
+    own = {key: F.expr("IF(id % 3 = 0, 'hot', string(id))"), unique: F.xxhash64("id")}
+    return copies.select("id", "row.*").withColumns(own).drop("id")
+
+
+def assert_is_split(rows, row_count):
+    with configured(rows.sparkSession, LARGE_DATA):
+        assert len(rows.collect()) == row_count
+        assert "skew=true" in plan_of(rows)
+
+
+def test_a_hot_campaign_sku_is_split(spark):
+    products = frame(spark, "products", [{"code": "a", "supplier_code": "hot"}, {"code": "b"}])
+    offer = spark.sql("SELECT '' AS url, 1D AS price, '' AS stock_text")
+    offered = with_hot_key(offer, "sku", "download_id")
+    assert_is_split(competitors.compare_by_sku(products, offered, DEFAULTS), 30001)
 
-    def note_plan(writer, rows):
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        make_writer(writer, rows)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+def test_a_hot_feed_code_is_split(spark):
+    rows = [{"code": code, "supplier": "S", "supplier_code": code} for code in ("hot", "absent")]
+    feeds = with_hot_key(frame(spark, "supplier_feeds", [feed("", "")]), "stock_code", "quantity")
+    feeds = feeds.withColumn("quantity", F.col("quantity").cast("string"))
+    tables = frame(spark, "products", rows), feeds, frame(spark, "lookups", [])
+    with configured(spark, LARGE_DATA):
+        result = suppliers.availability(*tables, DEFAULTS)
+        per_task = Counter(result.select(F.spark_partition_id()).collect())
+        assert "partial_count" in plan_of(result)
+    assert per_task.total() == 30001 and max(per_task.values()) < 6000
+
+
+def test_a_hot_reference_of_undated_purchase_orders_is_split(spark):
+    order = sales_order(1, line("a", 1, "hot"), line("a", 1, "absent"))
+    lines = orders.backorder_lines(frame(spark, "sales_orders", [order]))
+    undated = frame(spark, "purchase_orders", [purchase_order(0, "", None)])
+    open_pos = orders.open_purchase_orders(with_hot_key(undated, "po_ref", "po_id"))
+    assert_is_split(backorders.without_eta(lines, open_pos), 30001)
+
+
+@pytest.mark.thorough
+@pytest.mark.parametrize("job", stated_jobs())
+def test_job_needs_no_broadcast_python_or_ansi_mode(spark, job):
     folder = sample("sf0.001")
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.ansi.enabled": "false"}
     with configured(spark, conf):
-        result = JOBS[job](spark, folder)
-        assert_matches_sql(result, folder, expected_sql(job))
-        assert not re.findall(UNSCALABLE, "\n".join([*plans, plan_of(result)]))
+        assert_matches_sql(run_checking_plans(JOBS[job], spark, folder), folder, expected_sql(job))

@@ -4,14 +4,15 @@ import pytest
 
 from stockwright.plans.expected import expected_sql, stated_jobs
 from stockwright.plans.registry import JOBS
-from tests.support import assert_matches_sql, sample
+from tests.support import assert_matches_sql, run_checking_plans, sample
 
 each_job = pytest.mark.parametrize("job", stated_jobs())
 
 
 @each_job
-def test_job_gives_the_stated_rows_despite_odd_values(spark, disturbed, job):
-    assert assert_matches_sql(JOBS[job](spark, disturbed), disturbed, expected_sql(job)) > 0
+def test_job_scales_and_gives_the_stated_rows_despite_odd_values(spark, disturbed, job):
+    result = run_checking_plans(JOBS[job], spark, disturbed)
+    assert assert_matches_sql(result, disturbed, expected_sql(job)) > 0
 
 
 @pytest.mark.thorough
