@@ -47,11 +47,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder, keeping their partitions and their order."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
+
+
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder as complete, also on a cluster that has turned that off."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Mark a folder that Spark has moved into place whole, as it does a replaced partition."""
+    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    file_system.create(marker).close()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a ``marking_writer`` has written the folder to its end."""
     file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")

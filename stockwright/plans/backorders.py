@@ -18,6 +18,7 @@ from stockwright.sources.tables import read_table, read_tables
 
 _LINE = ("order_id", "line_no", "order_ref", "code", "bo_qty")
 _DATES = ("po_id", "promised_date", "arrival_date")
+_OVERDUE_FLAGS = ("past_promise", "overdue_po", "late_po")
 _BY_PROMISE = ("promised_date", "order_id", "line_no")
 
 
@@ -43,7 +44,7 @@ def backorder_exceptions(
             "backorder_exceptions": flagged,
             "open_purchase_orders": open_pos,
             "sku_stock": skus,
-            **{f"backorder_exceptions_{flag}": flagged.where(flag) for flag in backorders.FLAGS},
+            **{f"backorder_exceptions_{it}": _raising(flagged, it) for it in backorders.FLAGS},
         }
     )
     return published["backorder_exceptions"].select(
@@ -143,6 +144,12 @@ def backorder_allocation(
     return backorders.allocate(orders.backorder_lines(sales_orders), products, settings)
 
 
+def _raising(flagged: DataFrame, flag: str) -> DataFrame:
+    """The lines with that flag. Overdue ones are worked through from the oldest promise on."""
+    lines = flagged.where(flag)
+    return sort_report(lines, *_BY_PROMISE) if flag in _OVERDUE_FLAGS else lines
+
+
 def _lines_and_open_pos(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     sales_orders, purchase_orders = read_tables(spark, input_dir, "sales_orders", "purchase_orders")
     return orders.backorder_lines(sales_orders), orders.open_purchase_orders(purchase_orders)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import replace
 from typing import NamedTuple
@@ -57,7 +58,9 @@ DAILY_INPUTS = (
     "products", "so_lines", "po_lines", "sales_orders", "purchase_orders", "product_options",
     "branch_stock", "kits", "downloads", "lookups",
 )
-RECORD = "job string, run_order int, report_date date, row_count bigint"
+RECORD = "job string, run_order int, row_count bigint, run_id string"
+# The output that holds the id of the day's last redo. A first run has no id.
+_REDO = "run_log/redo"
 
 
 def daily_run(
@@ -67,22 +70,32 @@ def daily_run(
 
     All inputs are checked before anything is written. A job is recorded once its reports are out,
     and starting again does only the jobs without a record or with a report that is not whole.
-    With ``redo``, all jobs run again, as is needed after an input has been corrected.
+    With ``redo``, all jobs run again, as is needed after an input has been corrected. That first
+    voids the day's records, so a stopped redo is completed by starting again without it.
     """
     read_tables(spark, input_dir, *DAILY_INPUTS)
     reports = Reports.of(spark, settings)
     settings = replace(settings, output_dir=reports.root)
+    if redo:
+        reports.store(_REDO, spark.range(1).select(F.lit(uuid.uuid4().hex).alias("run_id")))
+    run_id = _run_id(reports, _REDO) if reports.is_published(_REDO) else None
     for run_order, job in enumerate(DAILY_JOBS, start=1):
-        if not redo and all(map(reports.is_published, (job.record, *job.outputs))):
+        is_whole = all(map(reports.is_published, (job.record, *job.outputs)))
+        if is_whole and _run_id(reports, job.record) == run_id:
             log.info("%s is already published for %s", job.name, reports.day)
             continue
         log.info("running %s for %s", job.name, reports.day)
         record = job.run(spark, input_dir, settings).select(
             F.lit(job.name).alias("job"),
             F.lit(run_order).alias("run_order"),
-            F.lit(reports.day).alias("report_date"),
             F.count("*").alias("row_count"),
+            F.lit(run_id).cast("string").alias("run_id"),
         )
         reports.store(job.record, record)
-    records = [reports.folder(job.record) for job in DAILY_JOBS]
-    return spark.read.schema(RECORD).parquet(*records).orderBy("run_order")
+    records = spark.read.schema(RECORD).parquet(*(reports.folder(job.record) for job in DAILY_JOBS))
+    dated = records.withColumn("report_date", F.lit(reports.day))
+    return dated.select("job", "run_order", "report_date", "row_count").orderBy("run_order")
+
+
+def _run_id(reports: Reports, name: str) -> str | None:
+    return reports.spark.read.schema(RECORD).parquet(reports.folder(name)).first().run_id

@@ -8,7 +8,8 @@ The folder of raw files holds any of these:
     feeds/<layout>/<supplier>-dd-mm-yyyy.csv the suppliers' stock files
     lists/<list name>.csv                    the hand-kept lists
 
-``downloads`` is not built here: whatever fetches the web pages writes that table.
+These files may be of any size, and a fault in one stops the job. The jobs in ``landing`` take files
+that each fit in a row, quarantine faults, and also build ``downloads``.
 """
 
 from __future__ import annotations
@@ -40,10 +41,10 @@ def ingest(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -
             parts.setdefault(table, []).append(rows)
     if not parts:
         raise FileNotFoundError(f"{input_dir} holds no raw files for {settings.today}")
-    outputs = Reports.of(spark, settings).dated(None)
+    outputs = Reports.of(spark, settings)
 
     def store(name: str) -> DataFrame:
-        stored = outputs.store(f"tables/{settings.today}/{name}.parquet", union_all(parts[name]))
+        stored = outputs.store_input(name, union_all(parts[name]))
         return stored.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
 
     return union_all(concurrently(spark, store, parts))

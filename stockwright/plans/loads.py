@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,8 @@ from stockwright.session import concurrently
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources import exports, merges
 from stockwright.sources.pages import read_pages
-from stockwright.sources.reports import Reports, replace_dates
+from stockwright.sources.reports import Reports, distinct_dates, replace_dates
+from stockwright.sources.stored import StoredTable
 from stockwright.sources.tables import read_table, read_tables
 
 
@@ -27,15 +26,14 @@ def catalogue_export_load(
     files = catalogue.exports(read_table(spark, input_dir, "downloads"))
     records = materialize(catalogue.export_records(files))
     root = output_folder(spark, settings)
-    loaded = _export_dates(files)
+    loaded = distinct_dates(files, "export_date")
     outputs = {
         "catalogue_exports": records.where(F.isnull("problem")).drop("url", "problem"),
         "catalogue_quarantine": records.where(F.isnotnull("problem")),
     }
 
     def replace(name: str) -> None:
-        emptied = loaded - _export_dates(outputs[name])
-        replace_dates(outputs[name], f"{root}/{name}", "export_date", emptied)
+        replace_dates(outputs[name], f"{root}/{name}", "export_date", loaded)
 
     concurrently(spark, replace, outputs)
     return records.select(
@@ -49,7 +47,7 @@ def catalogue_price_history(
     """Merge newly arrived catalogue exports into the history of retail and cost prices."""
     history = merges.price_history_table(spark, f"{output_folder(spark, settings)}/price_history")
     files = catalogue.exports(read_table(spark, input_dir, "downloads"))
-    merges.merge_catalogue_exports(history, merges.not_yet_in(history, files))
+    merges.merge_new_downloads(history, files, merges.merge_catalogue_exports)
     return catalogue.versions(history.read())
 
 
@@ -60,11 +58,14 @@ def stock_pages_load(
     root = output_folder(spark, settings)
     good = merges.stock_record_table(spark, f"{root}/stock_records")
     quarantine = merges.stock_record_table(spark, f"{root}/stock_quarantine")
-    pages = merges.not_yet_in(good, read_table(spark, input_dir, "downloads"))
-    records = materialize(stock_pages.stock_records(pages))
-    # A page counts as loaded once it has good rows, so its bad ones must be safe before that.
-    quarantine.upsert(records.where(F.isnotnull("problem")))
-    good.upsert(records.where(F.isnull("problem")))
+
+    def load(table: StoredTable, pages: DataFrame) -> None:
+        records = materialize(stock_pages.stock_records(pages))
+        quarantine.upsert(records.where(F.isnotnull("problem")))
+        table.upsert(records.where(F.isnull("problem")))
+
+    downloads = read_table(spark, input_dir, "downloads")
+    merges.merge_new_downloads(good, stock_pages.stock_pages(downloads), load)
     return good.read().unionByName(quarantine.read()).drop("url", "fetched_at")
 
 
@@ -76,7 +77,7 @@ def branch_stock_upsert(
     table = merges.branch_stock_table(spark, Reports.of(spark, settings).folder("branch_stock"))
     if not table.exists():
         merges.start_branch_stock(table, branch_stock)
-    merges.merge_stock_pulls(table, downloads)
+    merges.merge_new_downloads(table, stock_pages.stock_pages(downloads), merges.merge_stock_pulls)
     return table.read().selectExpr(
         "code", "branch_id", "available", "outcome", "fetched_at AS updated_at"
     )
@@ -148,8 +149,3 @@ def order_pages_load(
     open_orders = orders.undispatched(sales_orders).select(*needed)
     snapshot = Reports.of(spark, settings).store("open_orders", open_orders)
     return orders.order_totals(snapshot).drop("line_items")
-
-
-def _export_dates(rows: DataFrame) -> set[date | None]:
-    """One value for each day, so few enough to bring back from the cluster."""
-    return {row.export_date for row in rows.select("export_date").distinct().collect()}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType
 
 from stockwright.folders import list_names
+from stockwright.functions import csv_text
 from stockwright.functions.dates import parse_timestamp
 from stockwright.settings import Settings
 from stockwright.sources.reports import CSV_READING
@@ -97,7 +98,7 @@ EXPORT_HEADERS = {
 # The headers of code, name, brand and quantity in each layout of supplier feed.
 FEED_COLUMNS = ("stock_code", "item_name", "brand", "quantity")
 FEED_HEADERS = {
-    1: ("Code", "Description", "Brand", "Qty"),
+    1: ("Item Code", "Description", "Brand", "Qty"),
     2: ("STOCKCODE", "NAME", "BRAND", "ONHAND"),
     3: ("STOCK CODE", "STOCK DESCRIPTION 1", "DESCRIPTION", "AVAILABILITY"),
     4: ("Sku", "Name", "Brand", "StockRemaining"),
@@ -156,10 +157,12 @@ def read_csv(
     """A CSV export as rows of the named table, with each column found by its header.
 
     Columns without a header take their value from ``constants``, or are null. A missing header or
-    a value of the wrong type stops the job. Quoted line breaks keep Spark from splitting a file,
-    so a large export should be a folder of files with the same header.
+    a value of the wrong type stops the job. A large file is read by many tasks, unless a first
+    pass finds a line break inside quotes. Such an export should be a folder of files.
     """
-    reader = spark.read.options(**CSV_READING)
+    lines = spark.read.text(path)
+    has_quoted_breaks = not lines.where(csv_text.ends_inside_quotes("value")).isEmpty()
+    reader = spark.read.options(**{**CSV_READING, "multiLine": has_quoted_breaks})
     raw = reader.csv(path)
     if len(raw.inputFiles()) > 1:
         # Spark goes by the first file's header alone, unless told to check the others against it.

@@ -5,15 +5,17 @@ Every merge may be repeated, or given its inputs in any order, and leaves the sa
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.folders import materialize
 from stockwright.functions.dates import moment
 from stockwright.functions.numbers import total
 from stockwright.operators import catalogue, stock_pages, suppliers
-from stockwright.operators.relational import last_per_key, skew_join
+from stockwright.operators.relational import filter_by_keys, last_per_key, skew_join
 from stockwright.operators.stock_pages import PULL_ORDER, STOCK_KEY
 from stockwright.settings import Settings
 from stockwright.sources.schemas import SCHEMAS
@@ -24,14 +26,16 @@ _ORIGIN = "fetched_at timestamp_ntz, download_id bigint, record_no int"
 
 def sales_lines_table(spark: SparkSession, folder: str) -> StoredTable:
     """Sales order lines, each with the date of the export that supplied it."""
-    return StoredTable(spark, folder, SCHEMAS["so_lines"] + ", export_date date", ("order_ref",))
+    schema = SCHEMAS["so_lines"] + ", export_date date"
+    # Exports overlap heavily, so few of them are left to pile up.
+    return StoredTable(spark, folder, schema, ("order_ref",), compact_after=3)
 
 
 def merge_sales_export(table: StoredTable, export: DataFrame, export_date: date) -> None:
     """Replace whole orders, since lines have no key, unless a later export has supplied them."""
-    newer = table.read().where(F.col("export_date") > export_date).select("order_ref")
-    # Exports nearly always come in order, and then need no shuffle at all.
-    if not newer.isEmpty():
+    # Exports nearly always come in order, and then the table need not be read at all.
+    if any(label > str(export_date) for label in table.labels()):
+        newer = table.read().where(F.col("export_date") > export_date).select("order_ref")
         export = skew_join(export, newer.distinct(), "order_ref", "left_anti")
     table.upsert(export.withColumn("export_date", F.lit(export_date)), str(export_date))
 
@@ -51,8 +55,8 @@ def start_branch_stock(table: StoredTable, branch_stock: DataFrame) -> None:
 
 def merge_stock_pulls(table: StoredTable, downloads: DataFrame) -> None:
     """Set each pair to its last pulled figure, unless the table holds a newer one."""
-    pulled = stock_pages.latest_stock(stock_pages.stock_records(downloads))
-    stored = table.read().select(
+    pulled = materialize(stock_pages.latest_stock(stock_pages.stock_records(downloads)))
+    stored = table.read(matching=pulled.select(*STOCK_KEY)).select(
         *STOCK_KEY, F.col("outcome").alias("so_far"), F.struct(*PULL_ORDER).alias("set_by")
     )
     newer = pulled.join(stored, list(STOCK_KEY), "left").where(
@@ -71,12 +75,12 @@ def price_history_table(spark: SparkSession, folder: str) -> StoredTable:
     schema = f"""
         code string, export_date date, retail_price double, cost_price double, {_ORIGIN},
         starts_version boolean, valid_to date"""
-    return StoredTable(spark, folder, schema, ("code", "export_date"))
+    return StoredTable(spark, folder, schema, ("code", "export_date"), bucket_by=("code",))
 
 
 def merge_catalogue_exports(table: StoredTable, files: DataFrame) -> None:
     """Work out the versions of the codes in these files again, and write the days that differ."""
-    arrived = catalogue.daily_prices(files)
+    arrived = materialize(catalogue.daily_prices(files))
     known = table.read(matching=arrived.select("code").distinct())
     candidates = arrived.unionByName(known.select(*arrived.columns))
     marked = catalogue.mark_versions(last_per_key(candidates, table.key, catalogue.ARRIVAL_ORDER))
@@ -117,6 +121,19 @@ def stock_record_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, schema, ("download_id",))
 
 
-def not_yet_in(table: StoredTable, downloads: DataFrame) -> DataFrame:
-    """The downloads of which the table holds no row."""
-    return downloads.join(table.read().select("download_id").distinct(), "download_id", "left_anti")
+def merge_new_downloads(
+    table: StoredTable, downloads: DataFrame, merge: Callable[[StoredTable, DataFrame], None]
+) -> None:
+    """Merge the downloads that the table has not been given before, then note them beside it.
+
+    They are found by their ids alone. Ids rise with arrival, so the range of the new ones lets the
+    scan skip old documents unread. A stop before the note only repeats the merge.
+    """
+    key = "download_id"
+    loaded = StoredTable(table.spark, f"{table.folder}/loaded", f"{key} bigint", (key,))
+    new_ids = materialize(downloads.select(key).join(loaded.read(), key, "left_anti"))
+    first, last = new_ids.agg(F.min(key), F.max(key)).first()
+    if first is not None:
+        in_range = downloads.where(F.col(key).between(first, last))
+        merge(table, filter_by_keys(in_range, new_ids))
+        loaded.upsert(new_ids)

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, TimestampNTZType
 
-from stockwright.folders import is_complete, list_names, marking_writer, output_folder
+from stockwright.folders import (
+    checkpointed,
+    is_complete,
+    list_names,
+    mark_complete,
+    marking_writer,
+    materialize,
+    output_folder,
+)
+from stockwright.operators.relational import skew_join
 from stockwright.session import concurrently
 from stockwright.settings import Settings
 
@@ -29,13 +38,17 @@ CSV_READING = {**CSV_DIALECT, "multiLine": True, "nullValue": "\ufffe\uffff"}
 # What Spark calls the partition of the rows whose partition column is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_DATE_COLUMN = "report_date"
+_BY_PARTITION = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"}
+
 
 @dataclass(frozen=True)
 class Reports:
     """The outputs of one day, each in ``<root>/<name>/report_date=<day>``.
 
     Writing replaces that one folder, so a rerun never touches another date or another report.
-    Without a day, outputs are undated and lie in ``<root>/<name>``.
+    A rerun that fails leaves the earlier output as it was. Without a day, outputs are undated and
+    lie in ``<root>/<name>``.
     """
 
     spark: SparkSession
@@ -53,7 +66,7 @@ class Reports:
 
     def folder(self, name: str) -> str:
         """Where the named output lies."""
-        return f"{self.root}/{name}" + (f"/report_date={self.day}" if self.day else "")
+        return f"{self.root}/{name}" + (f"/{_DATE_COLUMN}={self.day}" if self.day else "")
 
     def is_published(self, name: str) -> bool:
         """Whether the output was written to its end. A half-written one does not count."""
@@ -68,7 +81,7 @@ class Reports:
         rows = _converted(rows, ArrayType, F.to_json)
         # Cast to text, a time shows fractions of a second only if it has any.
         written = _converted(rows, TimestampNTZType, lambda time: time.cast("string"))
-        _replacing(written, self.folder(name)).save(format="csv", lineSep="\n", **CSV_DIALECT)
+        self._write(name, written, format="csv", lineSep="\n", **CSV_DIALECT)
         return self.read(name, rows.schema)
 
     def publish_all(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -84,23 +97,71 @@ class Reports:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table, for other programs rather than people, and return it as stored."""
-        _replacing(rows, self.folder(name)).save(format="parquet")
+        self._write(name, rows, format="parquet")
         return self.spark.read.schema(rows.schema).parquet(self.folder(name))
 
+    def store_input(self, table: str, rows: DataFrame) -> DataFrame:
+        """Store one of the day's input tables in ``<root>/tables/<day>``, for jobs to read."""
+        return self.dated(None).store(f"tables/{self.day}/{table}.parquet", rows)
 
-def replace_dates(
-    rows: DataFrame, folder: str, column: str, emptied: Collection[date | None] = ()
-) -> None:
-    """In a Parquet table divided by a date column, replace the dates that ``rows`` hold.
-
-    Spark leaves a date alone when there is no row for it, so dates that have lost all their rows
-    are named in ``emptied``.
+    def _write(self, name: str, rows: DataFrame, **options: object) -> None:
+        """Write an output, touching no earlier one before all of the new rows exist."""
+        folder = self.folder(name)
+        _refuse_foreign_files(self.spark, folder)
+        if not self.is_published(name):
+            _overwrite(rows, folder, **options)
+        elif self.day and _DATE_COLUMN not in rows.columns:
+            self._swap_in(name, rows, **options)
+        else:
+            # Spark can swap in only a partition, so here the rows are saved first and then copied.
+            _overwrite(checkpointed(rows), folder, **options)
+
+    def _swap_in(self, name: str, rows: DataFrame, **options: object) -> None:
+        """Write the day's partition aside, and let Spark put it in place as it commits."""
+        # Spark sorts by the partition column unless that is done, and may then reorder a report.
+        # The date is made to depend on the row, as the optimiser drops a sort by a constant.
+        placed = rows.withColumn("_place", F.monotonically_increasing_id())
+        dated = placed.withColumn(_DATE_COLUMN, F.when(F.col("_place") >= 0, F.lit(self.day)))
+        writer = dated.sortWithinPartitions(_DATE_COLUMN, "_place").drop("_place").write
+        writer.partitionBy(_DATE_COLUMN).save(f"{self.root}/{name}", **_BY_PARTITION, **options)
+        if self.is_published(name):
+            # The old mark has survived, so there was no row to replace the folder with.
+            _overwrite(rows.limit(0), self.folder(name), **options)
+        else:
+            mark_complete(self.spark, self.folder(name))
+
+
+def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
+    """One value for each day, so few enough to bring back from the cluster."""
+    return {day for (day,) in rows.select(column).distinct().collect()}
+
+
+def replace_dates(rows: DataFrame, folder: str, column: str, days: set[date | None]) -> None:
+    """In a Parquet table divided by a date column, make ``rows`` all that these days hold."""
+    rows.write.partitionBy(column).save(folder, "parquet", **_BY_PARTITION)
+    # Spark leaves a date alone when there is no row for it.
+    for day in days - distinct_dates(rows, column):
+        if list_names(rows.sparkSession, partition := f"{folder}/{_partition(column, day)}"):
+            _refuse_foreign_files(rows.sparkSession, partition)
+            _overwrite(rows.drop(column).limit(0), partition, format="parquet")
+
+
+def replace_files(rows: DataFrame, folder: str, column: str, files: DataFrame) -> None:
+    """In such a table, make ``rows`` all that came from these files, given by ``path`` and date.
+
+    Only the dates of those files are read and written.
     """
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy=column)
-    for day in emptied:
-        partition = f"{folder}/{column}={day or NULL_PARTITION}"
-        _replacing(rows.drop(column).limit(0), partition).save(format="parquet")
+    spark, days = rows.sparkSession, distinct_dates(files, column)
+    if present := {_partition(column, day) for day in days} & set(list_names(spark, folder)):
+        reader = spark.read.schema(rows.schema).option("basePath", folder)
+        stored = reader.parquet(*(f"{folder}/{name}" for name in present))
+        others = skew_join(stored, files.select("path"), "path", "left_anti")
+        rows = materialize(rows.unionByName(others))
+    replace_dates(rows, folder, column, days)
+
+
+def _partition(column: str, day: date | None) -> str:
+    return f"{column}={day or NULL_PARTITION}"
 
 
 def _converted(rows: DataFrame, kind: type, convert: Callable[[Column], Column]) -> DataFrame:
@@ -108,9 +169,12 @@ def _converted(rows: DataFrame, kind: type, convert: Callable[[Column], Column])
     return rows.withColumns({name: convert(F.col(name)) for name in names}) if names else rows
 
 
-def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output, but refuses a folder that holds anything else."""
-    for name in list_names(rows.sparkSession, folder):
+def _refuse_foreign_files(spark: SparkSession, folder: str) -> None:
+    """An earlier output may be replaced, but not a folder that holds anything else."""
+    for name in list_names(spark, folder):
         if not name.startswith(("part-", "_", ".")):
             raise FileExistsError(f"{folder} holds {name}, which no job wrote")
-    return marking_writer(rows).mode("overwrite").option("path", folder)
+
+
+def _overwrite(rows: DataFrame, folder: str, **options: object) -> None:
+    marking_writer(rows).save(folder, mode="overwrite", **options)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,53 +15,77 @@ from pyspark.sql.types import StructType
 from stockwright.folders import is_complete, list_names, marking_writer
 from stockwright.operators.relational import skew_join
 
-_COMMIT_NAME = re.compile(r"(\d+)-(full|change)-(.*)")
+# A new table gets a bucket for each core of the cluster, up to this many, and keeps that number.
+MAX_BUCKETS = 1024
+
+_COMMIT_NAME = re.compile(r"(\d+)-(full|change|fold)(\d*)-(.*)")
+_BUCKET = "key_bucket"
 
 
 class _Commit(NamedTuple):
     number: int
     kind: str
+    buckets: int
     label: str
     folder: str
 
 
+class _Layer(NamedTuple):
+    """Buckets of one write. ``is_whole`` says that the write has no others."""
+
+    commit: _Commit
+    buckets: set[int]
+    is_whole: bool
+
+    def folders(self) -> list[str]:
+        if self.is_whole:
+            return [self.commit.folder]
+        return [f"{self.commit.folder}/{_BUCKET}={bucket}" for bucket in sorted(self.buckets)]
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A folder of numbered writes: a full copy of the table, then the changes made since.
+    """A folder of numbered writes, each divided into buckets by a hash of the key.
 
-    A change replaces all rows of the keys it holds, so an upsert writes only what changed. A write
-    counts once it is complete and nothing is ever rewritten, so a job that stops halfway leaves
-    the previous table readable. Keys must not be null, and a table has one writer at a time.
+    A change replaces all rows of the keys it holds, so an upsert writes only what changed, and a
+    lookup reads only the buckets of its keys. A bucket with many changes is folded on its own. A
+    write counts once it is complete and nothing is ever rewritten, so a job that stops halfway
+    leaves the previous table readable. Keys must not be null, and a table has one writer at a time.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: tuple[str, ...]
-    # Changes are folded into a new full copy once there are this many.
+    # The part of the key by which rows are looked up, if not all of it.
+    bucket_by: tuple[str, ...] = ()
+    # A bucket is folded into one write once it is spread over more than this many.
     compact_after: int = 24
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._current())
+        return any(is_complete(self.spark, commit.folder) for commit in self._started())
 
     def has(self, label: str) -> bool:
         """Whether a write with that label has completed, so its input need not be read again."""
         labelled = (commit for commit in self._started() if commit.label == label)
         return any(is_complete(self.spark, commit.folder) for commit in labelled)
 
+    def labels(self) -> set[str]:
+        """The labels of all writes that were begun."""
+        return {commit.label for commit in self._started()}
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or only the rows that agree with some row of ``matching``."""
-        commits = self._current()
-        rows = self._scan(commits)
-        if matching is not None:
-            rows = skew_join(rows, matching, matching.columns, "left_semi")
-        if len(commits) > 1:
-            # Only the changes are grouped, so a large first copy is filtered but not shuffled.
-            newest = self._scan(commits[1:]).groupBy(*self.key).agg(F.max("_commit").alias("_last"))
-            rows = skew_join(rows, newest, self.key, "left")
-            rows = rows.where("_last IS NULL OR _last = _commit")
-        return rows.where("NOT _deleted").drop("_commit", "_deleted", "_last").to(self._struct())
+        """The table as it stands, or only the rows that agree with some row of ``matching``.
+
+        That holds key columns, at least those of ``bucket_by``, and should be cheap to read twice.
+        """
+        commits, wanted = self._started(), None
+        if commits and matching is not None:
+            buckets = matching.select(self._bucket(commits[0].buckets)).distinct()
+            wanted = {bucket for (bucket,) in buckets.collect()}
+        rows = self._merged(self._layers(wanted), matching)
+        return rows.where("NOT _deleted").drop("_deleted").to(self._struct())
 
     def replace(self, rows: DataFrame, label: str = "load") -> None:
         """Make these rows the whole table."""
@@ -69,37 +95,71 @@ class StoredTable:
         """Replace the rows of each key in ``rows``, or remove the key where ``delete`` holds."""
         deleted = F.lit(False) if delete is None else delete
         self._write(rows.withColumn("_deleted", deleted), "change", label)
-        if len(self._current()) > self.compact_after:
-            self.replace(self.read(), label)
+        depths = Counter(bucket for layer in self._layers() for bucket in layer.buckets)
+        if deep := {bucket for bucket, depth in depths.items() if depth > self.compact_after}:
+            # Deleted keys stay marked, or a bucket with nothing else would seem not to be folded.
+            self._write(self._merged(self._layers(deep)), "fold", label)
 
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    def _bucket(self, buckets: int) -> Column:
+        types = self._struct()
+        columns = (F.col(name).cast(types[name].dataType) for name in self.bucket_by or self.key)
+        return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = max((commit.number for commit in self._started()), default=0) + 1
-        stored = rows.to(self._struct().add("_deleted", "boolean"))
-        writer = marking_writer(stored.withColumn("_commit", F.lit(number)))
-        writer.parquet(f"{self.folder}/{number:08d}-{kind}-{label}")
+        commits, cores = self._started(), self.spark.sparkContext.defaultParallelism
+        number = commits[-1].number + 1 if commits else 1
+        buckets = commits[0].buckets if commits else min(cores, MAX_BUCKETS)
+        stored = rows.to(self._struct().add("_deleted", "boolean")).withColumns(
+            {"_commit": F.lit(number), _BUCKET: self._bucket(buckets)}
+        )
+        writer = marking_writer(stored.hint("rebalance", _BUCKET)).partitionBy(_BUCKET)
+        writer.parquet(f"{self.folder}/{number:08d}-{kind}{buckets}-{label}")
+
+    def _merged(self, layers: list[_Layer], matching: DataFrame | None = None) -> DataFrame:
+        """The rows that the last write of each key holds, marks of deletion included."""
+
+        def scan(chosen: list[_Layer]) -> DataFrame:
+            rows = self._scan(chosen)
+            return rows if matching is None else skew_join(rows, matching, matching.columns, "semi")
+
+        rows = scan(layers)
+        if changes := [layer for layer in layers[1:] if layer.commit.kind == "change"]:
+            # Only the changes are grouped, so a large first copy is filtered but not shuffled.
+            newest = scan(changes).groupBy(*self.key).agg(F.max("_commit").alias("_last"))
+            rows = skew_join(rows, newest, self.key, "left")
+            rows = rows.where("_last IS NULL OR _last = _commit")
+        return rows.drop("_commit", "_last")
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def _scan(self, layers: list[_Layer]) -> DataFrame:
         schema = f"{self.schema}, _deleted boolean, _commit int"
-        if not commits:
+        if not layers:
             # The limit lets the optimiser see that there are no rows, and drop joins to them.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
+        folders = [folder for layer in layers for folder in layer.folders()]
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _started(self) -> list[_Commit]:
+        """All writes, oldest first. One that names no number of buckets is a single bucket."""
         names = filter(None, map(_COMMIT_NAME.fullmatch, list_names(self.spark, self.folder)))
         return sorted(
-            _Commit(int(name[1]), name[2], name[3], f"{self.folder}/{name[0]}") for name in names
+            _Commit(int(name[1]), name[2], int(name[3] or 1), name[4], f"{self.folder}/{name[0]}")
+            for name in names
         )
 
-    def _current(self) -> list[_Commit]:
-        """The completed writes from the last full copy on, oldest first."""
-        commits: list[_Commit] = []
-        for commit in reversed(self._started()):
-            if is_complete(self.spark, commit.folder):
-                commits.insert(0, commit)
-                if commit.kind == "full":
-                    break
-        return commits
+    def _layers(self, wanted: Collection[int] | None = None) -> list[_Layer]:
+        """The writes of these buckets, or of all, each back to its last fold or full copy."""
+        commits, layers = self._started(), []
+        unsettled = set(range(commits[0].buckets) if commits and wanted is None else wanted or ())
+        while commits and unsettled:
+            commit = commits.pop()
+            names = list_names(self.spark, commit.folder)
+            if "_SUCCESS" not in names:
+                continue
+            held = {int(name.partition("=")[2] or 0) for name in names if name[0] not in "_."}
+            if held & unsettled:
+                layers.insert(0, _Layer(commit, held & unsettled, held <= unsettled))
+            unsettled -= {"full": set(unsettled), "fold": held, "change": set()}[commit.kind]
+        return layers

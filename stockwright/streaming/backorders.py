@@ -32,6 +32,8 @@ def backorder_etas(
     """
     spark = sales_orders.sparkSession
     waiting = StoredTable(spark, f"{folder}/waiting", WAITING, ("order_id",))
+    # The same rows again, in buckets by purchase order, to find who waits for one.
+    awaited = StoredTable(spark, f"{folder}/awaited", WAITING, ("po_key", "order_id"), ("po_key",))
     arrivals = StoredTable(spark, f"{folder}/arrivals", ARRIVALS, ("po_key",))
     etas = StoredTable(spark, f"{folder}/etas", ETAS, ("order_id",))
     events = union_all(
@@ -53,12 +55,13 @@ def backorder_etas(
                 .groupBy("po_key")
                 .agg(F.max("arrival_date").alias("arrival_date"))
             )
-            updates = {waiting: new_waits, arrivals: new_dates}
+            updates = {waiting: new_waits, awaited: new_waits.dropna(), arrivals: new_dates}
             concurrently(spark, lambda table: table.upsert(updates[table], label), updates)
 
-            touched = union_all([waiting.read(matching=dated_keys), lines]).select("order_id")
-            waits = waiting.read(matching=touched.distinct())
-            etas.upsert(_order_etas(waits, arrivals.read(), settings), label)
+            touched = union_all([awaited.read(matching=dated_keys), lines]).select("order_id")
+            with cached(waiting.read(matching=touched.distinct())) as waits:
+                known_dates = arrivals.read(matching=waits.select("po_key").distinct())
+                etas.upsert(_order_etas(waits, known_dates, settings), label)
 
     return LiveTable(etas.read, [merge_into(etas, events, merge)])
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.operators.suppliers import FEED_ITEM, normalize_feeds
+from stockwright.session import cached
 from stockwright.sources.stored import StoredTable
 from stockwright.streaming.live import LiveTable, merge_into
 
@@ -22,12 +23,15 @@ def stock_changes(feeds: DataFrame, lookups: DataFrame, folder: str) -> LiveTabl
     of them into a change, or the other way round. A batch looks again only at the items it holds,
     each with one row per day, and writes only the rows that come out different.
     """
-    table = StoredTable(feeds.sparkSession, folder, SIGHTINGS, SIGHTING_KEY)
+    table = StoredTable(feeds.sparkSession, folder, SIGHTINGS, SIGHTING_KEY, bucket_by=FEED_ITEM)
     by_date = Window.partitionBy(*FEED_ITEM).orderBy("feed_date")
     outcome = F.struct("previous_date", "in_stock", "is_change")
 
     def merge(batch: DataFrame, label: str) -> None:
-        seen = normalize_feeds(batch, lookups).where(F.isnotnull("match_key"))
+        with cached(normalize_feeds(batch, lookups).where(F.isnotnull("match_key"))) as seen:
+            table.upsert(changed_days(seen), label)
+
+    def changed_days(seen: DataFrame) -> DataFrame:
         known = table.read(matching=seen.select(*FEED_ITEM).distinct())
         days = (
             seen.unionByName(known.withColumn("stored", outcome), allowMissingColumns=True)
@@ -36,7 +40,7 @@ def stock_changes(feeds: DataFrame, lookups: DataFrame, folder: str) -> LiveTabl
             .withColumn("previous_date", F.lag("feed_date").over(by_date))
             .withColumn("is_change", F.lag("in_stock").over(by_date) != F.col("in_stock"))
         )
-        table.upsert(days.where(~outcome.eqNullSafe(F.col("stored"))), label)
+        return days.where(~outcome.eqNullSafe(F.col("stored")))
 
     def changes() -> DataFrame:
         return table.read().where("is_change").drop("is_change")

@@ -13,7 +13,7 @@ from stockwright.plans.ingest import ingest
 from stockwright.sources import exports, merges
 from stockwright.sources.reports import CSV_DIALECT
 from stockwright.sources.tables import SchemaError, read_table
-from tests.support import ago, by_key, download, frame, rows_of, sample
+from tests.support import ago, by_key, configured, download, frame, plan_of, rows_of, sample
 
 SALES_HEADER = ",".join(exports.EXPORT_HEADERS["so_lines"].values())
 
@@ -99,6 +99,17 @@ def test_loading_stock_pages_again_adds_no_rows(spark, inputs, settings):
     assert rows_of(quarantine.read(), "url") == [(page["url"],) for page in pages]
 
 
+def test_each_download_is_merged_once_even_if_it_leaves_no_row(spark, inputs, tmp_path):
+    table, given = merges.stock_record_table(spark, str(tmp_path)), []
+    for ids in ([1, 3], [1, 2, 3, 4], [4, 1]):
+        downloads = read_table(spark, inputs(downloads=[pull(n, 0) for n in ids]), "downloads")
+        merges.merge_new_downloads(table, downloads, lambda _, pages: given.append(pages))
+    assert [rows_of(pages, "download_id") for pages in given] == [[(1,), (3,)], [(2,), (4,)]]
+    plan = plan_of(given[1])
+    assert "GreaterThanOrEqual(download_id,2)" in plan
+    assert "Exchange hashpartitioning" not in plan[plan.index("BroadcastHashJoin") :]
+
+
 def test_an_older_pull_never_overwrites_a_newer_one(spark, inputs, settings):
     start = [
         {"code": code, "branch_id": 3, "available": 1} for code in ("kept", "kept", "old", None)
@@ -121,6 +132,8 @@ def test_orders_with_a_bad_date_are_quarantined_until_it_is_mended(spark, inputs
         listed = [{"order_ref": "a", "created_text": " ", "dispatched_text": text}]
         result = loads.order_list_load(spark, inputs(order_list=listed), settings)
         quarantine = spark.read.parquet(f"{settings.output_dir}/order_list_quarantine")
+        typed = spark.read.parquet(f"{settings.output_dir}/order_list_typed")
+        assert rows_of(typed, *result.columns) == rows_of(result)
         return rows_of(result, "dispatched_at", "bad_date"), rows_of(quarantine, "dispatched_text")
 
     assert load("06/13/2024 09:00") == ([(None, True)], [("06/13/2024 09:00",)])
@@ -199,6 +212,15 @@ def test_ingest_reads_pages_feeds_and_lists(spark, tmp_path, settings):
     ]
 
 
+def test_one_large_export_is_read_by_many_tasks(spark, tmp_path):
+    files = {"1.csv": "\ufeffSupplier,Type\r\n" + '"Urv, ""Ltd""",7" wide\r\n' * 5000}
+    headers = exports.LIST_HEADERS["supplier_type"]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        rows = exports.read_csv(spark, write_files(tmp_path, files), "lookups", headers)
+        assert rows.rdd.getNumPartitions() > 5
+        assert rows_of(rows, "entry", "detail") == [('Urv, "Ltd"', '7" wide')] * 5000
+
+
 def test_the_files_of_one_export_must_agree_on_their_header(spark, tmp_path):
     files = {"1.csv": "Supplier,Type\nUrv,Local\n", "2.csv": "Type,Supplier\nLocal,Jes\n"}
     headers = exports.LIST_HEADERS["supplier_type"]

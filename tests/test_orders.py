@@ -188,3 +188,13 @@ def test_ageing_bands_add_up(spark, inputs):
     ]
     result = orders.receivables_ageing(spark, inputs(order_list=listed))
     assert rows_of(result) == [("", 5, 11111, 1, 10, 100, 1000, 10000)]
+
+
+def test_the_overdue_lists_begin_with_the_oldest_promise(spark, inputs, settings):
+    ages = [9, 30, 3, 14, 5]
+    waiting = [sales_order(age, line("a", 1, "PO-1"), delivery_eta=ago(age)) for age in ages]
+    folder = inputs(sales_orders=waiting, purchase_orders=[purchase_order(1, "PO-1", ago(1))])
+    backorders.backorder_exceptions(spark, folder, settings)
+    for flag in ("past_promise", "overdue_po", "late_po"):
+        listed = report_lines(settings.output_dir, f"backorder_exceptions_{flag}")
+        assert [int(it["order_id"]) for it in listed] == sorted(ages, reverse=True)

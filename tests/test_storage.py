@@ -1,6 +1,7 @@
 """Input tables, reports, stored tables and scratch folders."""
 
 import random
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -121,6 +122,18 @@ def test_a_half_written_report_is_not_published(spark, reports):
         reports.read("stock", "key string, n int")
 
 
+@pytest.mark.parametrize("day", [MONDAY, None])
+def test_a_failed_rerun_leaves_the_old_report_and_a_good_one_stays_sorted(spark, reports, day):
+    reports = reports.dated(day)
+    reports.publish("stock", pairs(spark, ("a", 1)))
+    with pytest.raises(Exception, match="stopped"):
+        reports.publish("stock", stopping(pairs(spark, ("b", 2))))
+    assert report_lines(reports.root, "stock", day) == [{"key": "a", "n": "1"}]
+    reports.publish("stock", spark.range(5000).repartition(3).orderBy(F.desc("id")))
+    lines = report_lines(reports.root, "stock", day)
+    assert [int(line["id"]) for line in reversed(lines)] == list(range(5000))
+
+
 def test_outputs_count_as_complete_where_success_markers_are_off(spark, reports, table):
     with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
         table.upsert(reports.publish("stock", pairs(spark, ("a", 1))))
@@ -153,7 +166,26 @@ def test_compaction_changes_nothing_but_the_number_of_writes_read(spark, table):
         table.upsert(pairs(spark, *change.items()), delete=F.col("n") == 0)
         expected = {key: n for key, n in {**expected, **change}.items() if n}
         assert rows_of(table.read()) == sorted(expected.items())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= table.compact_after
+    writes_per_bucket = Counter(Path(file).parent.name for file in table.read().inputFiles())
+    assert max(writes_per_bucket.values()) <= table.compact_after
+
+
+def test_a_batch_of_one_key_reads_and_folds_only_its_own_bucket(spark, table):
+    table.replace(pairs(spark, *((str(n), n) for n in range(200))))
+    for n in range(table.compact_after):
+        table.upsert(pairs(spark, ("7", n)))
+    found = table.read(matching=pairs(spark, ("7", 0)).select("key"))
+    assert rows_of(found) == [("7", table.compact_after - 1)]
+    (folded,) = found.inputFiles()
+    assert [file for file in table.read().inputFiles() if "-full" not in file] == [folded]
+    assert table.read().count() == 200
+
+
+def test_a_table_written_without_buckets_can_still_be_used(spark, table):
+    rows = pairs(spark, ("a", 1), ("b", 2)).selectExpr("*", "false AS _deleted", "1 AS _commit")
+    rows.write.parquet(f"{table.folder}/00000001-full-load")
+    table.upsert(pairs(spark, ("b", 3)))
+    assert rows_of(table.read(matching=rows.select("key"))) == [("a", 1), ("b", 3)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
