@@ -22,18 +22,16 @@ from stockwright.settings import Settings
 HORIZON_DAYS = 30
 # The forecast's inputs: the units sold between each pair of ages, both included.
 FEATURE_AGES = ((0, 14), (15, 30), (31, 60), (61, 90), (91, HISTORY_DAYS))
-# Training replays the forecast from this many earlier cutoffs, a horizon apart.
-TRAINING_CUTOFFS = 3
 
 
-def fit_forecast(so_lines: DataFrame, cutoff: datetime) -> DataFrame:
+def fit_forecast(so_lines: DataFrame, cutoff: datetime, settings: Settings) -> DataFrame:
     """Learn how much a unit sold at each age says about the next 30 days: one row of ``weights``.
 
     Only lines up to the cutoff are read. Sales vary about as much as they are large, so the least
     squares are weighted by one over each item's volume, and no best seller sets the weights alone.
     The cluster adds up the normal equations; only those few numbers are solved locally.
     """
-    shifts = [HORIZON_DAYS * (step + 1) for step in range(TRAINING_CUTOFFS)]
+    shifts = [HORIZON_DAYS * (step + 1) for step in range(settings.forecast_replays)]
     inputs = [f"x[{index}]" for index in range(len(FEATURE_AGES))]
     examples = (
         _sold_lines(so_lines, cutoff, 0, HISTORY_DAYS + shifts[-1])

@@ -27,8 +27,8 @@ def fit(
 ) -> DataFrame:
     """The median lead time, in all and at each of the ``LEVELS``, of receipts before the cutoff.
 
-    Times are taken to a tenth of a day, which bounds what a median has to hold by the span of the
-    history rather than by the number of lines.
+    ``spread`` holds every percentile. Times are taken to a tenth of a day, which bounds what these
+    have to hold by the span of the history rather than by the number of lines.
     """
     history = _with_lead_days(po_lines.where(F.col("received_at") < moment(cutoff)))
     counts = (
@@ -40,6 +40,7 @@ def fit(
         (len(LEVELS) - F.bit_count(F.grouping_id())).alias("level"),
         F.sum("count").alias("deliveries"),
         F.percentile("days", 0.5, F.col("count")).alias("median_days"),
+        F.percentile("days", [step / 100 for step in range(101)], F.col("count")).alias("spread"),
     )
 
 
@@ -83,7 +84,9 @@ def expected_dates(
     """A date for each back-order line, from the lead time that its item's supplier usually takes.
 
     That counts from when the item was put on the purchase order that the line names, or from today
-    if it is on none. Goods that should be here by now are expected today.
+    if it is on none. Once that time has passed the line is ``overdue``, and gets the median of the
+    deliveries that took longer than it has waited. If none ever did, it is ``beyond_history`` and
+    gets no date: someone has to ask the supplier.
     """
     placed = (
         po_lines.where(F.isnull("received_at"))
@@ -91,15 +94,37 @@ def expected_dates(
         .agg(F.min("created_at").cast("date").alias("ordered_on"))
     )
     rows = skew_join(lines.withColumn("item_code", lines.code), placed, placed.columns[:2], "left")
-    today, lead_days = F.lit(settings.today), F.ceil("estimate").cast("int")
-    arrival = F.greatest(F.date_add(F.coalesce("ordered_on", today), lead_days), today)
-    return _with_estimate(rows, products, lookups, model).select(
+    ordered_on = F.coalesce("ordered_on", F.lit(settings.today))
+    rows = _with_estimate(rows, products, lookups, model)
+    rows = _with_late_estimate(rows, F.datediff(F.lit(settings.today), ordered_on), model)
+    overdue = F.col("days_waited") > F.ceil("estimate")
+    days = F.when(overdue, F.col("late_estimate")).otherwise(F.col("estimate"))
+    lead_days = F.ceil(days).cast("int")
+    return rows.select(
         "order_id", "line_no", "code", "bo_qty", "supplier", "promised_date", "ordered_on",
         lead_days.alias("lead_days"),
-        customer_eta(arrival, settings).alias("customer_eta"),
+        customer_eta(F.date_add(ordered_on, lead_days), settings).alias("customer_eta"),
+        overdue.alias("overdue"),
+        lead_days.isNull().alias("beyond_history"),
     )
 
 
+def _with_late_estimate(lines: DataFrame, days_waited: Column, model: DataFrame) -> DataFrame:
+    """Add the median of the longer lead times, at the narrowest level that has seen any."""
+    overall = model.where("level = 0").select("spread").scalar()
+    lines = lines.withColumns({"days_waited": days_waited, "spread_0": overall})
+    for level, key in enumerate(LEVELS, start=1):
+        learned = model.where(F.col("level") == level).selectExpr(key, f"spread AS spread_{level}")
+        lines = skew_join(lines, learned, key, "left")
+
+    def median_of_longer(level: int) -> Column:
+        longer = F.filter(f"spread_{level}", lambda days: days > F.col("days_waited"))
+        return F.get(longer, (F.array_size(longer) / 2).cast("int"))
+
+    narrowest_first = range(len(LEVELS), -1, -1)
+    return lines.withColumn("late_estimate", F.coalesce(*map(median_of_longer, narrowest_first)))
+
+
 def _with_estimate(
     lines: DataFrame, products: DataFrame, lookups: DataFrame, model: DataFrame
 ) -> DataFrame:

@@ -1,8 +1,9 @@
 """Suggesting a product's name on the comparison site from those matched by hand.
 
 The site's names are shortened product names. The model learns which words carry over, such as
-brand, model and colour, and which do not. That turns matching into an equi-join: a product
-proposes its likeliest few word sets and looks them up, and is never compared with other names.
+brand, model and colour, and which do not. A listed name fits a product if it holds most of the
+words that should carry over, the rare ones above all. So a product is compared only with the names
+that share one of its rarest words, and no name that fits is missed.
 """
 
 from __future__ import annotations
@@ -10,12 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions.text import UNICODE_WORD, or_empty, word_key, word_set
+from stockwright.folders import materialize
+from stockwright.functions.numbers import array_total
+from stockwright.functions.text import UNICODE_WORD, or_empty, word_set
 from stockwright.operators.relational import first_per_key, skew_join
 
 # A word seen less often than this is judged by its shape, as a new model number has to be.
 MIN_SIGHTINGS = 3
-MIN_CONFIDENCE = 0.05
+MIN_CONFIDENCE = 0.75
+# A listed name must hold this much of a product's words when they are weighted by rarity.
+MIN_RARE_SHARE = 0.5
+# How much a word that only the listed name has counts against it; a missing one counts up to 1.
+EXTRA_WORD_COST = 0.5
 
 
 def fit(products: DataFrame) -> DataFrame:
@@ -38,11 +45,15 @@ def fit(products: DataFrame) -> DataFrame:
 def suggest(products: DataFrame, listing_offers: DataFrame, model: DataFrame) -> DataFrame:
     """For products without a comparison name, the likeliest name that some shop lists.
 
-    ``confidence`` is the model's chance of exactly those words. The site's lowest price and
-    ``name_in_use``, set when another product already has the name, help whoever accepts it.
+    ``confidence`` runs from 0 to 1, and is 1 for the same words however many they are. The site's
+    lowest price and ``name_in_use``, set when another product already has the name, help whoever
+    accepts it.
     """
     unnamed = products.where(or_empty("comparison_name") == "")
-    found = skew_join(_proposals(unnamed, model), _listed_word_sets(listing_offers), "words")
+    names = materialize(_listed_word_sets(listing_offers))
+    listed_words = names.withColumn("word", F.explode("words"))
+    rated = _rated_words(unnamed, model, listed_words.groupBy("word").count())
+    found = _fitting(skew_join(_with_telling_word(rated), listed_words, "word"))
     best = first_per_key(found, ["code"], [F.desc("confidence"), "suggested_name"])
     in_use = products.selectExpr("comparison_name AS suggested_name", "true AS in_use").distinct()
     return (
@@ -61,30 +72,42 @@ def _shape(word: str) -> Column:
     return F.concat(F.lit("?"), F.regexp_replace(letters_masked, r"\p{N}", "9"))
 
 
-def _proposals(products: DataFrame, model: DataFrame) -> DataFrame:
-    """Per product, its likeliest set of carried ``words``, and each set one word away from that."""
+def _rated_words(products: DataFrame, model: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per product, its words from the rarest on, each with its ``chance`` and ``weight``."""
     words = products.select("code", F.explode(word_set("product_name", UNICODE_WORD)).alias("word"))
-    by_word = skew_join(words, model.toDF("word", "of_word"), "word", "left")
-    shaped = by_word.withColumn("shape", _shape("word"))
-    by_shape = skew_join(shaped, model.toDF("shape", "of_shape"), "shape", "left")
-    rated = by_shape.withColumn("chance", F.expr("coalesce(of_word, of_shape, 0.5)"))
-    odds_against = F.expr("least(chance, 1 - chance) / greatest(chance, 1 - chance)")
-    per_product = rated.groupBy("code").agg(
-        F.expr("collect_list(IF(chance >= 0.5, word, NULL)) AS carried"),
-        F.product(F.expr("greatest(chance, 1 - chance)")).alias("likelihood"),
-        F.collect_list(F.struct("word", odds_against.alias("odds"))).alias("flips"),
+    known = model.toDF("word", "of_word").join(listings.toDF("word", "listings"), "word", "full")
+    shaped = skew_join(words, known, "word", "left").withColumn("shape", _shape("word"))
+    rated = skew_join(shaped, model.toDF("shape", "of_shape"), "shape", "left").selectExpr(
+        "code", "word", "greatest(listings, 1) AS n", "coalesce(of_word, of_shape, 0.5) AS chance"
     )
-    no_flip = F.expr("named_struct('word', string(NULL), 'odds', 1D)")
-    word = F.col("word")
-    dropped, added = F.array_remove("carried", word), F.array_append("carried", word)
-    flipped = F.when(F.array_contains("carried", word), dropped).otherwise(added)
+    entry = F.expr("struct(n, word, chance, chance / sqrt(n) AS weight)")
+    return rated.groupBy("code").agg(F.sort_array(F.collect_list(entry)).alias("rated"))
+
+
+def _with_telling_word(products: DataFrame) -> DataFrame:
+    """A row for each of a product's rarest words. No name can fit without one of them."""
+    weights = F.col("rated.weight")
+
+    def is_needed(_: Column, index: Column) -> Column:
+        from_here_on = array_total(F.slice(weights, index + 1, F.size(weights)))
+        return from_here_on >= MIN_RARE_SHARE * array_total(weights)
+
+    return products.withColumn("word", F.explode(F.filter("rated.word", is_needed)))
+
+
+def _fitting(pairs: DataFrame) -> DataFrame:
+    """The pairs of a product and a listed name that fit, with their ``confidence``."""
+    shared = F.filter("rated", lambda entry: F.array_contains("words", entry["word"]))
+    expected, found = array_total("rated.chance"), array_total("shared.chance")
+    extra = F.size("words") - F.size("shared")
+    # A word in place of another, such as a different colour, is worse than the two faults apart.
+    swapped = F.least(expected - found, extra)
+    confidence = F.round(found / (expected + EXTRA_WORD_COST * extra + swapped), 6)
     return (
-        per_product.select("*", F.inline(F.array_append("flips", no_flip)))
-        .select(
-            "code",
-            word_key(flipped).alias("words"),
-            F.round(F.expr("likelihood * odds"), 6).alias("confidence"),
-        )
+        pairs.withColumn("shared", shared)
+        .where(array_total("shared.weight") >= MIN_RARE_SHARE * array_total("rated.weight"))
+        .withColumn("confidence", confidence)
+        .select("code", "suggested_name", "lowest_price", "shop_count", "confidence")
         .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
 
@@ -95,5 +118,5 @@ def _listed_word_sets(listing_offers: DataFrame) -> DataFrame:
     names = has_words.groupBy(F.col("listed_name").alias("suggested_name")).agg(
         F.count("*").alias("shop_count"), F.min("price").alias("lowest_price")
     )
-    spelled = names.withColumn("words", word_key(word_set("suggested_name", UNICODE_WORD)))
+    spelled = names.withColumn("words", F.sort_array(word_set("suggested_name", UNICODE_WORD)))
     return first_per_key(spelled, ["words"], [F.desc("shop_count"), "suggested_name"])

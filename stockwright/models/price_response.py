@@ -63,8 +63,9 @@ def clearance_plan(
     """Per overstocked product, the highest clearance price expected to clear its excess in time.
 
     Its recent daily sales are scaled by (tier price / price recently paid) ^ elasticity. If no tier
-    is fast enough, the fastest is chosen and ``clears_in_time`` is false. A tier that would not be
-    a cut, or is 0 for want of a cost, is passed over; with none left the plan's columns are null.
+    is fast enough, the fastest is chosen and ``clears_in_time`` is false. A tier that is not below
+    today's price, a running special included, or is 0 for want of a cost, is passed over. With none
+    left the plan's columns are null.
     """
     is_sale = F.expr("qty > 0 AND unit_price > 0")
     paid = F.try_divide(total(F.expr("unit_price * qty"), is_sale), total("qty", is_sale))
@@ -77,11 +78,11 @@ def clearance_plan(
         .select("*", "choice.*")
     )
     return planned.select(
-        "code", "brand_key", "qty_to_clear", "retail_price", "rrc", "elasticity", "tier",
+        "code", "brand_key", "qty_to_clear", "current_price", "rrc", "elasticity", "tier",
         F.col("price").alias("clearance_price"),
         "days_to_clear",
         (F.col("days_to_clear") <= settings.clear_within_days).alias("clears_in_time"),
-        round_even(F.expr("qty_to_clear * (retail_price - price)"), 2).alias("markdown_cost"),
+        round_even(F.expr("qty_to_clear * (current_price - price)"), 2).alias("markdown_cost"),
         round_even(pricing.margin("rrc", "price", settings), 3).alias("clearance_margin"),
     )
 
@@ -104,14 +105,14 @@ def _shrunk(covariation: Column, variation: Column, prior: Column) -> Column:
 def _tier_options(settings: Settings) -> Column:
     """The usable tiers as structs that sort best first: least overrun, then highest price."""
     recent_units = F.greatest("sales_180", F.lit(0)) + PRIOR_UNITS
-    usual_price = F.coalesce("paid_price", "retail_price")
+    usual_price = F.coalesce("paid_price", "current_price")
 
     def option(price: Column, index: Column) -> Column:
         lift = F.pow(F.try_divide(price, usual_price), "elasticity")
         days = F.try_divide(F.col("qty_to_clear") * demand.HISTORY_DAYS, recent_units * lift)
         return F.struct(
             F.greatest(days - settings.clear_within_days, F.lit(0)).alias("overrun"),
-            (F.col("retail_price") - price).alias("cut"),
+            (F.col("current_price") - price).alias("cut"),
             (index + 1).alias("tier"),
             price.alias("price"),
             days.alias("days_to_clear"),

@@ -29,7 +29,7 @@ def demand_forecast(
     """Learn each item's next 30 days of demand, and show how that did on the last 30 days."""
     so_lines = read_table(spark, input_dir, "so_lines")
     cutoff = settings.days_ago(demand.HORIZON_DAYS)
-    fit = partial(demand.fit_forecast, so_lines, cutoff)
+    fit = partial(demand.fit_forecast, so_lines, cutoff, settings)
     fitted = _load_or_fit(spark, settings, model, "demand_trial_model", fit)
     return demand.forecast(so_lines, fitted, cutoff, settings)
 
@@ -39,7 +39,7 @@ def forecast_reorder(
 ) -> DataFrame:
     """Say what to order for the coming 30 days by the learned forecast and by the fixed weights."""
     so_lines, products = read_tables(spark, input_dir, "so_lines", "products")
-    fit = partial(demand.fit_forecast, so_lines, settings.as_of)
+    fit = partial(demand.fit_forecast, so_lines, settings.as_of, settings)
     fitted = _load_or_fit(spark, settings, model, "demand_model", fit)
     coming = demand.forecast(so_lines, fitted, settings.as_of, settings)
     return demand.reorder_quantities(products, coming, settings)

@@ -52,6 +52,9 @@ class Settings:
     demand_weights: tuple[float, float, float] = (0.5, 0.3, 0.2)
     # Oldest age, in days, of the lines behind the sales trend and the discount rate.
     trend_days: int = 178
+    # The demand forecast learns from this many past 30-day periods, each with the 180 days before
+    # it. Three make 270 days of history; more suit a range that changes slowly.
+    forecast_replays: int = 3
 
     # A special of this many days marks a product as on clearance.
     clearance_days: int = 999

@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 from datetime import date, datetime
 
 import numpy as np
@@ -13,6 +14,7 @@ from stockwright.models import demand, lead_time, listed_names
 from stockwright.operators.offers import listing_offers
 from stockwright.plans import forecasts, sales
 from stockwright.plans.expected import with_shared
+from stockwright.settings import DEFAULTS
 from stockwright.sources.tables import read_table, read_tables
 from tests.support import (
     ago,
@@ -132,7 +134,7 @@ def test_the_stored_forecast_model_knows_nothing_after_the_cutoff(spark, setting
     )
     known = read_table(spark, folder, "so_lines").where(F.col("created_at") <= moment(cutoff))
     stored = spark.read.parquet(f"{settings.output_dir}/demand_trial_model")
-    for model in (stored, demand.fit_forecast(known, cutoff)):
+    for model in (stored, demand.fit_forecast(known, cutoff, settings)):
         again = demand.forecast(known, model, cutoff, settings).select(result.columns)
         assert_same_rows(again.collect(), result.collect())
 
@@ -155,6 +157,16 @@ def test_lead_times_beat_the_overall_median(spark, tables, error_share):
     assert abs(predicted - actual).mean() <= error_share * abs(median - actual).mean()
 
 
+def test_both_forecasts_also_win_in_an_earlier_period(spark):
+    folder, earlier = sample("sf0.1"), replace(DEFAULTS, as_of=ago(120))
+    units = forecasts.demand_forecast(spark, folder, earlier).drop("item_code")
+    actual, rule, learned = np.array(units.collect()).T
+    assert abs(learned - actual).sum() <= 0.7 * abs(rule - actual).sum()
+    days = forecasts.lead_time_forecast(spark, folder, earlier).dropna()
+    actual, predicted = np.array(rows_of(days, "actual_days", "predicted_days")).T
+    assert abs(predicted - actual).mean() <= 0.6 * abs(np.median(actual) - actual).mean()
+
+
 def test_the_stored_lead_time_model_knows_no_later_receipt(spark, settings):
     folder, cutoff = sample("sf0.01"), datetime(2024, 4, 1)
     result = set(rows_of(forecasts.lead_time_forecast(spark, folder, settings).drop("actual_days")))
@@ -226,21 +238,37 @@ def test_undated_back_orders_get_their_suppliers_usual_lead_time(spark, inputs):
     def bought(po_ref, age, received=None):
         return {"po_ref": po_ref, "item_code": "a", "created_at": ago(age), "received_at": received}
 
-    references = ["po 1", "po 2", "to order", "po 3"]
+    references = ["po 1", "po 2", "to order", "po 3", "po 4"]
+    history = [bought("PO-0", 90, ago(90 - days)) for days in [10] * 70 + [45] * 30]
     folder = inputs(
         products=[{"code": "a", "supplier": "S"}],
-        po_lines=[bought("PO-0", 50, ago(40)), bought("PO-1", 4), bought("PO-2", 30)],
+        po_lines=[*history, bought("PO-1", 4), bought("PO-2", 30), bought("PO-4", 375)],
         sales_orders=[sales_order(1, *(line("a", 1, it) for it in references))],
         purchase_orders=[purchase_order(1, "PO-1", None), purchase_order(3, "PO-3", ago(-1))],
     )
     result = forecasts.backorder_predicted_etas(spark, folder)
-    assert by_key(result, "line_no", "lead_days", "customer_eta") == {
-        1: (10, date(2024, 7, 10)),
-        2: (10, date(2024, 7, 4)),
-        3: (10, date(2024, 7, 14)),
+    assert by_key(result, "line_no", "lead_days", "customer_eta", "overdue", "beyond_history") == {
+        1: (10, date(2024, 7, 10), False, False),
+        2: (45, date(2024, 7, 19), True, False),
+        3: (10, date(2024, 7, 14), False, False),
+        5: (None, None, True, True),
     }
 
 
+def test_a_clearance_price_is_below_a_running_special(spark, inputs):
+    prices = {"retail_price": 230, "cost_price": 100, "landed_cost": 100}
+    special = {"stock_avail": 2, "soh": 2, "special_start": ago(1), "special_days": 9, **prices}
+    products = [{"code": str(it), "special_price": it, **special} for it in (160, 117.3, 25)]
+    plan = forecasts.clearance_tier_plan(
+        spark, inputs(products=products), replace(DEFAULTS, clear_within_days=9999)
+    )
+    assert by_key(plan, "current_price", "tier", "clearance_price", "markdown_cost") == {
+        160: (2, 152.95, 14.1), 117.3: (None, None, None), 25: (None, None, None)
+    }
+    planned = forecasts.clearance_tier_plan(spark, sample("sf0.1")).dropna(subset="tier").collect()
+    assert planned and all(row.clearance_price < row.current_price for row in planned)
+
+
 def test_more_excess_calls_for_a_deeper_clearance_tier(spark, inputs):
     # Sales follow price to the power of -2, at 36 a day for the average price of 138. So in 90 days
     # the three tiers would sell about 1,700, 2,650 and 4,490 units.
@@ -300,3 +328,15 @@ def test_a_suggestion_needs_the_right_model_and_colour(spark, inputs):
     folder = inputs(products=products, downloads=[listing(1, "s", 0, *((it, "5") for it in names))])
     result = forecasts.comparison_name_suggestions(spark, folder)
     assert rows_of(result, "code", "suggested_name", "name_in_use") == [("listed", names[0], False)]
+
+
+def test_long_names_and_names_with_a_further_word_are_suggested(spark, inputs):
+    long_name = "Urv Field Kit with Two Lamps Three Stands One Case and Cables"
+    names = {"long": long_name, "short": "Kamo XY900 Tripod Black"}
+    listed = {"long": long_name, "short": "New Kamo XY900 Tripod Black"}
+    folder = inputs(
+        products=[{"code": code, "product_name": name} for code, name in names.items()],
+        downloads=[listing(1, "s", 0, *((it, "5") for it in [*listed.values(), "Urv Tripod"]))],
+    )
+    found = by_key(forecasts.comparison_name_suggestions(spark, folder), "code", "suggested_name")
+    assert found == listed
