@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.folders import materialize
-from stockwright.operators import demand, inventory, transfers
+from stockwright.operators import ageing, demand, inventory, orders, transfers
 from stockwright.operators.relational import sort_report, union_all
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.reports import Reports
@@ -121,3 +121,20 @@ def transfer_exclusions(
 ) -> DataFrame:
     """List the codes that the staff's sheets keep at the main branch."""
     return transfers.kept_at_main(read_table(spark, input_dir, "downloads"))
+
+
+def stock_ageing(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Say how long each product's stock has been on the shelf, and what the old stock cost."""
+    return ageing.stock_ageing(*read_tables(spark, input_dir, "products", "po_lines"), settings)
+
+
+def surplus_purchase_lines(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the open purchase lines that would push stock beyond its target cover."""
+    purchase_orders, products, so_lines, lookups = read_tables(
+        spark, input_dir, "purchase_orders", "products", "so_lines", "lookups"
+    )
+    open_pos = orders.open_purchase_orders(purchase_orders)
+    velocity = demand.sales_velocity(so_lines, settings)
+    return ageing.surplus_purchases(open_pos, products, velocity, lookups, settings)

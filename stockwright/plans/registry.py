@@ -17,6 +17,7 @@ from stockwright.plans import (
     ingest,
     inventory,
     kits,
+    landing,
     live,
     loads,
     orders,
@@ -28,7 +29,7 @@ from stockwright.plans import (
 # Every public function that one of these modules defines is a job.
 _MODULES = (
     daily, inventory, demand, pricing, orders, backorders, kits, competitors, suppliers, catalogue,
-    sales, forecasts, ingest, loads, live,
+    sales, forecasts, landing, ingest, loads, live,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -66,14 +66,19 @@ def read_pages(
         .options(multiLine=not one_per_line, mode="FAILFAST", timestampNTZFormat=TIME_FORMAT)
         .json(path)
     )
+    return records.select(table_columns(F.struct("*"), table, zone))
+
+
+def table_columns(record: Column, table: str, zone: str) -> list[Column]:
+    """The table's columns from a struct in its ``service_schema``, with times moved to the zone."""
 
     def ours(name: str, field: StructField) -> Column:
-        value = F.col(name).cast(field.dataType)
+        value = record[name].cast(field.dataType)
         if isinstance(field.dataType, TimestampNTZType):
             value = F.convert_timezone(F.lit("UTC"), F.lit(zone), value)
         return value.alias(field.name)
 
-    return records.select(*map(ours, records.columns, StructType.fromDDL(SCHEMAS[table])))
+    return list(map(ours, service_schema(table).names, StructType.fromDDL(SCHEMAS[table])))
 
 
 def _renamed(data_type: DataType, names: Mapping[str, str], prefix: str = "") -> DataType:

@@ -70,4 +70,21 @@ SCHEMAS = {
     # Hand-kept lists, told apart by list_name.
     "lookups": """
         list_name string, entry string, detail string, turn_months int, branch_id bigint""",
+    # Raw files before any loading; body is null when the transfer failed.
+    "landed_files": """
+        file_id bigint, dataset string, path string, landed_at timestamp_ntz, body string""",
 }
+
+# The column that every exported row must fill, and the tables in which no two rows share its value.
+REQUIRED = {
+    "products": "code",
+    "so_lines": "order_ref",
+    "po_lines": "po_ref",
+    "order_list": "order_ref",
+    "sales_orders": "order_id",
+    "purchase_orders": "po_id",
+    "product_options": "product_id",
+    "branch_stock": "branch_id",
+    "kits": "kit_id",
+}
+UNIQUE = ("products", "sales_orders", "purchase_orders", "product_options", "kits")

@@ -12,15 +12,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from stockwright.sources.schemas import SCHEMAS
+from stockwright.sources.schemas import SCHEMAS, UNIQUE
 from tests.support import add_files, ago
 
 LEFT_ALONE = {
     "branch_stock": {"branch_id"},
     "supplier_feeds": {"supplier", "feed_date", "layout"},
     "downloads": {"download_id", "kind", "url", "fetched_at", "body"},
+    "landed_files": {"file_id", "dataset", "path", "landed_at", "body"},
 }
-KEYED = {"products", "sales_orders", "purchase_orders", "product_options", "kits", "downloads"}
+KEYED = {*UNIQUE, "downloads", "landed_files"}
 
 TEXTS = ["", " ", "-", "0", "nan", "null", "miscitem", "Packaging", 'a,"b"\r\n', "😀", "\uffee"]
 # Quantities stay whole. Half a unit can put a total on half a cent, and which way that goes depends
