@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from stockwright.folders import materialize
 from stockwright.llm import tiles
@@ -21,6 +23,8 @@ from stockwright.operators.relational import skew_join
 _CELLS_PER_ROOT_OF_ROWS = 16
 # Room for rounding in the single-precision estimates.
 _ROUNDING = 1e-4
+_NUMBERS_AT_A_TIME = 1 << 16
+_ENCODED = "entry binary, cells array<int>"
 
 
 def find_similar_vectors(
@@ -69,15 +73,15 @@ def find_similar_vectors(
     )
     cells = _CELLS_PER_ROOT_OF_ROWS * (math.isqrt(embeddings.count()) + 1)
     probes = probes_needed(cells, threshold, miss_rate)
-    search = _Search(threshold, standard_errors, cells, probes, seed)
-    schema = "code binary, factor float, cells array<int>"
-    distinct = materialize(annotate(merged, [F.col("vector")], search.encode, schema, 1 << 16))
+    is_single = rows.schema["vector"].dataType.elementType == FloatType()
+    search = _Search(threshold, standard_errors, cells, probes, seed, "<f4" if is_single else "<f8")
+    encoded = annotate(merged, [F.col("vector")], search.encode, _ENCODED, _NUMBERS_AT_A_TIME)
+    distinct = materialize(encoded.withColumn("dimensions", F.size("vector")).drop("vector"))
 
     probed = distinct.select("*", F.explode("cells").alias("cell"), F.lit(1).alias("load"))
-    group = F.struct("label", F.size("vector").alias("dimensions"), "cell").alias("group")
-    members = probed.select(group, "id", "load", "copies", "vector", "code", "factor", "cells")
-    blocks = F.col("blocks")
-    sized = tiles.count_blocks(members, block_size)
+    group = F.struct("label", "dimensions", "cell").alias("group")
+    members = probed.select(group, "id", "load", "copies", "entry")
+    sized, blocks = tiles.count_blocks(members, block_size, keep_loners=True), F.col("blocks")
     tiled = tiles.across_blocks(sized, tiles.dealt_to(blocks), partners=blocks)
     found = materialize(tiles.map_tiles(tiled, search.link, "id long, links long, root long"))
 
@@ -113,50 +117,69 @@ class _Search:
     cells: int
     probes: int
     seed: int
+    number_type: str
     quantizers: dict[int, Quantizer] = field(default_factory=dict)
 
     def encode(self, vectors: pa.ListArray) -> tuple:
-        """The code, the correction factor and the cells of each vector."""
+        """Each vector's entry, as bytes that Spark can move cheaply, and its cells."""
         lengths = vectors.value_lengths().to_numpy()
-        codes, factors = np.empty(len(vectors), object), np.empty(len(vectors), np.float32)
+        packed = np.empty(len(vectors), object)
         cells = np.empty((len(vectors), self.probes), np.int32)
         for length in np.unique(lengths).tolist():
             rows = np.flatnonzero(lengths == length)
-            units = unit_vectors(_matrix(vectors.take(rows)))
-            packed, factors[rows] = self._quantizer(length).encode(units)
-            codes[rows] = np.fromiter(map(bytes, packed), object)
+            entries = np.empty(len(rows), self._entry_type(length))
+            entries["vector"] = vectors.take(rows).flatten().to_numpy().reshape(-1, length)
+            units = unit_vectors(entries["vector"])
+            entries["code"], entries["factor"] = self._quantizer(length).encode(units)
             cells[rows] = nearest_cells(units, self.cells, self.probes, self.seed)
-        return codes, factors, as_lists(cells.ravel(), np.full(len(vectors), self.probes))
+            entries["cells"] = cells[rows]
+            packed[rows] = np.fromiter((entry.tobytes() for entry in entries), object)
+        return packed, as_lists(cells.ravel(), np.full(len(vectors), self.probes))
 
     def link(self, batch: tiles.Tiles) -> pa.RecordBatch:
         """Each linked row of a tile, with its links there and a row that they lead to."""
-        ids, copies, factors = map(batch.column, ("id", "copies", "factor"))
-        vectors, codes = batch.rows["vector"], batch.rows["code"].to_pylist()
-        cells, own_cell = _matrix(batch.rows["cells"]), batch.rows["group"].field("cell").to_numpy()
+        ids, copies = batch.column("id"), batch.column("copies")
+        packed = batch.rows["entry"].to_pylist()
+        groups = batch.rows["group"].take(batch.bounds[:-1])
         links, roots = np.zeros(len(ids), np.int64), ids.copy()
-        sides = batch.side_sizes("left"), batch.side_sizes("right")
-        for start, end, n_left, n_right in zip(batch.bounds, batch.bounds[1:], *sides):
-            units, shift = unit_vectors(_matrix(vectors[start:end])), end - n_right - start
-            lefts, rights = slice(start, start + n_left), slice(start + shift, end)
-            in_doubt = self._may_reach(codes[lefts], factors[lefts], units[shift:])
-            # A lone block meets itself, and then each pair counts in one order only.
-            in_doubt = np.triu(in_doubt, 1 - shift)
-            if not in_doubt.any():
-                continue
-            in_doubt &= ~_met_before(cells[lefts], cells[rights], own_cell[start])
-            left, right = self._confirm(in_doubt, units[:n_left], units[shift:])
-            right += shift
-            np.add.at(links, start + left, copies[start + right])
-            np.add.at(links, start + right, copies[start + left])
-            roots[start:end] = ids[start + least_reachable(end - start, left, right)]
+        shapes = groups.to_pylist(), batch.side_sizes("left"), batch.side_sizes("right")
+        for (start, end), group, n_left, n_right in zip(pairwise(batch.bounds), *shapes):
+            entry_type = self._entry_type(group["dimensions"])
+            entries = np.frombuffer(b"".join(packed[start:end]), entry_type)
+            left, right = self._pairs(entries, n_left, len(entries) - n_right, group["cell"])
+            if len(left):
+                np.add.at(links, start + left, copies[start + right])
+                np.add.at(links, start + right, copies[start + left])
+                roots[start:end] = ids[start + least_reachable(end - start, left, right)]
         return pa.record_batch({"id": ids, "links": links, "root": roots}).filter(links > 0)
 
-    def _may_reach(self, codes: list[bytes], factors: np.ndarray, units: np.ndarray) -> np.ndarray:
+    def _entry_type(self, dimensions: int) -> np.dtype:
+        return np.dtype(
+            [
+                ("code", np.uint8, (self._quantizer(dimensions).bits // 8,)),
+                ("factor", "<f4"),
+                ("cells", "<i4", (self.probes,)),
+                ("vector", self.number_type, (dimensions,)),
+            ]
+        )
+
+    def _pairs(self, entries: np.ndarray, left_end: int, right_start: int, cell: int) -> tuple:
+        """The places in a tile of both ends of each link that is counted there."""
+        lefts, rights = entries[:left_end], entries[right_start:]
+        right_units = unit_vectors(rights["vector"])
+        # A lone block meets itself, and then each pair counts in one order only.
+        in_doubt = np.triu(self._may_reach(lefts, right_units), 1 - right_start)
+        if not in_doubt.any():
+            return (), ()
+        in_doubt &= ~_met_before(lefts["cells"], rights["cells"], cell)
+        left, right = self._confirm(in_doubt, unit_vectors(lefts["vector"]), right_units)
+        return left, right + right_start
+
+    def _may_reach(self, coded: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Whether the upper confidence bound of each pair's cosine reaches the threshold."""
         quantizer = self._quantizer(units.shape[1])
-        packed = np.frombuffer(b"".join(codes), np.uint8).reshape(-1, quantizer.bits // 8)
-        margins = self.standard_errors * quantizer.standard_errors(factors, self.threshold)
-        bounds = quantizer.estimate(packed, factors, units) + margins[:, None]
+        margins = self.standard_errors * quantizer.standard_errors(coded["factor"], self.threshold)
+        bounds = quantizer.estimate(coded["code"], coded["factor"], units) + margins[:, None]
         return bounds >= self.threshold - _ROUNDING
 
     def _confirm(self, in_doubt: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> tuple:
@@ -178,8 +201,3 @@ def _met_before(left_cells: np.ndarray, right_cells: np.ndarray, cell: int) -> n
     is_in_earlier = np.zeros((len(left_cells), len(cells)), bool)
     np.put_along_axis(is_in_earlier, numbers[: len(left_cells)], left_cells < cell, axis=1)
     return is_in_earlier[:, numbers[len(left_cells) :].T].any(axis=1)
-
-
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    """Lists of equal length as the rows of a matrix."""
-    return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.folders import materialize
 from stockwright.operators.relational import skew_join
 
 _TILE = ["group", "left_block", "right_block"]
@@ -38,12 +39,19 @@ class Tiles:
         return np.add.reduceat(is_on_side, self.bounds[:-1], dtype=np.int64)
 
 
-def count_blocks(members: DataFrame, block_load: int) -> DataFrame:
-    """The members (``group``, ``load``) that have company, with the ``blocks`` of their group."""
+def count_blocks(members: DataFrame, block_load: int, keep_loners: bool = False) -> DataFrame:
+    """The members (``group``, ``load``) with the number of ``blocks`` that their group needs.
+
+    Leaving out those who are alone takes a shuffle. With ``keep_loners`` only the groups of several
+    blocks are looked up, and Spark needs none if it measures them as few.
+    """
     sizes = members.groupBy("group").agg(
         F.count("*").alias("size"), F.ceil(F.sum("load") / block_load).alias("blocks")
     )
-    return skew_join(members, sizes.where("size > 1").drop("size"), "group")
+    if not keep_loners:
+        return skew_join(members, sizes.where("size > 1").drop("size"), "group")
+    large = materialize(sizes.where("blocks > 1").drop("size"))
+    return skew_join(members, large, "group", "left").fillna(1, "blocks")
 
 
 def dealt_to(blocks: Column, *salt: str) -> Column:
