@@ -88,6 +88,8 @@ def scan_for_secrets(
 
     blob = unused_name(versions, "blob")
     found = materialize(_findings_by_blob(read_ledger(spark, ledger), rules)).toDF(blob, "findings")
+    if are_few(found.select(F.explode("findings"))):
+        found = F.broadcast(found)
     addressed = versions.withColumn(blob, address).drop("findings")
     joined = skew_join(addressed, found, blob, "left").drop(blob)
     return joined.withColumn("findings", F.coalesce("findings", F.array().cast(_FINDINGS)))
@@ -131,7 +133,7 @@ def _unseen(blobs: DataFrame, ledger: str, rules: Sequence[Rule]) -> DataFrame:
     """Each blob once, with its text and the ``rule_versions`` that it has not been scanned with."""
     spark, wanted = blobs.sparkSession, F.lit([rule.version for rule in rules])
     if not _completed_scans(spark, ledger):
-        return blobs.dropDuplicates(["blob"]).withColumn("rule_versions", wanted)
+        return _once_each(blobs).withColumn("rule_versions", wanted)
     seen = read_ledger(spark, ledger).groupBy("blob").agg(
         F.flatten(F.collect_list("rule_versions")).alias("seen")
     )
@@ -144,8 +146,17 @@ def _unseen(blobs: DataFrame, ledger: str, rules: Sequence[Rule]) -> DataFrame:
     return blobs.dropDuplicates(["blob"]).join(pending, "blob")
 
 
+def _once_each(blobs: DataFrame) -> DataFrame:
+    """The blobs without repeats. If few are repeated, only the texts of those are shuffled."""
+    repeated = materialize(blobs.groupBy("blob").count().where("count > 1").select("blob"))
+    if not are_few(repeated):
+        return blobs.dropDuplicates(["blob"])
+    singles, repeats = (blobs.join(F.broadcast(repeated), "blob", how) for how in ("anti", "semi"))
+    return singles.union(repeats.dropDuplicates(["blob"]))
+
+
 def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ledger rows of these blobs. They are partitioned by blob, so this adds no shuffle."""
+    """The ledger rows of these blobs. Only the lengths of matches go on to be grouped."""
     matches = F.flatten(F.array_compact(F.array(*map(_matches, rules))))
     rows = blobs.select("blob", "rule_versions", F.inline_outer(matches))
     in_order = Window.partitionBy("blob", "rule_version").orderBy("number")
