@@ -19,6 +19,8 @@ from stockwright.operators.relational import unused_name
 
 # Arrays with an entry per character of so much text stay in the processor's cache.
 SLICE_SIZE = 1 << 17
+# A batch is held several times over outside the heap, by the JVM and by Python.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def annotate(
@@ -34,6 +36,7 @@ def annotate(
     called on about ``slice_size`` bytes or elements of the first input at a time. Only the inputs
     are sent to Python, and nothing is shuffled.
     """
+    limit_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))
 
@@ -52,6 +55,12 @@ def annotate(
     return rows.withColumn(result, udf(arguments)).withColumns(unpacked).drop(result)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few megabytes at a time, unless the session sets a size."""
+    if spark.conf.get(_BATCH_LIMIT[0], None) is None:
+        spark.conf.set(*_BATCH_LIMIT)
+
+
 def sliced(columns: Sequence[pa.Array], size: int = SLICE_SIZE) -> Iterator[list[pa.Array]]:
     """The columns in runs of whole rows that hold about ``size`` bytes or elements of the first."""
     is_list = pa.types.is_list(columns[0].type)

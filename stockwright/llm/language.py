@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.batches import annotate, as_strings, share, sliced
+from stockwright.llm.batches import annotate, as_strings, limit_batches, share, sliced
 from stockwright.llm.folding import fold
 from stockwright.llm.learning import SparseRows, softmax
 
@@ -102,6 +102,7 @@ def _count_ngrams(
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts[cells]})
 
+    limit_batches(labelled.sparkSession)
     partial = labelled.mapInArrow(count_partition, "cell long, n long")
     totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), 1 << bits))
