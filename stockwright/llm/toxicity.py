@@ -25,8 +25,11 @@ NGRAM_SIZES = (3, 4, 5, 6)
 HASH_BITS = 22
 # The G statistic that a subword unrelated to the label passes once in ten thousand times.
 MIN_EVIDENCE = 15.1
+# With many examples even slight leanings pass that test, so a subword must also be this many times
+# as common in one class as in the other.
+MIN_RATIO = 1.3
 
-_STEPS, _BATCH_SIZE, _RATE, _WEIGHT_DECAY = 1500, 256, 0.2, 1e-8
+_STEPS, _BATCH_SIZE, _RATE, _WEIGHT_DECAY = 1500, 256, 0.5, 1e-8
 
 
 @dataclass(frozen=True)
@@ -136,10 +139,12 @@ def _choose_vocabulary(examples: DataFrame, size: int) -> np.ndarray:
     partial = examples.select("text", "label").mapInArrow(
         _count_documents, "bucket long, clean int, toxic int"
     )
-    totals = partial.groupBy("bucket").agg(
-        _g_statistic([F.sum("clean"), F.sum("toxic")], classes).alias("evidence")
-    )
-    telling = totals.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "bucket")
+    totals = partial.groupBy("bucket").sum("clean", "toxic").toDF("bucket", "clean", "toxic")
+    present = [F.col("clean"), F.col("toxic")]
+    rates = [count / classes.get(label, 1) for label, count in enumerate(present)]
+    leaning = totals.where(F.greatest(*rates) >= MIN_RATIO * F.least(*rates))
+    tested = leaning.withColumn("evidence", _g_statistic(present, classes))
+    telling = tested.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "bucket")
     buckets = [row.bucket for row in telling.take(size)]
     vector_numbers = np.zeros(1 << HASH_BITS, np.min_scalar_type(size))
     vector_numbers[buckets] = np.arange(1, len(buckets) + 1)
