@@ -165,10 +165,14 @@ def _place_turns(rows: DataFrame, template: ChatTemplate) -> DataFrame:
 
 
 def _spread_long(conversations: DataFrame) -> DataFrame:
-    """Rows with a bounded number of ``cuts`` each, dealt out before they are expanded."""
-    last = F.greatest(F.size("cuts"), F.lit(1))
-    first = F.explode(F.sequence(F.lit(1), last, F.lit(_EXAMPLES_PER_ROW))).alias("first")
-    shares = conversations.select("*", first).withColumn(
-        "cuts", F.slice("cuts", F.col("first"), _EXAMPLES_PER_ROW)
-    )
-    return shares.repartition("key", "first")
+    """Rows with a bounded number of ``cuts`` each. Only long conversations are moved to get there.
+
+    They go to a fixed number of tasks, as their size before the expansion says little of the work.
+    """
+    is_long = F.size("cuts") > _EXAMPLES_PER_ROW
+    first = F.explode(F.sequence(F.lit(1), F.size("cuts"), F.lit(_EXAMPLES_PER_ROW)))
+    shares = conversations.where(is_long).withColumn("first", first)
+    shares = shares.withColumn("cuts", F.slice("cuts", F.col("first"), _EXAMPLES_PER_ROW))
+    tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = shares.repartition(tasks, "key", "first").drop("first")
+    return dealt.union(conversations.where(~is_long))
