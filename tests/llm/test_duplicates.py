@@ -11,14 +11,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stockwright.llm import components, tiles
+from stockwright.llm import components, jobs, tiles
 from stockwright.llm.binary_codes import Quantizer, nearest_cells, probes_needed, unit_vectors
 from stockwright.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from stockwright.llm.odd_sketches import Sketcher
 from stockwright.llm.similar_vectors import find_similar_vectors
 from stockwright.operators import relational
-from tests.llm.support import documents, prose, table
-from tests.support import rows_of
+from tests.llm.support import documents, in_order, prose, sample_table, table
+from tests.support import rows_of, sample
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -72,6 +72,13 @@ def test_text_groups_are_those_of_all_pairs(spark, size, threshold, block_size):
     assert rows_of(found) == compare_all_texts(texts, size, threshold)
 
 
+def test_the_groups_of_the_sample_documents_are_those_of_all_pairs(spark):
+    texts = [row.text for row in in_order(sample_table(spark, "sf0.001", "documents"))]
+    expected = compare_all_texts(texts, 3, 0.85)
+    assert rows_of(jobs.text_duplicates(spark, sample("sf0.001"))) == expected
+    assert not all(kept for *_, kept in expected)
+
+
 def test_the_threshold_itself_links_also_when_nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(components, "MAX_LINKS_IN_A_TASK", 0)
     monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 0)
