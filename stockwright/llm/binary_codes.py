@@ -24,28 +24,50 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
 
 
 class Quantizer:
-    """Rounds a unit vector to the nearest corner of a randomly rotated cube, one bit per axis."""
+    """Rounds a unit vector to the nearest corner of each of two randomly rotated cubes.
+
+    A corner over its correction factor is an unbiased estimate of the vector. As the rotations are
+    independent, one vector's first estimate times another's second is unbiased too. So two codes
+    can be compared with neither vector at hand.
+    """
 
     def __init__(self, dimensions: int, seed: int) -> None:
+        self.dimensions = dimensions
         self.bits = max(MIN_CODE_BITS, math.ceil(dimensions / 64) * 64)
-        noise = np.random.default_rng([seed, dimensions]).normal(size=(self.bits, dimensions))
-        axes, triangle = np.linalg.qr(noise)
-        self._rotation = (axes * np.sign(np.diag(triangle))).astype(np.float32)
-
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's packed code, and its correction factor: its cosine with that corner."""
-        rotated = units @ self._rotation.T
-        return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / math.sqrt(self.bits)
-
-    def estimate(self, codes: np.ndarray, factors: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """Unbiased estimates of the inner product of each coded vector with each unit vector."""
-        signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
-        corrected = signs @ self._rotation / (factors[:, None] * math.sqrt(self.bits))
-        return corrected @ units.T.astype(np.float32)
-
-    def standard_errors(self, factors: np.ndarray, cosine: float) -> np.ndarray:
-        """Each code's standard error against a vector at that cosine; closer ones have less."""
-        return np.sqrt((1 / factors**2 - 1).clip(0) * (1 - cosine**2) / (self.bits - 1))
+        self.code_type = np.dtype([("signs", np.uint8, (2, self.bits // 8)), ("factor", "<f4", 2)])
+        noise = np.random.default_rng([seed, dimensions]).normal(size=(2, self.bits, dimensions))
+        axes, triangles = np.linalg.qr(noise)
+        flips = np.sign(np.linalg.diagonal(triangles))
+        self._rotations = (axes * flips[:, None]).astype(np.float32)
+
+    def encode(self, units: np.ndarray) -> np.ndarray:
+        """Each vector's code: per cube, the corner's packed signs and its cosine with the vector."""
+        codes = np.empty(len(units), self.code_type)
+        for cube, rotation in enumerate(self._rotations):
+            rotated = units @ rotation.T
+            codes["signs"][:, cube] = np.packbits(rotated > 0, axis=1)
+            codes["factor"][:, cube] = np.abs(rotated).sum(axis=1) / math.sqrt(self.bits)
+        return codes
+
+    def estimate(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """Unbiased estimates of the inner product of each left vector with each right one."""
+        return self._decode(lefts, 0) @ self._decode(rights, 1).T
+
+    def standard_errors(self, lefts: np.ndarray, rights: np.ndarray, cosine: float) -> np.ndarray:
+        """Each estimate's standard error if the pair is at that cosine; closer ones have less."""
+        left, right = self._variances(lefts, 0)[:, None], self._variances(rights, 1)
+        # Each side's error meets the other side's vector, and the two errors meet each other.
+        one_sided = (left + right) * (1 - cosine**2)
+        return np.sqrt(one_sided + left * right * max(self.dimensions - 2 + cosine**2, 0))
+
+    def _decode(self, codes: np.ndarray, cube: int) -> np.ndarray:
+        signs = np.unpackbits(codes["signs"][:, cube], axis=1).astype(np.float32) * 2 - 1
+        lengths = codes["factor"][:, cube, None] * math.sqrt(self.bits)
+        return signs @ self._rotations[cube] / lengths
+
+    def _variances(self, codes: np.ndarray, cube: int) -> np.ndarray:
+        """The variance of a decoded vector along any direction across the true one."""
+        return np.maximum(1 / codes["factor"][:, cube] ** 2 - 1, 0) / (self.bits - 1)
 
 
 def nearest_cells(units: np.ndarray, cells: int, probes: int, seed: int) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -10,14 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType
 
 from stockwright.folders import materialize
 from stockwright.llm import tiles
 from stockwright.llm.batches import annotate, as_lists
 from stockwright.llm.binary_codes import Quantizer, nearest_cells, probes_needed, unit_vectors
 from stockwright.llm.components import label_components, least_reachable, with_roots
-from stockwright.operators.relational import skew_join
+from stockwright.operators.relational import filter_by_keys, skew_join
 
 # Finding a vector's cells costs their number, and searching them the rows over that number.
 _CELLS_PER_ROOT_OF_ROWS = 16
@@ -25,6 +25,7 @@ _CELLS_PER_ROOT_OF_ROWS = 16
 _ROUNDING = 1e-4
 _NUMBERS_AT_A_TIME = 1 << 16
 _ENCODED = "entry binary, cells array<int>"
+_PLACE = ["group", "left_block", "right_block", "block", "id"]
 
 
 def find_similar_vectors(
@@ -44,11 +45,12 @@ def find_similar_vectors(
     linked if their cosine in double precision is at least the threshold. ``n_links`` counts direct
     links. ``component_id`` is the least key that links lead to, and that vector is kept.
 
-    1. Equal vectors are reduced to one, and stored with a binary code and a correction factor.
-    2. Each goes to a few cells: enough that only about ``miss_rate`` of the pairs right at the
+    1. Equal vectors are reduced to one binary code, stored with its correction factors.
+    2. Each code goes to a few cells: enough that only about ``miss_rate`` of the pairs right at the
        threshold share none. The number of cells grows with the root of the number of vectors.
-    3. In a cell, codes give an estimate of each cosine. A pair is computed exactly if the estimate
-       is within ``standard_errors`` of the threshold, and only in the first cell that it shares.
+    3. In a cell, the codes alone give an estimate of each cosine. A pair is in doubt if that is
+       within ``standard_errors`` of the threshold, and only in the first cell that it shares.
+    4. The vectors of those pairs are fetched, and their cosines computed exactly.
 
     A task holds two blocks of about ``block_size`` vectors of a cell, and returns counts and a
     spanning forest rather than pairs. The result does not depend on that size.
@@ -62,48 +64,70 @@ def find_similar_vectors(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
     rows = embeddings.select(
-        F.col(key).cast("long").alias("id"),
+        F.col(key).cast("long").alias("key"),
         F.col(vector).alias("vector"),
         (F.col(within) if within else F.lit("")).cast("string").alias("label"),
     ).withColumn("digest", _digest_if_comparable())
-    merged = rows.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("id").alias("id"),
-        F.count("*").alias("copies"),
-        *(F.first(name).alias(name) for name in ("vector", "label")),
-    )
     cells = _CELLS_PER_ROOT_OF_ROWS * (math.isqrt(embeddings.count()) + 1)
     probes = probes_needed(cells, threshold, miss_rate)
-    is_single = rows.schema["vector"].dataType.elementType == FloatType()
-    search = _Search(threshold, standard_errors, cells, probes, seed, "<f4" if is_single else "<f8")
-    encoded = annotate(merged, [F.col("vector")], search.encode, _ENCODED, _NUMBERS_AT_A_TIME)
-    distinct = materialize(encoded.withColumn("dimensions", F.size("vector")).drop("vector"))
+    search = _Search(threshold, standard_errors, cells, probes, seed)
 
-    probed = distinct.select("*", F.explode("cells").alias("cell"), F.lit(1).alias("load"))
-    group = F.struct("label", "dimensions", "cell").alias("group")
-    members = probed.select(group, "id", "load", "copies", "entry")
-    sized, blocks = tiles.count_blocks(members, block_size, keep_loners=True), F.col("blocks")
-    tiled = tiles.across_blocks(sized, tiles.dealt_to(blocks), partners=blocks)
-    found = materialize(tiles.map_tiles(tiled, search.link, "id long, links long, root long"))
+    codes = materialize(_distinct_codes(rows, search))
+    doubtful = materialize(_places_in_doubt(codes, search, block_size))
+    fetched = _with_vectors(doubtful, codes, rows)
+    found = materialize(tiles.map_tiles(fetched, search.link, "id long, links long, root long"))
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = label_components(found.selectExpr("id AS a", "root AS b"))
-    verdicts = with_roots(distinct.join(counts, "id", "left"), components).selectExpr(
+    counted = codes.selectExpr("key AS id", "digest", "copies").join(counts, "id", "left")
+    verdicts = with_roots(counted, components).selectExpr(
         "digest", "coalesce(links, 0) + copies - 1 AS links", "root"
     )
-    component = F.coalesce("root", "id")
-    return skew_join(rows.select("id", "digest"), verdicts, "digest", "left").select(
-        F.col("id").alias(key),
+    component = F.coalesce("root", "key")
+    return skew_join(rows.select("key", "digest"), verdicts, "digest", "left").select(
+        F.col("key").alias(key),
         F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"),
+        component.eqNullSafe(F.col("key")).alias("kept"),
     )
 
 
+def _distinct_codes(rows: DataFrame, search: _Search) -> DataFrame:
+    """Each different vector's code and cells, its least ``key``, and an ``id`` of its own."""
+    comparable = rows.where("digest IS NOT NULL").withColumn("dimensions", F.size("vector"))
+    encoded = annotate(comparable, [F.col("vector")], search.encode, _ENCODED, _NUMBERS_AT_A_TIME)
+    merged = encoded.groupBy("digest").agg(
+        F.min("key").alias("key"),
+        F.count("*").alias("copies"),
+        *(F.first(name).alias(name) for name in ("label", "dimensions", "entry", "cells")),
+    )
+    return merged.withColumn("id", F.monotonically_increasing_id())
+
+
+def _places_in_doubt(codes: DataFrame, search: _Search, block_size: int) -> DataFrame:
+    """Each ``id`` with the tiles in which the codes leave one of its pairs in doubt."""
+    probed = codes.select("*", F.explode("cells").alias("cell"), F.lit(1).alias("load"))
+    group = F.struct("label", "dimensions", "cell").alias("group")
+    members = probed.select(group, "id", "load", "entry")
+    sized, blocks = tiles.count_blocks(members, block_size, keep_loners=True), F.col("blocks")
+    tiled = tiles.across_blocks(sized, tiles.dealt_to(blocks), partners=blocks)
+    schema = tiled.select(_PLACE).schema.toNullable().toDDL()
+    return tiles.map_tiles(tiled.select(*_PLACE, "entry"), search.screen, schema)
+
+
+def _with_vectors(places: DataFrame, codes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The places with their codes and vectors. No other vector is sent to a tile."""
+    ids = places.select("id").distinct()
+    wanted = materialize(codes.join(ids, "id").select("id", "digest", "key", "copies", "entry"))
+    vectors = filter_by_keys(rows, wanted.select("key")).select("digest", "vector")
+    return skew_join(places, wanted.join(vectors.dropDuplicates(["digest"]), "digest"), "id")
+
+
 def _digest_if_comparable() -> Column:
     """128 bits that stand for a row's label and vector; null if it can have no link."""
     is_finite = F.forall("vector", lambda number: F.abs(number) < math.inf)
     has_length = F.exists("vector", lambda number: number != 0)
-    is_named = F.col("id").isNotNull() & F.col("label").isNotNull()
+    is_named = F.col("key").isNotNull() & F.col("label").isNotNull()
     halves = (F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in ("high", "low"))
     return F.when(is_named & is_finite & has_length, F.struct(*halves))
 
@@ -117,7 +141,6 @@ class _Search:
     cells: int
     probes: int
     seed: int
-    number_type: str
     quantizers: dict[int, Quantizer] = field(default_factory=dict)
 
     def encode(self, vectors: pa.ListArray) -> tuple:
@@ -127,60 +150,62 @@ class _Search:
         cells = np.empty((len(vectors), self.probes), np.int32)
         for length in np.unique(lengths).tolist():
             rows = np.flatnonzero(lengths == length)
-            entries = np.empty(len(rows), self._entry_type(length))
-            entries["vector"] = vectors.take(rows).flatten().to_numpy().reshape(-1, length)
-            units = unit_vectors(entries["vector"])
-            entries["code"], entries["factor"] = self._quantizer(length).encode(units)
+            units = _as_units(vectors.take(rows))
             cells[rows] = nearest_cells(units, self.cells, self.probes, self.seed)
-            entries["cells"] = cells[rows]
+            entries = np.empty(len(rows), self._entry_type(length))
+            entries["code"], entries["cells"] = self._quantizer(length).encode(units), cells[rows]
             packed[rows] = np.fromiter((entry.tobytes() for entry in entries), object)
         return packed, as_lists(cells.ravel(), np.full(len(vectors), self.probes))
 
+    def screen(self, batch: tiles.Tiles) -> pa.RecordBatch:
+        """The place of each row that has a pair in doubt in its tile."""
+        is_needed = np.zeros(len(batch.rows), bool)
+        for lefts, rights, in_doubt in self._doubts(batch):
+            is_needed[lefts] |= in_doubt.any(axis=1)
+            is_needed[rights] |= in_doubt.any(axis=0)
+        return batch.rows.select(_PLACE).filter(is_needed)
+
     def link(self, batch: tiles.Tiles) -> pa.RecordBatch:
-        """Each linked row of a tile, with its links there and a row that they lead to."""
-        ids, copies = batch.column("id"), batch.column("copies")
+        """The key of each linked row of a tile, with its links there and a key that they lead to."""
+        keys, copies, vectors = batch.column("key"), batch.column("copies"), batch.rows["vector"]
+        links, roots = np.zeros(len(keys), np.int64), keys.copy()
+        for lefts, rights, in_doubt in self._doubts(batch):
+            tile = slice(lefts.start, rights.stop)
+            units = _as_units(vectors[lefts]), _as_units(vectors[rights])
+            left, right = self._confirm(in_doubt, *units)
+            right += rights.start - tile.start
+            np.add.at(links[tile], left, copies[tile][right])
+            np.add.at(links[tile], right, copies[tile][left])
+            roots[tile] = keys[tile][least_reachable(tile.stop - tile.start, left, right)]
+        return pa.record_batch({"id": keys, "links": links, "root": roots}).filter(links > 0)
+
+    def _entry_type(self, dimensions: int) -> np.dtype:
+        cells = "cells", np.min_scalar_type(self.cells), (self.probes,)
+        return np.dtype([("code", self._quantizer(dimensions).code_type), cells])
+
+    def _doubts(self, batch: tiles.Tiles) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """The left and right rows of each tile with pairs in doubt, and which pairs those are."""
         packed = batch.rows["entry"].to_pylist()
         groups = batch.rows["group"].take(batch.bounds[:-1])
-        links, roots = np.zeros(len(ids), np.int64), ids.copy()
         shapes = groups.to_pylist(), batch.side_sizes("left"), batch.side_sizes("right")
         for (start, end), group, n_left, n_right in zip(pairwise(batch.bounds), *shapes):
-            entry_type = self._entry_type(group["dimensions"])
-            entries = np.frombuffer(b"".join(packed[start:end]), entry_type)
-            left, right = self._pairs(entries, n_left, len(entries) - n_right, group["cell"])
-            if len(left):
-                np.add.at(links, start + left, copies[start + right])
-                np.add.at(links, start + right, copies[start + left])
-                roots[start:end] = ids[start + least_reachable(end - start, left, right)]
-        return pa.record_batch({"id": ids, "links": links, "root": roots}).filter(links > 0)
-
-    def _entry_type(self, dimensions: int) -> np.dtype:
-        return np.dtype(
-            [
-                ("code", np.uint8, (self._quantizer(dimensions).bits // 8,)),
-                ("factor", "<f4"),
-                ("cells", "<i4", (self.probes,)),
-                ("vector", self.number_type, (dimensions,)),
-            ]
-        )
-
-    def _pairs(self, entries: np.ndarray, left_end: int, right_start: int, cell: int) -> tuple:
-        """The places in a tile of both ends of each link that is counted there."""
-        lefts, rights = entries[:left_end], entries[right_start:]
-        right_units = unit_vectors(rights["vector"])
-        # A lone block meets itself, and then each pair counts in one order only.
-        in_doubt = np.triu(self._may_reach(lefts, right_units), 1 - right_start)
-        if not in_doubt.any():
-            return (), ()
-        in_doubt &= ~_met_before(lefts["cells"], rights["cells"], cell)
-        left, right = self._confirm(in_doubt, unit_vectors(lefts["vector"]), right_units)
-        return left, right + right_start
-
-    def _may_reach(self, coded: np.ndarray, units: np.ndarray) -> np.ndarray:
+            if end - start < 2 or not (n_left and n_right):
+                continue
+            dimensions = group["dimensions"]
+            entries = np.frombuffer(b"".join(packed[start:end]), self._entry_type(dimensions))
+            lefts, rights = entries[:n_left], entries[-n_right:]
+            may_reach = self._may_reach(lefts["code"], rights["code"], dimensions)
+            # A lone block meets itself, and then each pair counts in one order only.
+            in_doubt = np.triu(may_reach, 1 + n_right - len(entries))
+            if in_doubt.any():
+                in_doubt &= ~_met_before(lefts["cells"], rights["cells"], group["cell"])
+                yield slice(start, start + n_left), slice(end - n_right, end), in_doubt
+
+    def _may_reach(self, lefts: np.ndarray, rights: np.ndarray, dimensions: int) -> np.ndarray:
         """Whether the upper confidence bound of each pair's cosine reaches the threshold."""
-        quantizer = self._quantizer(units.shape[1])
-        margins = self.standard_errors * quantizer.standard_errors(coded["factor"], self.threshold)
-        bounds = quantizer.estimate(coded["code"], coded["factor"], units) + margins[:, None]
-        return bounds >= self.threshold - _ROUNDING
+        quantizer = self._quantizer(dimensions)
+        margins = self.standard_errors * quantizer.standard_errors(lefts, rights, self.threshold)
+        return quantizer.estimate(lefts, rights) + margins >= self.threshold - _ROUNDING
 
     def _confirm(self, in_doubt: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> tuple:
         """The rows and columns of the doubtful pairs whose exact cosine reaches the threshold."""
@@ -195,6 +220,11 @@ class _Search:
         return self.quantizers[dimensions]
 
 
+def _as_units(vectors: pa.ListArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix, each at length 1."""
+    return unit_vectors(vectors.flatten().to_numpy().reshape(len(vectors), -1))
+
+
 def _met_before(left_cells: np.ndarray, right_cells: np.ndarray, cell: int) -> np.ndarray:
     """Whether each pair also shares a cell with a lower number, where it is counted instead."""
     cells, numbers = np.unique(np.vstack([left_cells, right_cells]), return_inverse=True)

@@ -171,18 +171,33 @@ def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     assert rows_of(found) == [*linked, *alone, (None, 0, None, True)]
 
 
-def test_code_estimates_are_unbiased_and_have_the_stated_error():
+@pytest.mark.parametrize(("dimensions", "cosine"), [(32, 0.9), (128, 0.99)])
+def test_code_estimates_are_unbiased_and_have_the_stated_error(dimensions, cosine):
     random = np.random.default_rng(1)
-    unit = unit_vectors(random.normal(size=(1, 32)))
-    other, errors = at_cosine(random, unit, 0.9), []
+    unit = unit_vectors(random.normal(size=(1, dimensions)))
+    other, errors = at_cosine(random, unit, cosine), []
     for seed in range(300):
-        quantizer = Quantizer(32, seed)
-        codes, factors = quantizer.encode(unit)
-        error = quantizer.estimate(codes, factors, other) - 0.9
-        errors.append(error / quantizer.standard_errors(factors, 0.9))
+        quantizer = Quantizer(dimensions, seed)
+        codes = quantizer.encode(unit), quantizer.encode(other)
+        error = quantizer.estimate(*codes) - cosine
+        errors.append(error / quantizer.standard_errors(*codes, cosine))
     assert abs(np.mean(errors)) < 0.2 and 0.85 < np.std(errors) < 1.15
 
 
+def test_codes_alone_clear_strangers_and_keep_pairs_at_the_threshold():
+    random, quantizer = np.random.default_rng(3), Quantizer(64, 0)
+    units = unit_vectors(random.normal(size=(2000, 64)))
+    codes = quantizer.encode(units), quantizer.encode(at_cosine(random, units, 0.93))
+    in_doubt = quantizer.estimate(*codes) + 6 * quantizer.standard_errors(*codes, 0.93) >= 0.93
+    assert in_doubt.diagonal().all() and in_doubt.sum() < 2010
+
+
+def test_different_vectors_under_one_key_pool_their_links(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (2, [1.0, 0.1], 1), (3, [0.1, 1.0], 1)]
+    found = find_similar_vectors(table(spark, rows, VECTORS), within="label")
+    assert rows_of(found) == [(1, 2, 1, True), (1, 2, 1, True), (2, 1, 1, False), (3, 1, 1, False)]
+
+
 @pytest.mark.parametrize("cells", [256, 5000])
 def test_pairs_at_the_threshold_share_a_cell_and_strangers_seldom_do(cells):
     random, probes = np.random.default_rng(2), probes_needed(cells, 0.93, 1e-4)
