@@ -74,13 +74,15 @@ def expand_replies(
     mask ``loss_start`` to ``loss_end``. The mask counts code points from 0, excludes its end, and
     covers the escaped text of that one reply. With ``keep_unanswered``, a conversation that ends in
     another role also gives an example of all its turns with an empty mask, so that none is lost.
+    ``is_last`` marks the longest example of each conversation.
 
     Null roles and texts are empty. Turns go by ``order``, null last, and ties by role and then
     text. A repeated row is a further turn, and rows with a null key belong to no conversation.
     Other columns are ignored, and an empty table gives no examples.
 
     The last example holds its whole conversation, which must therefore fit in a row. The examples
-    together grow with the square of its turns, so those of a long one are spread over the tasks.
+    together grow with the square of its turns, so those of a long one are spread over the tasks
+    and marked ``is_spread``. The others stay partitioned by key.
     """
     rows = turns.where(F.col(key).isNotNull()).select(
         F.col(key).alias("key"),
@@ -104,13 +106,16 @@ def expand_replies(
             F.collect_list(F.when(is_reply | (F.col("is_last") & F.lit(keep_unanswered)), cut))
         ).alias("cuts"),
     )
-    examples = _spread_long(conversations).select("key", "transcript", F.inline("cuts"))
+    conversations = conversations.withColumn("longest", F.array_max(F.col("cuts")["n_turns"]))
+    examples = _spread_long(conversations).select("*", F.inline("cuts"))
     return examples.select(
         F.col("key").alias(key),
         "n_turns",
         F.left("transcript", "end").alias("text"),
         "loss_start",
         "loss_end",
+        (F.col("n_turns") == F.col("longest")).alias("is_last"),
+        "is_spread",
     )
 
 
@@ -129,19 +134,26 @@ def audit_examples(
     role and its text on a line of their own. ``loss_chars`` and ``loss_sha256`` describe all text
     under the masks, in order. ``formatted_chars`` is the length of all examples together.
     """
+    # Taken apart from those that were spread, the examples are grouped where they were made.
+    spread, together = examples.where("is_spread"), examples.where("NOT is_spread")
+    return _read_back(spread, template, key).union(_read_back(together, template, key))
+
+
+def _read_back(examples: DataFrame, template: ChatTemplate, key: str) -> DataFrame:
     line_end = F.lit("\n")
     lines = F.transform("turns", lambda it: F.concat(it["role"], line_end, it["text"], line_end))
-    parsed = examples.withColumn("turns", template.parse(F.col("text"))).select(
+    turns = F.when(F.col("is_last"), template.parse(F.col("text")))
+    parsed = examples.withColumn("turns", turns).select(
         key,
-        F.size("turns").cast("long").alias("n_turns"),
+        F.array_size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("digest"),
-        trained_text(template).alias("reply"),
+        F.struct("loss_start", trained_text(template).alias("text")).alias("reply"),
         F.length("text").alias("length"),
     )
-    replies = F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "reply")))["reply"], "")
+    replies = F.array_join(F.sort_array(F.collect_list("reply"))["text"], "")
     return parsed.groupBy(key).agg(
         F.max("n_turns").alias("n_turns"),
-        F.max_by("digest", "n_turns").alias("turns_sha256"),
+        F.max("digest").alias("turns_sha256"),
         F.length(replies).cast("long").alias("loss_chars"),
         F.sha2(replies, 256).alias("loss_sha256"),
         F.sum("length").alias("formatted_chars"),
@@ -175,4 +187,5 @@ def _spread_long(conversations: DataFrame) -> DataFrame:
     shares = shares.withColumn("cuts", F.slice("cuts", F.col("first"), _EXAMPLES_PER_ROW))
     tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = shares.repartition(tasks, "key", "first").drop("first")
-    return dealt.union(conversations.where(~is_long))
+    short = conversations.where(~is_long).withColumn("is_spread", F.lit(False))
+    return dealt.withColumn("is_spread", F.lit(True)).union(short)

@@ -70,6 +70,15 @@ def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
     assert audit_examples(expand_replies(table(spark, [], TURNS))).collect() == []
 
 
+def test_only_long_conversations_leave_the_task_that_assembled_them(spark):
+    rows = [(key, n, "assistant", "hello") for key, size in ((1, 3), (2, 40)) for n in range(size)]
+    examples = expand_replies(table(spark, rows, TURNS))
+    lasts = examples.where("is_last")
+    assert rows_of(lasts, "conv_id", "n_turns", "is_spread") == [(1, 3, False), (2, 40, True)]
+    counts = examples.where("NOT is_spread").groupBy("conv_id").count()
+    assert counts._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("turn_end", ["\n", "\\end", "###"])
 def test_a_template_that_could_not_be_read_back_is_refused(turn_end):
     with pytest.raises(ValueError):
