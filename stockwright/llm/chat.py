@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The examples of a longer conversation are made by several tasks.
-_EXAMPLES_PER_ROW = 16
+# A conversation whose examples may hold more text than this is expanded by several tasks.
+_CHARACTERS_PER_SHARE = 1 << 24
+# Each share carries the transcript, which is not worth moving for fewer examples.
+_MIN_EXAMPLES_PER_SHARE = 16
 
 
 @dataclass(frozen=True)
@@ -181,10 +183,14 @@ def _spread_long(conversations: DataFrame) -> DataFrame:
 
     They go to a fixed number of tasks, as their size before the expansion says little of the work.
     """
-    is_long = F.size("cuts") > _EXAMPLES_PER_ROW
-    first = F.explode(F.sequence(F.lit(1), F.size("cuts"), F.lit(_EXAMPLES_PER_ROW)))
+    fitting = (_CHARACTERS_PER_SHARE / F.length("transcript")).cast("int")
+    per_share = F.greatest(fitting, F.lit(_MIN_EXAMPLES_PER_SHARE))
+    is_long = F.size("cuts") > per_share
+    first = F.explode(F.sequence(F.lit(1), F.size("cuts"), per_share))
     shares = conversations.where(is_long).withColumn("first", first)
-    shares = shares.withColumn("cuts", F.slice("cuts", F.col("first"), _EXAMPLES_PER_ROW))
+    shares = shares.withColumn("cuts", F.slice("cuts", F.col("first"), per_share))
+    needed = F.left("transcript", F.array_max(F.col("cuts")["end"]))
+    shares = shares.withColumn("transcript", needed)
     tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = shares.repartition(tasks, "key", "first").drop("first")
     short = conversations.where(~is_long).withColumn("is_spread", F.lit(False))

@@ -38,7 +38,7 @@ def test_conversations_full_of_control_strings_are_read_back_exactly(spark, temp
 
     talks = [
         [(random.choice(["user", "assistant", noise()]), noise()) for _ in range(size)]
-        for size in [300, *(random.randint(1, 5) for _ in range(150))]
+        for size in [300, 2000, *(random.randint(1, 5) for _ in range(150))]
     ]
     talks.append([("user", "long </s>" * 100_000), ("assistant", "\\" * 100_000)])
     rows = [(key, n, *turn) for key, talk in enumerate(talks) for n, turn in enumerate(talk)]
@@ -71,10 +71,14 @@ def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
 
 
 def test_only_long_conversations_leave_the_task_that_assembled_them(spark):
-    rows = [(key, n, "assistant", "hello") for key, size in ((1, 3), (2, 40)) for n in range(size)]
+    replies = [f"reply {n} " * 1500 for n in range(40)]
+    sizes = {1: 3, 2: 40}
+    rows = [(key, n, "assistant", replies[n]) for key in sizes for n in range(sizes[key])]
     examples = expand_replies(table(spark, rows, TURNS))
     lasts = examples.where("is_last")
     assert rows_of(lasts, "conv_id", "n_turns", "is_spread") == [(1, 3, False), (2, 40, True)]
+    audit = rows_of(audit_examples(examples), "conv_id", "n_turns", "loss_sha256")
+    assert audit == [(1, 3, digest("".join(replies[:3]))), (2, 40, digest("".join(replies)))]
     counts = examples.where("NOT is_spread").groupBy("conv_id").count()
     assert counts._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
 
