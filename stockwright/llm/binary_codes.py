@@ -41,7 +41,7 @@ class Quantizer:
         self._rotations = (axes * flips[:, None]).astype(np.float32)
 
     def encode(self, units: np.ndarray) -> np.ndarray:
-        """Each vector's code: per cube, the corner's packed signs and its cosine with the vector."""
+        """Each vector's code: per cube, the corner's signs and its cosine with the vector."""
         codes = np.empty(len(units), self.code_type)
         for cube, rotation in enumerate(self._rotations):
             rotated = units @ rotation.T
@@ -79,15 +79,26 @@ def nearest_cells(units: np.ndarray, cells: int, probes: int, seed: int) -> np.n
     random = np.random.default_rng([seed, units.shape[1], cells])
     reaches, best = np.empty((len(units), 0), np.float32), np.empty((len(units), 0), np.int32)
     for start in range(0, cells, _DIRECTIONS_AT_A_TIME):
-        numbers = np.arange(start, min(start + _DIRECTIONS_AT_A_TIME, cells), dtype=np.int32)
-        directions = random.standard_normal((units.shape[1], len(numbers)), np.float32)
-        reaches = np.hstack([reaches, units.astype(np.float32) @ directions])
-        best = np.hstack([best, np.broadcast_to(numbers, (len(units), len(numbers)))])
-        top = np.argpartition(reaches, -probes, axis=1)[:, -probes:]
-        reaches, best = np.take_along_axis(reaches, top, 1), np.take_along_axis(best, top, 1)
+        count = min(_DIRECTIONS_AT_A_TIME, cells - start)
+        directions = random.standard_normal((units.shape[1], count), np.float32)
+        further, numbers = _take_largest(units.astype(np.float32) @ directions, probes)
+        reaches, top = _take_largest(np.hstack([reaches, further]), probes)
+        best = np.take_along_axis(np.hstack([best, start + numbers]), top, 1)
     return best
 
 
+def _take_largest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's largest values and their columns. They are struck out of ``values``."""
+    rows, shape = np.arange(len(values)), (len(values), count)
+    largest, columns = np.empty(shape, values.dtype), np.empty(shape, np.int32)
+    # For a few among thousands, repeated maxima are quicker than partitioning the rows.
+    for place in range(count):
+        columns[:, place] = top = values.argmax(axis=1)
+        largest[:, place] = values[rows, top]
+        values[rows, top] = -np.inf
+    return largest, columns
+
+
 def probes_needed(cells: int, cosine: float, miss_rate: float) -> int:
     """The cells per vector with which two at that cosine share none about as rarely as asked."""
     normal, spread = NormalDist(), max(math.sqrt(1 - cosine**2), 1e-3)

@@ -166,7 +166,7 @@ class _Search:
         return batch.rows.select(_PLACE).filter(is_needed)
 
     def link(self, batch: tiles.Tiles) -> pa.RecordBatch:
-        """The key of each linked row of a tile, with its links there and a key that they lead to."""
+        """The key of each linked row of a tile, its links there and a key that they lead to."""
         keys, copies, vectors = batch.column("key"), batch.column("copies"), batch.rows["vector"]
         links, roots = np.zeros(len(keys), np.int64), keys.copy()
         for lefts, rights, in_doubt in self._doubts(batch):
