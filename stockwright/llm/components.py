@@ -14,7 +14,7 @@ from stockwright.llm import tiles
 from stockwright.operators.graph import connected_components
 from stockwright.operators.relational import skew_join
 
-# One task labels so many links in about 100 MB. More are contracted in passes over the cluster.
+# A task contracts about so many links at a time, in some 100 MB.
 MAX_LINKS_IN_A_TASK = 1_000_000
 
 # Given rows, this makes a test that says which pairs of row numbers are linked.
@@ -49,11 +49,12 @@ def link_within_groups(
 
 
 def label_components(links: DataFrame) -> DataFrame:
-    """Each ``id`` of the links (``a``, ``b``) with its ``root``, the least id that it reaches."""
-    links = materialize(links.where("a != b").distinct())
-    if links.count() > MAX_LINKS_IN_A_TASK:
-        return materialize(connected_components(links).toDF("id", "root"))
-    return materialize(links.repartition(1).mapInArrow(_label_partition, "id long, root long"))
+    """Each ``id`` of the links (``a``, ``b``) with its ``root``, the least id that it reaches.
+
+    Every task first reduces its own links to stars, which saves most passes over the cluster.
+    """
+    stars = links.where("a != b").distinct().mapInArrow(_contract, "a long, b long")
+    return materialize(connected_components(stars).toDF("id", "root"))
 
 
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -73,10 +74,22 @@ def least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if ends := [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]:
-        ids, nodes = np.unique(np.hstack(ends), return_inverse=True)
-        yield pa.record_batch({"id": ids, "root": ids[least_reachable(len(ids), *nodes)]})
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, links = [], 0
+    for batch in batches:
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        links += len(batch)
+        if links >= MAX_LINKS_IN_A_TASK:
+            yield _as_stars(np.hstack(held))
+            held, links = [], 0
+    if held:
+        yield _as_stars(np.hstack(held))
+
+
+def _as_stars(ends: np.ndarray) -> pa.RecordBatch:
+    """Links with the same components, each from an id to the least one that it reaches."""
+    ids, nodes = np.unique(ends, return_inverse=True)
+    return pa.record_batch({"a": ids, "b": ids[least_reachable(len(ids), *nodes)]})
 
 
 def _unsettled_tiles(members: DataFrame, block_load: int) -> DataFrame:
