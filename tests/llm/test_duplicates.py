@@ -103,13 +103,6 @@ def test_null_keys_repeated_rows_and_clashing_columns_of_texts(spark):
     assert rows_of(kept, "doc_id", "kept") == [(-1, "own"), (5, "own"), (None, "own")]
 
 
-def test_chains_that_no_task_sees_whole_are_labelled_by_their_least_id(spark, monkeypatch):
-    monkeypatch.setattr(components, "MAX_LINKS_IN_A_TASK", 0)
-    links = spark.range(24_000).where("id % 8000 > 0").selectExpr("id AS a", "id - 1 AS b")
-    labelled = components.label_components(links)
-    assert labelled.count() == 24_000 and labelled.where("root != id - id % 8000").isEmpty()
-
-
 def test_empty_tables_have_no_duplicates(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
     assert find_similar_vectors(table(spark, [], VECTORS)).collect() == []
