@@ -9,15 +9,16 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.folders import materialize
 from stockwright.llm.batches import annotate, as_lists, as_strings, share
 from stockwright.llm.folding import FoldedTexts, fold
+from stockwright.operators.relational import skew_join, union_all, unused_name
 
-_SPANS = "array<struct<start: long, end: long>>"
-_RESULT = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>"
+_HITS = "spans array<struct<start: long, end: long>>, item_ids array<string>"
+_RESULT = f"n_words long, n_hit long, {_HITS}"
 
 
 def find_contamination(
@@ -43,9 +44,10 @@ def find_contamination(
     Null and empty texts and fields have no words. An item without an id hits words but is not
     listed. Every document is kept, repeated or not, and an empty benchmark hits nothing.
 
-    The automaton is broadcast and takes about 400 bytes for each character of the benchmark. One of
-    more than ``automaton_characters`` is searched in parts of about that size, with the same
-    result. No document is shuffled.
+    The automaton is broadcast, so no document is shuffled. It takes about 400 bytes for each
+    character of the benchmark, and one of more than ``automaton_characters`` is searched in parts
+    of about that size, with the same result. Each further part reads the texts again and stores
+    only its hits, which are joined back to the documents once.
     """
     fields = F.explode(F.array(*item_fields)).alias("text")
     items = benchmark.select(F.col(item_key).cast("string").alias("item_id"), fields)
@@ -53,18 +55,38 @@ def find_contamination(
     characters = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
     parts = characters // automaton_characters + 1
 
-    earlier = [F.array().cast(_SPANS), F.array().cast("array<string>")]
-    for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        index = share(docs.sparkSession, WindowIndex(chosen.collect(), window))
-        docs = annotate(
-            materialize(docs) if part else docs,
-            [F.col(text), *earlier],
-            lambda *columns, index=index: index.value.scan(*columns),
-            _RESULT,
-        )
-        earlier = [F.col("spans"), F.col("item_ids")]
-    return docs.withColumn("contaminated", F.col("n_hit") > 0)
+    part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    indexes = (WindowIndex(items.where(part_of_item == n).collect(), window) for n in range(parts))
+    first_index = next(indexes)
+    if parts == 1:
+        searched = _search(docs, text, first_index)
+    else:
+        digest, hits = unused_name(docs, "digest"), unused_name(docs, "hits")
+        others = _hits_by_digest(docs.select(F.col(text).alias("text")), indexes).toDF(digest, hits)
+        joined = skew_join(docs.withColumn(digest, F.sha2(text, 256)), others, digest, "left")
+        searched = _search(joined, text, first_index, F.col(hits)).drop(digest, hits)
+    return searched.withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def _search(
+    docs: DataFrame, text: str, index: WindowIndex, known: Column | None = None
+) -> DataFrame:
+    """The documents with what the index finds in them, added to any hits already ``known``."""
+    shared = share(docs.sparkSession, index)
+    known = F.lit(None).cast(f"struct<{_HITS}>") if known is None else known
+    inputs = [F.col(text), known["spans"], known["item_ids"]]
+    return annotate(docs, inputs, lambda *columns: shared.value.scan(*columns), _RESULT)
+
+
+def _hits_by_digest(texts: DataFrame, indexes: Iterable[WindowIndex]) -> DataFrame:
+    """The SHA-256 of each text that any index hits, with all its hits. One is in use at a time."""
+    digest, names = F.sha2("text", 256).alias("digest"), ("spans", "item_ids")
+    found = union_all(
+        materialize(hit.where("n_hit > 0").select(digest, *names).distinct())
+        for hit in (_search(texts, "text", index) for index in indexes)
+    )
+    together = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in names))
+    return materialize(found.groupBy("digest").agg(together.alias("hits")))
 
 
 class WindowIndex:
@@ -95,13 +117,13 @@ class WindowIndex:
         past_words = np.searchsorted(starts, match_ends)
         opened = np.bincount(past_words - self._word_counts[windows], minlength=len(starts) + 1)
         is_hit = np.cumsum(opened - np.bincount(past_words, minlength=len(opened)))[:-1] > 0
-        for row in np.flatnonzero(known_spans.value_lengths().to_numpy()):
+        for row in np.flatnonzero(known_spans.value_lengths().fill_null(0).to_numpy()):
             own = slice(first_words[row], first_words[row + 1])
             offsets = folded.original_offsets(starts[own])
             for span in known_spans[row].as_py():
                 is_hit[own][slice(*np.searchsorted(offsets, [span["start"], span["end"]]))] = True
 
-        items = [set(item_ids) for item_ids in known_items.to_pylist()]
+        items = [set(item_ids or ()) for item_ids in known_items.to_pylist()]
         for row, number in set(zip(word_rows[past_words - 1].tolist(), windows.tolist())):
             items[row].update(self._holders[number])
 

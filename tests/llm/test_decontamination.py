@@ -7,7 +7,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from stockwright.llm import jobs
+from stockwright.folders import materialize
+from stockwright.llm import decontamination, jobs
 from stockwright.llm.decontamination import find_contamination
 from tests.llm.support import documents, in_order, prose, sample_table, table
 from tests.support import rows_of, sample
@@ -59,6 +60,24 @@ def test_hits_are_those_of_a_plain_search(spark, automaton_characters):
     assert [texts[-1][start:end] for start, end in rows[-1].spans] == [f"{third} {second}", first]
 
 
+def test_a_benchmark_in_parts_stores_hits_once_and_no_documents(spark, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", store)
+    questions = [prose(Random(n), 12) for n in range(12)]
+    docs = documents(spark, [" ".join(questions)] * 100 + ["clean", None] * 100)
+    docs = docs.withColumns(dict.fromkeys(["digest", "hits"], F.lit("own")))
+    items = table(spark, [(n, text, None) for n, text in enumerate(questions)], ITEMS)
+    found = find_contamination(docs, items, automaton_characters=400)
+    expected = [(0, "own", "own")] * 200 + [(144, "own", "own")] * 100
+    assert rows_of(found, "n_hit", "digest", "hits") == expected
+    assert stored and all(rows.count() <= 1 and "text" not in rows.columns for rows in stored)
+
+
 def test_spans_point_into_the_original_text(spark):
     texts = ["😀😀 --  What,\tIS  it?! no; what is it", "what is it"]
     items = table(spark, [(1, "what is it", "")], ITEMS)
