@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.batches import annotate, as_strings, limit_batches, share, sliced
-from stockwright.llm.folding import fold
+from stockwright.llm.folding import FoldedTexts, fold
 from stockwright.llm.learning import SparseRows, softmax
 
 UNDETERMINED = "und"
@@ -27,21 +27,36 @@ class LanguageModel:
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
+    # Whether every language uses a hash bucket less often than chance would.
+    is_strange: np.ndarray
     ngram_sizes: tuple[int, ...]
     hash_bits: int
 
     def predict(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text, and its posterior probability."""
+        """The likeliest language of each text, and its score."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+        folded = fold(texts, _letters_and_marks)
         evidence = np.zeros((len(texts), len(self.languages)))
-        for rows, buckets in _ngrams(texts, self.ngram_sizes, self.hash_bits):
+        for rows, buckets in folded.character_ngrams(self.ngram_sizes, self.hash_bits):
             evidence += SparseRows.counting(rows, buckets, len(texts)) @ self.log_likelihoods
         # Every size of n-gram sees the same characters, which should count only once.
         posteriors = softmax(self.log_priors + evidence / len(self.ngram_sizes))
         best = np.array(self.languages)[posteriors.argmax(axis=1)]
+        scores = posteriors.max(axis=1) * self._familiar_shares(folded)
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
-        return np.where(has_letter, best, UNDETERMINED), posteriors.max(axis=1) * has_letter
+        return np.where(has_letter, best, UNDETERMINED), scores * has_letter
+
+    def _familiar_shares(self, folded: FoldedTexts) -> np.ndarray:
+        """The share of each text's shortest n-grams that some known language uses.
+
+        The posterior only ranks the known languages, and is just as sure of a script none uses.
+        """
+        strange, total = np.zeros((2, len(folded)))
+        for rows, buckets in folded.character_ngrams([min(self.ngram_sizes)], self.hash_bits):
+            strange += np.bincount(rows[self.is_strange.take(buckets)], minlength=len(folded))
+            total += np.bincount(rows, minlength=len(folded))
+        return 1 - strange / total.clip(1)
 
 
 def fit_languages(
@@ -64,14 +79,21 @@ def fit_languages(
         raise ValueError(f"more than {most} languages need fewer than {hash_bits} hash bits")
     counts = _count_ngrams(labelled.dropna(), list(sizes), ngram_sizes, hash_bits) + smoothing
     log_likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    is_strange = (log_likelihoods < -hash_bits * np.log(2)).all(axis=0)
     # An n-gram that no language has shown would otherwise favour the one with the least text.
     log_likelihoods[:, (counts == smoothing).all(axis=0)] = 0
     log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
-    return LanguageModel(tuple(sizes), log_priors, log_likelihoods.T, ngram_sizes, hash_bits)
+    return LanguageModel(
+        tuple(sizes), log_priors, log_likelihoods.T, is_strange, ngram_sizes, hash_bits
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The documents with their ``lang_pred`` and its probability ``score``, from the whole text.
+    """The documents with their ``lang_pred`` and its ``score``, from the whole text.
+
+    The score is the language's probability among those known, times the share of the text that is
+    in their characters. So a text in an unknown script scores low, whichever language is nearest.
+    An unknown language in a known script is still taken for the nearest one.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. A tie goes to the language that sorts first. Every row is kept, repeated or
@@ -97,7 +119,8 @@ def _count_ngrams(
         for batch in batches:
             for texts, names in sliced(batch.columns):
                 offsets = np.array([first_cells[name] for name in names.to_pylist()])
-                for rows, buckets in _ngrams(as_strings(texts), sizes, bits):
+                folded = fold(as_strings(texts), _letters_and_marks)
+                for rows, buckets in folded.character_ngrams(sizes, bits):
                     np.add.at(counts, offsets.take(rows) + buckets, 1)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts[cells]})
@@ -110,9 +133,5 @@ def _count_ngrams(
     return counts
 
 
-def _ngrams(texts: Sequence[str], sizes: tuple[int, ...], bits: int) -> Iterator[tuple]:
-    return fold(texts, _letters_and_marks).character_ngrams(sizes, bits)
-
-
 def _letters_and_marks(character: str) -> str:
     return character.lower()[0] if unicodedata.category(character)[0] in "LM" else " "

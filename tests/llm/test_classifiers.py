@@ -60,6 +60,15 @@ def test_language_is_judged_by_the_whole_text_and_needs_a_letter(spark, language
     assert all(0.9 < row.score <= 1 for row in rows[:3])
 
 
+def test_a_script_that_no_language_uses_scores_by_its_share_of_the_text(spark, languages):
+    foreign = ["Сегодня совершенно безоблачная погода", "今日はとても良い天気です"]
+    quoting = f"{prose(Random(6), 200)} {foreign[0]}"
+    docs = documents(spark, [*foreign, quoting])
+    *strangers, host = in_order(identify_languages(docs, languages))
+    assert all(row.lang_pred in languages.languages and row.score < 0.25 for row in strangers)
+    assert host.lang_pred == "aa" and 0.95 < host.score < 1
+
+
 def test_tied_languages_and_untrained_models(spark):
     twins = table(spark, [("kalo", "y"), ("kalo", "x")], "text string, lang string")
     docs = documents(spark, ["kalo"])

@@ -33,6 +33,7 @@ def test_every_stage_takes_effect_and_clean_documents_are_untouched(spark, tmp_p
         "12 34", f"{prose(random, 50)} {question}",
     ]
     rows = [(n, text, "aa", None, len(text or "")) for n, text in enumerate(texts)]
+    rows.append((19, "Сегодня совершенно безоблачная погода", None, "web", 37))
     unlabelled = (20, prose(random, 30), None, "web", None)
     docs = corpus([*rows, rows[0], unlabelled, (21, "özgü pfün", "bb", "web", 9)], question)
 
