@@ -23,15 +23,16 @@ from stockwright.llm.secret_scans import mask_secrets, scan_for_secrets
 from stockwright.llm.tokens import encode_texts, load_tokenizer
 from stockwright.session import build_session
 
-# A language is accepted if it is likelier than all the others together.
+# To reach this, a language must be likelier than all others together and use most of the letters.
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in no clear language of those that the ``lang`` column teaches.
 
-    Texts that are null or have no letter go, and so does every text if none has a ``lang``. A
-    document's own ``lang`` may be null or wrong. Repeated rows stay or go together.
+    Texts that are null, have no letter or are mostly in an unknown script go, and so does every
+    text if none has a ``lang``. A document's own ``lang`` may be null or wrong. Repeated rows stay
+    or go together.
     """
     identified = identify_languages(_packed(docs), fit_languages(docs))
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
