@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,6 @@ from stockwright.llm import tiles
 from stockwright.operators.graph import connected_components
 from stockwright.operators.relational import skew_join
 
-# One task labels so many links in about 100 MB. More are contracted in passes over the cluster.
-MAX_LINKS_IN_A_TASK = 1_000_000
-
 # Given rows, this makes a test that says which pairs of row numbers are linked.
 Matcher = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
@@ -43,17 +40,22 @@ def link_within_groups(
     if split.isEmpty():
         return found
     merged = _connect(_unsettled_tiles(with_roots(split, found), block_load), matcher)
-    moved = skew_join(found, merged.toDF("root", "new_root"), "root", "left")
-    moved = moved.selectExpr("id", "coalesce(new_root, root) AS root")
-    return materialize(moved.union(merged).distinct())
+    return materialize(_move_roots(found, merged).union(merged).distinct())
 
 
 def label_components(links: DataFrame) -> DataFrame:
-    """Each ``id`` of the links (``a``, ``b``) with its ``root``, the least id that it reaches."""
+    """Each ``id`` of the links (``a``, ``b``) with its ``root``, the least id that it reaches.
+
+    Every id first joins its least neighbour, which settles most groups of copies. Only the links
+    that then remain between different roots go through the repeated passes of the star algorithm.
+    """
     links = materialize(links.where("a != b").distinct())
-    if links.count() > MAX_LINKS_IN_A_TASK:
-        return materialize(connected_components(links).toDF("id", "root"))
-    return materialize(links.repartition(1).mapInArrow(_label_partition, "id long, root long"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.least("a", "b").alias("root"))
+    joined = materialize(ends.groupBy("id").agg(F.min("root").alias("root")))
+    for end in ("a", "b"):
+        links = skew_join(links, joined.toDF(end, f"root_{end}"), end)
+    merged = connected_components(links.selectExpr("root_a AS a", "root_b AS b"))
+    return materialize(_move_roots(joined, merged))
 
 
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -73,10 +75,10 @@ def least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if ends := [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]:
-        ids, nodes = np.unique(np.hstack(ends), return_inverse=True)
-        yield pa.record_batch({"id": ids, "root": ids[least_reachable(len(ids), *nodes)]})
+def _move_roots(components: DataFrame, merged: DataFrame) -> DataFrame:
+    """The components, with each ``root`` that has itself been given a root replaced by that."""
+    moved = skew_join(components, merged.toDF("root", "new_root"), "root", "left")
+    return moved.selectExpr("id", "coalesce(new_root, root) AS root")
 
 
 def _unsettled_tiles(members: DataFrame, block_load: int) -> DataFrame:

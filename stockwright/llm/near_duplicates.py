@@ -62,7 +62,8 @@ def find_near_duplicates(
         block_size,
     )
     members = distinct.join(candidates, "id")
-    fetched = filter_by_keys(texts, candidates.select("id"))
+    # Blocks are dealt by id, so all repeats of a row would otherwise fall in the same one.
+    fetched = filter_by_keys(texts, candidates.select("id")).distinct()
     load = F.least("places", F.lit(block_size)).alias("load")
     components = link_within_groups(
         members.select(F.col("root").alias("group"), "id", load, "sketch"),

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stockwright.llm import components, jobs, tiles
+from stockwright.llm import jobs, tiles
 from stockwright.llm.binary_codes import Quantizer, nearest_cells, probes_needed, unit_vectors
 from stockwright.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from stockwright.llm.odd_sketches import Sketcher
@@ -80,7 +80,6 @@ def test_the_groups_of_the_sample_documents_are_those_of_all_pairs(spark):
 
 
 def test_the_threshold_itself_links_also_when_nothing_is_small(spark, monkeypatch):
-    monkeypatch.setattr(components, "MAX_LINKS_IN_A_TASK", 0)
     monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 0)
     texts = [
         " ".join(f"{stem}{n}" for n in range(words))
