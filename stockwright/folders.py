@@ -47,6 +47,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """``materialize`` for rows of a few ids, in at most two tasks and files for each core.
+
+    The session's partitions are sized for wide rows, and would give these a mass of tiny files.
+    """
+    return materialize(rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, keeping their partitions and their order."""
     context = rows.sparkSession.sparkContext

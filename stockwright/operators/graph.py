@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.folders import materialize
+from stockwright.folders import materialize, materialize_narrow
 from stockwright.operators.relational import skew_join, union_all
 
 
@@ -18,9 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     only to itself is left out.
     """
     ordered = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    stars = materialize(ordered.distinct())
+    stars = materialize_narrow(ordered.distinct())
     while not _are_separate_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        stars = materialize_narrow(_small_star(_large_star(stars)))
     roots = stars.selectExpr("low AS node", "low AS root").distinct()
     return stars.selectExpr("high AS node", "low AS root").unionByName(roots)
 

@@ -25,7 +25,7 @@ from stockwright.settings import DEFAULTS
 from stockwright.sources.schemas import SCHEMAS
 
 NOW = DEFAULTS.as_of
-UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow|Coalesce 1"
+UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow|Coalesce 1\b"
 
 
 def ago(days: float = 0, **more: float) -> datetime:
