@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.folders import materialize
+from stockwright.folders import materialize, materialize_narrow
 from stockwright.llm import tiles
 from stockwright.operators.graph import connected_components
 from stockwright.operators.relational import skew_join
@@ -40,7 +40,7 @@ def link_within_groups(
     if split.isEmpty():
         return found
     merged = _connect(_unsettled_tiles(with_roots(split, found), block_load), matcher)
-    return materialize(_move_roots(found, merged).union(merged).distinct())
+    return materialize_narrow(_move_roots(found, merged).union(merged).distinct())
 
 
 def label_components(links: DataFrame) -> DataFrame:
@@ -49,13 +49,13 @@ def label_components(links: DataFrame) -> DataFrame:
     Every id first joins its least neighbour, which settles most groups of copies. Only the links
     that then remain between different roots go through the repeated passes of the star algorithm.
     """
-    links = materialize(links.where("a != b").distinct())
+    links = materialize_narrow(links.where("a != b").distinct())
     ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.least("a", "b").alias("root"))
-    joined = materialize(ends.groupBy("id").agg(F.min("root").alias("root")))
+    joined = materialize_narrow(ends.groupBy("id").agg(F.min("root").alias("root")))
     for end in ("a", "b"):
         links = skew_join(links, joined.toDF(end, f"root_{end}"), end)
     merged = connected_components(links.selectExpr("root_a AS a", "root_b AS b"))
-    return materialize(_move_roots(joined, merged))
+    return materialize_narrow(_move_roots(joined, merged))
 
 
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
