@@ -76,6 +76,14 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and where each begins and the last ends. Null is empty."""
+    filled = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, content = filled.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[filled.offset :][: len(filled) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def as_strings(texts: pa.Array) -> list[str]:
     """Each text as a string, a null one as empty and bytes that are not UTF-8 as U+FFFD."""
     return [text.decode(errors="replace") for text in as_bytes(texts)]
