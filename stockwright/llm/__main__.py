@@ -13,12 +13,14 @@ from stockwright.session import build_session
 JOBS = (
     jobs.language_predictions, jobs.text_duplicates, jobs.embedding_duplicates,
     jobs.benchmark_contamination, jobs.secret_scan, jobs.licence_scan, jobs.toxicity_scores,
-    jobs.token_encoding, jobs.chat_examples, jobs.warc_round_trip,
+    jobs.token_encoding, jobs.chat_examples, jobs.warc_round_trip, jobs.token_file_round_trip,
+    jobs.hard_negatives, jobs.phrase_collocations,
 )
 # Options for the jobs that have a parameter of that name.
 _JOB_OPTIONS = {
     "ledger": {"help": "folder of earlier scans, to scan only what is new"},
-    "model_file": {"help": "SentencePiece model (default: the one in TOKENIZER_DIR)"},
+    "model_file": {"help": "the tokenizer's model (default: the one in TOKENIZER_DIR)"},
+    "files": {"help": "new folder for the token files"},
     "archives": {"help": "new folder for the archives"},
     "crawled_at": {"type": datetime.fromisoformat, "help": "time of the crawl, in UTC"},
 }

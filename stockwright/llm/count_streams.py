@@ -103,9 +103,9 @@ def _join_range(
             standing, beyond_end = map(np.copy, borders.value[batch["range"][0].as_py()])
         lengths, counts = batch["length"].to_numpy(), batch["count"].to_numpy()
         cursors = [_advance(batch, length) for length in range(len(standing))]
-        under = np.column_stack(
-            [np.append(it, counts[stops])[moves] for it, (stops, moves, _) in zip(standing, cursors)]
-        )
+        under = np.empty((len(batch), len(standing)), np.int64)
+        for length, (stops, moves, _) in enumerate(cursors):
+            under[:, length] = np.append(standing[length], counts[stops])[moves]
         standing, is_shorter = under[-1], np.arange(len(standing)) < lengths[:, None]
         joined = batch.append_column(beginnings, as_lists(under[is_shorter], lengths))
 

@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from stockwright.folders import scratch_folder
 from stockwright.llm import warc
 from stockwright.llm.chat import expand_replies
+from stockwright.llm.collocations import mine_collocations
 from stockwright.llm.decontamination import find_contamination
+from stockwright.llm.hard_negatives import mine_hard_negatives
 from stockwright.llm.language import fit_languages, identify_languages
 from stockwright.llm.licences import fit_licences, scan_licences
 from stockwright.llm.near_duplicates import find_near_duplicates
 from stockwright.llm.secret_scans import BASE_RULES, scan_for_secrets
 from stockwright.llm.similar_vectors import find_similar_vectors
+from stockwright.llm.text_encoder import TextEncoder
+from stockwright.llm.token_files import read_token_files, write_token_files
 from stockwright.llm.tokens import encode_texts, load_tokenizer
 from stockwright.llm.toxicity import fit_toxicity, score_toxicity
 from stockwright.settings import DEFAULTS
@@ -33,9 +37,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def default_model_file() -> str:
-    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+def default_model_file(name: str = "piece_bpe_32k.model") -> str:
+    """A tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a model file, or set TOKENIZER_DIR to the folder with {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,6 +141,28 @@ def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return find_near_duplicates(docs, shingle_words=3, threshold=0.85)
 
 
+def token_file_round_trip(
+    spark: SparkSession, folder: str, model_file: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Store every document's byte-level BPE ids, closed by id 0, and list what the files hold."""
+    encoder = TextEncoder(model_file or default_model_file("byte_bpe_50k.json"), end_id=0)
+    files = files or scratch_folder(spark, "tokens")
+    write_token_files(read_corpus_table(spark, folder, "documents"), files, "text", encoder)
+    stored = read_token_files(spark, files, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, find rows of other labels that rival its closest own ones."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank each language's 2,000 most cohesive phrases of two or three words."""
+    return mine_collocations(_documents(spark, folder))
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_corpus_table(spark, folder, "documents"), "doc_id")
 

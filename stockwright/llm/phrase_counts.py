@@ -132,7 +132,7 @@ def _merge_runs(batches: Iterator[pa.RecordBatch]) -> pa.Table:
     unpack = zstandard.ZstdDecompressor().decompress
     held, limit = [], _MERGE_ENTRIES
     for batch in batches:
-        text, counts = (b"".join(map(unpack, batch[it].to_pylist())) for it in ("phrases", "counts"))
+        text, counts = (b"".join(map(unpack, it.to_pylist())) for it in batch.columns[-2:])
         ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(_END_OF_PHRASE)) + 1
         buffers = [None, pa.array(np.append(0, ends), pa.int32()).buffers()[1], pa.py_buffer(text)]
         phrases = pa.Array.from_buffers(pa.binary(), len(ends), buffers)

@@ -74,7 +74,8 @@ class ShardFormat:
         if not block.startswith(struct.pack(_CHECKSUM, zlib.crc32(body))):
             raise ValueError("a block of token ids fails its checksum")
         documents, ids, _ = struct.unpack_from(_COUNTS, body)
-        sizes = {"<i8": documents, "<u4": documents, "?": documents, "<u8": -(ids // -self.interval)}
+        intervals = -(ids // -self.interval)
+        sizes = {"<i8": documents, "<u4": documents, "?": documents, "<u8": intervals}
         position, tables = struct.calcsize(_COUNTS), []
         for kind, size in sizes.items():
             tables.append(np.frombuffer(body, kind, size, position))

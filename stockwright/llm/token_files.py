@@ -33,6 +33,7 @@ Encoder = Callable[[pa.Array], pa.ListArray]
 MAX_VOCABULARY = 1 << MAX_CODE_BITS
 
 _BLOCK = "file string, offset long, size long, first_key long, n_docs long, n_tokens long"
+_PLACE = "file", "offset"
 # Counted beside the ids, under an id that none can have.
 _INPUT_BYTES = -1
 _END = 2**63 - 1
@@ -81,7 +82,7 @@ def write_token_files(
     write = partial(_write_file, uri, locator, to_ids, share(spark, layout), block_size)
     blocks = materialize(ranged.sortWithinPartitions(*order).mapInArrow(write, _BLOCK))
 
-    summed = running_totals(blocks, [], ["file", "offset"], "n_tokens")
+    summed = running_totals(blocks, [], _PLACE, "n_tokens")
     index = summed.select(*blocks.columns, F.col("total_before").alias("start"))
     marking_writer(index).parquet(f"{folder}/_index")
     return read_index(spark, folder)
@@ -116,8 +117,9 @@ def read_token_files(
     blocks = read_index(spark, folder).where(is_needed)
     work = blocks.agg(F.sum(F.expr("n_tokens + n_docs"))).first()[0] or 0
     tasks = max(work // task_size + 1, spark.sparkContext.defaultParallelism)
-    dealt = blocks.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
-    schema = f"key long, start long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
+    dealt = blocks.repartitionByRange(tasks, *_PLACE).sortWithinPartitions(*_PLACE)
+    id_type = "binary" if packed else "array<int>"
+    schema = f"key long, start long, n_tokens long, token_ids {id_type}"
     read = partial(_read_blocks, uri, locator, start, stop, packed)
     return dealt.mapInArrow(read, schema).withColumnRenamed("key", key)
 
