@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import string
+from collections.abc import Callable
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,76 +15,193 @@ from tokenizers import Tokenizer
 
 from stockwright.llm.batches import as_lists, as_strings, raw_bytes
 
-# A worker forgets its words once they take about so many bytes.
-_MEMORY_BYTES = 1 << 26
-_BYTES_PER_ENTRY = 120
-_SPACE, _LAST_VISIBLE = ord(" "), ord("~")
+_LETTERS = list(string.ascii_letters.encode())
+_SIGNS = list((string.digits + string.punctuation).encode())
+_BLANKS = list(b" \t\r\n")
+_WORDS_AT_A_TIME = 512
 
 
 class TextEncoder:
     """Gives each text the ids that the library gives it without added special tokens.
 
-    A byte-level model never joins a word to the space after it, so its texts are cut there and the
-    ids of the parts are remembered. Any other model gets whole texts. ``end_id``, if given, closes
-    every text. A null text counts as empty, and bytes that are not UTF-8 as U+FFFD. The model's own
-    truncation and padding are ignored.
+    A byte-level model never joins a word to the space or the punctuation after it, so its texts
+    are cut there and the ids of the parts are remembered. Any other model gets whole texts.
+    ``end_id``, if given, closes every text. A null text counts as empty, and bytes that are not
+    UTF-8 as U+FFFD. The model's own truncation and padding are ignored. A worker remembers up to
+    half of ``2**memory_bits`` words, by default in 200 MB.
     """
 
-    def __init__(self, model_file: str, end_id: int | None = None) -> None:
+    def __init__(self, model_file: str, end_id: int | None = None, memory_bits: int = 22) -> None:
         model = json.loads(Path(model_file).read_text("utf-8"))
         self._definition = json.dumps({**model, "truncation": None, "padding": None})
-        self._encodes_words_alone = _encodes_words_alone(model)
-        self._end_id = end_id
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._is_safe_cut = _safe_cuts(model)
+        self._end_id, self._memory_bits = end_id, memory_bits
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         content, bounds = raw_bytes(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        if self._encodes_words_alone:
-            # Next to a visible character, a space is surely not inside a run of white space.
-            is_visible = (content > _SPACE) & (content <= _LAST_VISIBLE)
-            is_cut[1:-2] = (content[1:-1] == _SPACE) & (is_visible[:-2] | is_visible[2:])
+        is_cut = self._word_starts(content)
+        is_cut[1:-1] |= self._is_safe_cut.take(content[:-1].astype(np.uint16) << 8 | content[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-        packed = pa.array(self._recall(parts.dictionary.to_pylist()), pa.large_binary())
-        id_bytes, part_bounds = raw_bytes(packed.take(parts.indices))
-        ids, limits = id_bytes.view(np.int32), part_bounds[np.searchsorted(cuts, bounds)] // 4
+        parts = self._memory.recall(content, cuts, self._encode)
+        ids, limits = parts.values.to_numpy(), parts.offsets.to_numpy()[cuts.searchsorted(bounds)]
         if self._end_id is None:
             return as_lists(ids, np.diff(limits))
         return as_lists(np.insert(ids, limits[1:], self._end_id), np.diff(limits) + 1)
 
-    def _recall(self, parts: list[bytes]) -> list[bytes]:
-        """The ids of each part as 32-bit integers."""
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [part for part in parts if part not in self._known]
-        for part, packed in zip(new, self._encode(new)):
-            self._known[part] = packed
-            self._known_bytes += len(part) + len(packed) + _BYTES_PER_ENTRY
-        return list(map(self._known.__getitem__, parts))
-
-    def _encode(self, parts: list[bytes]) -> Iterator[bytes]:
-        for text in as_strings(pa.array(parts, pa.large_binary())):
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-            yield np.array(ids, np.int32).tobytes()
+    def _word_starts(self, content: np.ndarray) -> np.ndarray:
+        """Marks each space before a visible character, which starts a word whatever precedes it."""
+        is_start = np.zeros(len(content) + 1, bool)
+        if self._is_safe_cut.any():
+            is_visible = content[1:] - np.uint8(ord("!")) <= ord("~") - ord("!")
+            is_start[:-2] = (content[:-1] == ord(" ")) & is_visible
+        return is_start
+
+    def _encode(self, parts: pa.Array) -> pa.ListArray:
+        """The library's ids. It is twice as fast on words that it gets together as one text."""
+        content, bounds = raw_bytes(parts)
+        is_word = self._word_starts(content)[bounds[:-1]]
+        order, words = np.argsort(~is_word, kind="stable"), parts.filter(is_word)
+        groups = (words[at:][:_WORDS_AT_A_TIME] for at in range(0, len(words), _WORDS_AT_A_TIME))
+        lists = [*map(self._encode_together, groups), self._encode_each(parts.filter(~is_word))]
+        return pa.concat_arrays(lists).take(np.argsort(order))
+
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        content, bounds = raw_bytes(words)
+        ids = self._encode_each(pa.array([content.tobytes()])).values
+        spelled = np.append(0, np.cumsum(self._token_bytes[ids]))
+        if spelled[-1] != len(content) or "\ufffd" in content.tobytes().decode(errors="replace"):
+            return self._encode_each(words)
+        return as_lists(ids, np.diff(spelled.searchsorted(bounds)))
+
+    def _encode_each(self, parts: pa.Array) -> pa.ListArray:
+        encode = self._tokenizer.encode
+        ids = [encode(part, add_special_tokens=False).ids for part in as_strings(parts)]
+        return pa.array(ids, pa.list_(pa.int32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The bytes that each id spells. A byte-level model writes each as one character."""
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for id_, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[id_] = len(token.content.encode())
+        return sizes
 
-def _encodes_words_alone(model: dict) -> bool:
-    splitter = model["pre_tokenizer"] or {}
-    reaches_over_spaces = any(
-        " " in token["content"] or token["lstrip"] or token["rstrip"]
-        for token in model["added_tokens"]
-    )
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or model["normalizer"] or reaches_over_spaces)
+    @cached_property
+    def _memory(self) -> WordMemory:
+        return WordMemory(self._memory_bits)
+
+
+class WordMemory:
+    """The ids of short words, in a hash table that is searched for many words at once.
+
+    It takes 48 bytes for each of its ``2**bits`` slots, and starts afresh when half are in use. A
+    key is the word's own bytes and length, so no two words are ever confused.
+    """
+
+    _KEY_BYTES = 24
+    _FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
+    def __init__(self, bits: int) -> None:
+        self._bits = bits
+        self._forget()
+
+    def recall(
+        self, content: np.ndarray, cuts: np.ndarray, encode: Callable[[pa.Array], pa.ListArray]
+    ) -> pa.ListArray:
+        """The ids of each part of the content. Those not yet known come from ``encode``."""
+        if self._word_count >= len(self._slots) / 2 or self._id_count >= 3 * len(self._slots):
+            self._forget()
+        keys = self._keys(content, cuts)
+        spans = self._find(keys)[1]
+        unknown = np.flatnonzero(spans == 0)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(keys), buffers)
+        new = parts.take(unknown).dictionary_encode()
+        which = new.indices.to_numpy()
+        spans[unknown] = self._store(encode(new.dictionary))[which]
+        firsts = unknown[np.unique(which, return_index=True)[1]]
+        short = firsts[cuts[firsts + 1] - cuts[firsts] < self._KEY_BYTES]
+        self._enter(keys[short], spans[short])
+
+        starts, sizes = (spans >> 32).view(np.int64) - 1, spans.astype(np.uint32).astype(np.int64)
+        ends = np.cumsum(sizes)
+        places = np.repeat(starts - (ends - sizes), sizes)
+        places += np.arange(len(places))
+        return as_lists(self._ids.take(places), sizes)
+
+    def _forget(self) -> None:
+        # A slot holds a key and a span: where the word's ids start, from 1, and how many they are.
+        self._slots = np.zeros((1 << self._bits, 4), np.uint64)
+        self._ids = np.zeros(4 << self._bits, np.int32)
+        self._word_count = self._id_count = 0
+
+    def _keys(self, content: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Each part's first bytes, filled with zeros, and last its length if that is less."""
+        width, lengths = self._KEY_BYTES, np.minimum(np.diff(cuts), self._KEY_BYTES)
+        padded = np.append(content, np.zeros(width, np.uint8))
+        ahead = np.ndarray(len(content), f"V{width}", padded, strides=1)[cuts[:-1]]
+        masks = (np.tri(width + 1, width, -1, np.uint8) * 255).view(np.uint64)
+        keys = ahead.view(np.uint64).reshape(-1, 3) & masks.take(lengths, axis=0)
+        keys.view(np.uint8)[:, -1] = lengths
+        return keys
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot that holds each key or would take it, and its span of ids or else 0."""
+        mixed = np.zeros(len(keys), np.uint64)
+        for column, factor in zip(keys.T, self._FACTORS):
+            mixed = (mixed ^ (mixed >> 29) ^ column) * factor
+        slots, spans = (mixed >> (64 - self._bits)).view(np.int64), np.zeros(len(keys), np.uint64)
+        searching = np.arange(len(keys))
+        while len(searching):
+            held = self._slots.take(slots[searching], axis=0)
+            spans[searching] = held[:, 3]
+            differs = np.any([held[:, column] != keys[:, column] for column in range(3)], axis=0)
+            goes_on = np.flatnonzero(differs & (held[:, 3] != 0))
+            searching, keys = searching[goes_on], keys.take(goes_on, axis=0)
+            slots[searching] = (slots[searching] + 1) % len(self._slots)
+        return slots, spans
+
+    def _store(self, lists: pa.ListArray) -> np.ndarray:
+        """Append the lists to the ids, and give the span of each, which is never 0."""
+        ids, limits = lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.uint64)
+        first, self._id_count = self._id_count, self._id_count + len(ids)
+        if self._id_count > len(self._ids):
+            self._ids = np.resize(self._ids, self._id_count)
+        self._ids[first : self._id_count] = ids
+        return ((limits[:-1] + first + 1) << 32) | np.diff(limits)
+
+    def _enter(self, keys: np.ndarray, spans: np.ndarray) -> None:
+        """Give slots to new, distinct keys, as far as that leaves a quarter of the slots free."""
+        entries = np.column_stack([keys, spans])[: 3 * len(self._slots) // 4 - self._word_count]
+        self._word_count += len(entries)
+        while len(entries):
+            slots, winners = np.unique(self._find(entries[:, :3])[0], return_index=True)
+            self._slots[slots] = entries[winners]
+            entries = np.delete(entries, winners, axis=0)
+
+
+def _safe_cuts(model: dict) -> np.ndarray:
+    """For each pair of bytes, whether a text's ids are those of its parts if it is cut there."""
+    splitter, added = model["pre_tokenizer"] or {}, model["added_tokens"]
+    reaches_out = any(
+        " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+        for token in added
     )
+    is_safe = np.zeros((256, 256), bool)
+    if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
+        return is_safe
+    if splitter["add_prefix_space"] or model["normalizer"] or reaches_out:
+        return is_safe
+    is_safe[np.ix_(_LETTERS, _SIGNS)] = is_safe[np.ix_(_LETTERS + _SIGNS, _BLANKS)] = True
+    for token in added:
+        for pair in pairwise(token["content"].encode()):
+            is_safe[pair] = False
+    return is_safe

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from stockwright.llm import jobs, text_encoder
+from stockwright.llm import jobs
 from stockwright.llm.huffman import HuffmanCode
 from stockwright.llm.shard_format import ShardFormat
 from stockwright.llm.text_encoder import TextEncoder
@@ -26,6 +26,7 @@ IDS = "doc_id long, token_ids array<int>"
 ODD_TEXTS = [
     None, "", " ", "a  b   c ", " it's they 'll ", "x\n \ny \t z", "é    é é", "a\x00 \x1f b",
     "one <|endoftext|> two<|endoftext|>  <|endoftext|>", "漢字 😀 12 34.5 ,", "word" * 5000,
+    " ".join("w" * size + end for size in range(20, 27) for end in ("", "\x00", "x")), "I'm,a.b1",
 ]
 
 
@@ -82,15 +83,20 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_any_model_gives_its_own_ids_however_little_is_remembered(name, monkeypatch):
-    monkeypatch.setattr(text_encoder, "_MEMORY_BYTES", 100)
+def test_any_model_gives_its_own_ids_however_little_is_remembered(name):
     file = jobs.default_model_file(name)
-    encoder, library = TextEncoder(file, end_id=0), Tokenizer.from_file(file)
+    encoder, library = TextEncoder(file, end_id=0, memory_bits=3), Tokenizer.from_file(file)
     expected = [library.encode(it or "", add_special_tokens=False).ids + [0] for it in ODD_TEXTS]
     for first in (0, 3):
         assert encoder(pa.array(ODD_TEXTS)[first:]).to_pylist() == expected[first:]
 
 
+def test_bytes_that_are_not_utf8_read_as_the_replacement_character(encoders):
+    # Deliberately corrupted, made up for the test.
+    text, (encoder, library) = b"a b\xff c\xf0\x9f\x98 d\xe2 e", encoders
+    assert encoder(pa.array([text]))[0].as_py() == library.encode(text.decode(errors="replace")).ids
+
+
 def test_odd_rows_come_back_in_order_of_their_keys(spark, tmp_path):
     rows = [(5, [1, 2]), (None, [9]), (3, None), (5, [1, 2]), (-2, []), (4, [7, None, 70_000])]
     docs = table(spark, [(*row, "x", "y") for row in rows], f"{IDS}, key string, origin string")
@@ -105,7 +111,7 @@ def test_odd_rows_come_back_in_order_of_their_keys(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(1, [])], [(1, [4, 4, 4])]])
 def test_no_rows_no_ids_and_a_single_id(spark, tmp_path, rows):
     write_token_files(table(spark, rows, IDS), str(tmp_path))
-    assert [(it.doc_id, it.token_ids) for it in read_token_files(spark, str(tmp_path)).collect()] == rows
+    assert read_token_files(spark, str(tmp_path)).select("doc_id", "token_ids").collect() == rows
 
 
 @pytest.fixture(scope="module")
@@ -141,7 +147,7 @@ def test_a_stretch_of_the_stream_is_read_on_its_own(spark, written, start, stop)
 
 def test_damage_is_noticed_and_stays_inside_its_block(spark, tmp_path):
     docs = table(spark, [(n, [n] * 50) for n in range(40)], IDS)
-    last = max(write_token_files(docs, str(tmp_path), block_size=60).collect(), key=lambda b: b.start)
+    last = in_order(write_token_files(docs, str(tmp_path), block_size=60), "start")[-1]
     file = tmp_path / last.file
     # As if a lost task had left a file behind, and the disk had changed a byte.
     file.with_name("part-00000000-lost.tok").write_bytes(file.read_bytes())
