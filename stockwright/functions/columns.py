@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -35,3 +35,22 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a costly ``value`` once, however often ``body`` refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def key_hash(keys: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
+    """A hash of a join's keys. Where the two sides' types differ, it is that of the wider one."""
+
+    def widened(key: str) -> ColumnOrName:
+        if left.schema[key].dataType == right.schema[key].dataType:
+            return key
+        return F.col(key).cast(left.select(key).union(right.select(key)).schema[key].dataType)
+
+    return F.xxhash64(*map(widened, keys))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -13,8 +13,18 @@ from stockwright.operators import orders, suppliers
 from stockwright.operators.graph import connected_components
 from stockwright.operators.lookups import named_list
 from stockwright.operators.relational import skew_join, union_all
+from stockwright.operators.salting import heavy_hitters
+from stockwright.session import concurrently
 from stockwright.settings import Settings
 
+# The columns by which the reports join and that may repeat.
+JOIN_COLUMNS = {
+    "products": ("brand", "supplier", "supplier_code", "comparison_name", "competitor_url"),
+    "so_lines": ("order_ref", "item_code"),
+    "po_lines": ("item_code",),
+    "supplier_feeds": ("stock_code",),
+}
+
 # How each table refers to a product.
 CODE_REFERENCES = {
     "so_lines": "item_code",
@@ -113,3 +123,16 @@ def duplicate_groups(products: DataFrame) -> DataFrame:
     return skew_join(members, groups, "group_code").select(
         "code", "group_code", "group_size", "group_soh"
     )
+
+
+def hot_keys(tables: Mapping[str, DataFrame], parts: int = 100) -> DataFrame:
+    """The values of the ``JOIN_COLUMNS`` with more than one in ``parts`` of their table's rows."""
+
+    def of_column(place: tuple[str, str]) -> DataFrame:
+        table, column = place
+        values = tables[table].select(F.col(column).alias("key"))
+        names = F.lit(table).alias("table_name"), F.lit(column).alias("column_name")
+        return heavy_hitters(values, ["key"], parts).select(*names, "*")
+
+    places = [(table, column) for table in tables for column in JOIN_COLUMNS[table]]
+    return union_all(concurrently(tables[places[0][0]].sparkSession, of_column, places))

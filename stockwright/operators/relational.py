@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.columns import ColumnOrName
+from stockwright.functions.columns import ColumnOrName, key_hash, unused_name
+from stockwright.operators.salting import salted_join
 
 # So many ids or digests make a hash table of at most about 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -24,11 +25,14 @@ def skew_join(
     grouping on its key, fails that test and leaves the hot key to one task. Joining on the key's
     hash as well gives the join a partitioning of its own. A side that Spark measures as small is
     still broadcast, and then this costs nothing.
+
+    Where Spark's handling of skew is turned off, this is a ``salted_join``.
     """
+    if not (_spark_splits_skew(rows.sparkSession) or rows.isStreaming or other.isStreaming):
+        return salted_join(rows, other, on, how)
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*(_as_common_type(key, rows, other) for key in keys))
-    name = unused_name(rows, "_key_hash")
-    left, right = (side.withColumn(name, key_hash) for side in (rows, other))
+    hashed, name = key_hash(keys, rows, other), unused_name(rows, "_key_hash")
+    left, right = (side.withColumn(name, hashed) for side in (rows, other))
     return left.join(right, [*keys, name], how).drop(name)
 
 
@@ -54,19 +58,9 @@ def repeat_rows(rows: DataFrame, times: str, share: int = 1000) -> DataFrame:
     return shares.withColumn("_copy", F.explode(copies)).drop(times, "_first", "_copy")
 
 
-def _as_common_type(key: str, left: DataFrame, right: DataFrame) -> ColumnOrName:
-    """Equal values of different types hash differently, so such a key is widened first."""
-    if left.schema[key].dataType == right.schema[key].dataType:
-        return key
-    return F.col(key).cast(left.select(key).union(right.select(key)).schema[key].dataType)
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
+def _spark_splits_skew(spark: SparkSession) -> bool:
+    switches = "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"
+    return all(spark.conf.get(switch).lower() == "true" for switch in switches)
 
 
 def are_few(keys: DataFrame) -> bool:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import ColumnOrName
@@ -12,8 +12,11 @@ from stockwright.functions.text import brand_key, or_empty
 from stockwright.operators import demand, pricing
 from stockwright.operators.ranking import running_totals
 from stockwright.operators.relational import skew_join
+from stockwright.operators.salting import salted_join
 from stockwright.settings import Settings
 
+_UNIT_COST = "cost_price * coalesce(nullifzero(rebate), 1) AS unit_cost"
+
 # Sketches of 2^14 registers: at most 16 KB each, with a standard error under 1%.
 SKETCH_BITS = 14
 # A quantile's position is off by at most one part in this many of the values.
@@ -28,16 +31,14 @@ def with_brand(rows: DataFrame, products: DataFrame, *more: ColumnOrName) -> Dat
 
 def realised_margins(so_lines: DataFrame, products: DataFrame, settings: Settings) -> DataFrame:
     """Per brand and month, the margin after discounts and returns, at today's rebated costs."""
-    net_value = F.expr("unit_price * qty") - or_zero(demand.signed_discount())
     per_item = (
         so_lines.dropna(subset=["created_at", "qty", "unit_price"])
         .groupBy("item_code", F.expr("trunc(date(created_at), 'month')").alias("sale_month"))
-        .agg(F.sum("qty").alias("units"), F.sum(net_value).alias("revenue"))
+        .agg(F.sum("qty").alias("units"), F.sum(_net_value()).alias("revenue"))
     )
-    unit_cost = F.expr("cost_price * coalesce(nullifzero(rebate), 1)").alias("unit_cost")
     margin = F.when(F.col("revenue") > 0, pricing.margin("goods_cost", "revenue", settings))
     return (
-        with_brand(per_item, products, unit_cost)
+        with_brand(per_item, products, F.expr(_UNIT_COST))
         .groupBy("brand_key", "sale_month")
         .agg(
             F.sum("units").alias("units"),
@@ -48,6 +49,24 @@ def realised_margins(so_lines: DataFrame, products: DataFrame, settings: Setting
     )
 
 
+def line_margins(so_lines: DataFrame, products: DataFrame, settings: Settings) -> DataFrame:
+    """Every sales line with its brand, supplier, revenue, cost and margin, where they are known.
+
+    No line is summed away before the join, so a best seller reaches it whole and has to be split.
+    """
+    facts = products.selectExpr("code AS item_code", "brand", "supplier", _UNIT_COST)
+    priced = salted_join(so_lines, facts, "item_code", "left").select(
+        "order_ref", "created_at", "item_code", "brand", "supplier", "qty",
+        _net_value().alias("revenue"), F.expr("qty * unit_cost AS goods_cost"),
+    )
+    margin = F.when(F.col("revenue") > 0, pricing.margin("goods_cost", "revenue", settings))
+    return priced.withColumn("margin", margin)
+
+
+def _net_value() -> Column:
+    return F.expr("unit_price * qty") - or_zero(demand.signed_discount())
+
+
 def abc_classes(
     so_lines: DataFrame, settings: Settings, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:

@@ -71,3 +71,9 @@ def stock_reconciliation(
 
 def _export_listed(products: DataFrame, reports: Reports) -> DataFrame:
     return reports.dated(None).publish("listed_products", assortment.listed_products(products))
+
+
+def hot_key_audit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the join keys that fill over a hundredth of their table, such as placeholders."""
+    tables = read_tables(spark, input_dir, *audits.JOIN_COLUMNS)
+    return audits.hot_keys(dict(zip(audits.JOIN_COLUMNS, tables)))

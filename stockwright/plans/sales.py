@@ -16,6 +16,13 @@ def realised_margin_by_month(
     return sales.realised_margins(*read_tables(spark, input_dir, "so_lines", "products"), settings)
 
 
+def sales_line_margins(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give every sales line its brand, supplier and margin, to find the sales made below cost."""
+    return sales.line_margins(*read_tables(spark, input_dir, "so_lines", "products"), settings)
+
+
 def abc_classes(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank all items by recent sales value and class them A, B or C."""
     return sales.abc_classes(read_table(spark, input_dir, "so_lines"), settings)
