@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -42,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -70,19 +71,47 @@ def marking_writer(rows: DataFrame) -> DataFrameWriter:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Mark a folder that Spark has moved into place whole, as it does a replaced partition."""
-    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    file_system, marker = resolve(spark, f"{folder}/_SUCCESS")
     file_system.create(marker).close()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a ``marking_writer`` has written the folder to its end."""
-    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder, unless it is there."""
+    file_system, path = resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file, which gets its name only once it is whole."""
+    file_system, path = resolve(spark, location)
+    unfinished = path.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(unfinished)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(path) or not file_system.rename(unfinished, path):
+        raise FileExistsError(f"could not create {location}")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly in a folder; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -90,11 +119,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """The location as a URI with its scheme, so that it means the same outside Spark's readers."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location. PySpark has no Python API for them."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,5 +2,6 @@
 
 Each function takes streaming DataFrames and a folder, and gives a ``LiveTable``. Rows count
 however late they come, so there are no watermarks, and the final table is the same for any order
-or batching of the input.
+or batching of the input. What must be remembered lies in Spark's state store, where a batch
+fetches only its own keys.
 """

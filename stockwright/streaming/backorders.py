@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions.numbers import total
+from stockwright.folders import make_folder
 from stockwright.operators import orders
 from stockwright.operators.backorders import customer_eta
-from stockwright.operators.relational import skew_join, union_all
-from stockwright.session import cached, concurrently
+from stockwright.operators.relational import union_all
 from stockwright.settings import Settings
 from stockwright.sources.stored import StoredTable
 from stockwright.streaming.live import LiveTable, merge_into
 
-WAITING = "order_id bigint, po_key string, lines bigint"
-ARRIVALS = "po_key string, arrival_date date"
 ETAS = "order_id bigint, line_count bigint, undated_lines bigint, customer_eta date"
+# The lines that wait for one purchase order are spread over so many keys of the join's state.
+SHARES = 32
 
 
 def backorder_etas(
@@ -24,57 +23,39 @@ def backorder_etas(
 ) -> LiveTable:
     """Per order, the date after its last purchase order arrives; null while any line has none.
 
-    Either side may come first and may wait without limit, which an outer join of two streams does
-    not allow. So what has been seen of each is stored, and a batch works out again only its own
-    orders and those that wait for its purchase orders. Each step is harmless to repeat.
+    One stream joins the two sides in Spark's state store, where either may wait without limit, and
+    logs each line and each date found for it. A second adds up that log per order, as Spark cannot
+    update totals straight from such a join. Neither reads anything but new rows and their state.
 
     Each order is expected once: a later copy does not withdraw what an earlier one said.
     """
-    spark = sales_orders.sparkSession
-    waiting = StoredTable(spark, f"{folder}/waiting", WAITING, ("order_id",))
-    # The same rows again, in buckets by purchase order, to find who waits for one.
-    awaited = StoredTable(spark, f"{folder}/awaited", WAITING, ("po_key", "order_id"), ("po_key",))
-    arrivals = StoredTable(spark, f"{folder}/arrivals", ARRIVALS, ("po_key",))
-    etas = StoredTable(spark, f"{folder}/etas", ETAS, ("order_id",))
-    events = union_all(
-        [
-            orders.backorder_lines(sales_orders).select("order_id", "po_key"),
-            orders.open_purchase_orders(purchase_orders)
-            .selectExpr("po_key", "date(arrival_eta) AS arrival_date")
-            .dropna(),
-        ]
+    spark, log = sales_orders.sparkSession, f"{folder}/line_dates"
+    events = _line_dates(sales_orders, purchase_orders)
+    logger = events.writeStream.format("parquet").options(
+        path=log, checkpointLocation=f"{log}/_checkpoint"
     )
-
-    def merge(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            lines, dates = batch.where("order_id IS NOT NULL"), batch.where("order_id IS NULL")
-            dated_keys = dates.select("po_key").distinct()
-            new_waits = lines.groupBy("order_id", "po_key").agg(F.count("*").alias("lines"))
-            new_dates = (
-                union_all([dates, arrivals.read(matching=dated_keys)])
-                .groupBy("po_key")
-                .agg(F.max("arrival_date").alias("arrival_date"))
-            )
-            updates = {waiting: new_waits, awaited: new_waits.dropna(), arrivals: new_dates}
-            concurrently(spark, lambda table: table.upsert(updates[table], label), updates)
-
-            touched = union_all([awaited.read(matching=dated_keys), lines]).select("order_id")
-            with cached(waiting.read(matching=touched.distinct())) as waits:
-                known_dates = arrivals.read(matching=waits.select("po_key").distinct())
-                etas.upsert(_order_etas(waits, known_dates, settings), label)
-
-    return LiveTable(etas.read, [merge_into(etas, events, merge)])
-
-
-def _order_etas(waits: DataFrame, arrivals: DataFrame, settings: Settings) -> DataFrame:
-    undated = total("lines", F.isnull("arrival_date"))
-    complete_on = customer_eta(F.max("arrival_date"), settings)
-    return (
-        skew_join(waits, arrivals, "po_key", "left")
-        .groupBy("order_id")
-        .agg(
-            F.sum("lines").alias("line_count"),
-            undated.alias("undated_lines"),
-            F.when(undated == 0, complete_on).alias("customer_eta"),
-        )
+    make_folder(spark, log)
+
+    line_count = F.size(F.collect_set("line_no"))
+    undated = line_count - F.size(F.collect_set(F.expr("nvl2(arrival_date, line_no, NULL)")))
+    per_order = spark.readStream.schema(events.schema).parquet(log).groupBy("order_id").agg(
+        line_count.alias("line_count"),
+        undated.alias("undated_lines"),
+        F.when(undated == 0, customer_eta(F.max("arrival_date"), settings)).alias("customer_eta"),
+    )
+    etas = StoredTable(spark, f"{folder}/etas", ETAS, ("order_id",))
+    return LiveTable(etas.read, [logger, merge_into(etas, per_order, etas.upsert)], is_chain=True)
+
+
+def _line_dates(sales_orders: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Each back-order line without an ``arrival_date``, and with each that its reference gets."""
+    share = F.pmod(F.hash("order_id"), F.lit(SHARES)).alias("share")
+    lines = orders.backorder_lines(sales_orders).select("order_id", "line_no", "po_key", share)
+    dates = (
+        orders.open_purchase_orders(purchase_orders)
+        .selectExpr("po_key", "date(arrival_eta) AS arrival_date")
+        .dropna()
+        .dropDuplicates()
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     )
+    return union_all([lines.join(dates, ["po_key", "share"]), lines]).drop("po_key", "share")

@@ -17,6 +17,8 @@ class LiveTable:
 
     read: Callable[[], DataFrame]
     writers: Sequence[DataStreamWriter]
+    # Whether each writer reads what the one before it writes, and so must catch up after it.
+    is_chain: bool = False
 
     def start(self, **trigger: object) -> list[StreamingQuery]:
         """Go on from where the last run stopped, say with ``processingTime="1 minute"``."""
@@ -24,8 +26,12 @@ class LiveTable:
 
     def catch_up(self) -> DataFrame:
         """Take in all input that has arrived, batch by batch, then stop and give the table."""
-        queries = self.start(availableNow=True)
+        queries = []
         try:
+            for writer in self.writers:
+                queries.append(writer.trigger(availableNow=True).start())
+                if self.is_chain:
+                    queries[-1].awaitTermination()
             for query in queries:
                 query.awaitTermination()
         finally:

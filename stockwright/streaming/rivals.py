@@ -2,68 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from stockwright.operators.offers import page_price
-from stockwright.session import cached
 from stockwright.sources.stored import StoredTable
 from stockwright.streaming.live import LiveTable, merge_into
 
 PRICES = """
-    url string, sightings bigint, lowest_price double,
-    newest array<struct<fetched_at timestamp_ntz, download_id bigint, price double>>"""
-# The latest and the previous sighting are all that is needed to place a late one.
-KEPT_SIGHTINGS = 2
+    url string, sightings bigint, latest_price double, latest_at timestamp_ntz,
+    previous_price double, lowest_price double"""
 
 
 def rival_prices(downloads: DataFrame, folder: str) -> LiveTable:
-    """Per page, how often a price was seen, and the latest, previous and lowest price."""
+    """Per page, how often a price was seen, and the latest, previous and lowest price.
+
+    Spark's state store holds a page's count, its lowest price and its two newest sightings, which
+    is all that is needed to place a late one. The table is only written to.
+    """
     table = StoredTable(downloads.sparkSession, folder, PRICES, ("url",))
     pages = downloads.where(F.col("kind") == "product")
-    sightings = pages.select("url", "fetched_at", "download_id", page_price("body").alias("price"))
-
-    def merge(batch: DataFrame, label: str) -> None:
-        if table.has(label):
-            return
-        with cached(batch.where(F.isnotnull("price"))) as priced:
-            arrived = _summarise(priced)
-            known = table.read(matching=priced.select("url").distinct())
-            table.upsert(_combine(arrived.unionByName(known)), label)
-
-    def prices() -> DataFrame:
-        return table.read().selectExpr(
-            "url",
-            "sightings",
-            "newest[0].price AS latest_price",
-            "newest[0].fetched_at AS latest_at",
-            "get(newest, 1).price AS previous_price",
-            "lowest_price",
-        )
-
-    return LiveTable(prices, [merge_into(table, sightings, merge)])
-
-
-def _summarise(sightings: DataFrame) -> DataFrame:
-    """A batch as at most three partial rows per page: its totals, and its newest sightings."""
-    rank = F.row_number().over(
-        Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("download_id"))
-    )
-    newest = (
-        sightings.withColumn("rank", rank)
-        .where(F.col("rank") <= KEPT_SIGHTINGS)
-        .selectExpr("url", "array(struct(fetched_at, download_id, price)) AS newest")
-    )
-    totals = sightings.groupBy("url").agg(
-        F.count("*").alias("sightings"), F.min("price").alias("lowest_price")
-    )
-    return totals.unionByName(newest, allowMissingColumns=True)
-
-
-def _combine(partial_rows: DataFrame) -> DataFrame:
-    newest_first = F.sort_array(F.flatten(F.collect_list("newest")), asc=False)
-    return partial_rows.groupBy("url").agg(
-        F.sum("sightings").alias("sightings"),
-        F.min("lowest_price").alias("lowest_price"),
-        F.slice(newest_first, 1, KEPT_SIGHTINGS).alias("newest"),
+    # Unlike a filter, a generator drops the pages without a price and parses none of them twice.
+    sightings = pages.withColumn("price", F.explode(F.array_compact(F.array(page_price("body")))))
+    sighting = F.struct("fetched_at", "download_id", "price")
+    # This is Spark's only aggregate that keeps the largest few values and no others.
+    newest = InternalFunction.collect_top_k(sighting, 2, False)
+    prices = sightings.groupBy("url").agg(
+        F.count("*").alias("sightings"),
+        newest[0]["price"].alias("latest_price"),
+        newest[0]["fetched_at"].alias("latest_at"),
+        F.get(newest, 1)["price"].alias("previous_price"),
+        F.min("price").alias("lowest_price"),
     )
+    return LiveTable(table.read, [merge_into(table, prices, table.upsert)])

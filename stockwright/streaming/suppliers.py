@@ -2,47 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.functions.columns import let
 from stockwright.operators.suppliers import FEED_ITEM, normalize_feeds
-from stockwright.session import cached
 from stockwright.sources.stored import StoredTable
 from stockwright.streaming.live import LiveTable, merge_into
 
-SIGHTINGS = """
-    supplier string, match_key string, feed_date date, previous_date date, in_stock boolean,
-    is_change boolean"""
-SIGHTING_KEY = (*FEED_ITEM, "feed_date")
+CHANGES = "supplier string, match_key string, feed_date date, previous_date date, in_stock boolean"
 
 
 def stock_changes(feeds: DataFrame, lookups: DataFrame, folder: str) -> LiveTable:
-    """The days on which an item's stock status differs from the last day it was listed before.
+    """The days on which an item's stock status differs from the last day it was listed before."""
+    table = StoredTable(feeds.sparkSession, folder, CHANGES, (*FEED_ITEM, "feed_date"))
 
-    The stored log also keeps the days on which nothing changed, because a late feed can turn any
-    of them into a change, or the other way round. A batch looks again only at the items it holds,
-    each with one row per day, and writes only the rows that come out different.
+    def apply(edits: DataFrame, label: str) -> None:
+        table.upsert(edits, label, delete=F.col("is_withdrawn"))
+
+    return LiveTable(table.read, [merge_into(table, log_edits(feeds, lookups), apply)])
+
+
+def log_edits(feeds: DataFrame, lookups: DataFrame) -> DataFrame:
+    """A stream, for update mode, of new or corrected changes and of those ``is_withdrawn``.
+
+    Spark's state store holds each item's sightings, because a late feed can turn any day into a
+    change or the other way round. A sighting notes the batch that brought it. So a batch fetches
+    only its own items, and compares their changes with and without what it has added.
     """
-    table = StoredTable(feeds.sparkSession, folder, SIGHTINGS, SIGHTING_KEY, bucket_by=FEED_ITEM)
-    by_date = Window.partitionBy(*FEED_ITEM).orderBy("feed_date")
-    outcome = F.struct("previous_date", "in_stock", "is_change")
-
-    def merge(batch: DataFrame, label: str) -> None:
-        with cached(normalize_feeds(batch, lookups).where(F.isnotnull("match_key"))) as seen:
-            table.upsert(changed_days(seen), label)
-
-    def changed_days(seen: DataFrame) -> DataFrame:
-        known = table.read(matching=seen.select(*FEED_ITEM).distinct())
-        days = (
-            seen.unionByName(known.withColumn("stored", outcome), allowMissingColumns=True)
-            .groupBy(*SIGHTING_KEY)
-            .agg(F.bool_or("in_stock").alias("in_stock"), F.max("stored").alias("stored"))
-            .withColumn("previous_date", F.lag("feed_date").over(by_date))
-            .withColumn("is_change", F.lag("in_stock").over(by_date) != F.col("in_stock"))
+    # In a stream, this is one value for a whole batch, and the same when the batch is replayed.
+    batch = F.unix_millis(F.current_timestamp())
+    items = (
+        normalize_feeds(feeds, lookups)
+        .where(F.isnotnull("match_key"))
+        .withColumn("batch", batch)
+        .groupBy(*FEED_ITEM)
+        .agg(F.collect_set(F.struct("feed_date", "in_stock", "batch")).alias("sightings"))
+        .withColumn("batch", batch)
+    )
+    earlier = F.filter("sightings", lambda sighting: sighting["batch"] != F.col("batch"))
+    logs = items.select(
+        *FEED_ITEM, _changes(earlier).alias("before"), _changes(F.col("sightings")).alias("after")
+    )
+
+    def marked(changes: Column, is_withdrawn: bool) -> Column:
+        return F.transform(changes, lambda it: it.withField("is_withdrawn", F.lit(is_withdrawn)))
+
+    gone = F.filter("before", lambda it: ~F.array_contains("after.feed_date", it["feed_date"]))
+    edits = F.concat(marked(F.array_except("after", "before"), False), marked(gone, True))
+    return logs.select(*FEED_ITEM, F.inline(edits))
+
+
+def _changes(sightings: Column) -> Column:
+    def last_of_each_day(ordered: Column) -> Column:
+        # In stock sorts last, and one row in stock is enough.
+        return F.filter(
+            ordered, lambda it, at: ~it["feed_date"].eqNullSafe(F.get(ordered, at + 1)["feed_date"])
+        )
+
+    def change(day: Column, previous: Column) -> Column:
+        entry = F.struct(
+            day["feed_date"].alias("feed_date"),
+            previous["feed_date"].alias("previous_date"),
+            day["in_stock"].alias("in_stock"),
         )
-        return days.where(~outcome.eqNullSafe(F.col("stored")))
+        return F.when(day["in_stock"] != previous["in_stock"], entry)
 
-    def changes() -> DataFrame:
-        return table.read().where("is_change").drop("is_change")
+    def changes(days: Column) -> Column:
+        return F.array_compact(F.transform(days, lambda day, at: change(day, F.get(days, at - 1))))
 
-    return LiveTable(changes, [merge_into(table, feeds, merge)])
+    return let(let(F.sort_array(sightings), last_of_each_day), changes)

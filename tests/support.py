@@ -6,8 +6,7 @@ import csv
 import math
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -21,7 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockwright.operators.orders import APPROVED, PO_PLACED
+from stockwright.session import configured
 from stockwright.settings import DEFAULTS
+from stockwright.sources.exports import EXPORT_HEADERS
 from stockwright.sources.schemas import SCHEMAS
 
 NOW = DEFAULTS.as_of
@@ -133,6 +134,19 @@ def feed(stock_code: str, quantity: str | None, **more: object) -> dict:
     return {"stock_code": stock_code, "quantity": quantity, **usual, **more}
 
 
+def landing_of(file_id: int, dataset: str, path: str, body: str | None, age: float = 0) -> dict:
+    """A row of ``landed_files``."""
+    place = {"dataset": dataset, "path": path}
+    return {"file_id": file_id, **place, "landed_at": ago(age), "body": body}
+
+
+def export_of(file_id: int, table: str, *records: Mapping, day: str = "01-07-2024") -> dict:
+    """A landed CSV export with these records, each a dictionary of the columns that it fills."""
+    headers = EXPORT_HEADERS[table]
+    lines = [headers.values(), *([str(it.get(name, "")) for name in headers] for it in records)]
+    return landing_of(file_id, table, f"{table}-{day}.csv", "\n".join(map(",".join, lines)))
+
+
 def files_in(folder: str) -> dict[str, int]:
     """When each file under the folder was last written."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())
@@ -190,28 +204,23 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
-@contextmanager
-def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in conf}
-    try:
-        for name, value in conf.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as it finally ran if the rows have been collected."""
     with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(rows: DataFrame, column: str) -> int:
+    """How many rows the scans that read that column give when the rows are computed."""
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    reading = (scan for scan in scans if column in list(scan.schema().fieldNames()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in reading)
+
+
 def run_checking_plans(job: Callable, spark: SparkSession, folder: str) -> DataFrame:
     """A job's result. Neither it nor anything written may need all pairs, Python or a lone task."""
     written, make_writer = [], DataFrameWriter.__init__

@@ -12,7 +12,8 @@ from stockwright.operators.graph import connected_components, expand_to_leaves,
 from stockwright.operators.ranking import running_totals
 from stockwright.operators.relational import explode_children, first_per_key, skew_join
 from stockwright.operators.similarity import similarity_join
-from tests.support import assert_same_rows, by_key, configured, rows_of
+from stockwright.session import configured
+from tests.support import assert_same_rows, by_key, rows_of
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

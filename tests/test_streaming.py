@@ -9,12 +9,15 @@ from pyspark.errors import StreamingQueryException
 
 from stockwright.plans import live
 from stockwright.sources.stored import StoredTable
+from stockwright.sources.tables import read_stream
+from stockwright.streaming.suppliers import stock_changes
 from tests.support import (
     add_files,
     ago,
     by_key,
     download,
     feed,
+    frame,
     line,
     product_page,
     purchase_order,
@@ -148,3 +151,24 @@ def test_shuffled_batches_give_the_table_of_one_batch(
             add_files(tmp_path / "input", **{name: rows[start::files]})
     in_batches = job(spark, str(tmp_path / "input"), replace(settings, files_per_batch=1))
     assert rows_of(in_batches) == rows_of(job(spark, whole)) != []
+
+
+@pytest.mark.parametrize("items", [2_000, 20_000])
+def test_a_batch_touches_only_its_own_items_and_writes_only_what_changed(spark, tmp_path, items):
+    def catch_up(*rows):
+        folder = add_files(tmp_path / "input", supplier_feeds=rows)
+        feeds, lookups = read_stream(spark, folder, "supplier_feeds"), frame(spark, "lookups", [])
+        (query,) = stock_changes(feeds, lookups, str(tmp_path / "log")).start(availableNow=True)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
+
+    def day(number, count, quantity):
+        dated = {"feed_date": date(2024, 6, number)}
+        return [feed(f"item{n}", quantity(n), **dated) for n in range(count)]
+
+    catch_up(*day(1, items, lambda n: "0"), *day(2, items, lambda n: "1"))
+    for file in tmp_path.glob("log/*-batch0/*/*.parquet"):
+        file.write_text("deliberately ruined, so that reading the history would fail")
+    state = catch_up(*day(3, 1000, lambda n: "0" if n < 7 else "1"))
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1000, items)
+    assert spark.read.parquet(str(*tmp_path.glob("log/*-batch1"))).count() == 7
