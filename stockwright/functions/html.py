@@ -82,6 +82,25 @@ def table_rows(markup: ColumnOrName) -> Column:
     return _siblings(element(markup, "table", flatten=True), "tr")
 
 
+def table_sections(markup: ColumnOrName) -> Column:
+    """The same rows as a list for each head, body and foot, and for what lies between these."""
+    border = f"(?i)</?t(?:head|body|foot){_NAME_END}"
+    sections = F.split(element(markup, "table", flatten=True), border)
+    return F.transform(sections, lambda section: _siblings(section, "tr"))
+
+
+def cell_tags(row: ColumnOrName) -> Column:
+    """The opening tag of each cell of a table row."""
+    return F.regexp_extract_all(row, F.lit(f"(?i)<t[dh]{_NAME_END}{_ATTRIBUTES}>"), 0)
+
+
+def attribute(tag: ColumnOrName, name: str) -> Column:
+    """The value of an opening tag's attribute as it is written; empty if the tag lacks it."""
+    before = rf"\A(?:[^>=\s]++|{_VALUE}|\s(?!(?i:{name})\s*=))*+\s(?i:{name})\s*=\s*"
+    value = F.regexp_extract(tag, rf"""{before}("[^"]*+|'[^']*+|[^\s>]*+)""", 1)
+    return F.regexp_replace(value, r"""\A["']""", "")
+
+
 def row_cells(row: ColumnOrName) -> Column:
     """The markup inside each cell of a table row."""
     return _siblings(row, "t[dh]")

@@ -14,7 +14,7 @@ from stockwright.functions import html
 from stockwright.functions.numbers import or_zero
 from stockwright.functions.text import LISTING_PRICE_NOISE, parse_money
 from stockwright.operators.relational import first_per_key, skew_join
-from stockwright.operators.tabular import FIRST_HTML_TABLE, table_records
+from stockwright.operators.tabular import html_table, table_records
 
 # Where the rival's pages keep each part of an offer.
 NAME_ELEMENTS = {"product": "h1", "campaign": "div.h1"}
@@ -30,19 +30,20 @@ LISTING_HEADERS = {"listed_name": "Product", "price": "Shop price"}
 LISTING_MIN_COLUMNS = 5
 
 
-def listing_rows(downloads: DataFrame) -> DataFrame:
+def listing_rows(downloads: DataFrame, expand_spans: bool = False) -> DataFrame:
     """The table rows, read once, of the comparison-site pages that name their shop and offset.
 
     A page without any gives one row of nulls.
     """
     pages = downloads.where("kind = 'listing' AND shop IS NOT NULL AND page_offset IS NOT NULL")
     pages = pages.select("shop", "url", "page_offset", "download_id", "body")
-    return materialize(table_records(pages, FIRST_HTML_TABLE, LISTING_HEADERS, keep_empty=True))
+    rows = table_records(pages, html_table(expand_spans), LISTING_HEADERS, keep_empty=True)
+    return materialize(rows)
 
 
-def listing_offers(downloads: DataFrame) -> DataFrame:
+def listing_offers(downloads: DataFrame, expand_spans: bool = False) -> DataFrame:
     """The ``first_offers`` on the comparison site's pages."""
-    return first_offers(listing_rows(downloads))
+    return first_offers(listing_rows(downloads, expand_spans))
 
 
 def first_offers(rows: DataFrame) -> DataFrame:

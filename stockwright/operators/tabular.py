@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions import csv_text, html, json_text
+from stockwright.functions import csv_text, html, html_grid, json_text
 
 
 class TableFormat(NamedTuple):
@@ -17,12 +17,26 @@ class TableFormat(NamedTuple):
     lines: Callable[[Column], Column]
     cells: Callable[[Column], Column]
     value: Callable[[Column], Column]
+    # Fields of a line that become columns of its record.
+    details: tuple[str, ...] = ()
 
 
 CSV_FILE = TableFormat(csv_text.records, csv_text.fields, csv_text.value)
 FIRST_HTML_TABLE = TableFormat(
     lambda page: html.table_rows(html.visible(page)), html.row_cells, html.text
 )
+# The same table, with a cell in every position that it spans.
+SPANNED_HTML_TABLE = TableFormat(
+    lambda page: html_grid.grid_rows(html.visible(page)),
+    lambda row: row["cells"],
+    html.text,
+    details=("own_cells",),
+)
+
+
+def html_table(expand_spans: bool) -> TableFormat:
+    """The first table of a page. Expanding spans is slower, and changes no table without any."""
+    return SPANNED_HTML_TABLE if expand_spans else FIRST_HTML_TABLE
 
 
 def table_records(
@@ -38,7 +52,7 @@ def table_records(
     ``record_no`` from 1, the ``width`` of the header, and ``is_whole``: whether the record has that
     many cells. With ``keep_empty``, a document without records gives one row of nulls.
     """
-    lines, cells, value = table_format
+    lines, cells, value, details = table_format
     kept = [name for name in documents.columns if name != "body"]
     header = F.transform(cells(F.get("lines", header_row - 1)), lambda cell: value(cell))
     places = F.array(*(F.array_position("header", title) - 1 for title in headers.values()))
@@ -47,6 +61,7 @@ def table_records(
     record = F.struct(
         F.expr("index + 1 AS record_no"),
         F.expr("array_size(cells) = width AS is_whole"),
+        *(F.col("line")[name].alias(name) for name in details),
         *(value(F.get("cells", F.col("places")[i])).alias(name) for i, name in enumerate(headers)),
     )
     # Coming out of a generator, the values cannot be copied into later filters and parsed again.

@@ -9,7 +9,7 @@ from stockwright.functions.columns import is_true
 from stockwright.functions.dates import moment
 from stockwright.functions.numbers import round_even, total
 from stockwright.operators import assortment
-from stockwright.operators.tabular import FIRST_HTML_TABLE, table_records
+from stockwright.operators.tabular import html_table, table_records
 from stockwright.settings import Settings
 
 DIRECTIONS = ("to_main", "to_satellite")
@@ -47,11 +47,11 @@ def branch_availability(branch_stock: DataFrame, settings: Settings) -> DataFram
     )
 
 
-def kept_at_main(downloads: DataFrame) -> DataFrame:
+def kept_at_main(downloads: DataFrame, expand_spans: bool = False) -> DataFrame:
     """The codes that staff have listed in the stored sheets as never to go to the satellite."""
     sheets = downloads.where(F.col("kind") == "sheet").select("body")
-    codes = table_records(sheets, FIRST_HTML_TABLE, {"code": "Code"}, header_row=2).select("code")
-    return codes.where(F.col("code") != "").distinct()
+    codes = table_records(sheets, html_table(expand_spans), {"code": "Code"}, header_row=2)
+    return codes.select("code").where(F.col("code") != "").distinct()
 
 
 def transfers(

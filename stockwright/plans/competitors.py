@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.folders import materialize
-from stockwright.operators import competitors, demand, inventory, offers, pricing
+from stockwright.operators import competitors, demand, inventory, offers, price_lists, pricing
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.reports import Reports
 from stockwright.sources.tables import read_table, read_tables
@@ -18,7 +18,7 @@ def market_position(
 ) -> DataFrame:
     """Publish each product's price against every shop's on the comparison site, and the lowest."""
     products, downloads = read_tables(spark, input_dir, "products", "downloads")
-    rows = offers.listing_rows(downloads)
+    rows = offers.listing_rows(downloads, settings.expand_spans)
     shops = sorted(row.shop for row in rows.select("shop").distinct().collect())
     report = competitors.market_position(products, offers.first_offers(rows), settings, shops)
     return Reports.of(spark, settings).publish("market_position", report).select(
@@ -81,7 +81,7 @@ def shop_listing_offers(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Extract each shop's offers from the comparison site, keeping the first seen per product."""
-    return offers.listing_offers(read_table(spark, input_dir, "downloads"))
+    return offers.listing_offers(read_table(spark, input_dir, "downloads"), settings.expand_spans)
 
 
 def product_page_offers(
@@ -111,5 +111,13 @@ def overstock_price_matches(
     priced = pricing.with_prices(products, settings)
     velocity = demand.sales_velocity(so_lines, settings)
     excess = inventory.excess_stock(priced, velocity, lookups, settings)
-    position = competitors.market_position(products, offers.listing_offers(downloads), settings)
+    listed = offers.listing_offers(downloads, settings.expand_spans)
+    position = competitors.market_position(products, listed, settings)
     return competitors.price_matches(excess, position, settings)
+
+
+def spanned_table_load(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Read the HTML price lists, whose cells span rows or columns, into a row for each product."""
+    return price_lists.price_list_rows(read_table(spark, input_dir, "downloads"))

@@ -106,7 +106,8 @@ def comparison_name_suggestions(
     products, downloads = read_tables(spark, input_dir, "products", "downloads")
     fit = partial(listed_names.fit, products)
     fitted = _load_or_fit(spark, settings, model, "listed_name_model", fit)
-    return listed_names.suggest(products, offers.listing_offers(downloads), fitted)
+    listed = offers.listing_offers(downloads, settings.expand_spans)
+    return listed_names.suggest(products, listed, fitted)
 
 
 def _load_or_fit(

@@ -32,6 +32,8 @@ class Settings:
     zone: str = "UTC"
     # CSV headers that differ from the usual ones, such as {"products": {"soh": "On Hand"}}.
     headers: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    # Whether a cell of a listing or sheet that spans rows or columns fills all of them.
+    expand_spans: bool = False
     # The most files that a stream takes in as one batch.
     files_per_batch: int = 1000
 
@@ -55,6 +57,8 @@ class Settings:
     # The demand forecast learns from this many past 30-day periods, each with the 180 days before
     # it. Three make 270 days of history; more suit a range that changes slowly.
     forecast_replays: int = 3
+    # The reorder rule is replayed over this many weekly reviews.
+    backtest_weeks: int = 39
 
     # A special of this many days marks a product as on clearance.
     clearance_days: int = 999
