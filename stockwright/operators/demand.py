@@ -61,7 +61,7 @@ def sales_velocity(so_lines: DataFrame, settings: Settings, *more: Column) -> Da
         .groupBy("item_code")
         .agg(*periods, _least_age(settings).alias("days_since_sale"), *more)
     )
-    return _with_rates(per_item, settings)
+    return with_rates(per_item, settings)
 
 
 def sales_trend(so_lines: DataFrame, settings: Settings) -> DataFrame:
@@ -105,7 +105,7 @@ def sales_velocity_history(
         .groupBy(F.date_sub(F.lit(settings.today), "days_back").alias("report_date"), "item_code")
         .agg(*period_quantities(lambda days: age <= days, F.col("qty")))
     )
-    return _with_rates(per_date, settings)
+    return with_rates(per_date, settings)
 
 
 def purchase_velocity(po_lines: DataFrame, settings: Settings) -> DataFrame:
@@ -142,7 +142,8 @@ def _merge_alike_ages(age: Column, days_back: Sequence[int]) -> Column:
     return F.coalesce(*(F.when(age.between(*span), span[0]) for span in spans), age)
 
 
-def _with_rates(per_item: DataFrame, settings: Settings) -> DataFrame:
+def with_rates(per_item: DataFrame, settings: Settings) -> DataFrame:
+    """Add the running totals and the monthly rates that follow from ``period_quantities``."""
     b1, b2, b3 = map(F.col, PERIODS)
     w1, w2, w3 = settings.demand_weights
     totals = dict(zip(SALES_TOTALS, (b1, b1 + b2, b1 + b2 + b3)))

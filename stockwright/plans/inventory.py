@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.folders import materialize
-from stockwright.operators import ageing, demand, inventory, orders, transfers
+from stockwright.operators import ageing, backtest, demand, inventory, orders, suppliers, transfers
 from stockwright.operators.relational import sort_report, union_all
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.reports import Reports
@@ -45,6 +45,17 @@ def reorder_report(spark: SparkSession, input_dir: str, settings: Settings = DEF
     )
 
 
+def reorder_backtest(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Replay the reorder rule over past weeks, to show the demand served and the stock held."""
+    products, so_lines, po_lines, lookups = read_tables(
+        spark, input_dir, "products", "so_lines", "po_lines", "lookups"
+    )
+    lead_times = suppliers.lead_times(po_lines, products, settings)
+    return backtest.reorder_backtest(products, so_lines, lead_times, lookups, settings)
+
+
 def draft_purchase_orders(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -89,7 +100,7 @@ def branch_transfers(
             products,
             transfers.branch_availability(branch_stock, settings),
             transfers.branch_sales(so_lines, settings),
-            transfers.kept_at_main(downloads),
+            transfers.kept_at_main(downloads, settings.expand_spans),
             settings,
         )
     )
@@ -120,7 +131,7 @@ def transfer_exclusions(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the codes that the staff's sheets keep at the main branch."""
-    return transfers.kept_at_main(read_table(spark, input_dir, "downloads"))
+    return transfers.kept_at_main(read_table(spark, input_dir, "downloads"), settings.expand_spans)
 
 
 def stock_ageing(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
