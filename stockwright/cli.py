@@ -20,6 +20,7 @@ _JOB_OPTIONS = {
     "redo": {"action": "store_true", "help": "also replace what is already published"},
     "first": {"type": date.fromisoformat, "help": "first report date"},
     "last": {"type": date.fromisoformat, "help": "last report date"},
+    "checks": {"type": datetime.fromisoformat, "nargs": "+", "help": "times to check at"},
     "model": {"help": "folder of a stored model to apply, instead of training one"},
 }
 

@@ -7,6 +7,7 @@ columns. A file that cannot be read at all gives one record, numbered 0. No faul
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from stockwright.functions.text import plain_decimal
 from stockwright.operators.ranking import running_totals
 from stockwright.operators.relational import filter_by_keys, last_per_key, skew_join, union_all
 from stockwright.operators.tabular import CSV_FILE, json_records, table_records
+from stockwright.session import concurrently
 from stockwright.settings import Settings
 from stockwright.sources import exports, pages
 from stockwright.sources.schemas import REQUIRED, SCHEMAS, UNIQUE
@@ -27,6 +29,13 @@ from stockwright.sources.schemas import REQUIRED, SCHEMAS, UNIQUE
 ORIGIN = ("file_id", "path", "landed_at", "record_no")
 # The tables that arrive as files.
 LANDED_TABLES = (*exports.EXPORT_HEADERS, *pages.SERVICE_NAMES, "supplier_feeds", "lookups")
+QUARANTINE = "quarantine"
+# The datasets from which the table of downloads is built.
+PAGE_DATASETS = (
+    "watch_list", "campaign_list", "rival_page", "listing_page", "sheet_page", "vendor_form"
+)
+# The date by which an archive of landed files is divided.
+FILED_ON = "filed_on"
 TIME_FORMATS = ("dd/MM/yyyy HH:mm", "yyyy-MM-dd HH:mm:ss", "dd-MM-yyyy")
 # The headers of the lists of rival pages, by the kind of download that each asks for.
 PAGE_LIST_HEADERS = {
@@ -34,22 +43,63 @@ PAGE_LIST_HEADERS = {
     "campaign": {"url": "link-href"},
 }
 
+_DATED_DATASETS = [name for name in LANDED_TABLES if name != "lookups"]
+# The kind of download that each file of these datasets becomes, whether or not a list names it.
+_KINDS = {"sheet_page": "sheet", "vendor_form": "template"}
 _DATED_NAME = r"([^/]*)-([0-9]{2}-[0-9]{2}-[0-9]{4})\.(?:csv|json)\z"
 _LISTING_ADDRESS = r"(?s)\A(.*/shop/([^/]+)/section/[^/]+)\?s=([0-9]{1,9})\z"
 
 
+def named_date() -> Column:
+    """The date at the end of a file's ``path``; null if it has none, or no real one."""
+    return parse_timestamp(F.regexp_extract("path", _DATED_NAME, 2), ["dd-MM-yyyy"]).cast("date")
+
+
+def dated_files(files: DataFrame, day: date) -> DataFrame:
+    """The files with that date in their name, and those of datasets whose files carry no date.
+
+    In an archive, the files of other days are not opened.
+    """
+    is_of_day = any_of(F.col("path").endswith(f"-{day:%d-%m-%Y}.{it}") for it in ("csv", "json"))
+    is_undated = ~F.col("dataset").isin(_DATED_DATASETS)
+    if FILED_ON in files.columns:
+        files = files.where(is_undated | (F.col(FILED_ON) == day))
+    return files.where(is_undated | is_of_day)
+
+
 def current_files(landed_files: DataFrame, datasets: Iterable[str]) -> DataFrame:
     """The last landing of each path in these datasets, even if broken, with its ``file_date``.
 
-    The landings to leave out are found without reading any file's text.
+    The landings to leave out are found without reading any file's text. In an archive, the days
+    whose files have all landed again since are then not opened.
     """
     files, place = landed_files.where(F.col("dataset").isin(*datasets)), ["dataset", "path"]
     last = F.max(F.struct("landed_at", "file_id"))["file_id"].alias("last")
     repeated = files.groupBy(*place).agg(last, F.count("*").alias("n")).where("n > 1")
     outdated = skew_join(files, repeated, place).where("file_id != last").select("file_id")
-    named_date = parse_timestamp(F.regexp_extract("path", _DATED_NAME, 2), ["dd-MM-yyyy"])
     current = filter_by_keys(files, materialize(outdated), "left_anti")
-    return current.withColumn("file_date", named_date.cast("date"))
+    if FILED_ON in files.columns:
+        days = current.groupBy("dataset").agg(F.collect_set(FILED_ON)).collect()
+        current = current.where(
+            any_of((F.col("dataset") == name) & F.col(FILED_ON).isin(its) for name, its in days)
+        )
+    return current.withColumn("file_date", named_date())
+
+
+def day_tables(files: DataFrame, settings: Settings) -> dict[str, DataFrame]:
+    """All ``LANDED_TABLES`` from the day's ``current_files``, and the faults as ``QUARANTINE``."""
+
+    def read_records(table: str) -> DataFrame:
+        return materialize(day_records(files, table, settings))
+
+    parsed = concurrently(files.sparkSession, read_records, LANDED_TABLES)
+    records = dict(zip(LANDED_TABLES, parsed))
+    faults = union_all(
+        rows.select(F.lit(table).alias("table_name"), *ORIGIN, "problem")
+        for table, rows in records.items()
+    )
+    tables = {table: table_rows(rows, table) for table, rows in records.items()}
+    return {**tables, QUARANTINE: faults.where(F.isnotnull("problem"))}
 
 
 def day_records(files: DataFrame, table: str, settings: Settings) -> DataFrame:
@@ -104,12 +154,17 @@ def page_list_records(files: DataFrame) -> DataFrame:
 
 
 def downloads(
-    files: DataFrame, list_records: DataFrame, products: DataFrame, settings: Settings
+    files: DataFrame,
+    list_records: DataFrame,
+    products: DataFrame,
+    settings: Settings,
+    forms: DataFrame | None = None,
 ) -> DataFrame:
-    """A download for each wanted rival page and each landed listing or sheet, with its ``file_id``.
+    """A download for each wanted rival page and each listing, sheet and form, with its ``file_id``.
 
     A wanted page that never landed has no file, and counts as a fetch that failed during the run.
-    Downloads are matched and numbered in order of arrival before any page's text is joined in.
+    ``forms`` are downloads to add to the vendor's forms that landed as files. Downloads are matched
+    and numbered in the order of their files before any page's text is joined in.
     """
     addresses = products.selectExpr("competitor_url AS url").where("url != ''").distinct()
     listed = list_records.where(F.isnull("problem")).selectExpr(
@@ -125,14 +180,30 @@ def downloads(
     listings = landed("listing_page").where(F.col("url").rlike(_LISTING_ADDRESS)).withColumns(
         {"kind": F.lit("listing"), "url": url, "shop": shop, "page_offset": offset.try_cast("int")}
     )
-    sheets = landed("sheet_page").withColumn("kind", F.lit("sheet"))
-    fetches = union_all([skew_join(wanted, landed("rival_page"), "url", "left"), listings, sheets])
-    timed = fetches.withColumn("fetched_at", F.coalesce("fetched_at", moment(settings.as_of)))
-    arrival = ["fetched_at", "file_id", "kind", "url", "entry"]
-    numbered = running_totals(materialize(timed), [], arrival, F.lit(1))
-    whole = skew_join(numbered, files.select("file_id", "body"), "file_id", "left")
-    columns = StructType.fromDDL(SCHEMAS["downloads"]).names
-    return whole.withColumnRenamed("position", "download_id").select(*columns, "file_id")
+    fetches = [skew_join(wanted, landed("rival_page"), "url", "left"), listings]
+    fetches += [landed(name).withColumn("kind", F.lit(kind)) for name, kind in _KINDS.items()]
+    texts = files.select("file_id", "body", F.lit(True).alias("is_file"))
+    if forms is not None:
+        given = forms.selectExpr("*", "download_id AS file_id", "false AS is_file")
+        fetches.append(given.drop("download_id", "body"))
+        texts = texts.unionByName(given.select(texts.columns))
+    timed = union_all([*fetches, texts.drop("body").limit(0)]).fillna(True, "is_file")
+    timed = timed.withColumn("fetched_at", F.coalesce("fetched_at", moment(settings.as_of)))
+    order = [F.desc("is_file"), F.asc_nulls_last("file_id"), "kind", "url", "entry"]
+    numbered = running_totals(materialize(timed), [], order, F.lit(1))
+    whole = skew_join(numbered, texts, ["file_id", "is_file"], "left")
+    return whole.withColumnRenamed("position", "download_id").selectExpr(
+        *StructType.fromDDL(SCHEMAS["downloads"]).names, "IF(is_file, file_id, NULL) AS file_id"
+    )
+
+
+def page_faults(list_records: DataFrame, fetched: DataFrame) -> dict[str, DataFrame]:
+    """Reports, by name, of the list records that were skipped and the pages that never landed."""
+    unanswered = fetched.where("file_id IS NULL AND kind != 'template'")
+    return {
+        "skipped_list_records": list_records.where(F.isnotnull("problem")),
+        "missing_pages": unanswered.select("kind", "url", "watch_code"),
+    }
 
 
 def _noting(rows: DataFrame, problem: str, condition: Column) -> DataFrame:

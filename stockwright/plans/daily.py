@@ -1,30 +1,52 @@
-"""The daily run: nine jobs in order on one day's inputs."""
+"""The daily runs: many jobs on one day's inputs, which go on after a stop where they left off."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.folders import materialize
+from stockwright.functions.numbers import total
+from stockwright.operators import landed
 from stockwright.operators.backorders import FLAGS
-from stockwright.plans import backorders, catalogue, competitors, inventory, kits, pricing
+from stockwright.operators.receivables import SEGMENTS
+from stockwright.plans import (
+    backorders,
+    catalogue,
+    competitors,
+    inventory,
+    kits,
+    landing,
+    orders,
+    pricing,
+    suppliers,
+)
+from stockwright.session import concurrently
 from stockwright.settings import DEFAULTS, Settings
+from stockwright.sources.landed_archive import read_landed_files
 from stockwright.sources.reports import Reports
-from stockwright.sources.tables import read_tables
+from stockwright.sources.table_sets import TableSet
+from stockwright.sources.tables import has_table, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
 
 class DailyJob(NamedTuple):
-    """A job of the daily run and the dated outputs that it must leave."""
+    """A job, the column of its result that is totalled, and the dated outputs that it must leave.
+
+    If it leaves none, its result is published under its name.
+    """
 
     run: Callable[[SparkSession, str, Settings], DataFrame]
-    outputs: tuple[str, ...]
+    measure: str
+    outputs: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -32,33 +54,61 @@ class DailyJob(NamedTuple):
 
     @property
     def record(self) -> str:
-        """The output that says that the job has finished, and with how many rows."""
+        """The output that says that the job has finished, with its control totals."""
         return f"run_log/{self.name}"
 
 
 DAILY_JOBS = (
-    DailyJob(inventory.overstock_report, ("overstock_report", "stock_cover")),
-    DailyJob(inventory.reorder_report, ("reorder_report",)),
-    DailyJob(inventory.branch_transfers, ("transfers_to_main", "transfers_to_satellite")),
+    DailyJob(inventory.overstock_report, "qty_to_clear", ("overstock_report", "stock_cover")),
+    DailyJob(inventory.reorder_report, "turn_qty", ("reorder_report",)),
+    DailyJob(inventory.branch_transfers, "qty", ("transfers_to_main", "transfers_to_satellite")),
     DailyJob(
         backorders.backorder_exceptions,
+        "past_promise",
         ("backorder_exceptions", "open_purchase_orders", "sku_stock")
         + tuple(f"backorder_exceptions_{flag}" for flag in FLAGS),
     ),
-    DailyJob(competitors.market_position, ("market_position",)),
+    DailyJob(competitors.market_position, "min_price", ("market_position",)),
     DailyJob(
         kits.kit_repricing,
+        "new_special",
         ("kits_due_special", "kits_regular", "kits_inactive_components", "kit_promo_check"),
     ),
-    DailyJob(pricing.margin_check, ("margin_check",)),
-    DailyJob(pricing.wholesale_price_list, ("wholesale_price_list",)),
-    DailyJob(catalogue.listing_backlog, ("listing_backlog",)),
+    DailyJob(pricing.margin_check, "rrc", ("margin_check",)),
+    DailyJob(pricing.wholesale_price_list, "wholesale_price", ("wholesale_price_list",)),
+    DailyJob(catalogue.listing_backlog, "listing_priority", ("listing_backlog",)),
+)
+MORNING_JOBS = (
+    *DAILY_JOBS,
+    DailyJob(orders.on_hold_by_branch, "holding_qty", ("on_hold_by_branch",)),
+    DailyJob(orders.pending_action_lines, "bo_qty"),
+    DailyJob(
+        competitors.competitor_by_url,
+        "rival_price",
+        ("competitor_by_url", "product_offers", "product_page_errors"),
+    ),
+    DailyJob(
+        competitors.competitor_by_sku,
+        "rival_price",
+        ("competitor_by_sku", "campaign_offers", "campaign_page_errors"),
+    ),
+    DailyJob(competitors.watchlist_price_check, "rival_price", ("watchlist_price_check",)),
+    DailyJob(
+        suppliers.supplier_availability,
+        "changed",
+        ("supplier_availability", "stock_message_changes"),
+    ),
+    DailyJob(
+        suppliers.vendor_stock_report, "stock_qty", ("vendor_stock_report", "vendor_ambiguous_skus")
+    ),
+    DailyJob(orders.unpaid_orders, "total_incl", tuple(f"unpaid_orders_{it}" for it in SEGMENTS)),
+    DailyJob(suppliers.recent_receipts, "qty", ("recent_receipts", "bad_style_codes")),
 )
 DAILY_INPUTS = (
     "products", "so_lines", "po_lines", "sales_orders", "purchase_orders", "product_options",
     "branch_stock", "kits", "downloads", "lookups",
 )
-RECORD = "job string, run_order int, row_count bigint, run_id string"
+RECORD = "job string, run_order int, row_count bigint, total double, run_id string"
 # The output that holds the id of the day's last redo. A first run has no id.
 _REDO = "run_log/redo"
 
@@ -73,29 +123,104 @@ def daily_run(
     With ``redo``, all jobs run again, as is needed after an input has been corrected. That first
     voids the day's records, so a stopped redo is completed by starting again without it.
     """
+    if (tables := TableSet.open(spark, input_dir)).version:
+        input_dir = tables.folder
     read_tables(spark, input_dir, *DAILY_INPUTS)
     reports = Reports.of(spark, settings)
-    settings = replace(settings, output_dir=reports.root)
     if redo:
         reports.store(_REDO, spark.range(1).select(F.lit(uuid.uuid4().hex).alias("run_id")))
-    run_id = _run_id(reports, _REDO) if reports.is_published(_REDO) else None
+    redo_id = _run_id(reports, _REDO) if reports.is_published(_REDO) else None
+    run = _Run(reports, input_dir, settings, redo_id)
     for run_order, job in enumerate(DAILY_JOBS, start=1):
-        is_whole = all(map(reports.is_published, (job.record, *job.outputs)))
-        if is_whole and _run_id(reports, job.record) == run_id:
+        run.finish(run_order, job)
+    records = run.records(DAILY_JOBS)
+    return records.select("job", "run_order", "report_date", "row_count")
+
+
+def morning_run(
+    spark: SparkSession, input_dir: str, settings: Settings = landing.NEXT_DAY, redo: bool = False
+) -> DataFrame:
+    """Take the morning's raw files all the way to the eighteen reports, and give control totals.
+
+    The input has ``landed_files`` and, unless the vendor's forms are among them, ``downloads`` of
+    kind template. All of the day's tables are stored in one commit, and the reports, which run side
+    by side, read only that version. Starting again does only what is unfinished. If files have
+    landed since or the settings differ, or with ``redo``, everything is done anew. A missing form
+    or an incomplete pull is warned of, and stops nothing.
+    """
+    reports = Reports.of(spark, settings)
+    tables = _loaded_tables(reports, input_dir, replace(settings, output_dir=reports.root), redo)
+    run = _Run(reports, tables.folder, settings, f"tables-{tables.version}")
+    concurrently(spark, lambda numbered: run.finish(*numbered), enumerate(MORNING_JOBS, start=1))
+    for warning in tables.notes["warnings"].splitlines():
+        log.warning(warning)
+    return run.records(MORNING_JOBS).select("job", "report_date", "row_count", "total")
+
+
+@dataclass(frozen=True)
+class _Run:
+    """One attempt at a day's reports. A job's record counts only if it bears the ``run_id``."""
+
+    reports: Reports
+    input_dir: str
+    settings: Settings
+    run_id: str | None
+
+    def finish(self, run_order: int, job: DailyJob) -> None:
+        """Run and record the job, unless that has been done."""
+        reports, settings = self.reports, replace(self.settings, output_dir=self.reports.root)
+        is_whole = all(map(reports.is_published, (job.record, *(job.outputs or [job.name]))))
+        if is_whole and _run_id(reports, job.record) == self.run_id:
             log.info("%s is already published for %s", job.name, reports.day)
-            continue
+            return
         log.info("running %s for %s", job.name, reports.day)
-        record = job.run(spark, input_dir, settings).select(
+        result = job.run(reports.spark, self.input_dir, settings)
+        record = (result if job.outputs else reports.publish(job.name, result)).select(
             F.lit(job.name).alias("job"),
             F.lit(run_order).alias("run_order"),
             F.count("*").alias("row_count"),
-            F.lit(run_id).cast("string").alias("run_id"),
+            total(F.col(job.measure).cast("double")).alias("total"),
+            F.lit(self.run_id).cast("string").alias("run_id"),
         )
         reports.store(job.record, record)
-    records = spark.read.schema(RECORD).parquet(*(reports.folder(job.record) for job in DAILY_JOBS))
-    dated = records.withColumn("report_date", F.lit(reports.day))
-    return dated.select("job", "run_order", "report_date", "row_count").orderBy("run_order")
+
+    def records(self, jobs: Sequence[DailyJob]) -> DataFrame:
+        """The jobs' records in order, with the ``report_date``."""
+        folders = (self.reports.folder(job.record) for job in jobs)
+        records = self.reports.spark.read.schema(RECORD).parquet(*folders)
+        return records.withColumn("report_date", F.lit(self.reports.day)).orderBy("run_order")
 
 
 def _run_id(reports: Reports, name: str) -> str | None:
     return reports.spark.read.schema(RECORD).parquet(reports.folder(name)).first().run_id
+
+
+def _loaded_tables(reports: Reports, input_dir: str, settings: Settings, redo: bool) -> TableSet:
+    """The day's tables, loaded unless they already come from these files and settings."""
+    spark, stored = reports.spark, reports.input_tables()
+    todays = landed.dated_files(read_landed_files(spark, input_dir), settings.today)
+    files = landed.current_files(todays, (*landed.LANDED_TABLES, *landed.PAGE_DATASETS))
+    forms, sources = None, [settings, _checksum(files, "file_id", "path", "landed_at")]
+    if has_table(spark, input_dir, "downloads"):
+        forms = read_table(spark, input_dir, "downloads").where(F.col("kind") == "template")
+        sources.append(_checksum(forms, "download_id", "body"))
+    source = hashlib.sha256(repr(sources).encode()).hexdigest()
+    if stored.notes.get("source") == source and not redo:
+        return stored
+
+    tables = landed.day_tables(files, settings)
+    listed = materialize(landed.page_list_records(files))
+    downloads = landed.downloads(files, listed, tables["products"], settings, forms)
+    reports.publish_all(landed.page_faults(listed, downloads))
+
+    pages = landing.pull_completeness(spark, input_dir, settings, [settings.as_of])
+    short = pages.where("record_count IS NULL").groupBy("dataset").count().collect()
+    warnings = [f"{count} pages of {name} are wanting; see pull_gaps" for name, count in short]
+    if downloads.where(F.col("kind") == "template").isEmpty():
+        warnings.append("no vendor's form has come, so vendor_stock_report is empty")
+    notes = {"source": source, "warnings": "\n".join(sorted(warnings))}
+    return stored.publish({**tables, "downloads": downloads}, **notes)
+
+
+def _checksum(rows: DataFrame, *columns: str) -> tuple:
+    return tuple(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*columns))).first())

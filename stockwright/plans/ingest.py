@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from stockwright.folders import list_names
 from stockwright.operators.relational import union_all
-from stockwright.session import concurrently
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources import exports, pages
 from stockwright.sources.reports import Reports
@@ -33,7 +32,7 @@ Found = Iterator[tuple[str, DataFrame]]
 def ingest(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the tables for which there are raw files, and count their rows.
 
-    They go to ``tables/<date>`` in the output folder, which is then the input of the other jobs.
+    They go together to ``tables/<date>`` in the output folder, the input of the other jobs.
     """
     parts: dict[str, list[DataFrame]] = {}
     for find in (_exports, _service_pages, _feeds, _lists):
@@ -41,13 +40,12 @@ def ingest(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -
             parts.setdefault(table, []).append(rows)
     if not parts:
         raise FileNotFoundError(f"{input_dir} holds no raw files for {settings.today}")
-    outputs = Reports.of(spark, settings)
-
-    def store(name: str) -> DataFrame:
-        stored = outputs.store_input(name, union_all(parts[name]))
-        return stored.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-
-    return union_all(concurrently(spark, store, parts))
+    tables = {name: union_all(rows) for name, rows in parts.items()}
+    stored = Reports.of(spark, settings).input_tables().publish(tables)
+    return union_all(
+        stored.read(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in tables
+    )
 
 
 def _exports(spark: SparkSession, folder: str, settings: Settings) -> Found:

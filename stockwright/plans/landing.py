@@ -1,61 +1,56 @@
 """From the raw files that land each morning to the tables that the reports read.
 
 ``daily_ingest`` and ``landed_pages_load`` together fill ``tables/<date>`` in the output folder,
-which is then the input of ``daily_run`` and the other jobs.
+which is then the input of ``daily_run`` and the other jobs. ``morning_run`` does all of that.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.folders import materialize, output_folder
-from stockwright.operators import landed
+from stockwright.operators import item_days, landed, pulls
 from stockwright.operators.control_totals import control_totals
-from stockwright.operators.relational import union_all
+from stockwright.operators.demand import HISTORY_DAYS, SALES_TOTALS
+from stockwright.operators.relational import sort_report, union_all
 from stockwright.session import concurrently
 from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.exports import FEED_COLUMNS
+from stockwright.sources.landed_archive import archive, read_landed_files, unarchived
 from stockwright.sources.landing_folder import read_landing_folder
 from stockwright.sources.reports import Reports, replace_files
-from stockwright.sources.tables import read_table, read_tables
+from stockwright.sources.sales_history import SalesHistory
+from stockwright.sources.tables import has_table, read_table
 
 # Without other settings, these jobs load the files of the day after the default run.
 NEXT_DAY = replace(DEFAULTS, as_of=DEFAULTS.days_ago(-1))
-
-_PAGE_DATASETS = ("watch_list", "campaign_list", "rival_page", "listing_page", "sheet_page")
+# The services are pulled in these hours, during which the pulls are checked so often.
+PULL_HOURS, CHECK_INTERVAL = (time(4), time(6)), timedelta(minutes=10)
 
 
 def daily_ingest(spark: SparkSession, input_dir: str, settings: Settings = NEXT_DAY) -> DataFrame:
     """Load the day's exports, service pages, feeds and lists as typed tables, with control totals.
 
-    Bad files and records go to ``ingest_quarantine``. Every file is read before the first table is
-    replaced. The totals are taken from the tables as stored.
+    Bad files and records go to the table ``quarantine``. All tables are replaced in one commit, so
+    a stop at any point leaves the old ones. The totals are taken from the tables as stored.
     """
-    reports, tables = Reports.of(spark, settings), landed.LANDED_TABLES
-    files = landed.current_files(read_table(spark, input_dir, "landed_files"), tables)
-
-    def read_records(table: str) -> DataFrame:
-        return materialize(landed.day_records(files, table, settings))
-
-    records = dict(zip(tables, concurrently(spark, read_records, tables)))
-    faults = union_all(
-        rows.where("problem IS NOT NULL").select(_named(table), *landed.ORIGIN, "problem")
-        for table, rows in records.items()
-    )
-    fault_counts = reports.store("ingest_quarantine", faults).groupBy("table_name").agg(
+    files = _todays_files(spark, input_dir, landed.LANDED_TABLES, settings)
+    stored = Reports.of(spark, settings).input_tables().publish(landed.day_tables(files, settings))
+    fault_counts = stored.read(landed.QUARANTINE).groupBy("table_name").agg(
         F.expr("count_if(record_no = 0) AS bad_files"),
         F.expr("count_if(record_no > 0) AS bad_records"),
     )
 
-    def store(table: str) -> DataFrame:
-        stored = reports.store_input(table, landed.table_rows(records[table], table))
-        return control_totals(stored).select(_named(table), "*")
+    def totals_of(table: str) -> DataFrame:
+        return control_totals(stored.read(table)).withColumn("table_name", F.lit(table))
 
-    totals = union_all(concurrently(spark, store, tables)).join(fault_counts, "table_name", "left")
-    return totals.fillna(0).select(
+    totals = union_all(concurrently(spark, totals_of, landed.LANDED_TABLES))
+    return totals.join(fault_counts, "table_name", "left").fillna(0).select(
         "table_name", "column_name", "row_count", "bad_files", "bad_records", "filled", "total"
     )
 
@@ -65,24 +60,70 @@ def landed_pages_load(
 ) -> DataFrame:
     """Build the day's downloads from the pages that landed and the lists that ask for them.
 
-    The list records that were skipped, and the addresses for which no page came, are published.
+    The catalogue is that in the input folder, or else the one that ``daily_ingest`` has stored. The
+    list records that were skipped, and the addresses for which no page came, are published.
     """
-    landed_files, products = read_tables(spark, input_dir, "landed_files", "products")
-    reports, files = Reports.of(spark, settings), landed.current_files(landed_files, _PAGE_DATASETS)
+    reports = Reports.of(spark, settings)
+    tables = reports.input_tables()
+    has_catalogue = has_table(spark, input_dir, "products") or not tables.version
+    products = read_table(spark, input_dir if has_catalogue else tables.folder, "products")
+    files = _todays_files(spark, input_dir, landed.PAGE_DATASETS, settings)
     listed = materialize(landed.page_list_records(files))
-    stored = reports.store_input("downloads", landed.downloads(files, listed, products, settings))
-    reports.publish_all(
-        {
-            "skipped_list_records": listed.where("problem IS NOT NULL"),
-            "missing_pages": stored.where("file_id IS NULL").select("kind", "url", "watch_code"),
-        }
-    )
+    downloads = landed.downloads(files, listed, products, settings)
+    stored = tables.publish({"downloads": downloads}).read("downloads")
+    reports.publish_all(landed.page_faults(listed, stored))
     return stored.selectExpr(
         "kind", "url", "shop", "page_offset", "watch_code", "file_id",
         "IF(file_id IS NULL, NULL, fetched_at) AS fetched_at", "body",
     )
 
 
+def pull_completeness(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = NEXT_DAY,
+    checks: Sequence[datetime] | None = None,
+) -> DataFrame:
+    """Check that each of the day's paged pulls has landed to its end, and name the pages wanting.
+
+    By default the checks are those of the pulling hours so far, and one at the time of the run.
+    The missing and broken pages are published as ``pull_gaps``, with their expected paths.
+    """
+    if not checks:
+        first, last = (datetime.combine(settings.today, hour) for hour in PULL_HOURS)
+        steps = range((min(last, settings.as_of) - first) // CHECK_INTERVAL + 1)
+        checks = [*(first + step * CHECK_INTERVAL for step in steps), settings.as_of]
+    files = read_landed_files(spark, input_dir)
+    states = materialize(pulls.page_states(files, settings.today, checks))
+    gaps = sort_report(pulls.gaps(states, settings.today), *states.columns[:4])
+    Reports.of(spark, settings).publish("pull_gaps", gaps)
+    return states
+
+
+def item_day_sales_update(
+    spark: SparkSession, input_dir: str, settings: Settings = NEXT_DAY
+) -> DataFrame:
+    """Bring the stored sales per item and day up to date from the day's export, without a recount.
+
+    The first run starts the history from ``so_lines``; later ones do not read that table. The sales
+    rates are published from the totals, which are returned as they were before and are now.
+    """
+    reports = Reports.of(spark, settings)
+    before = SalesHistory.open(spark, f"{reports.root}/sales_history", settings)
+    files = _todays_files(spark, input_dir, ["so_lines"], settings)
+    export = landed.table_rows(landed.day_records(files, "so_lines", settings), "so_lines")
+    if not before.exists():
+        before = before.started(read_table(spark, input_dir, "so_lines"))
+    after = before.updated(materialize(export))
+
+    recent = after.totals(since=settings.days_ago(HISTORY_DAYS).date())
+    velocity = item_days.sales_velocity(recent, settings).select(
+        "item_code", *SALES_TOTALS, "monthly_sales", "monthly_simple", "days_since_sale"
+    )
+    reports.publish("sales_velocity", velocity)
+    return item_days.compared(before.totals(), after.totals())
+
+
 def supplier_feed_load(
     spark: SparkSession, input_dir: str, settings: Settings = NEXT_DAY
 ) -> DataFrame:
@@ -90,7 +131,7 @@ def supplier_feed_load(
 
     Both are divided by feed date. A file that lands again replaces its own rows and no others.
     """
-    files = landed.current_files(read_table(spark, input_dir, "landed_files"), ["supplier_feeds"])
+    files = landed.current_files(read_landed_files(spark, input_dir), ["supplier_feeds"])
     records = materialize(landed.feed_records(files, settings))
     root, is_good = output_folder(spark, settings), F.isnull("problem")
     outputs = {
@@ -104,17 +145,36 @@ def supplier_feed_load(
     )
 
 
+def landed_files_archive(
+    spark: SparkSession, input_dir: str, settings: Settings = NEXT_DAY
+) -> DataFrame:
+    """File newly landed files by dataset and date, so that a day's jobs read only that day's.
+
+    The output folder then serves as their input. Returns what the archive holds for each date.
+    """
+    return _archived(read_table(spark, input_dir, "landed_files"), output_folder(spark, settings))
+
+
 def collect_landed_files(
     spark: SparkSession, input_dir: str, settings: Settings = NEXT_DAY
 ) -> DataFrame:
-    """Gather a folder of raw files into the table ``landed_files``, and count them by dataset.
+    """Add the new raw files of a folder to that archive, and say what it holds for each date.
 
     ``input_dir`` has a folder for each dataset. A page is saved under its percent-encoded address.
     """
-    files = read_landing_folder(spark, input_dir, settings.zone)
-    stored = Reports.of(spark, settings).store_input("landed_files", files)
-    return stored.groupBy("dataset").agg(F.count("*").alias("file_count"))
+    root = output_folder(spark, settings)
+    new = unarchived(read_landing_folder(spark, input_dir, settings.zone), root)
+    since = new.agg(F.min("landed_at")).first()[0]
+    return _archived(read_landing_folder(spark, input_dir, settings.zone, since), root)
 
 
-def _named(table: str) -> Column:
-    return F.lit(table).alias("table_name")
+def _archived(files: DataFrame, root: str) -> DataFrame:
+    per_day = archive(files, root).groupBy("dataset", landed.FILED_ON)
+    return per_day.agg(F.count("*").alias("file_count"), F.max("landed_at").alias("last_landed_at"))
+
+
+def _todays_files(
+    spark: SparkSession, input_dir: str, datasets: Sequence[str], settings: Settings
+) -> DataFrame:
+    files = landed.dated_files(read_landed_files(spark, input_dir), settings.today)
+    return landed.current_files(files, datasets)

@@ -1,7 +1,8 @@
 -- uses: priced, plain_pages
 WITH blocks AS (
     SELECT download_id, unnest(found) AS block, generate_subscripts(found, 1)::INT AS position
-    FROM (SELECT download_id, regexp_extract_all(page, '(?s) main-body">.*?</p></div>') AS found
+    FROM (SELECT download_id,
+                 regexp_extract_all(page, '(?s)[ "]main-body[ "].*?(</p></div>|$)') AS found
           FROM plain_pages WHERE kind = 'watch'))
 SELECT download_id, coalesce(position, 0) AS block_no, code,
        trim(regexp_extract_all(block, '[ "]mb-2">([^<]*)', 1)[1], E' \t\r\n') AS rival_name,

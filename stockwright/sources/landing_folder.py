@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +12,18 @@ from stockwright.folders import qualified_uri
 from stockwright.functions.dates import moment
 
 
-def read_landing_folder(spark: SparkSession, folder: str, zone: str) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, folder: str, zone: str, since: datetime | None = None
+) -> DataFrame:
     """Each file under ``<folder>/<dataset>``, landed when it was last changed by that zone's clock.
 
     Paths are percent-decoded, so a page can be saved under its address. Text is read as UTF-8.
+    Files that landed over a day before ``since`` are not opened.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    if since:
+        earliest = since.replace(tzinfo=UTC) - timedelta(days=1)
+        files = files.where(F.col("modificationTime") >= earliest)
     depth = unquote(urlsplit(qualified_uri(spark, folder)).path).rstrip("/").count("/")
     steps = F.split(F.regexp_replace("path", r"\A[^/]*(//[^/]*)?/", ""), "/", depth + 2)
     since_1970 = F.make_dt_interval(secs=F.unix_seconds("modificationTime").cast("decimal(18,6)"))

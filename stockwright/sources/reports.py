@@ -22,6 +22,7 @@ from stockwright.folders import (
 from stockwright.operators.relational import skew_join
 from stockwright.session import concurrently
 from stockwright.settings import Settings
+from stockwright.sources.table_sets import TableSet
 
 # RFC 4180 quoting, with outer spaces and microseconds kept, so that a report loses nothing.
 CSV_DIALECT = {
@@ -100,9 +101,9 @@ class Reports:
         self._write(name, rows, format="parquet")
         return self.spark.read.schema(rows.schema).parquet(self.folder(name))
 
-    def store_input(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store one of the day's input tables in ``<root>/tables/<day>``, for jobs to read."""
-        return self.dated(None).store(f"tables/{self.day}/{table}.parquet", rows)
+    def input_tables(self) -> TableSet:
+        """The day's input tables as they stand in ``<root>/tables/<day>``, for jobs to read."""
+        return TableSet.open(self.spark, f"{self.root}/tables/{self.day}")
 
     def _write(self, name: str, rows: DataFrame, **options: object) -> None:
         """Write an output, touching no earlier one before all of the new rows exist."""

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from stockwright.folders import exists
 from stockwright.session import concurrently
 from stockwright.sources.schemas import SCHEMAS
+from stockwright.sources.table_sets import TableSet
 
 
 class SchemaError(ValueError):
@@ -17,13 +20,28 @@ class SchemaError(ValueError):
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, a file or a folder of files.
+    """The table ``<folder>/<name>.parquet``, a file or a folder of files; or in a ``TableSet``.
 
     Columns may come in any order, and further ones are ignored. Spark would read a missing column
     as nulls, which the reports would take for zero stock or zero cost, so that stops the job. So
     does a type that cannot safely become the expected one, such as text in place of numbers.
     """
-    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    return _checked(TableSet.open(spark, folder), name)
+
+
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several tables of one version, in the order named. All are checked before any is returned."""
+    return concurrently(spark, partial(_checked, TableSet.open(spark, folder)), names)
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``read_table`` would find the table."""
+    is_in_set = bool(TableSet.open(spark, folder).paths(name))
+    return is_in_set or exists(spark, f"{folder}/{name}.parquet")
+
+
+def _checked(tables: TableSet, name: str) -> DataFrame:
+    table = tables.spark.read.parquet(*tables.paths(name) or [f"{tables.root}/{name}.parquet"])
     expected = StructType.fromDDL(SCHEMAS[name])
     if missing := set(_field_paths(expected)) - set(_field_paths(table.schema)):
         raise SchemaError(f"table {name} has no column {', '.join(sorted(missing))}")
@@ -33,11 +51,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(table, "download_id") if name == "downloads" else table
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Several tables, in the order named. All are checked before any is returned."""
-    return concurrently(spark, lambda name: read_table(spark, folder, name), names)
-
-
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

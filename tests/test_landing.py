@@ -17,9 +17,10 @@ from pyspark.sql.types import StructType
 from stockwright.operators import landed
 from stockwright.plans import daily, landing
 from stockwright.sources import exports, pages
+from stockwright.sources.reports import Reports
 from stockwright.sources.schemas import REQUIRED, SCHEMAS, UNIQUE
 from stockwright.sources.tables import read_table
-from tests.support import NOW, ago, by_key, report_lines, rows_of, sample, stopping
+from tests.support import NOW, ago, by_key, landing_of, report_lines, rows_of, sample, stopping
 
 TEXT_FORMS = {
     "double": r"-?\d+(\.\d+)?", "integer": r"-?\d+", "long": r"-?\d+", "string": "(?s).*"
@@ -30,12 +31,6 @@ JSON_TYPES = {
 }
 
 
-def landing_of(file_id, dataset, path, body, age=0):
-    return {
-        "file_id": file_id, "dataset": dataset, "path": path, "landed_at": ago(age), "body": body
-    }
-
-
 def exact_time(text, *formats):
     for each in formats:
         if re.fullmatch(re.sub("%.", r"\\d\\d", each.replace("%Y", "%Y%Y")), text):
@@ -178,7 +173,7 @@ def test_faults_are_quarantined_and_a_failed_rerun_leaves_the_tables(
     assert totals["kits", "product.components.item_name"][3:] == (1, 2)
     assert totals["po_lines", "created_at"] == (1, 0, 4, 1, 86400)
     assert totals["products", "soh"] == (0, 0, 0, 0, 0)
-    quarantine = spark.read.parquet(f"{settings.output_dir}/ingest_quarantine")
+    quarantine = Reports.of(spark, settings).input_tables().read(landed.QUARANTINE)
     assert rows_of(quarantine.where("file_id > 1"), "file_id", "record_no", "problem") == [
         (2, 0, "bad_json"), (5, 2, "bad_value"), (5, 3, "bad_value"), (5, 4, "missing_key"),
         (5, 5, "field_count"), (6, 0, "no_body"), (7, 0, "missing_header"),
@@ -260,8 +255,11 @@ def test_a_folder_of_raw_files_becomes_landed_files(spark, tmp_path, settings):
         (folder / name).write_bytes(b"caf\xc3\xa9\xff")
         os.utime(folder / name, (3600, 3600))
     landing.collect_landed_files(spark, str(folder), replace(settings, zone="Asia/Tokyo"))
-    files = read_table(spark, f"{settings.output_dir}/tables/{settings.today}", "landed_files")
+    files = read_table(spark, settings.output_dir, "landed_files")
     assert rows_of(files.drop("file_id")) == [
         ("lookups", "new/5% off+.csv", datetime(1970, 1, 1, 10), "café\ufffd"),
         ("rival_page", address, datetime(1970, 1, 1, 10), "café\ufffd"),
     ]
+    (folder / "lookups/later.csv").write_text("")
+    held = landing.collect_landed_files(spark, str(folder), replace(settings, zone="Asia/Tokyo"))
+    assert rows_of(held, "dataset", "file_count") == [("lookups", 1)] * 2 + [("rival_page", 1)]
