@@ -30,7 +30,12 @@ def header(file_text: ColumnOrName) -> Column:
 
 def ends_inside_quotes(line: ColumnOrName) -> Column:
     """Whether a line that starts a record leaves a quoted field open."""
-    return as_column(line).rlike(f'\\A\ufeff?+(?:{_FIELD},)*+"(?:[^"]++|"")*+\\z')
+    return as_column(line).rlike(f'\\A(?:{_FIELD}[,\\r])*+"(?:[^"]++|"")*+\\z')
+
+
+def is_one_record(text: Column) -> Column:
+    """Whether the text has no line break outside quotes."""
+    return text.rlike(rf"\A{_RECORD}\z")
 
 
 def fields(record: Column) -> Column:

@@ -149,3 +149,21 @@ def order_pages_load(
     open_orders = orders.undispatched(sales_orders).select(*needed)
     snapshot = Reports.of(spark, settings).store("open_orders", open_orders)
     return orders.order_totals(snapshot).drop("line_items")
+
+
+def large_export_load(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load the catalogue from one large CSV file, keeping each record's place in the file.
+
+    ``input_dir`` holds it as ``products-dd-mm-yyyy.csv``. Many tasks share the reading, although
+    descriptions hold line breaks. All columns are stored as the day's table ``products``.
+    """
+    path = exports.dated_path(input_dir, "products", settings.today)
+    headers = exports.headers("products", settings)
+    rows = exports.read_csv(spark, path, "products", headers, numbered=True).replace("", None)
+    stored = Reports.of(spark, settings).input_tables().publish({"products": rows})
+    return stored.read("products").select(
+        "record_no", "first_line", "code", "product_name", "brand", "supplier_code",
+        "retail_price", "soh", "description", "competitor_url",
+    )

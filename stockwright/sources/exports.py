@@ -14,6 +14,7 @@ from stockwright.folders import list_names
 from stockwright.functions import csv_text
 from stockwright.functions.dates import parse_timestamp
 from stockwright.settings import Settings
+from stockwright.sources.quoted_csv import QuotedCsv
 from stockwright.sources.reports import CSV_READING
 from stockwright.sources.schemas import SCHEMAS
 from stockwright.sources.tables import SchemaError
@@ -153,20 +154,24 @@ def read_csv(
     table: str,
     header_of: Mapping[str, str],
     constants: Mapping[str, object] | None = None,
+    numbered: bool = False,
 ) -> DataFrame:
     """A CSV export as rows of the named table, with each column found by its header.
 
     Columns without a header take their value from ``constants``, or are null. A missing header or
-    a value of the wrong type stops the job. A large file is read by many tasks, unless a first
-    pass finds a line break inside quotes. Such an export should be a folder of files.
+    a value of the wrong type stops the job. If ``numbered``, rows begin with their ``record_no`` in
+    their file and the ``first_line`` that they are on. A large file is read by many tasks: by
+    Spark's own reader, or as a ``QuotedCsv`` if it has line breaks inside quotes.
     """
     lines = spark.read.text(path)
-    has_quoted_breaks = not lines.where(csv_text.ends_inside_quotes("value")).isEmpty()
-    reader = spark.read.options(**{**CSV_READING, "multiLine": has_quoted_breaks})
-    raw = reader.csv(path)
-    if len(raw.inputFiles()) > 1:
-        # Spark goes by the first file's header alone, unless told to check the others against it.
-        raw = reader.csv(path, raw.schema, enforceSchema=False)
+    if numbered or not lines.where(csv_text.ends_inside_quotes("value")).isEmpty():
+        raw = _quoted_columns(QuotedCsv(spark, path), set(header_of.values()))
+    else:
+        reader = spark.read.options(**{**CSV_READING, "multiLine": False})
+        raw = reader.csv(path)
+        if len(raw.inputFiles()) > 1:
+            # Spark goes by the first file's header alone, unless told to check the others too.
+            raw = reader.csv(path, raw.schema, enforceSchema=False)
     if missing := [header for header in header_of.values() if header not in raw.columns]:
         raise SchemaError(f"{path} has no column {', '.join(missing)}")
     columns = {
@@ -175,7 +180,19 @@ def read_csv(
         else F.lit((constants or {}).get(field.name)).cast(field.dataType)
         for field in StructType.fromDDL(SCHEMAS[table])
     }
-    return raw.select(*(value.alias(name) for name, value in columns.items()))
+    places = ["_place.*"] if numbered else []
+    return raw.select(*places, *(value.alias(name) for name, value in columns.items()))
+
+
+def _quoted_columns(file: QuotedCsv, wanted: set[str]) -> DataFrame:
+    """The text under those headers, and each record's ``_place``. Only "" is empty, not null."""
+    header = file.header()
+    fields = {name: F.get("fields", header.index(name)) for name in wanted & set(header)}
+    texts = (
+        F.when(field == '""', "").otherwise(csv_text.value(field)).alias(name)
+        for name, field in fields.items()
+    )
+    return file.records().select(F.struct("record_no", "first_line").alias("_place"), *texts)
 
 
 def _typed(header: str, data_type: DataType) -> Column:
