@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from itertools import chain
+from collections.abc import Sequence
+from itertools import repeat
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.folders import materialize
-from stockwright.llm.batches import annotate, as_lists, as_strings, share
-from stockwright.llm.folding import FoldedTexts, fold
-from stockwright.operators.relational import skew_join, union_all, unused_name
+from stockwright.llm.batches import annotate, as_lists, as_strings, share, sliced
+from stockwright.llm.folding import fold
+from stockwright.llm.word_automaton import BYTES_PER_STATE, WordAutomaton
 
-_HITS = "spans array<struct<start: long, end: long>>, item_ids array<string>"
-_RESULT = f"n_words long, n_hit long, {_HITS}"
+_RESULT = """
+    n_words long, n_hit long, spans array<struct<start: long, end: long>>, item_ids array<string>"""
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Beside its states, a window notes where it ends and which item holds it.
+_BYTES_PER_WINDOW = 12
+_SLICE_SIZE = 1 << 20
 
 
 def find_contamination(
@@ -28,7 +29,7 @@ def find_contamination(
     item_key: str = "item_id",
     item_fields: Sequence[str] = ("question", "answer"),
     window: int = 10,
-    automaton_characters: int = 500_000,
+    max_automaton_bytes: int = 1 << 30,
 ) -> DataFrame:
     """The documents with the passages that they share with a benchmark.
 
@@ -44,88 +45,64 @@ def find_contamination(
     Null and empty texts and fields have no words. An item without an id hits words but is not
     listed. Every document is kept, repeated or not, and an empty benchmark hits nothing.
 
-    The automaton is broadcast, so no document is shuffled. It takes about 400 bytes for each
-    character of the benchmark, and one of more than ``automaton_characters`` is searched in parts
-    of about that size, with the same result. Each further part reads the texts again and stores
-    only its hits, which are joined back to the documents once.
+    One automaton is broadcast, so every text is read once and none is shuffled. With windows of
+    ten it takes at most 172 bytes for each word of the benchmark. That is worked out first, and a
+    benchmark that might need more than ``max_automaton_bytes`` is an error.
     """
     fields = F.explode(F.array(*item_fields)).alias("text")
-    items = benchmark.select(F.col(item_key).cast("string").alias("item_id"), fields)
+    items = benchmark.select(fields, F.col(item_key).cast("string").alias("item_id"))
     items = items.where("text IS NOT NULL").distinct()
-    characters = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
-    parts = characters // automaton_characters + 1
-
-    part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    indexes = (WindowIndex(items.where(part_of_item == n).collect(), window) for n in range(parts))
-    first_index = next(indexes)
-    if parts == 1:
-        searched = _search(docs, text, first_index)
-    else:
-        digest, hits = unused_name(docs, "digest"), unused_name(docs, "hits")
-        others = _hits_by_digest(docs.select(F.col(text).alias("text")), indexes).toDF(digest, hits)
-        joined = skew_join(docs.withColumn(digest, F.sha2(text, 256)), others, digest, "left")
-        searched = _search(joined, text, first_index, F.col(hits)).drop(digest, hits)
-    return searched.withColumn("contaminated", F.col("n_hit") > 0)
-
-
-def _search(
-    docs: DataFrame, text: str, index: WindowIndex, known: Column | None = None
-) -> DataFrame:
-    """The documents with what the index finds in them, added to any hits already ``known``."""
-    shared = share(docs.sparkSession, index)
-    known = F.lit(None).cast(f"struct<{_HITS}>") if known is None else known
-    inputs = [F.col(text), known["spans"], known["item_ids"]]
-    return annotate(docs, inputs, lambda *columns: shared.value.scan(*columns), _RESULT)
+    per_word = window * BYTES_PER_STATE + _BYTES_PER_WINDOW
+    size = F.regexp_count("text", F.lit(_WORD)).cast("long") * per_word + F.octet_length("text")
+    if (needed := items.agg(F.sum(size)).first()[0] or 0) > max_automaton_bytes:
+        raise ValueError(f"the benchmark needs up to {needed} bytes; raise max_automaton_bytes")
 
-
-def _hits_by_digest(texts: DataFrame, indexes: Iterable[WindowIndex]) -> DataFrame:
-    """The SHA-256 of each text that any index hits, with all its hits. One is in use at a time."""
-    digest, names = F.sha2("text", 256).alias("digest"), ("spans", "item_ids")
-    found = union_all(
-        materialize(hit.where("n_hit > 0").select(digest, *names).distinct())
-        for hit in (_search(texts, "text", index) for index in indexes)
-    )
-    together = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in names))
-    return materialize(found.groupBy("digest").agg(together.alias("hits")))
+    shared = share(docs.sparkSession, WindowIndex(items.toArrow(), window))
+    searched = annotate(docs, [F.col(text)], lambda it: shared.value.scan(it), _RESULT, _SLICE_SIZE)
+    return searched.withColumn("contaminated", F.col("n_hit") > 0)
 
 
 class WindowIndex:
-    """An automaton of the normalised windows of some items, and the items that hold each."""
-
-    def __init__(self, items: Iterable[tuple[str | None, str]], window: int) -> None:
-        holders = defaultdict(set)
-        for item_id, text in items:
-            words = str(fold([text], _word_character)).split(" ")[1:-1]
-            for start in range(max(len(words) - window, 0) + bool(words)):
-                holders[" ".join(words[start : start + window])].add(item_id)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, passage in enumerate(holders):
-            # With the spaces around it, a window matches whole words only.
-            self._automaton.add_word(f" {passage} ", number)
-        self._automaton.make_automaton()
-        self._word_counts = np.array([passage.count(" ") + 1 for passage in holders], np.int64)
-        self._holders = [tuple(item_ids - {None}) for item_ids in holders.values()]
-
-    def scan(self, texts: pa.Array, known_spans: pa.Array, known_items: pa.Array) -> tuple:
-        """Each text's word count, hit words, spans and items, added to those already known."""
+    """An automaton of the windows of items (``text``, ``item_id``), and the items holding each."""
+
+    def __init__(self, items: pa.Table, window: int) -> None:
+        # The line feed that ends each folded text is word 0, like any that no item has.
+        self._numbers, parts = {"\n": 0}, [np.zeros(1, np.int32)]
+        for (texts,) in sliced([items["text"].combine_chunks()], _SLICE_SIZE):
+            tokens = str(fold(as_strings(texts), _word_character)).split(" ")[1:]
+            numbers = (self._numbers.setdefault(it, len(self._numbers)) for it in tokens)
+            parts.append(np.fromiter(numbers, np.int32))
+        words = np.concatenate(parts)
+        breaks, starts = np.flatnonzero(words == 0), np.flatnonzero(words)
+        holders = np.searchsorted(breaks, starts) - 1
+        lengths = np.minimum(np.diff(breaks) - 1, window)[holders]
+        fits = starts + lengths <= breaks[holders + 1]
+        self._automaton = WordAutomaton(words, starts[fits], lengths[fits])
+
+        by_end = np.argsort(self._automaton.ends)
+        self._ends = self._automaton.ends[by_end]
+        self._holders = holders[fits][by_end].astype(np.int32)
+        self._item_ids = items["item_id"].to_numpy()
+
+    def scan(self, texts: pa.Array) -> tuple:
+        """Each text's word count, hit words, spans and items."""
         folded = fold(as_strings(texts), _word_character)
         starts, ends = folded.word_limits()
         first_words = np.searchsorted(starts, folded.bounds)
         word_rows = np.repeat(np.arange(len(folded)), np.diff(first_words))
 
-        match_ends, windows = self._matches(folded)
-        past_words = np.searchsorted(starts, match_ends)
-        opened = np.bincount(past_words - self._word_counts[windows], minlength=len(starts) + 1)
+        tokens = str(folded).split(" ")[1:]
+        words = np.fromiter(map(self._numbers.get, tokens, repeat(0)), np.int32, len(tokens))
+        last_tokens, lengths, windows = self._automaton.matches(words)
+        rows = np.searchsorted(first_words[1:] + np.arange(len(folded)), last_tokens)
+        past_words = last_tokens - rows + 1
+        opened = np.bincount(past_words - lengths, minlength=len(starts) + 1)
         is_hit = np.cumsum(opened - np.bincount(past_words, minlength=len(opened)))[:-1] > 0
-        for row in np.flatnonzero(known_spans.value_lengths().fill_null(0).to_numpy()):
-            own = slice(first_words[row], first_words[row + 1])
-            offsets = folded.original_offsets(starts[own])
-            for span in known_spans[row].as_py():
-                is_hit[own][slice(*np.searchsorted(offsets, [span["start"], span["end"]]))] = True
 
-        items = [set(item_ids or ()) for item_ids in known_items.to_pylist()]
-        for row, number in set(zip(word_rows[past_words - 1].tolist(), windows.tolist())):
-            items[row].update(self._holders[number])
+        items = [set() for _ in range(len(folded))]
+        held = (np.searchsorted(self._ends, windows, side).tolist() for side in ("left", "right"))
+        for row, first, stop in set(zip(rows.tolist(), *held)):
+            items[row].update(self._item_ids[self._holders[first:stop]])
 
         hits = np.flatnonzero(is_hit)
         # Within a run of hit words of one text, each of these numbers is one above the last.
@@ -138,14 +115,9 @@ class WindowIndex:
             np.diff(first_words),
             np.bincount(word_rows[hits], minlength=len(folded)),
             as_lists(spans, np.bincount(word_rows[firsts], minlength=len(folded))),
-            [sorted(item_ids) for item_ids in items],
+            [sorted(item_ids - {None}) for item_ids in items],
         )
 
-    def _matches(self, folded: FoldedTexts) -> np.ndarray:
-        """The position of the space after each occurrence, and the number of its window."""
-        found = self._automaton.iter(str(folded)) if self._holders else ()
-        return np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
-
 
 def _word_character(character: str) -> str:
     if not character.isascii():

@@ -1,17 +1,21 @@
 """Benchmark passages, against a search for every window at every word."""
 
 import hashlib
+import pickle
 import re
 from random import Random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stockwright.folders import materialize
-from stockwright.llm import decontamination, jobs
-from stockwright.llm.decontamination import find_contamination
+from stockwright.llm import jobs
+from stockwright.llm.decontamination import WindowIndex, find_contamination
+from stockwright.llm.word_automaton import WordAutomaton
 from tests.llm.support import documents, in_order, prose, sample_table, table
-from tests.support import rows_of, sample
+from tests.support import plan_of, rows_of, sample
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -38,8 +42,7 @@ def search_everywhere(texts, items):
         yield len(words), len(hit), sorted(map(str, found))
 
 
-@pytest.mark.parametrize("automaton_characters", [500_000, 500])
-def test_hits_are_those_of_a_plain_search(spark, automaton_characters):
+def test_hits_are_those_of_a_plain_search(spark):
     random = Random(1)
     first, second, third = (prose(random, 30) for _ in range(3))
     items = [
@@ -53,29 +56,45 @@ def test_hits_are_those_of_a_plain_search(spark, automaton_characters):
         f"{prose(random, 80_000)} {third} {second} gap {first}",
     ]
     tables = documents(spark, texts), table(spark, items, ITEMS)
-    rows = in_order(find_contamination(*tables, automaton_characters=automaton_characters))
+    rows = in_order(find_contamination(*tables))
     expected = list(search_everywhere(texts, items))
     assert [(row.n_words, row.n_hit, row.item_ids) for row in rows] == expected
     assert all(row.contaminated == (row.n_hit > 0) for row in rows)
     assert [texts[-1][start:end] for start, end in rows[-1].spans] == [f"{third} {second}", first]
 
 
-def test_a_benchmark_in_parts_stores_hits_once_and_no_documents(spark, monkeypatch):
-    stored = []
+@given(
+    st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=5), max_size=8),
+    st.integers(0, 400),
+)
+@settings(deadline=None)
+def test_the_automaton_finds_nested_and_overlapping_runs(runs, size):
+    words, lengths = np.array(sum(runs, []), int), np.array(list(map(len, runs)), int)
+    text = np.random.default_rng(size).integers(0, words.max(initial=0) + 1, size)
+    places, found, _ = WordAutomaton(words, np.cumsum(lengths) - lengths, lengths).matches(text)
+    assert sorted(zip(places - found + 1, found)) == [
+        (start, length)
+        for start in range(size)
+        for length in range(1, min(5, size - start) + 1)
+        if text[start : start + length].tolist() in runs
+    ]
+
 
-    def store(rows):
-        stored.append(materialize(rows))
-        return stored[-1]
+def test_five_million_characters_of_benchmark_take_one_automaton_and_one_scan(spark):
+    random = Random(2)
+    items = [(number, prose(random, 60), None) for number in range(12_000)]
+    texts = [f"{prose(random, 30)} {items[n * 397][1][n:][:200]} kalo" for n in range(30)]
+    assert sum(len(question) for _, question, _ in items) > 5_000_000
+    docs, benchmark = documents(spark, texts), table(spark, items, ITEMS)
 
-    monkeypatch.setattr(decontamination, "materialize", store)
-    questions = [prose(Random(n), 12) for n in range(12)]
-    docs = documents(spark, [" ".join(questions)] * 100 + ["clean", None] * 100)
-    docs = docs.withColumns(dict.fromkeys(["digest", "hits"], F.lit("own")))
-    items = table(spark, [(n, text, None) for n, text in enumerate(questions)], ITEMS)
-    found = find_contamination(docs, items, automaton_characters=400)
-    expected = [(0, "own", "own")] * 200 + [(144, "own", "own")] * 100
-    assert rows_of(found, "n_hit", "digest", "hits") == expected
-    assert stored and all(rows.count() <= 1 and "text" not in rows.columns for rows in stored)
+    found = find_contamination(docs, benchmark)
+    expected = list(search_everywhere(texts, items))
+    assert [(row.n_words, row.n_hit, row.item_ids) for row in in_order(found)] == expected
+    assert plan_of(found).count("EvalPython") == 1 and "Exchange" not in plan_of(found)
+    index = WindowIndex(benchmark.selectExpr("question AS text", "item_id").toArrow(), 10)
+    assert len(pickle.dumps(index)) < 100_000_000
+    with pytest.raises(ValueError, match="max_automaton_bytes"):
+        find_contamination(docs, benchmark, max_automaton_bytes=100_000_000)
 
 
 def test_spans_point_into_the_original_text(spark):
