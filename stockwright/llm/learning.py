@@ -51,6 +51,24 @@ class SparseRows:
             product[filled, index] = np.add.reduceat(terms, self.bounds[filled])
         return product
 
+    def take(self, rows: np.ndarray) -> SparseRows:
+        """The chosen rows."""
+        sizes = np.diff(self.bounds)[rows]
+        bounds = np.append(0, np.cumsum(sizes))
+        entries = np.arange(bounds[-1]) + np.repeat(self.bounds[rows] - bounds[:-1], sizes)
+        return SparseRows(bounds, self.columns[entries], self.values[entries])
+
+    def compacted(self) -> tuple[np.ndarray, SparseRows]:
+        """The columns that have an entry, and the matrix of only those."""
+        is_used = np.bincount(self.columns) > 0
+        renumbered = (np.cumsum(is_used) - 1)[self.columns]
+        return np.flatnonzero(is_used), SparseRows(self.bounds, renumbered, self.values)
+
+    def transposed_times(self, matrix: np.ndarray) -> np.ndarray:
+        """The transpose, up to its last row with an entry, times a matrix."""
+        terms = matrix[self.rows()] * self.values[:, None]
+        return np.column_stack([np.bincount(self.columns, column) for column in terms.T])
+
     def dense(self, rows: np.ndarray, width: int) -> np.ndarray:
         """The chosen rows with their zeros written out."""
         block = np.zeros((len(rows), width), np.float32)
@@ -83,12 +101,13 @@ class Adam:
         """The numbers of the examples to use for each step."""
         return (random.choice(examples, min(size, examples), False) for _ in range(self._steps))
 
-    def descend(self, *gradients: np.ndarray) -> None:
-        """Move each parameter, in place, against its gradient."""
+    def descend(self, *gradients: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
+        """Move each parameter, in place, against its gradient; of the first only these rows."""
         rate = self._rate * (1 - self._step / self._steps)
         self._step += 1
         rate *= (1 - 0.999**self._step) ** 0.5 / (1 - 0.9**self._step)
         for (parameter, mean, square), gradient in zip(self._state, gradients, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient * gradient - square)
-            parameter -= rate * mean / (np.sqrt(square) + 1e-10)
+            mean[rows] = moved = mean[rows] + 0.1 * (gradient - mean[rows])
+            square[rows] = spread = square[rows] + 0.001 * (gradient * gradient - square[rows])
+            parameter[rows] -= rate * moved / (np.sqrt(spread) + 1e-10)
+            rows = slice(None)

@@ -55,16 +55,15 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
     max_examples: int = 20_000,
-    vocabulary_size: int = 2048,
     dimensions: int = 16,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train embeddings and softmax together on at most ``max_examples`` labelled documents.
 
-    Spark draws the examples, finds the ``vocabulary_size`` subwords most tied to the label, and
-    reduces each whole text to its shares of those. The two bounds limit what is collected for
-    training. Labels other than 0 and 1 and keys without a document are ignored, a repeated key
-    counts once, and a null text is empty. Without examples every text scores 0.
+    Spark draws the examples, finds all subwords that are tied to the label, and reduces each whole
+    text to its shares of those, which are collected. A step moves only the vectors in its batch.
+    Labels other than 0 and 1 and keys without a document are ignored, and a null text is empty. A
+    repeated key counts once, as clean if it has both labels. Without examples every text scores 0.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).try_cast("int").alias("label"))
     drawn = bounded_sample(known.where("label IN (0, 1)"), max_examples, "key", "label")
@@ -72,7 +71,7 @@ def fit_toxicity(
     joined = first_per_key(texts.join(F.broadcast(drawn), "key"), ["key"], ["label", "text"])
     examples = materialize(joined.select("text", "label", "key"))
 
-    vector_numbers = _choose_vocabulary(examples, vocabulary_size)
+    vector_numbers = _choose_vocabulary(examples)
     shares, targets = _collect_shares(examples, vector_numbers)
     random = np.random.default_rng(seed)
     embeddings = np.zeros((int(vector_numbers.max()) + 1, dimensions))
@@ -82,13 +81,16 @@ def fit_toxicity(
 
     optimiser = Adam([embeddings, weights, bias], _RATE, _STEPS)
     for batch in optimiser.batches(len(targets), _BATCH_SIZE, random):
-        bags = shares.dense(batch, len(embeddings))
-        means = bags @ embeddings
-        errors = softmax_gradient(means @ weights + bias, targets[batch])
+        used, bags = shares.take(batch).compacted()
+        vectors = embeddings[used]
+        # Averaging is linear, so it can wait until the vectors have been reduced to two scores.
+        errors = softmax_gradient(bags @ (vectors @ weights) + bias, targets[batch])
+        per_subword = bags.transposed_times(errors)
         optimiser.descend(
-            (bags.T @ errors) @ weights.T + _WEIGHT_DECAY * embeddings,
-            means.T @ errors + _WEIGHT_DECAY * weights,
+            per_subword @ weights.T + _WEIGHT_DECAY * vectors,
+            vectors.T @ per_subword + _WEIGHT_DECAY * weights,
             errors.sum(axis=0),
+            rows=used,
         )
     return ToxicityModel(vector_numbers, embeddings, weights, bias)
 
@@ -98,6 +100,7 @@ def score_toxicity(
 ) -> DataFrame:
     """The documents with the ``score`` of the whole text, and ``predicted``: 1 from the threshold.
 
+    The score goes by the average subword, so the same insult counts for less in a longer text.
     A text that is null or has no words gets the score of the model's bias alone. Every row is kept,
     repeated or not, with its other columns; those with the two new names are replaced.
     """
@@ -129,8 +132,8 @@ def _subword_shares(texts: Sequence[str], vector_numbers: np.ndarray) -> SparseR
     return SparseRows(counts.bounds, counts.columns, counts.values / totals.clip(1)[counts.rows()])
 
 
-def _choose_vocabulary(examples: DataFrame, size: int) -> np.ndarray:
-    """Number the hash buckets whose presence depends most on the label, from 1.
+def _choose_vocabulary(examples: DataFrame) -> np.ndarray:
+    """Number the hash buckets whose presence depends on the label, from 1.
 
     A few insults are a small part of a long text. With a vector for every subword, chance
     differences among the harmless ones would drown them in the average.
@@ -144,9 +147,9 @@ def _choose_vocabulary(examples: DataFrame, size: int) -> np.ndarray:
     rates = [count / classes.get(label, 1) for label, count in enumerate(present)]
     leaning = totals.where(F.greatest(*rates) >= MIN_RATIO * F.least(*rates))
     tested = leaning.withColumn("evidence", _g_statistic(present, classes))
-    telling = tested.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "bucket")
-    buckets = [row.bucket for row in telling.take(size)]
-    vector_numbers = np.zeros(1 << HASH_BITS, np.min_scalar_type(size))
+    telling = tested.where(F.col("evidence") >= MIN_EVIDENCE).select("bucket")
+    buckets = np.sort(telling.toArrow()["bucket"].to_numpy())
+    vector_numbers = np.zeros(1 << HASH_BITS, np.min_scalar_type(len(buckets)))
     vector_numbers[buckets] = np.arange(1, len(buckets) + 1)
     return vector_numbers
 
