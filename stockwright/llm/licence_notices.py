@@ -22,6 +22,26 @@ STATEMENTS = (
     "The content is available under {}.",
 )
 
+# The words that turn a licence's name into a grant of it.
+GRANTS = (
+    "licensed under", "licenced under", "released under", "distributed under", "available under",
+    "published under", "provided under", "shared under", "used under", "terms of", "subject to",
+    "governed by", "license identifier",
+)
+
+# The words that deny a grant when they stand before it.
+DENIALS = ("not", "never", "no longer")
+
+# Ways to name a licence without granting it.
+MENTIONS = (
+    "{}",
+    "These terms are compatible with {}.",
+    "It complements {}, which is designed for free software.",
+    "Choose a free software license, such as {}.",
+    "The talk compared {} with other licenses.",
+    "What is the difference between this and {}?",
+)
+
 # Sentences that use a notice's words without being one.
 EVERYDAY_SENTENCES = (
     "You need a valid driving license and proof of insurance to rent a car.",
@@ -31,6 +51,7 @@ EVERYDAY_SENTENCES = (
     "They studied at MIT and later worked on the Apache web server, version 2.",
     "This work is part of a creative writing course on human rights.",
     "The new version of the software is available free of charge.",
+    "This paragraph is not a notice, and the file does not say who may use it.",
     "Copyright law protects a work for many years after the death of its author.",
 )
 
@@ -42,13 +63,15 @@ def _creative_commons(code: str, terms: str) -> Family:
     return Family(tuple(names), tuple(f"CC-{code}-{version}" for version in versions))
 
 
-def _gnu(code: str, name: str, versions: tuple[str, ...]) -> Family:
+def _gnu(code: str, name: str, versions: dict[str, str], *own: str) -> Family:
     names = [f"the {name}", f"the {code}", *(f"the {name}, version {it}" for it in versions)]
     passages = (
         "This program is free software: you can redistribute it and/or modify it under the terms"
         f" of the {name} as published by the Free Software Foundation, either version 3 of the"
         " License, or (at your option) any later version.",
         f"You should have received a copy of the {name} along with this program.",
+        *(f"{name} Version {version}, {date}" for version, date in versions.items()),
+        *own,
     )
     return Family(tuple(names), tuple(f"{code}-{float(it)}" for it in versions), passages)
 
@@ -100,11 +123,32 @@ FAMILIES = {
     "MPL": Family(
         ("the Mozilla Public License", "the Mozilla Public License 2.0"),
         ("MPL-2.0",),
-        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+        (
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+            "The contents of this file are subject to the Mozilla Public License Version 1.1 (the"
+            ' "License"); you may not use this file except in compliance with the License.',
+        ),
+    ),
+    "GPL": _gnu(
+        "GPL",
+        "GNU General Public License",
+        {"2": "June 1991", "3": "29 June 2007"},
+        "The GNU General Public License is a free, copyleft license for software and other kinds of"
+        " works.",
+    ),
+    "LGPL": _gnu(
+        "LGPL",
+        "GNU Lesser General Public License",
+        {"2.1": "February 1999", "3": "29 June 2007"},
+        # Its first version had another name.
+        "GNU Library General Public License Version 2, June 1991",
+        "This library is free software; you can redistribute it and/or modify it under the terms of"
+        " the GNU Library General Public License as published by the Free Software Foundation;"
+        " either version 2 of the License, or (at your option) any later version.",
+        "You should have received a copy of the GNU Library General Public License along with this"
+        " library.",
     ),
-    "GPL": _gnu("GPL", "GNU General Public License", ("2", "3")),
-    "LGPL": _gnu("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
-    "AGPL": _gnu("AGPL", "GNU Affero General Public License", ("3",)),
+    "AGPL": _gnu("AGPL", "GNU Affero General Public License", {"3": "19 November 2007"}),
     "CC-BY": _creative_commons("BY", "Attribution"),
     "CC-BY-SA": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC-BY-ND": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
@@ -117,6 +161,8 @@ FAMILIES = {
         (
             "This is free and unencumbered software released into the public domain.",
             "This work has been dedicated to the public domain.",
+            "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives,"
+            " abandons, and surrenders all of Affirmer's Copyright and Related Rights.",
         ),
     ),
     "proprietary": Family(

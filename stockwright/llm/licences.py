@@ -6,8 +6,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, product, repeat
+from itertools import chain, pairwise, product, repeat
 from random import Random
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +18,31 @@ from pyspark.sql import functions as F
 from stockwright.llm.batches import annotate, as_strings, share
 from stockwright.llm.folding import fold, letters_and_digits
 from stockwright.llm.learning import Adam, SparseRows, bounded_sample, softmax, softmax_gradient
-from stockwright.llm.licence_notices import EVERYDAY_SENTENCES, STATEMENTS, standard_templates
+from stockwright.llm.licence_notices import (
+    DENIALS,
+    EVERYDAY_SENTENCES,
+    GRANTS,
+    MENTIONS,
+    STATEMENTS,
+    standard_templates,
+)
 
 UNKNOWN = "unknown"
+# A paragraph goes on over a line break if both lines hold a word, and the first is short enough to
+# have been wrapped and does not end a sentence. Comment markers thus neither join nor part lines.
+PARAGRAPH = (
+    r"(?=\S)(?:(?=[^\w\r\n]*+\w)[^\r\n]{1,120}+(?<![.!?])\r?\n(?=[^\w\r\n]*+\w))*+[^\r\n]*"
+)
 
 _NGRAM_SIZES = (1, 2, 3)
 _STEPS, _BATCH_SIZE, _RATE, _WEIGHT_DECAY = 400, 256, 0.1, 1e-4
-# Longer paragraphs are scanned like any other, but are not drawn as examples.
-_MAX_EXAMPLE_CHARACTERS = 2000
 # Part of a template counts as fully matched from so many word pairs that only its family uses.
 _CONVINCING_WEIGHT = 6.0
+_GRANTS = {tuple(words.split()) for words in GRANTS}
+_DENIED_STATEMENTS = [
+    re.sub("|".join(GRANTS), rf"{denial} \g<0>", statement, count=1, flags=re.IGNORECASE)
+    for statement, denial in product(STATEMENTS, DENIALS)
+]
 _RESULT = """
     n_paragraphs long, licence string, licences array<string>,
     notices array<struct<
@@ -70,6 +86,15 @@ class WordNgrams:
             yield rows, keys
 
 
+class Comparison(NamedTuple):
+    """How a paragraph agrees with the closest wording of a family."""
+
+    # From 0 to 1: how much the paragraph holds of the wording, or the wording of it.
+    similarity: float = 0.0
+    # The word pairs in common, each counted less the more families use it.
+    evidence: float = 0.0
+
+
 class Templates:
     """The known wordings of each family, as sets of word pairs."""
 
@@ -78,15 +103,30 @@ class Templates:
         users = Counter(pair for sets in self._pairs.values() for pair in set().union(*sets))
         # A pair such as "licensed under" says little about the family.
         self._weights = {pair: 1 / families for pair, families in users.items()}
+        usual = (pair for pair, families in users.items() if 2 * families > len(wordings))
+        self._usual_words = set(chain(*usual))
 
-    def similarity(self, paragraph: str, *families: str) -> float:
-        """From 0 to 1: the most that the paragraph holds of a wording, or a wording of it."""
-        pairs, best = _word_pairs(paragraph), 0.0
+    def compare(self, paragraph: str, *families: str) -> Comparison:
+        """The paragraph against the wordings of these families."""
+        pairs, best = _word_pairs(paragraph), Comparison()
         own_weight = max(self._weigh(pairs), _CONVINCING_WEIGHT)
         for wording in (it for family in families for it in self._pairs[family]):
-            if common := wording & pairs:
-                best = max(best, self._weigh(common) / min(self._weigh(wording), own_weight))
-        return round(best, 6)
+            common = self._weigh(wording & pairs)
+            # A name weighs most in a short statement, but alone it is a mere mention.
+            lacks_grant = pairs.isdisjoint(_GRANTS) and not wording.isdisjoint(_GRANTS)
+            if common > _CONVINCING_WEIGHT * lacks_grant:
+                similarity = common / min(self._weigh(wording), own_weight)
+                best = max(best, Comparison(round(similarity, 6), round(common, 6)))
+        return best
+
+    def without(self, paragraph: str, family: str) -> str:
+        """The paragraph's words, less those that it shares with the family and few others have."""
+        own, words = set().union(*self._pairs[family]), ["", *_words(paragraph), ""]
+        return " ".join(
+            word
+            for before, word, after in zip(words, words[1:], words[2:])
+            if word in self._usual_words or not {(before, word), (word, after)} & own
+        )
 
     def _weigh(self, pairs: set[tuple[str, str]]) -> float:
         return sum(map(self._weights.get, pairs, repeat(1.0)))
@@ -118,19 +158,25 @@ def fit_licences(
     """Learn the families from damaged copies of their wordings, and ``unknown`` from the corpus.
 
     A line from each of at most ``max_background`` documents shows what ordinary text looks like,
-    unless it resembles a template. Statements of invented licences are ``unknown`` too. A fifth of
-    the examples is held out to set the temperature and the odds of ``unknown``. Null and empty
-    texts add nothing, and the model can be fitted on an empty table.
+    unless it resembles a template. Statements of invented licences are ``unknown`` too, and so are
+    denials and passing mentions of real ones. A fifth of the examples is held out to set the
+    temperature and the odds of ``unknown``. Null and empty texts add nothing, a line of any length
+    may be drawn, and the model can be fitted on an empty table.
     """
-    wordings, random = wordings or standard_templates(), Random(seed)
-    templates = Templates(wordings)
     lines = _sample_lines(docs.select(F.col(text).alias("text")), max_background)
-    ordinary = [line for line in lines if templates.similarity(line, *wordings) < 0.5]
+    return _train(wordings or standard_templates(), lines, examples_per_family, seed)
+
+
+def _train(
+    wordings: Mapping[str, Sequence[str]], lines: list[str], examples_per_family: int, seed: int
+) -> LicenceModel:
+    templates, random = Templates(wordings), Random(seed)
+    ordinary = [line for line in lines if templates.compare(line, *wordings).similarity < 0.5]
     examples = list(_examples(wordings, ordinary, examples_per_family, random))
     random.shuffle(examples)
     paragraphs, labels = zip(*examples)
 
-    features = WordNgrams([wording for family in wordings.values() for wording in family])
+    features = WordNgrams([*chain(*wordings.values()), *_DENIED_STATEMENTS])
     held_out = len(examples) // 5
     training = features.present_in(paragraphs[held_out:]), np.array(labels[held_out:])
     weights, bias = _regress(*training, (len(features), len(wordings) + 1), seed)
@@ -144,7 +190,7 @@ def scan_licences(
     docs: DataFrame,
     model: LicenceModel,
     text: str = "text",
-    paragraph: str = r"\S[^\r\n]*",
+    paragraph: str = PARAGRAPH,
     min_probability: float = 0.5,
     min_similarity: float = 0.6,
 ) -> DataFrame:
@@ -152,9 +198,10 @@ def scan_licences(
 
     - ``notices``: the paragraphs given a family with at least ``min_probability``, by code point
       from 0 with the end excluded. One is ``confirmed`` if its ``similarity`` to a template of
-      that family is at least ``min_similarity``.
+      that family is at least ``min_similarity``. The paragraph is then classified again without
+      that family's own words, so it may give several notices.
     - ``licences``: the sorted families of the confirmed notices
-    - ``licence``: that of the likeliest one, the first on a tie, or else ``unknown``
+    - ``licence``: the family with the most confirmed wording, the first on a tie, or ``unknown``
     - ``n_paragraphs``
 
     A null or blank text has no paragraphs. Every row is kept, repeated or not, with its other
@@ -176,16 +223,16 @@ def _scan(
     min_similarity: float,
 ) -> list:
     found = [(row, match) for row, text in enumerate(texts) for match in paragraph.finditer(text)]
-    probabilities = model.probabilities([match[0] for _, match in found])
-    classes, certainties = probabilities.argmax(axis=1), probabilities.max(axis=1)
     notices, confirmed = [[] for _ in texts], [Counter() for _ in texts]
-    for index in np.flatnonzero((classes > 0) & (certainties >= min_probability)):
-        (row, match), family = found[index], model.families[classes[index]]
-        similarity = model.templates.similarity(match[0], family)
-        is_confirmed = similarity >= min_similarity
-        notices[row].append((*match.span(), family, certainties[index], similarity, is_confirmed))
-        if is_confirmed:
-            confirmed[row][family] = max(confirmed[row][family], certainties[index])
+    for index in np.flatnonzero(model.probabilities([it[0] for _, it in found]).argmax(axis=1)):
+        row, match = found[index]
+        for family, probability, comparison in _families(model, match[0], min_probability):
+            is_confirmed = comparison.similarity >= min_similarity
+            notice = family, probability, comparison.similarity, is_confirmed
+            notices[row].append((*match.span(), *notice))
+            if not is_confirmed:
+                break
+            confirmed[row][family] += comparison.evidence
     return [
         np.bincount(np.array([row for row, _ in found], int), minlength=len(texts)),
         [max(families, key=families.get, default=UNKNOWN) for families in confirmed],
@@ -194,10 +241,23 @@ def _scan(
     ]
 
 
+def _families(
+    model: LicenceModel, paragraph: str, min_probability: float
+) -> Iterator[tuple[str, float, Comparison]]:
+    """The likeliest family of a paragraph, then that of what is left of it, and so on."""
+    named = {UNKNOWN}
+    while True:
+        (probabilities,) = model.probabilities([paragraph])
+        family = model.families[probabilities.argmax()]
+        if family in named or probabilities.max() < min_probability:
+            return
+        yield family, probabilities.max(), model.templates.compare(paragraph, family)
+        named.add(family)
+        paragraph = model.templates.without(paragraph, family)
+
+
 def _sample_lines(texts: DataFrame, size: int) -> list[str]:
-    lines = F.filter(
-        F.split("text", "\n"), lambda line: F.length(line).between(1, _MAX_EXAMPLE_CHARACTERS)
-    )
+    lines = F.array_remove(F.split("text", "\n"), "")
     ranked = F.transform(lines, lambda line: F.struct(F.xxhash64(line), line.alias("line")))
     drawn = bounded_sample(texts, size, F.array_min(ranked)["line"].alias("line"))
     return sorted(row.line for row in drawn.collect() if row.line)
@@ -220,11 +280,28 @@ def _examples(
         return " ".join([before, *words, after])
 
     yield from zip(ordinary, repeat(0))
-    invented = ("the Other License", "the Other Public License, version 2", "other terms")
+    invented = (
+        "the Other License", "the Other Public License, version 2", "the GNU Other License",
+        "other terms",
+    )
     for _ in range(2 * count):
         yield damaged(random.choice(STATEMENTS).format(random.choice(invented))), 0
+    opening, _, closing = STATEMENTS[0].partition("{}")
+    stated = (it for it in chain(*wordings.values()) if it.startswith(opening) and "(" not in it)
+    names = [statement.removeprefix(opening).removesuffix(closing) for statement in stated]
+    for sentences, _ in product((MENTIONS, _DENIED_STATEMENTS), range(4 * count)):
+        yield random.choice(sentences).format(random.choice([*names, *invented])), 0
+    any_name = re.compile("|".join(map(re.escape, sorted(names, key=len, reverse=True))) or "(?!)")
+    passages = [it for it in chain(*wordings.values()) if len(it) > 100 and any_name.search(it)]
+    for passage in random.choices(passages, k=count) if passages else ():
+        yield damaged(any_name.sub(random.choice(invented), passage)), 0
     for label, texts in enumerate(wordings.values(), 1):
-        yield from ((damaged(random.choice(texts)), label) for _ in range(count))
+        others = [_word_pairs(it) for rival in wordings.values() if rival != texts for it in rival]
+        for wording in random.choices(texts, k=count):
+            example = damaged(wording)
+            # A part that another family has too would teach the wrong thing.
+            is_shared = any(map((_word_pairs(example) & _word_pairs(wording)).issubset, others))
+            yield wording if is_shared else example, label
 
 
 def _regress(

@@ -1,7 +1,10 @@
 """Language, toxicity and licences. All texts, insults and copyright holders here are made up."""
 
+import math
 import re
+import textwrap
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from stockwright.llm import folding, jobs
 from stockwright.llm.language import fit_languages, identify_languages
 from stockwright.llm.learning import bounded_sample
-from stockwright.llm.licence_notices import standard_templates
+from stockwright.llm.licence_notices import FAMILIES, standard_templates
 from stockwright.llm.licences import fit_licences, scan_licences
 from stockwright.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import documents, in_order, prose, sample_table, table
@@ -69,6 +72,22 @@ def test_a_script_that_no_language_uses_scores_by_its_share_of_the_text(spark, l
     assert host.lang_pred == "aa" and 0.95 < host.score < 1
 
 
+def test_a_languages_score_is_its_posterior_by_plain_counts(spark):
+    def ngrams(text):
+        sizes, padded = (1, 2, 3), f" {text} "
+        return [padded[at : at + n] for n in sizes for at in range(len(padded) - n + 1)]
+
+    texts = {"x": "abab aab", "y": "bba abb b"}
+    counts = [Counter(ngrams(text)) for text in texts.values()]
+    odds = [
+        math.prod((own[it] + 0.5) / (own.total() + 2**15) for it in ngrams("ab")) ** (1 / 3)
+        for own in counts
+    ]
+    model = fit_languages(table(spark, texts.items(), "lang string, text string"))
+    row = identify_languages(documents(spark, ["ab"]), model).first()
+    assert (row.lang_pred, row.score) == ("x", pytest.approx(odds[0] / sum(odds), abs=1e-4))
+
+
 def test_tied_languages_and_untrained_models(spark):
     twins = table(spark, [("kalo", "y"), ("kalo", "x")], "text string, lang string")
     docs = documents(spark, ["kalo"])
@@ -106,6 +125,50 @@ def test_unseen_misspellings_are_toxic_and_clean_texts_are_not(spark, toxicity):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_a_score_is_the_softmax_of_the_mean_of_all_subword_vectors(spark, toxicity):
+    def plain_score(text):
+        vectors = []
+        for word in re.findall(r"[^\W_]+", text.lower()):
+            for start in range(len(word) + 2):
+                state = 0
+                for size, character in enumerate(f" {word} "[start : start + 6], 1):
+                    state = (state ^ state >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+                    vectors += [toxicity.vector_numbers[state >> 10]] * (size >= 3)
+        mean = toxicity.embeddings[vectors].mean(axis=0)
+        clean, toxic = mean @ toxicity.output_weights + toxicity.output_bias
+        return 1 / (1 + math.exp(clean - toxic))
+
+    texts = [f"{prose(Random(n), n)} Blok-head, é" for n in (5, 40, 300)]
+    rows = in_order(score_toxicity(documents(spark, texts), toxicity))
+    assert [row.score for row in rows] == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_every_one_of_many_insults_is_learned(spark):
+    random = Random(7)
+    insults = ["".join(random.choices("bcdfghjpqwxyz", k=9)) for _ in range(200)]
+    texts = [f"{prose(random, 30)} {insults[n // 2 % 200] * (n % 2)}" for n in range(8000)]
+    labels = table(spark, [(n, n % 2) for n in range(8000)], "doc_id long, toxic int")
+    model = fit_toxicity(documents(spark, texts), labels)
+    assert (model.predict([f"{prose(random, 30)} {insult}" for insult in insults]) >= 0.3).all()
+    assert (model.predict([prose(random, 30) for _ in insults]) < 0.3).all()
+
+
+def test_a_key_with_both_labels_counts_as_clean(spark):
+    docs = documents(spark, ["blockhead"])
+    model = fit_toxicity(docs, table(spark, [(0, 1), (0, 0)], "doc_id long, toxic int"))
+    assert model.predict(["blockhead"]).tolist() == [0]
+
+
+@pytest.mark.parametrize("job", [jobs.toxicity_scores, jobs.language_predictions])
+def test_held_out_answers_change_no_score(spark, tmp_path, job):
+    held_out = "crc32(string(doc_id)) % 4 = 2"
+    for name, column, wrong in [("documents", "lang", "'zz'"), ("labels", "toxic", "1 - toxic")]:
+        changed = F.expr(f"IF({held_out}, {wrong}, {column})")
+        rows = sample_table(spark, "sf0.001", name).withColumn(column, changed)
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert rows_of(job(spark, str(tmp_path))) == rows_of(job(spark, sample("sf0.001")))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ["blockhead", None])
     model = fit_toxicity(docs, table(spark, [], "doc_id long, toxic int"))
@@ -149,6 +212,63 @@ def test_notices_in_other_words_are_found_and_look_alikes_are_not(spark, licence
     assert {row.text: row.licence for row in rows} == cases
 
 
+def test_wrapped_and_commented_notices_give_their_family_and_no_other(spark, licences):
+    cases = [
+        (textwrap.fill(text, width, initial_indent=marker, subsequent_indent=marker), name)
+        for name, texts in standard_templates().items()
+        for text in texts
+        for width, marker in ((60, "# "), (72, " * "), (80, ""))
+    ]
+    scanned = scan_licences(table(spark, cases, "text string, family string"), licences)
+    assert rows_of(scanned.where("licences != array(family)"), "text", "licences") == []
+
+
+def test_denials_choices_and_ties(spark, licences):
+    mit, isc = (f"Licensed under the {name} License.\n" for name in ("MIT", "ISC"))
+    cases = {
+        "This project is licensed under the MIT\nLicense.": ("MIT", ["MIT"]),
+        "Copyright 2020 Quill. All rights\r\nreserved.": ("proprietary", ["proprietary"]),
+        "This file is NOT licensed under the MIT License.": ("unknown", []),
+        "Licensed under the Apache License, Version 2.0 or the MIT License, at your option.": (
+            "Apache", ["Apache", "MIT"]
+        ),
+        f"Copyright Quill. All rights reserved. {mit}": ("MIT", ["MIT", "proprietary"]),
+        mit + isc: ("MIT", ["ISC", "MIT"]),
+        isc + mit: ("ISC", ["ISC", "MIT"]),
+        isc + mit + mit: ("MIT", ["ISC", "MIT"]),
+    }
+    rows = in_order(scan_licences(documents(spark, cases), licences))
+    assert {row.text: (row.licence, row.licences) for row in rows} == cases
+
+
+def test_whole_licence_texts_are_named_despite_the_others_that_they_mention(spark, licences):
+    folder, expected = Path("/usr/share/common-licenses"), {
+        "GPL-2": "GPL", "GPL-3": "GPL", "LGPL-2": "LGPL", "LGPL-2.1": "LGPL", "LGPL-3": "LGPL",
+        "BSD": "BSD", "Apache-2.0": "Apache", "MPL-1.1": "MPL", "MPL-2.0": "MPL",
+        "GFDL-1.2": "unknown", "GFDL-1.3": "unknown", "Artistic": "unknown",
+    }
+    if not all((folder / name).exists() for name in expected):
+        pytest.skip("this system does not have the licence texts")
+    docs = documents(spark, [(folder / name).read_text() for name in expected])
+    found = [row.licence for row in in_order(scan_licences(docs, licences))]
+    assert dict(zip(expected, found)) == expected
+
+
+def test_confidence_matches_accuracy_on_wordings_never_trained_on(licences):
+    granting = ("Our code is released under {}, see above.", "Quill is available under {} for now.")
+    other = ("Quill is not released under {} yet.", "I read an essay about {} on the train.")
+    cases = [
+        (sentence.format(name), family if sentence in granting else "unknown")
+        for family, (names, *_) in FAMILIES.items()
+        for name in names
+        for sentence in (*granting, *other)
+    ]
+    probabilities = licences.probabilities([text for text, _ in cases])
+    guesses = [licences.families[best] for best in probabilities.argmax(axis=1)]
+    accuracy = np.mean([guess == family for guess, (_, family) in zip(guesses, cases)])
+    assert accuracy > 0.85 and abs(probabilities.max(axis=1).mean() - accuracy) < 0.1
+
+
 def test_notices_are_located_anywhere_in_a_long_text(spark, licences):
     filler = "\n".join(prose(Random(n), 50) for n in range(2000))
     text = f"😀 {filler}\r\n  All rights reserved.\n"
