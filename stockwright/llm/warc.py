@@ -1,7 +1,7 @@
 """Writing web pages to WARC archives, and reading archives of any size in parallel.
 
 Tasks open the files with Arrow's file systems, so a folder may be shared, on HDFS or in an object
-store that the executors can reach.
+store that the executors can reach. Any other needs a ``locator``, and is refused before a job runs.
 """
 
 from __future__ import annotations
@@ -14,15 +14,15 @@ from functools import partial
 from itertools import chain
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stockwright.folders import materialize, qualified_uri
+from stockwright.folders import materialize
 from stockwright.llm.batches import sliced
+from stockwright.llm.task_files import Locator, locate, reachable_uri
 from stockwright.llm.warc_records import Archive, Record, encode_record
 from stockwright.operators.relational import skew_join
 
@@ -45,6 +45,7 @@ def write_archives(
     url: str = "url",
     html: str = "html",
     min_revisit_bytes: int = 100,
+    locator: Locator = locate,
 ) -> DataFrame:
     """Write a record per page and an archive per partition; list each ``archive`` and ``records``.
 
@@ -57,6 +58,7 @@ def write_archives(
     headers are percent-encoded. A page with a null key is always a response, and a repeated row
     is written again. Other columns are ignored, and an empty table gives no archive.
     """
+    uri = reachable_uri(pages.sparkSession, folder, locator)
     rows = pages.select(
         F.col(html).cast("binary").alias("payload"),
         F.col(key).alias("key"),
@@ -74,12 +76,14 @@ def write_archives(
     )
 
     spark, schema = pages.sparkSession, "archive string, records long"
-    write = partial(_write_archive, qualified_uri(spark, folder), f"{crawled_at:%Y-%m-%dT%TZ}")
+    write = partial(_write_archive, uri, locator, f"{crawled_at:%Y-%m-%dT%TZ}")
     records.mapInArrow(write, schema).write.parquet(f"{folder}/_archives")
     return spark.read.schema(schema).parquet(f"{folder}/_archives")
 
 
-def read_archives(spark: SparkSession, folder: str, split_bytes: int | None = None) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, split_bytes: int | None = None, locator: Locator = locate
+) -> DataFrame:
     """A row for each record of the ``*.warc.gz`` files in a folder.
 
     Each task reads ranges of ``split_bytes``, by default Spark's partition size for files, so one
@@ -88,14 +92,16 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int | None = No
     ``headers`` by lower-case name, and its ``payload``.
 
     Bytes that are no record in a gzip member of its own give a row of type ``damaged``, and the
-    records after them are still read. An empty file or folder gives no rows.
+    records after them are still read. A member is never inflated beyond the length that its
+    header states, so a task holds one record at a time. An empty file or folder gives no rows.
     """
+    reachable_uri(spark, folder, locator)
     split_bytes = split_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     ranges = files.where("length > 0").select("_metadata.file_path", F.explode(starts))
     schema = StructType.fromDDL(_RECORD)
-    read = partial(_read_ranges, split_bytes, to_arrow_schema(schema))
+    read = partial(_read_ranges, locator, split_bytes, to_arrow_schema(schema))
     one_per_task = ranges.repartitionByRange(max(ranges.count(), 1), *ranges.columns)
     return one_per_task.mapInArrow(read, schema)
 
@@ -123,7 +129,7 @@ def describe_payloads(records: DataFrame) -> DataFrame:
 
 
 def _write_archive(
-    folder: str, date: str, batches: Iterator[pa.RecordBatch]
+    folder: str, locator: Locator, date: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     pages = (
         page
@@ -134,7 +140,7 @@ def _write_archive(
     if (first := next(pages, None)) is None:
         return
     name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = locator(folder)
     unfinished, records = f"{path}/.{name}.{uuid.uuid4().hex}", 0
     with file_system.open_output_stream(unfinished, None, _BATCH_BYTES) as file:
         for page in chain([first], pages):
@@ -179,11 +185,11 @@ def _on_one_line(value: str) -> str:
 
 
 def _read_ranges(
-    split_bytes: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    locator: Locator, split_bytes: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows, held_bytes = [], 0
     for uri, start in chain.from_iterable(zip(*it.to_pydict().values()) for it in batches):
-        file_system, path = FileSystem.from_uri(uri)
+        file_system, path = locator(uri)
         with file_system.open_input_file(path) as file:
             for record in Archive(file).records(start, start + split_bytes):
                 rows.append(_record_row(uri, record))

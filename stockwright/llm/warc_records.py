@@ -14,6 +14,8 @@ import pyarrow as pa
 GZIP_MAGIC = b"\x1f\x8b\x08"
 # The most bytes that the deflate format carries unchanged in one piece.
 MAX_STORED_BLOCK = 65_535
+# A member whose header has not ended after so many bytes is no record.
+MAX_HEAD_BYTES = 1 << 24
 
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r\n")
@@ -91,6 +93,7 @@ class Archive:
     def _record_at(self, offset: int) -> Record | None:
         """The record there, if its version line, checksum and stated length are all right."""
         inflater, content, position = zlib.decompressobj(wbits=31), bytearray(), offset
+        headers, length = None, MAX_HEAD_BYTES
         while not inflater.eof:
             chunk = self._read(position, _INFLATE_SIZE)
             position += len(chunk)
@@ -98,12 +101,19 @@ class Archive:
                 content += inflater.decompress(chunk)
             except zlib.error:
                 return None
-            if not chunk or not b"WARC/".startswith(content[:5]):
+            if headers is None and (head_end := content.find(_BLANK_LINE)) >= 0:
+                headers = _parse_headers(content[:head_end])
+                stated = re.fullmatch("[0-9]{1,18}", headers.get("content-length", ""))
+                if not stated or not _VERSION_LINE.match(content):
+                    return None
+                start = head_end + len(_BLANK_LINE)
+                end = start + int(stated[0])
+                length = end + len(_BLANK_LINE)
+            if not chunk or not b"WARC/".startswith(content[:5]) or len(content) > length:
                 return None
-        head, _, rest = bytes(content).partition(_BLANK_LINE)
-        headers, block = _parse_headers(head), rest.removesuffix(_BLANK_LINE)
-        if not _VERSION_LINE.match(head) or headers.get("content-length") != str(len(block)):
+        if headers is None or len(content) < end or content[end:] not in (b"", _BLANK_LINE):
             return None
+        block = bytes(memoryview(content)[start:end])
         return Record(offset, position - len(inflater.unused_data), headers, block)
 
     def _read(self, position: int, size: int) -> bytes:

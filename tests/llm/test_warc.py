@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import tracemalloc
 from datetime import datetime
 from random import Random
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from stockwright.llm import jobs, warc
+from stockwright.llm import jobs, task_files, warc
 from stockwright.llm.warc_records import GZIP_MAGIC, Archive, encode_record
 from tests.llm.support import prose, table
 from tests.support import rows_of
@@ -98,3 +99,21 @@ def test_no_pages_and_empty_files_give_no_records(spark, tmp_path):
     assert warc.write_archives(table(spark, [], PAGES), str(tmp_path), CRAWLED_AT).count() == 0
     (tmp_path / "empty.warc.gz").touch()
     assert warc.describe_payloads(warc.read_archives(spark, str(tmp_path))).collect() == []
+
+
+def test_a_member_of_many_records_is_given_up_after_the_first():
+    record = gzip.decompress(encode_record({}, bytes(1 << 20)))
+    crowded, sound = gzip.compress(record * 200, 1), encode_record({"WARC-Type": "resource"}, b"x")
+    tracemalloc.start()
+    records = list(Archive(pa.BufferReader(crowded + sound)).records(0, 1 << 30))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(it.offset, it.block) for it in records] == [(0, b""), (len(crowded), b"x")]
+    assert peak < 20 << 20
+
+
+def test_hadoops_schemes_are_mapped_and_an_unknown_one_is_refused():
+    assert task_files.arrow_uri("s3a://made-up/a%20b") == "s3://made-up/a%20b"
+    assert task_files.arrow_uri("hdfs://host:8020/s3a:x") == "hdfs://host:8020/s3a:x"
+    with pytest.raises(ValueError, match="pass a locator"):
+        task_files.locate("madeup://store/crawl")
