@@ -56,8 +56,9 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 # Published formats: PEM private keys, signed web tokens, prefixed service tokens and URL logins.
+# A key may hold backslashes, as its line breaks are escaped inside JSON or source code.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)", 1, 40),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s\\]+)", 1, 40),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
     Rule("service_token", r"(?:gh[pousr]_|xox[abprs]-|[rs]k_live_)[A-Za-z0-9-]{20,}"),
     Rule("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", 1, 4),

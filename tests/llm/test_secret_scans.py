@@ -83,6 +83,7 @@ def test_secrets_of_every_kind_are_masked_and_the_rest_is_untouched(spark, tmp_p
         f"😀 password={HEX}XY,\ufeff{HEX}\ufeff!": "😀 password=#,\ufeff#\ufeff!",
         f"{HEX} AKIA{'X' * 16}": "# #",
         f"{opening}\n{'X' * 64}\n-----END": f"{opening}#-----END",
+        f'{{"pem": "{opening}\\n{"X" * 64}\\n-----END"}}': f'{{"pem": "{opening}#-----END"}}',
         f"eyJ{'X' * 9}.eyJ{'X' * 9}.{'X' * 20} ghp_{'X' * 36}": "# #",
         "ftp://kim:madeup@host.example:21/": "ftp://kim:#@host.example:21/",
         "token: short http://host.example:8080/a@b": "token: short http://host.example:8080/a@b",
