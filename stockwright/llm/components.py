@@ -10,16 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.folders import materialize, materialize_narrow
+from stockwright.functions.numbers import total
 from stockwright.llm import tiles
 from stockwright.operators.graph import connected_components
 from stockwright.operators.relational import skew_join
 
 # Given rows, this makes a test that says which pairs of row numbers are linked.
 Matcher = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Given members with their ``root``, this picks a ``group`` and ``id`` for each of those that are
+# aloof: no two of them are linked, unless they already have the same root.
+Sieve = Callable[[DataFrame], DataFrame]
+
+# For up to so many blocks, letting them all meet costs less than a sieve.
+_CROWDED_BLOCKS = 4
 
 
 def link_within_groups(
-    memberships: DataFrame, details: DataFrame, matcher: Matcher, block_load: int
+    memberships: DataFrame,
+    details: DataFrame,
+    matcher: Matcher,
+    block_load: int,
+    find_aloof: Sieve | None = None,
 ) -> DataFrame:
     """The components that result from testing every two ids that share a group.
 
@@ -29,7 +40,8 @@ def link_within_groups(
     A pair that is already connected is not tested, and a task returns a spanning forest. A group of
     more than ``block_load`` is first dealt into blocks in two different ways, which connects a
     crowd of near copies at linear cost. Then the members still outside the group's largest
-    component meet all the others, block by block, so no link is lost to the split.
+    component meet all the others, block by block, so no link is lost to the split. Where they
+    fill many blocks, ``find_aloof`` spares the aloof ones from meeting each other.
     """
     members = materialize(tiles.count_blocks(memberships, block_load).join(details, "id"))
     deal = F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))).alias("deal")
@@ -39,7 +51,7 @@ def link_within_groups(
     split = members.where("blocks > 1")
     if split.isEmpty():
         return found
-    merged = _connect(_unsettled_tiles(with_roots(split, found), block_load), matcher)
+    merged = _connect(_unsettled_tiles(with_roots(split, found), block_load, find_aloof), matcher)
     return materialize_narrow(_move_roots(found, merged).union(merged).distinct())
 
 
@@ -81,25 +93,38 @@ def _move_roots(components: DataFrame, merged: DataFrame) -> DataFrame:
     return moved.selectExpr("id", "coalesce(new_root, root) AS root")
 
 
-def _unsettled_tiles(members: DataFrame, block_load: int) -> DataFrame:
-    """Tiles for all pairs of a group, except those inside its largest component, the core."""
+def _unsettled_tiles(members: DataFrame, block_load: int, find_aloof: Sieve | None) -> DataFrame:
+    """Tiles for a group's pairs, bar those inside its largest component or among the aloof."""
     loads = members.groupBy("group", "root").agg(F.sum("load").alias("load"))
     totals = loads.groupBy("group").agg(
         F.max(F.struct("load", "root")).alias("core"), F.sum("load").alias("total")
+    ).where("total > core.load")
+    is_core = F.col("root") == F.col("core.root")
+    is_crowded = F.col("total") - F.col("core.load") > _CROWDED_BLOCKS * block_load
+
+    if find_aloof:
+        totals = materialize_narrow(totals)
+    placed = skew_join(members, totals, "group")
+    if find_aloof and not totals.where(is_crowded).isEmpty():
+        aloof = materialize(find_aloof(placed.where(is_crowded & ~is_core)))
+        placed = placed.join(aloof.withColumn("is_aloof", F.lit(True)), ["group", "id"], "left")
+        aloof_loads = placed.groupBy("group").agg(total("load", F.col("is_aloof")).alias("aloof"))
+        placed = skew_join(placed, aloof_loads, "group")
+    else:
+        placed = placed.withColumns({"is_aloof": F.lit(False), "aloof": F.lit(0)})
+
+    # The blocks of the other members come first, then the core's, and last those of the aloof.
+    first_core = F.ceil(F.expr("total - core.load - aloof") / block_load)
+    first_aloof = first_core + F.ceil(F.col("core.load") / block_load)
+    end = first_aloof + F.ceil(F.col("aloof") / block_load)
+    first = F.when(is_core, first_core).when(F.col("is_aloof"), first_aloof).otherwise(0)
+    stop = F.when(is_core, first_aloof).when(F.col("is_aloof"), end).otherwise(first_core)
+    skipped = F.when(is_core | F.col("is_aloof"), stop - first).otherwise(0)
+    partners = F.transform(
+        F.sequence(F.lit(0), end - skipped - 1),
+        lambda block: block + F.when(block >= first, skipped).otherwise(0),
     )
-    layouts = totals.where("total > core.load").select(
-        "group",
-        F.col("core.root").alias("core"),
-        F.ceil(F.col("core.load") / block_load).alias("core_blocks"),
-        F.ceil((F.col("total") - F.col("core.load")) / block_load).alias("other_blocks"),
-    )
-    is_core = F.col("root") == F.col("core")
-    cores, others = F.col("core_blocks"), F.col("other_blocks")
-    return tiles.across_blocks(
-        skew_join(members, layouts, "group"),
-        block=F.when(is_core, others + tiles.dealt_to(cores)).otherwise(tiles.dealt_to(others)),
-        partners=F.when(is_core, others).otherwise(others + cores),
-    )
+    return tiles.with_blocks(placed, first + tiles.dealt_to(stop - first), partners)
 
 
 def _connect(tiled: DataFrame, matcher: Matcher) -> DataFrame:

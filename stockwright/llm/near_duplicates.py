@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from fractions import Fraction
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,8 @@ def find_near_duplicates(
     1. One pass sketches every whole text, and equal sets are reduced to one.
     2. Sets that share a MinHash band and whose odd sketches are close form candidate groups.
     3. Only the texts in those groups are fetched, and each link is confirmed on the full sets.
+       Pages that have only a template in common are told apart by counting the shingles that
+       each has to itself, without comparing them in pairs.
 
     No task holds more than two blocks of about ``block_size`` members of a band or a group, and
     the result does not depend on that size. ``Sketcher`` says how rarely a link is missed.
@@ -70,6 +72,7 @@ def find_near_duplicates(
         fetched,
         partial(_full_set_test, sketcher, shingle_words),
         block_size,
+        partial(_aloof_texts, sketcher, shingle_words),
     )
 
     roots = with_roots(distinct.select("id", "digest"), components).drop("id")
@@ -116,19 +119,54 @@ def _sketch_test(sketcher: Sketcher, rows: pa.RecordBatch) -> Callable:
 def _full_set_test(sketcher: Sketcher, shingle_words: int, rows: pa.RecordBatch) -> Callable:
     """Passes those of the pairs with close sketches whose full sets reach the threshold."""
     are_close, threshold = _sketch_test(sketcher, rows), Fraction(str(sketcher.threshold))
-    texts = rows["text"]
-    shingles = cache(lambda row: shingle_set(as_bytes(texts[row : row + 1])[0], shingle_words))
+    texts = rows["text"].cast(pa.large_binary()).fill_null(b"").dictionary_encode()
+    sets = [shingle_set(text, shingle_words) for text in as_bytes(texts.dictionary)]
+    sizes, set_of = np.array(list(map(len, sets))), texts.indices.to_numpy()
+    _, numbers, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = np.bincount(np.repeat(np.arange(len(sets)), sizes), holders[numbers] > 1, len(sets))
 
-    def is_similar(left: int, right: int) -> bool:
-        both = np.concatenate([shingles(left), shingles(right)])
-        both.sort()
-        common = int(np.count_nonzero(both[1:] == both[:-1]))
-        return common * threshold.denominator >= (len(both) - common) * threshold.numerator
+    def suffice(common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        union = sizes[left] + sizes[right] - common
+        return common * threshold.denominator >= union * threshold.numerator
 
     def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        passed = are_close(left, right)
-        pairs = np.flatnonzero(passed)
-        passed[pairs] = list(map(is_similar, left[pairs].tolist(), right[pairs].tolist()))
+        passed, left, right = are_close(left, right), set_of[left], set_of[right]
+        # Two sets have no more in common than either has with all the others here.
+        passed &= suffice(np.minimum(shared[left], shared[right]), left, right) | (left == right)
+        left, right = left[passed], right[passed]
+        common = [_common(sets[a], sets[b]) for a, b in zip(left.tolist(), right.tolist())]
+        passed[passed] = suffice(np.array(common, float), left, right)
         return passed
 
     return are_linked
+
+
+def _common(left: np.ndarray, right: np.ndarray) -> int:
+    both = np.concatenate([left, right])
+    both.sort()
+    return np.count_nonzero(both[1:] == both[:-1])
+
+
+def _aloof_texts(sketcher: Sketcher, shingle_words: int, members: DataFrame) -> DataFrame:
+    """The members with too many shingles of their own to be the smaller set of a new link.
+
+    At a similarity of t, the smaller of two sets has at least 2t / (1 + t) of its shingles in the
+    other. A shingle is a member's own if no other component of the group has it.
+    """
+
+    def list_shingles(texts: pa.Array) -> list:
+        sets = [shingle_set(text, shingle_words).view(np.int64) for text in as_bytes(texts)]
+        return [as_lists(np.concatenate(sets), list(map(len, sets)))]
+
+    listed = annotate(members, [F.col("text")], list_shingles, "shingles array<long>")
+    row = ["group", "id", "root", F.xxhash64("shingles").alias("digest")]
+    sets = materialize(listed.select(*row, "shingles"))
+    held = sets.select(*sets.columns[:-1], F.explode("shingles").alias("shingle"))
+    shingles = held.groupBy("group", "shingle").agg(F.expr("min(root) < max(root) AS is_shared"))
+    shares = skew_join(held, shingles, ["group", "shingle"]).groupBy("group", "id", "digest").agg(
+        F.avg(F.col("is_shared").cast("int")).alias("share")
+    )
+    # The margin keeps rounding from setting aside a member that is right at the bound.
+    least = 2 * sketcher.threshold / (1 + sketcher.threshold) - 1e-9
+    highest = shares.groupBy("group", "id").agg(F.max("share").alias("share"))
+    return highest.where(F.col("share") < least).drop("share")

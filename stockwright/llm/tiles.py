@@ -66,8 +66,12 @@ def within_blocks(members: DataFrame, block: Column) -> DataFrame:
 
 def across_blocks(members: DataFrame, block: Column, partners: Column) -> DataFrame:
     """Put each member in the tiles that join its block with each of the first ``partners``."""
-    partner = F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
-    copies = members.select("*", block.alias("block"), partner)
+    return with_blocks(members, block, F.sequence(F.lit(0), partners - 1))
+
+
+def with_blocks(members: DataFrame, block: Column, partners: Column) -> DataFrame:
+    """Put each member in the tiles that join its block with each in the list ``partners``."""
+    copies = members.select("*", block.alias("block"), F.explode(partners).alias("partner"))
     return copies.withColumns(
         {"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")}
     ).drop("partner")

@@ -5,7 +5,7 @@ from random import Random
 from stockwright.llm import tiles
 from stockwright.llm.components import label_components
 from stockwright.llm.near_duplicates import find_near_duplicates
-from tests.llm.support import prose, table
+from tests.llm.support import documents, prose, table
 from tests.support import rows_of, run_checking_plans
 
 
@@ -32,3 +32,24 @@ def test_a_row_that_is_repeated_many_times_reaches_its_tile_once(spark, monkeypa
     docs = table(spark, [(1, f"{text} kalo"), *[(2, text)] * 2000], "doc_id long, text string")
     assert rows_of(find_near_duplicates(docs), "component_id") == [(1,)] * 2001
     assert max(sizes) == 2
+
+
+def test_pages_of_one_template_are_copied_a_few_times_each_and_lose_no_link(spark, monkeypatch):
+    copies, map_tiles = [], tiles.map_tiles
+
+    def measured(tiled, *arguments):
+        if "text" in tiled.columns:
+            copies.append(tiled.count())
+        return map_tiles(tiled, *arguments)
+
+    monkeypatch.setattr(tiles, "map_tiles", measured)
+    # Any two of these made-up pages have a similarity of 0.80.
+    template = prose(Random(3), 82)
+    pages = [" ".join([template, *(f"own{n}x{m}" for m in range(10))]) for n in range(3000)]
+    docs = documents(spark, [*pages, *(f"{page} more" for page in pages[:10])])
+    found = find_near_duplicates(docs, shingle_words=3, threshold=0.85, block_size=32)
+    assert rows_of(found.where("NOT kept"), "doc_id", "component_id") == [
+        (3000 + n, n) for n in range(10)
+    ]
+    # If all blocks met, each page would be copied to nearly a hundred tiles.
+    assert sum(copies) < 6 * len(pages)
