@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from stockwright.llm import collocations, jobs, phrase_counts
 from stockwright.llm.collocations import mine_collocations
 from stockwright.llm.count_streams import merge_streams
+from stockwright.session import configured
 from tests.llm.support import table
-from tests.support import configured, plan_of, rows_of, sample
+from tests.support import plan_of, rows_of, sample
 
 SCHEMA = "text string, lang string"
 COUNTS = "lang string, words array<string>, count long"
@@ -57,15 +58,17 @@ def brute_force(rows, max_words=3, min_count=10, top=2000):
     ranks, ranked = Counter(), []
     for lang, score, a, phrase, left, right in sorted(scored):
         ranks[lang] += 1
-        ranked.append((lang, ranks[lang], phrase.decode(), -a, left, right, counts[lang, ()], -score))
+        figures = -a, left, right, counts[lang, ()], -score
+        ranked.append((lang, ranks[lang], phrase.decode(), *figures))
     return [row for row in ranked if row[1] <= top]
 
 
 def chatter(random, words):
     """Text in which one word is a third of all, with some fixed phrases and odd characters."""
     choices = [
-        *["the"] * 9, "The", "a", "a\x01", "a!b", "É", "é", "\U0001f600", "￮", "x y", "\t",
-        "new york", "new york city hall", "ad hoc.", "\r\n", "of", "of course not", "\x0b", "a a a",
+        *["the"] * 9, "The", "a", "a\x01", "a!b", "É", "é", "\U0001f600", "\uffee", "x\u00a0y",
+        "\t", "new york", "new york city hall", "ad hoc.", "\r\n", "of", "of course not", "\x0b",
+        "a a a",
     ]
     return " ".join(random.choices(choices, k=words))
 

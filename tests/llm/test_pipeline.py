@@ -57,3 +57,15 @@ def test_later_stages_keep_rows_of_nulls_and_empty_texts(spark, tmp_path, corpus
     rows = [(None,) * 5, (1, None, None, None, None), (2, "", "", "", 0), (3, "", "", "", 0)]
     result = stage(spark, corpus(rows, "kalo"), str(tmp_path)).collect()
     assert sorted((row[:5] for row in result), key=str) == sorted(rows, key=str)
+
+
+def test_a_corpus_without_languages_is_kept_with_a_warning(spark, tmp_path, corpus, caplog):
+    docs = corpus([(1, "kalo", None, None, 4), (2, "12", None, None, 2), (None,) * 5], None)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [1] and "no document has" in caplog.text
+
+
+def test_a_missing_tokenizer_stops_the_run_before_any_table_is_read(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "nowhere")

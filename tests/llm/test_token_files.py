@@ -24,7 +24,8 @@ from tests.llm.support import documents, in_order, prose, sample_table, table
 IDS = "doc_id long, token_ids array<int>"
 # Made-up texts that try the places where a text may be cut.
 ODD_TEXTS = [
-    None, "", " ", "a  b   c ", " it's they 'll ", "x\n \ny \t z", "é    é é", "a\x00 \x1f b",
+    None, "", " ", "a  b   c ", " it's they 'll ", "x\n \ny \t z", "é \u00a0 \u2003é é",
+    "a\x00 \x1f b",
     "one <|endoftext|> two<|endoftext|>  <|endoftext|>", "漢字 😀 12 34.5 ,", "word" * 5000,
     " ".join("w" * size + end for size in range(20, 27) for end in ("", "\x00", "x")), "I'm,a.b1",
 ]
@@ -74,7 +75,7 @@ def test_any_stretch_of_a_block_is_decoded_from_its_checkpoint(values, interval,
     assert layout.ids(block, first, stop).tolist() == values[first:stop]
 
 
-@given(st.lists(st.text(" \n\t  \x1f\x85'sa1é.<|>"), max_size=4))
+@given(st.lists(st.text(" \n\t\u00a0\u2003\x1f\x85'sa1é.<|>"), max_size=4))
 @settings(deadline=None, max_examples=300)
 def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
     encoder, library = encoders
