@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given, whatever else those are called.
-An empty table passes through every stage as an empty table.
+Every stage judges a text whole, however long it is, and passes an empty table on as one.
 
     python corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
@@ -10,6 +10,7 @@ An empty table passes through every stage as an empty table.
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from stockwright.llm.secret_scans import mask_secrets, scan_for_secrets
 from stockwright.llm.tokens import encode_texts, load_tokenizer
 from stockwright.session import build_session
 
+log = logging.getLogger(__name__)
+
 # To reach this, a language must be likelier than all others together and use most of the letters.
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -30,11 +33,15 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in no clear language of those that the ``lang`` column teaches.
 
-    Texts that are null, have no letter or are mostly in an unknown script go, and so does every
-    text if none has a ``lang``. A document's own ``lang`` may be null or wrong. Repeated rows stay
-    or go together.
+    Texts that are null, have no letter or are mostly in an unknown script go. One tied between two
+    languages stays. A document's own ``lang`` may be null or wrong. If none has one, all texts
+    with a letter stay, with a warning. Repeated rows stay or go together.
     """
-    identified = identify_languages(_packed(docs), fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:
+        log.warning("no document has a lang to learn from, so no language is rejected")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(_packed(docs), model)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
 
 
@@ -71,12 +78,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return scanned.select(F.inline(F.array(document)))
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def tokenize(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model_file: str | None = None
+) -> DataFrame:
     """Add each document's ``token_ids``, ``n_tokens`` and whether they decode to its text again.
 
     Every row stays. A null or empty text has no ids, and columns with the new names are replaced.
     """
-    return encode_texts(docs, load_tokenizer(default_model_file()), verify=True)
+    return encode_texts(docs, load_tokenizer(model_file or default_model_file()), verify=True)
 
 
 STAGES = [
@@ -88,12 +97,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, model_file: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
+    # A faulty model is to stop the run now, and not after four stages.
+    load_tokenizer(model_file or default_model_file())
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    return tokenize(spark, docs, sf_dir, model_file)
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -105,5 +116,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean and tokenize a corpus.")
     parser.add_argument("input", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the result")
+    parser.add_argument("--model-file", help="SentencePiece model (default: that in TOKENIZER_DIR)")
     arguments = parser.parse_args()
-    run(build_session(), arguments.input).write.parquet(arguments.output)
+    run(build_session(), arguments.input, arguments.model_file).write.parquet(arguments.output)
