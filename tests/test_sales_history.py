@@ -16,7 +16,6 @@ from tests.support import (
     export_of,
     frame,
     rows_of,
-    sample,
     scanned_rows,
     sold,
     stopping,
@@ -37,8 +36,8 @@ def history(spark, settings):
 def test_an_export_replaces_whole_orders_and_a_sales_day_ends_at_noon(
     spark, inputs, settings, history
 ):
-    def line(order_ref, item_code, created_at, qty):
-        return {"order_ref": order_ref, "item_code": item_code, "created_at": created_at, "qty": qty}
+    def line(*values):
+        return dict(zip(("order_ref", "item_code", "created_at", "qty"), values))
 
     old = [
         sold("a", 0.1, 400, order_ref="moved"), sold("gone", 5, 1, order_ref="moved"),
