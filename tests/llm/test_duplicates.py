@@ -12,7 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright.llm import jobs, tiles
-from stockwright.llm.binary_codes import Quantizer, nearest_cells, probes_needed, unit_vectors
+from stockwright.llm.binary_codes import (
+    Quantizer,
+    common_offset,
+    nearest_cells,
+    probes_needed,
+    unit_vectors,
+)
 from stockwright.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from stockwright.llm.odd_sketches import Sketcher
 from stockwright.llm.similar_vectors import find_similar_vectors
@@ -205,3 +211,30 @@ def test_pairs_at_the_threshold_share_a_cell_and_strangers_seldom_do(cells):
     right = nearest_cells(at_cosine(random, units, 0.93), cells, probes, 0)[:, None, :]
     assert (left == right).any(axis=(1, 2)).mean() > 0.999
     assert (left == right[::-1]).any(axis=(1, 2)).mean() < 2 * probes**2 / cells
+
+
+def cone(random, count, dimensions, mean_cosine):
+    return at_cosine(random, np.eye(1, dimensions).repeat(count, axis=0), mean_cosine**0.5)
+
+
+@pytest.mark.parametrize("mean_cosine", [0.5, 0.7])
+def test_cells_divide_vectors_that_all_lie_in_one_cone(mean_cosine):
+    random, cells = np.random.default_rng(4), 16_000
+    units = cone(random, 1500, 768, mean_cosine)
+    # Each twin is at a cosine of 0.93 and just as deep in the cone, which is the hardest case.
+    twins, radius = units.copy(), (1 - mean_cosine) ** 0.5
+    twins[:, 1:] = radius * at_cosine(random, units[:, 1:] / radius, 1 - 0.07 / radius**2)
+    offset, cosine = common_offset(units, 0.93)
+    probes = probes_needed(cells, cosine, 0.03)
+    left, right = (nearest_cells(it - offset, cells, probes, 0) for it in (units, twins))
+    assert (left[:, :, None] == right[:, None]).any(axis=(1, 2)).mean() > 0.93
+    assert (left[:, :, None] == right[::-1, None]).any(axis=(1, 2)).mean() < 0.05
+
+
+def test_links_inside_a_cone_are_found(spark):
+    random = np.random.default_rng(5)
+    units = cone(random, 600, 256, 0.7)
+    vectors = np.vstack([units, at_cosine(random, units[:200], 0.94)])
+    rows = table(spark, [(n, it, 0) for n, it in enumerate(vectors.tolist())], VECTORS)
+    linked = rows_of(find_similar_vectors(rows).where("NOT kept"), "vec_id", "component_id")
+    assert len(linked) >= 190 and all(key == root + 600 for key, root in linked)
