@@ -18,7 +18,7 @@ def read_landing_folder(
     """Each file under ``<folder>/<dataset>``, landed when it was last changed by that zone's clock.
 
     Paths are percent-decoded, so a page can be saved under its address. Text is read as UTF-8.
-    Files that landed over a day before ``since`` are not opened.
+    Files that landed over a day before ``since`` are not opened, and Spark skips empty ones.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     if since:

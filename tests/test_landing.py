@@ -260,6 +260,6 @@ def test_a_folder_of_raw_files_becomes_landed_files(spark, tmp_path, settings):
         ("lookups", "new/5% off+.csv", datetime(1970, 1, 1, 10), "café\ufffd"),
         ("rival_page", address, datetime(1970, 1, 1, 10), "café\ufffd"),
     ]
-    (folder / "lookups/later.csv").write_text("")
+    (folder / "lookups/later.csv").write_text("Code")
     held = landing.collect_landed_files(spark, str(folder), replace(settings, zone="Asia/Tokyo"))
     assert rows_of(held, "dataset", "file_count") == [("lookups", 1)] * 2 + [("rival_page", 1)]
