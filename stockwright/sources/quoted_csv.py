@@ -21,6 +21,7 @@ from stockwright.session import configured
 # Spark cuts a file into a range for each core, but by default into none smaller than 4 MB.
 _SMALLEST_RANGE = {"spark.sql.files.openCostInBytes": "64k"}
 _RANGE = ["file", "range"]
+_OWNER = ["task", "file", "owner"]
 
 
 class QuotedCsv:
@@ -35,13 +36,16 @@ class QuotedCsv:
         with configured(spark, _SMALLEST_RANGE):
             self._lines = materialize(_described_lines(spark, path))
         self._path, self.ranges = path, materialize(_resolved(_summaries(self._lines)))
-        if cut_off := self.ranges.where("is_last AND ends_inside").first():
-            raise ValueError(f"{cut_off.file} ends inside a quoted field")
+        summary = self.ranges.selectExpr("count(*)", "min(IF(is_last AND ends_inside, file, NULL))")
+        self._range_count, cut_off = summary.first()
+        if cut_off:
+            raise ValueError(f"{cut_off} ends inside a quoted field")
 
     def header(self) -> list[str | None]:
         """The names in the first record, on which all files must agree."""
         reach = self.ranges.where("records_before <= 1").agg(F.max("range")).first()[0]
-        firsts = self._records(self._lines.where(F.col("range") <= reach)).where("record_no = 0")
+        is_needed = (F.col("range") <= reach) & F.expr("place <= coalesce(first_end, place)")
+        firsts = self._records(is_needed).where("record_no = 0")
         found = firsts.select(F.transform("fields", csv_text.value)).distinct().take(2)
         if len(found) > 1:
             raise ValueError(f"in {self._path}, one file's header does not conform to another's")
@@ -49,16 +53,19 @@ class QuotedCsv:
 
     def records(self) -> DataFrame:
         """Each record below a header: ``file``, ``record_no``, ``first_line``, raw ``fields``."""
-        return self._records(self._lines).where("record_no > 0")
-
-    def _records(self, lines: DataFrame) -> DataFrame:
-        owned = lines.join(self.ranges, _RANGE).withColumns(
-            {
-                "owner": F.expr("IF(place >= first_own_place, range, earlier_owner)"),
-                "line_no": F.expr("lines_before + place - first_place + 1"),
-            }
+        return self._records(F.lit(True)).where("record_no > 0")
+
+    def _records(self, is_needed: Column) -> DataFrame:
+        tasks = max(self._range_count, 1)
+        owned = self._lines.join(self.ranges, _RANGE).where(is_needed).selectExpr(
+            "*",
+            "IF(place >= first_own_place, range_no, earlier_owner) AS owner",
+            "lines_before + place - first_place + 1 AS line_no",
+            f"int(pmod(bigint(hash(file)) + owner, {tasks})) AS task",
         )
-        in_order = Window.partitionBy("file", "owner").orderBy("line_no")
+        # Dealt out by a hash, some tasks would get several ranges and others none.
+        owned = owned.repartitionById(tasks, "task")
+        in_order = Window.partitionBy(*_OWNER).orderBy("line_no")
         is_outside = ~_starts_inside(False)
         numbered = (
             _scanned(owned, in_order)
@@ -71,8 +78,8 @@ class QuotedCsv:
             )
         )
         text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-        records = numbered.groupBy("file", "owner", "first_line").agg(
-            F.min("number").alias("record_no"), F.regexp_replace(text, r"\r+\z", "").alias("text")
+        records = numbered.groupBy(*_OWNER, "first_line").agg(
+            F.min("number").alias("record_no"), F.rtrim(text, F.lit("\r")).alias("text")
         )
         # Coming out of a generator, a record is split once however many columns are taken from it.
         fields = F.explode(F.array(_checked_fields(F.col("text")))).alias("fields")
@@ -119,9 +126,11 @@ def _summaries(lines: DataFrame) -> DataFrame:
 
     def supposing(inside: bool) -> Column:
         is_outside = ~_starts_inside(inside)
+        ends_record = ~(_ends_inside(inside) | F.col("is_blank"))
         return F.struct(
             F.count_if(is_outside & ~F.col("is_blank")).alias("records"),
             F.min(F.when(is_outside, F.col("place"))).alias("first_own_place"),
+            F.min(F.when(ends_record, F.col("place"))).alias("first_end"),
         )
 
     scanned = _scanned(lines, Window.partitionBy(_RANGE).orderBy("place"))
@@ -140,11 +149,13 @@ def _resolved(summaries: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("file").orderBy("range")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     case = F.when(_starts_inside(False), F.col("from_inside")).otherwise(F.col("from_outside"))
-    owner = F.when(case["first_own_place"].isNotNull(), F.col("range"))
-    return _scanned(summaries, in_order).select(
+    owner = F.when(case["first_own_place"].isNotNull(), F.col("range_no"))
+    numbered = summaries.withColumn("range_no", F.row_number().over(in_order))
+    return _scanned(numbered, in_order).select(
         *_RANGE,
+        "range_no",
         "first_place",
-        case["first_own_place"].alias("first_own_place"),
+        *(case[name].alias(name) for name in ("first_own_place", "first_end")),
         F.max(owner).over(before).alias("earlier_owner"),
         F.zeroifnull(F.sum("lines").over(before)).alias("lines_before"),
         F.zeroifnull(F.sum(case["records"]).over(before)).alias("records_before"),
