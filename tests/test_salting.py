@@ -65,10 +65,14 @@ def test_a_third_of_the_rows_is_split_without_adaptive_execution(spark, value):
         assert largest_share(skew_join(hot(spark, value), other, "key", "left")) < 0.15
 
 
-def test_a_heavy_key_is_split_when_the_other_side_turns_out_empty(spark):
+@pytest.mark.parametrize("join", [salted_join, skew_join])
+def test_a_heavy_key_is_split_when_the_other_side_turns_out_empty(spark, join):
     nothing = spark.range(1000).selectExpr("id AS key", "id AS fact").where("hash(key) = 1")
-    with configured(spark, NO_BROADCAST):
-        assert largest_share(salted_join(hot(spark), nothing, "key", "left")) < 0.15
+    # The salted join has to do without the help that the library's session gives the other.
+    untuned = {"spark.sql.adaptive.optimizer.excludedRules": ""}
+    measured = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}
+    with configured(spark, {**NO_BROADCAST, **(untuned if join is salted_join else measured)}):
+        assert largest_share(join(hot(spark), nothing, "key", "left")) < 0.15
 
 
 def test_the_right_side_of_a_left_join_is_split(spark):
