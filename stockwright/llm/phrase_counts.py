@@ -3,13 +3,17 @@
 Most phrases occur once, so a row for each would make a shuffle many times the size of the text.
 Instead a task sorts and counts a few megabytes of text at a time, and sends each reducer its share
 as one compressed run. A very common phrase is thus one entry in a run.
+
+Runs compress only while they are long, so a task deals to a bounded number of reducers. A corpus
+with more shards than that is merged in several passes, each of which divides the shards further.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +34,32 @@ _RUN_TEXT_BYTES = 1 << 22
 # A reducer adds up its runs whenever they hold so many entries more than twice the last sum.
 _MERGE_ENTRIES = 1 << 20
 _END_OF_PHRASE = b"\n"
+# Sums over many runs are dealt out again, and those of common words pass 32 bits.
+_COUNT = "<i8"
 
 
 def count_phrases(
-    texts: DataFrame, max_words: int, min_count: int, shard_bytes: int = 1 << 22
+    texts: DataFrame,
+    max_words: int,
+    min_count: int,
+    shard_bytes: int = 1 << 22,
+    max_fan_out: int = 1 << 13,
 ) -> DataFrame:
     """Per ``lang``, the ``words`` and ``count`` of the phrases seen ``min_count`` times or more.
 
     ``texts`` has ``lang``, never null, and ``text``. Phrases have up to ``max_words`` words, and
-    the empty one counts all words. There is a reducer's shard for every ``shard_bytes`` of text.
+    the empty one counts all words. There is a reducer's shard for every ``shard_bytes`` of text,
+    and a pass cuts a shard into at most ``max_fan_out``. Neither changes the counts.
     """
     limit_batches(texts.sparkSession)
     shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
     valid = texts.select(F.make_valid_utf8("text").alias("text"), "lang")
-    runs = valid.mapInArrow(partial(_make_runs, max_words, shards), _RUN)
+    passes, fan_out = merge_passes(shards, max_fan_out)
+    runs = valid.mapInArrow(partial(_make_runs, max_words, fan_out), _RUN)
+    # A repeated task may cut its runs elsewhere, so their way depends only on phrase and task.
+    runs = runs.withColumn("source", F.spark_partition_id().cast("long"))
+    for passes_left in range(passes - 1, 0, -1):
+        runs = _divide_shards(runs, fan_out, passes_left)
 
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = _merge_runs(batches)
@@ -51,11 +67,45 @@ def count_phrases(
         yield from frequent.append_column("lang", pa.repeat(key[0], len(frequent))).to_batches()
 
     schema = "phrase binary, count long, lang string"
-    counts = runs.groupBy("lang", "shard").applyInArrow(merge, schema)
+    counts = runs.drop("source").groupBy("lang", "shard").applyInArrow(merge, schema)
     words = F.array_remove(F.split(F.col("phrase").cast("string"), "[ \n]"), "")
     return counts.select("lang", words.alias("words"), "count")
 
 
+def merge_passes(shards: int, max_fan_out: int) -> tuple[int, int]:
+    """The fewest passes that reach so many shards, and the least fan-out with which they do."""
+    if max_fan_out < 2:
+        raise ValueError("a pass must cut a shard into at least two")
+    passes = next(number for number in count(1) if max_fan_out**number >= shards)
+    about = math.floor(shards ** (1 / passes))
+    return passes, next(fan_out for fan_out in count(about) if fan_out**passes >= shards)
+
+
+def _divide_shards(runs: DataFrame, fan_out: int, passes_left: int) -> DataFrame:
+    """Add up each shard's runs in bounded portions, and deal those to ``fan_out`` finer shards.
+
+    A coarse shard is shared, by the ``source`` of its runs, among as many tasks as it will have
+    shards in the end.
+    """
+
+    def divide(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lang, shard, source = key
+        for sums in _summed_portions(batches):
+            lines = sums["phrase"].combine_chunks().cast(pa.large_binary())
+            phrases, hashes = pc.binary_slice(lines, 0, -1), _hashes(lines, seed=passes_left)
+            finer = _deal_out(lang, fan_out, [phrases], [sums["count"].to_numpy()], [hashes])
+            finer = finer.set_column(1, "shard", pc.add(finer["shard"], shard.as_py() * fan_out))
+            yield finer.append_column("source", pa.repeat(source, len(finer)))
+
+    shared = runs.withColumn("source", F.col("source") % fan_out**passes_left)
+    return shared.groupBy("lang", "shard", "source").applyInArrow(divide, f"{_RUN}, source long")
+
+
+def _hashes(phrases: pa.Array, seed: int) -> np.ndarray:
+    hash_of = partial(xxhash.xxh3_64_intdigest, seed=seed)
+    return np.fromiter(map(hash_of, phrases.to_numpy(zero_copy_only=False)), np.uint64)
+
+
 def _make_runs(
     max_words: int, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -107,14 +157,14 @@ def _sorted_counts(
 
 
 def _deal_out(
-    lang: pa.Scalar, shards: int, phrases: tuple, counts: tuple, hashes: tuple
+    lang: pa.Scalar, shards: int, phrases: Sequence, counts: Sequence, hashes: Sequence
 ) -> pa.RecordBatch:
     """A run for each shard that any of the phrases belongs to."""
     shard_of = ((np.concatenate(hashes) >> 16) % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(shard_of, kind="stable")
     nothing, end = (pa.scalar(it, pa.large_binary()) for it in (b"", _END_OF_PHRASE))
     lines = pc.binary_join_element_wise(pa.concat_arrays(phrases).take(order), nothing, end)
-    (text, bounds), numbers = raw_bytes(lines), np.concatenate(counts)[order].astype("<u4")
+    (text, bounds), numbers = raw_bytes(lines), np.concatenate(counts)[order].astype(_COUNT)
     present, firsts = np.unique(shard_of[order], return_index=True)
     spans, pack = list(pairwise([*firsts, len(order)])), zstandard.ZstdCompressor(1).compress
     return pa.record_batch(
@@ -127,17 +177,33 @@ def _deal_out(
     )
 
 
+def _entries(runs: pa.RecordBatch) -> pa.Table:
+    """Each ``phrase`` of the runs, with the mark that ends it, and its ``count``."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    text, counts = (b"".join(map(unpack, runs[it].to_pylist())) for it in ("phrases", "counts"))
+    ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(_END_OF_PHRASE)) + 1
+    buffers = [None, pa.array(np.append(0, ends), pa.int32()).buffers()[1], pa.py_buffer(text)]
+    phrases = pa.Array.from_buffers(pa.binary(), len(ends), buffers)
+    return pa.table({"phrase": phrases, "count": np.frombuffer(counts, _COUNT)})
+
+
+def _summed_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Totals of about ``_MERGE_ENTRIES`` entries at a time. A phrase may be in several."""
+    held = []
+    for batch in batches:
+        held.append(_entries(batch))
+        if sum(map(len, held)) > _MERGE_ENTRIES:
+            yield _summed(held)
+            held = []
+    if held:
+        yield _summed(held)
+
+
 def _merge_runs(batches: Iterator[pa.RecordBatch]) -> pa.Table:
     """The total of each phrase in one shard's runs."""
-    unpack = zstandard.ZstdDecompressor().decompress
     held, limit = [], _MERGE_ENTRIES
     for batch in batches:
-        text, counts = (b"".join(map(unpack, it.to_pylist())) for it in batch.columns[-2:])
-        ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(_END_OF_PHRASE)) + 1
-        buffers = [None, pa.array(np.append(0, ends), pa.int32()).buffers()[1], pa.py_buffer(text)]
-        phrases = pa.Array.from_buffers(pa.binary(), len(ends), buffers)
-        numbers = np.frombuffer(counts, "<u4").astype(np.int64)
-        held.append(pa.table({"phrase": phrases, "count": numbers}))
+        held.append(_entries(batch))
         if sum(map(len, held)) > limit:
             held = [_summed(held)]
             limit = 2 * len(held[0]) + _MERGE_ENTRIES

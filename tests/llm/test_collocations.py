@@ -94,6 +94,28 @@ def test_counts_are_the_same_for_any_number_of_shards_and_merges(spark, monkeypa
     assert sorted(found) == sorted(plain_counts(rows, 3).items())
 
 
+@pytest.mark.parametrize(("max_fan_out", "passes"), [(6, 2), (3, 3)])
+def test_a_merge_in_several_passes_gives_the_same_counts(spark, monkeypatch, max_fan_out, passes):
+    monkeypatch.setattr(phrase_counts, "_MERGE_ENTRIES", 200)
+    rows = [(chatter(Random(n), 300), "de" if n % 3 else "en") for n in range(60)]
+    shard_bytes = sum(len(text.encode()) for text, _ in rows) // 20
+    texts = table(spark, [*rows, (None, "en"), ("", "xx")], SCHEMA).repartition(11)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        counts = phrase_counts.count_phrases(texts, 3, 2, shard_bytes, max_fan_out)
+        assert plan_of(counts).count("FlatMapGroupsInArrow") >= passes
+        found = [((lang, tuple(words)), count) for lang, words, count in counts.collect()]
+    # A phrase seen once each by two tasks must survive every pass.
+    assert sorted(found) == sorted(it for it in plain_counts(rows, 3).items() if it[1] >= 2)
+
+
+@pytest.mark.parametrize(
+    ("shards", "expected"),
+    [(1, (1, 1)), (1000, (1, 1000)), (1001, (2, 32)), (10**6, (2, 1000)), (10**9, (3, 1000))],
+)
+def test_no_pass_deals_to_more_reducers_than_allowed(shards, expected):
+    assert phrase_counts.merge_passes(shards, 1000) == expected
+
+
 def test_the_extensions_of_one_word_are_merged_by_many_tasks_without_a_hash_join(spark):
     rows = [("en", [], 10**6), ("en", ["the"], 9000), ("en", ["zebra"], 5)]
     rows += [("en", ["the", f"w{n:03d}"], 700 if n == 400 else 10) for n in range(600)]
