@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import ColumnOrName, as_column
-from stockwright.functions.text import empty_to_null
 
 _QUOTED = r'"((?:[^"]++|"")*+)"?+'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
@@ -48,4 +47,5 @@ def value(field: Column) -> Column:
     """A raw field without its quoting; null when empty. Nothing is trimmed."""
     inside = F.regexp_replace(F.regexp_extract(field, _QUOTED, 1), '""', '"')
     unquoted = F.concat(inside, F.regexp_replace(field, rf"\A{_QUOTED}", ""))
-    return empty_to_null(F.when(field.startswith('"'), unquoted).otherwise(field))
+    is_empty = field.isin("", '"', '""')
+    return F.when(~is_empty, F.when(field.startswith('"'), unquoted).otherwise(field))

@@ -186,13 +186,18 @@ def read_csv(
 
 def _quoted_columns(file: QuotedCsv, wanted: set[str]) -> DataFrame:
     """The text under those headers, and each record's ``_place``. Only "" is empty, not null."""
-    header = file.header()
-    fields = {name: F.get("fields", header.index(name)) for name in wanted & set(header)}
-    texts = (
-        F.when(field == '""', "").otherwise(csv_text.value(field)).alias(name)
-        for name, field in fields.items()
+
+    def unquoted(field: Column) -> Column:
+        return F.when(field == '""', "").otherwise(csv_text.value(field))
+
+    # Unquoting written out for each column of a wide export is more than Spark can compile.
+    records = file.records().select(
+        F.struct("record_no", "first_line").alias("_place"),
+        F.explode(F.array(F.transform("fields", unquoted))).alias("texts"),
     )
-    return file.records().select(F.struct("record_no", "first_line").alias("_place"), *texts)
+    header = file.header()
+    texts = (F.get("texts", header.index(name)).alias(name) for name in wanted & set(header))
+    return records.select("_place", *texts)
 
 
 def _typed(header: str, data_type: DataType) -> Column:

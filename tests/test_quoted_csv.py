@@ -78,6 +78,15 @@ def test_a_faulty_file_stops_the_load(spark, tmp_path, texts, message):
         exports.read_csv(spark, str(tmp_path), "lookups", {"entry": "Company"}).collect()
 
 
+def test_a_wide_export_is_read_by_compiled_code(spark, tmp_path):
+    headers, text = exports.EXPORT_HEADERS["products"], io.StringIO()
+    csv.DictWriter(text, headers).writerows([headers, {"code": "a", "description": '7"\nwide'}])
+    (tmp_path / "wide.csv").write_bytes(text.getvalue().encode())
+    with configured(spark, {"spark.sql.codegen.fallback": "false"}):
+        (row,) = exports.read_csv(spark, str(tmp_path), "products", headers).collect()
+    assert (row.code, row.description, row.soh) == ("a", '7"\nwide', None)
+
+
 def test_a_large_export_is_stored_typed_and_a_rerun_replaces_it(spark, tmp_path, settings):
     def load(*products):
         headers, text = exports.EXPORT_HEADERS["products"], io.StringIO()
