@@ -40,6 +40,7 @@ CSV_READING = {**CSV_DIALECT, "multiLine": True, "nullValue": "\ufffe\uffff"}
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _DATE_COLUMN = "report_date"
+_STANDBY = "_standby"
 _BY_PARTITION = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"}
 
 
@@ -49,7 +50,8 @@ class Reports:
 
     Writing replaces that one folder, so a rerun never touches another date or another report.
     A rerun that fails leaves the earlier output as it was. Without a day, outputs are undated and
-    lie in ``<root>/<name>``.
+    lie in ``<root>/<name>``. Spark cannot swap such a folder, so a rerun first writes a standby
+    copy under ``<root>/_standby``, and ``read`` takes that for as long as the other is not whole.
     """
 
     spark: SparkSession
@@ -73,6 +75,13 @@ class Reports:
         """Whether the output was written to its end. A half-written one does not count."""
         return is_complete(self.spark, self.folder(name))
 
+    def readable_folder(self, name: str) -> str:
+        """The output's folder or, if a rerun stopped while replacing that, its standby copy."""
+        for folder in (self.folder(name), self._standby(name)):
+            if is_complete(self.spark, folder):
+                return folder
+        raise FileNotFoundError(f"no finished report in {self.folder(name)}")
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a CSV report and return it as published, so that using it computes nothing again.
 
@@ -91,10 +100,9 @@ class Reports:
         return dict(zip(reports, published))
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
-        """A published CSV report."""
-        if not self.is_published(name):
-            raise FileNotFoundError(f"no finished report in {self.folder(name)}")
-        return self.spark.read.options(**CSV_READING).csv(self.folder(name), schema, lineSep="\n")
+        """The last CSV report that was written whole."""
+        reader = self.spark.read.options(**CSV_READING)
+        return reader.csv(self.readable_folder(name), schema, lineSep="\n")
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table, for other programs rather than people, and return it as stored."""
@@ -109,13 +117,25 @@ class Reports:
         """Write an output, touching no earlier one before all of the new rows exist."""
         folder = self.folder(name)
         _refuse_foreign_files(self.spark, folder)
-        if not self.is_published(name):
+        if is_complete(self.spark, self._standby(name)):
+            self._write_twice(name, rows, **options)
+        elif not self.is_published(name):
             _overwrite(rows, folder, **options)
         elif self.day and _DATE_COLUMN not in rows.columns:
             self._swap_in(name, rows, **options)
         else:
-            # Spark can swap in only a partition, so here the rows are saved first and then copied.
-            _overwrite(checkpointed(rows), folder, **options)
+            self._write_twice(name, rows, **options)
+
+    def _standby(self, name: str) -> str:
+        return Reports(self.spark, f"{self.root}/{_STANDBY}", self.day).folder(name)
+
+    def _write_twice(self, name: str, rows: DataFrame, **options: object) -> None:
+        """Replace the output and its standby in turn, a broken one first, so one is always whole."""
+        copies = [self._standby(name), self.folder(name)]
+        _refuse_foreign_files(self.spark, copies[0])
+        saved = checkpointed(rows)
+        for folder in copies if self.is_published(name) else reversed(copies):
+            _overwrite(saved, folder, **options)
 
     def _swap_in(self, name: str, rows: DataFrame, **options: object) -> None:
         """Write the day's partition aside, and let Spark put it in place as it commits."""
