@@ -48,12 +48,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_narrow(rows: DataFrame) -> DataFrame:
-    """``materialize`` for rows of a few ids, in at most two tasks and files for each core.
+def materialize_narrow(rows: DataFrame, task_bytes: int = 1 << 25) -> DataFrame:
+    """``materialize`` for rows of a few ids, with a task for every ``task_bytes`` that they read.
 
     The session's partitions are sized for wide rows, and would give these a mass of tiny files.
+    There are never more tasks than it would run, nor are they cut below two for each core.
     """
-    return materialize(rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.coalesce(max(2 * cores, min(input_bytes(rows) // task_bytes, 1 << 30))))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all tables that the rows are computed from. An unknown size counts as huge."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from stockwright.folders import materialize, scratch_folder
+from stockwright.folders import input_bytes, materialize, materialize_narrow, scratch_folder
+from stockwright.sources import reports as report_files
 from stockwright.sources.reports import Reports
 from stockwright.sources.stored import StoredTable
 from stockwright.sources.tables import SchemaError, read_stream, read_table
@@ -122,6 +123,32 @@ def test_a_half_written_report_is_not_published(spark, reports):
         reports.read("stock", "key string, n int")
 
 
+def test_an_undated_report_stays_readable_whichever_write_is_stopped(spark, reports, monkeypatch):
+    undated, overwrite = reports.dated(None), report_files._overwrite
+
+    def after_a_stop(in_write, key):
+        numbers = iter([1, 2])
+
+        def write(rows, *place, **options):
+            if next(numbers) == in_write:
+                # This fails in the writing tasks, when Spark has already emptied the folder.
+                rows = rows.withColumn("key", F.raise_error(F.lit("stopped")).cast("string"))
+            overwrite(rows, *place, **options)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+            patch.setattr(report_files, "_overwrite", write)
+            undated.publish("stock", pairs(spark, (key, 1)))
+        return rows_of(undated.read("stock", "key string, n int")), undated.is_published("stock")
+
+    undated.publish("stock", pairs(spark, ("first", 1)))
+    assert after_a_stop(1, "second") == ([("first", 1)], True)
+    assert after_a_stop(2, "third") == ([("third", 1)], False)
+    assert after_a_stop(1, "fourth") == ([("third", 1)], False)
+    assert after_a_stop(2, "fifth") == ([("fifth", 1)], True)
+    assert rows_of(undated.publish("stock", pairs(spark, ("last", 1)))) == [("last", 1)]
+    assert undated.readable_folder("stock") == undated.folder("stock")
+
+
 @pytest.mark.parametrize("day", [MONDAY, None])
 def test_a_failed_rerun_leaves_the_old_report_and_a_good_one_stays_sorted(spark, reports, day):
     reports = reports.dated(day)
@@ -197,3 +224,21 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "stage")
+
+
+def test_narrow_rows_get_tasks_in_proportion_to_their_input(spark):
+    ids, least = materialize(spark.range(20_000)), 2 * spark.sparkContext.defaultParallelism
+    fixed = {
+        "spark.sql.shuffle.partitions": str(4 * least),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+    def files(task_bytes):
+        stored = materialize_narrow(ids.distinct(), task_bytes)
+        assert stored.count() == 20_000
+        return len(stored.inputFiles())
+
+    with configured(spark, fixed):
+        assert files(input_bytes(ids)) == least
+        assert files(input_bytes(ids) // (2 * least)) == 2 * least
+        assert files(1) == 4 * least
