@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -34,15 +35,16 @@ def output_folder(spark: SparkSession, settings: Settings) -> str:
     return settings.output_dir or scratch_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table that outlives any executor.
 
     This cuts the lineage of iterative jobs and lets several outputs share one result. Later joins
-    also see the table's real size. It is removed when the application ends.
+    also see the table's real size. It is removed when the application ends. The ``options`` are
+    those of the Parquet writer.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.options(**options or {}).parquet(folder)
     file_system, path = resolve(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
