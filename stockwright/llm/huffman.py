@@ -50,7 +50,7 @@ class HuffmanCode:
         """The ids' codes, highest bit first, and the bit offset of every ``interval``-th id."""
         lengths = self.lengths.take(ids)
         if not lengths.all():
-            raise ValueError("an id has no code; the input must not change between two passes")
+            raise ValueError("an id has no code, as it was not among those counted")
         if not len(ids):
             return b"", np.zeros(0, np.int64)
         ends = np.cumsum(lengths, dtype=np.int64)

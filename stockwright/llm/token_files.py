@@ -8,34 +8,27 @@ one left by a lost or repeated task is never read.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.folders import is_complete, list_names, marking_writer, materialize
-from stockwright.llm.batches import as_lists, limit_batches, share, sliced
-from stockwright.llm.huffman import MAX_CODE_BITS, HuffmanCode
+from stockwright.llm.batches import as_lists, limit_batches, share
+from stockwright.llm.huffman import HuffmanCode
 from stockwright.llm.shard_format import ShardFormat
 from stockwright.llm.task_files import Locator, locate, reachable_uri
+from stockwright.llm.token_blocks import Encoder, count_ids, opened, sorted_blocks
 from stockwright.operators.ranking import running_totals
 
-# Makes a list of ids from each value of a column.
-Encoder = Callable[[pa.Array], pa.ListArray]
-
-# This bounds the counts that reach the driver, and the broadcast code at one byte for each id.
-MAX_VOCABULARY = 1 << MAX_CODE_BITS
-
 _BLOCK = "file string, offset long, size long, first_key long, n_docs long, n_tokens long"
 _PLACE = "file", "offset"
-# Counted beside the ids, under an id that none can have.
-_INPUT_BYTES = -1
 _END = 2**63 - 1
 
 
@@ -53,16 +46,16 @@ def write_token_files(
 ) -> DataFrame:
     """Write the documents' ids to a new folder in ascending order of key, and return its index.
 
-    ``column`` holds lists of ids, or whatever ``encoder`` turns into them. One pass counts all ids,
-    which fixes the code. The rows are then sorted by range and coded. An encoder runs in both
-    passes, which costs less than storing its ids. A block holds about ``block_size`` bytes or
-    elements of the column, and a file about ``file_size`` bytes of it. The index has each block's
-    ``file``, ``offset``, ``size``, ``first_key``, ``n_docs``, ``n_tokens`` and ``start``.
+    ``column`` holds lists of ids, or whatever ``encoder`` turns into them. The rows are sorted by
+    range and encoded once, into scratch storage. The counts of all ids then fix the code in which
+    the files are written. A block holds about ``block_size`` bytes or elements of the column, and a
+    file about ``file_size`` bytes of it. The index has each block's ``file``, ``offset``, ``size``,
+    ``first_key``, ``n_docs``, ``n_tokens`` and ``start``.
 
     A null list is stored as an empty one, and null ids are skipped. Null keys come first. Rows with
     equal keys are all stored, in an order fixed by their content. A very long document makes a
     larger block. Other columns are ignored, and an empty table gives an empty index. An id below 0
-    or from ``MAX_VOCABULARY`` on, or more distinct ids than there are codes, is an error.
+    or from 2**24 on, or more distinct ids than there are codes, is an error.
     """
     spark = docs.sparkSession
     uri = reachable_uri(spark, folder, locator)
@@ -70,17 +63,10 @@ def write_token_files(
         raise FileExistsError(f"{folder} is not empty")
     limit_batches(spark)
     rows = docs.select(F.col(column).alias("content"), F.col(key).cast("long").alias("key"))
-    to_ids = share(spark, encoder or _without_nulls)
-
-    counts, input_bytes = _count_ids(rows.select("content"), to_ids, block_size)
-    layout = ShardFormat(HuffmanCode.from_counts(counts, max_code_bits), checkpoint_interval)
-
-    # The last two let even the copies of one row be spread over several files.
-    order = [F.col("key"), F.xxhash64("content"), F.col("origin")]
-    files = max(input_bytes // file_size + 1, spark.sparkContext.defaultParallelism)
-    ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(files, *order)
-    write = partial(_write_file, uri, locator, to_ids, share(spark, layout), block_size)
-    blocks = materialize(ranged.sortWithinPartitions(*order).mapInArrow(write, _BLOCK))
+    waiting = sorted_blocks(rows, encoder, block_size, file_size)
+    code = HuffmanCode.from_counts(count_ids(waiting), max_code_bits)
+    layout = share(spark, ShardFormat(code, checkpoint_interval))
+    blocks = materialize(waiting.mapInArrow(partial(_write_files, uri, locator, layout), _BLOCK))
 
     summed = running_totals(blocks, [], _PLACE, "n_tokens")
     index = summed.select(*blocks.columns, F.col("total_before").alias("start"))
@@ -124,64 +110,26 @@ def read_token_files(
     return dealt.mapInArrow(read, schema).withColumnRenamed("key", key)
 
 
-def _without_nulls(lists: pa.Array) -> pa.ListArray:
-    ids, lengths = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
-    owners = np.repeat(np.arange(len(lists)), lengths)[ids.is_valid().to_numpy(False)]
-    return as_lists(ids.drop_null(), np.bincount(owners, minlength=len(lists)))
-
-
-def _count_ids(rows: DataFrame, to_ids: Broadcast, slice_size: int) -> tuple[np.ndarray, int]:
-    """How often each id occurs in all rows, and the bytes of the column that they come from."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, input_bytes = np.zeros(0, np.int64), 0
-        for batch in batches:
-            input_bytes += batch.nbytes
-            for (content,) in sliced(batch.columns, slice_size):
-                ids = to_ids.value(content).flatten().to_numpy()
-                if ids.min(initial=0) < 0 or ids.max(initial=0) >= MAX_VOCABULARY:
-                    raise ValueError(f"token ids must lie between 0 and {MAX_VOCABULARY - 1}")
-                counts = np.bincount(ids, minlength=len(totals))
-                counts[: len(totals)] += totals
-                totals = counts
-        seen = np.flatnonzero(totals)
-        yield pa.record_batch(
-            {"id": np.append(seen, _INPUT_BYTES), "n": np.append(totals[seen], input_bytes)}
-        )
-
-    found = dict(rows.mapInArrow(count, "id long, n long").groupBy("id").sum("n").collect())
-    input_bytes = found.pop(_INPUT_BYTES, 0)
-    counts = np.zeros(max(found, default=-1) + 1, np.int64)
-    counts[list(found)] = list(found.values())
-    return counts, input_bytes
-
-
-def _write_file(
-    folder: str,
-    locator: Locator,
-    to_ids: Broadcast,
-    layout: Broadcast,
-    block_size: int,
-    batches: Iterator[pa.RecordBatch],
+def _write_files(
+    folder: str, locator: Locator, layout: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    slices = (part for batch in batches for part in sliced(batch.columns[:2], block_size))
-    if (first := next(slices, None)) is None:
-        return
-    # Another attempt at this task may cut its blocks elsewhere, so each has a file of its own.
-    name = f"part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex[:12]}.tok"
+    """Write a file for each unbroken run of a range's blocks, named so that they sort in order."""
     file_system, path = locator(folder)
-    file_system.create_dir(path)
-    blocks = []
-    with file_system.open_output_stream(f"{path}/{name}", compression=None) as file:
-        file.write(layout.value.head())
-        for content, keys in chain([first], slices):
-            lists, offset = to_ids.value(content), file.tell()
-            ids = lists.flatten().to_numpy()
-            size = file.write(layout.value.pack(keys, lists.value_lengths().to_numpy(), ids))
-            blocks.append((offset, size, keys[0].as_py(), len(keys), len(ids)))
-    figures = [pa.array(column, pa.int64()) for column in zip(*blocks)]
     names = [field.split()[0] for field in _BLOCK.split(",")]
-    yield pa.record_batch([pa.array([name] * len(blocks)), *figures], names)
+    runs = groupby(enumerate(opened(batches)), lambda it: (it[1].range, it[1].number - it[0]))
+    for _, run in runs:
+        blocks, entries = map(itemgetter(1), run), []
+        first = next(blocks)
+        # Another attempt at this task may still be running, so each has files of its own.
+        name = f"part-{first.range:08d}-{first.number:08d}-{uuid.uuid4().hex[:12]}.tok"
+        file_system.create_dir(path)
+        with file_system.open_output_stream(f"{path}/{name}", compression=None) as file:
+            file.write(layout.value.head())
+            for *_, keys, lengths, ids in chain([first], blocks):
+                offset, size = file.tell(), file.write(layout.value.pack(keys, lengths, ids))
+                entries.append((offset, size, keys[0].as_py(), len(keys), len(ids)))
+        figures = [pa.array(column, pa.int64()) for column in zip(*entries)]
+        yield pa.record_batch([pa.array([name] * len(entries)), *figures], names)
 
 
 def _read_blocks(

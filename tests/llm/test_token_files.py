@@ -19,6 +19,7 @@ from stockwright.llm.huffman import HuffmanCode
 from stockwright.llm.shard_format import ShardFormat
 from stockwright.llm.text_encoder import TextEncoder
 from stockwright.llm.token_files import read_token_files, write_token_files
+from stockwright.session import configured
 from tests.llm.support import documents, in_order, prose, sample_table, table
 
 IDS = "doc_id long, token_ids array<int>"
@@ -160,6 +161,26 @@ def test_damage_is_noticed_and_stays_inside_its_block(spark, tmp_path):
         write_token_files(docs, str(tmp_path))
 
 
+def test_an_encoder_that_never_repeats_itself_still_gets_a_code_for_every_id(spark, tmp_path):
+    def sampling(texts):
+        return pa.array(np.random.default_rng().integers(0, 1 << 20, (len(texts), 3)).tolist())
+
+    write_token_files(documents(spark, ["a"] * 50), str(tmp_path), "text", sampling)
+    stored = read_token_files(spark, str(tmp_path)).collect()
+    assert [len(it.token_ids) for it in stored] == [3] * 50
+
+
+def test_the_order_holds_when_several_tasks_share_the_blocks_of_one_range(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(n, [n % 300, n // 300] * 4) for n in range(400 * cores)]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        index = write_token_files(table(spark, rows[::-1], IDS), str(tmp_path), block_size=1)
+    ranges = [name.split("-")[1] for (name,) in index.select("file").distinct().collect()]
+    assert len(set(ranges)) < len(ranges)
+    stored = in_order(read_token_files(spark, str(tmp_path)), "start")
+    assert [(it.doc_id, it.token_ids) for it in stored] == rows
+
+
 def test_a_negative_id_stops_the_job_before_anything_is_written(spark, tmp_path):
     with pytest.raises(PythonException, match="must lie between"):
         write_token_files(table(spark, [(1, [-1])], IDS), str(tmp_path))
