@@ -13,6 +13,7 @@ from stockwright.folders import materialize
 from stockwright.operators import item_days
 from stockwright.operators.relational import skew_join
 from stockwright.settings import Settings
+from stockwright.sources.key_ranges import covering_ranges
 from stockwright.sources.schemas import SCHEMAS
 from stockwright.sources.table_sets import Partitions, TableSet
 
@@ -48,11 +49,10 @@ class SalesHistory:
     def lines_of(self, orders: DataFrame) -> DataFrame:
         """The stored lines of the orders with these values of ``order_ref``.
 
-        Files are sorted by reference, and references rise with time. So the range of those wanted
-        lets the scan skip the older orders unread.
+        Files are sorted by reference, and references rise with time. So a few ranges around those
+        wanted let the scan skip the other orders unread, also between an old one and the new.
         """
-        first, last = orders.agg(F.min("order_ref"), F.max("order_ref")).first()
-        in_range = self.lines().where(F.col("order_ref").between(first, last))
+        in_range = self.lines().where(covering_ranges(orders, "order_ref"))
         return skew_join(in_range, orders, "order_ref", "left_semi")
 
     def started(self, so_lines: DataFrame) -> SalesHistory:

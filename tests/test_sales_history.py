@@ -7,6 +7,7 @@ import pytest
 
 from stockwright.operators import demand, item_days, landed
 from stockwright.plans import inventory, landing
+from stockwright.sources.key_ranges import covering_ranges
 from stockwright.sources.reports import Reports
 from stockwright.sources.sales_history import SalesHistory
 from stockwright.sources.tables import read_table
@@ -72,6 +73,8 @@ def test_a_second_day_reads_and_writes_only_the_orders_around_its_export(spark,
     first = history().started(lines(range(4000), 0.1))
     export = lines(range(3900, 4010), 0.7)
     assert scanned_rows(first.lines_of(export.select("order_ref")), "qty") <= 320
+    with_old_orders = first.lines_of(export.union(lines([3, 1500], 1)).select("order_ref"))
+    assert with_old_orders.count() == 102 and scanned_rows(with_old_orders, "qty") <= 3 * 320
     second = history(1).updated(export)
     rewritten = {it for it, version in second.tables.written_in.items() if version == 2}
     assert {it[-6:] for it in rewritten} == {"202406", "202407"}
@@ -84,6 +87,18 @@ def test_a_second_day_reads_and_writes_only_the_orders_around_its_export(spark,
         history(1.25)
 
 
+@pytest.mark.parametrize(
+    "wanted",
+    [[], [None], ["", "a", "a", "é", "😀", None], [chr(0x4E00 + n) for n in range(0, 600, 2)]],
+)
+def test_covering_ranges_pass_every_wanted_key_and_stay_few(spark, wanted):
+    keys = spark.createDataFrame([(it,) for it in wanted], "ref string")
+    is_covered = covering_ranges(keys, "ref", ranges=8)
+    assert rows_of(keys.where(is_covered)) == rows_of(keys.dropna())
+    assert str(is_covered).count(">=") <= 16
+    assert spark.sql("SELECT 'b' AS ref").where(is_covered).isEmpty()
+
+
 def test_a_stopped_update_leaves_the_lines_and_totals_as_they_were(spark, history, monkeypatch):
     history().started(frame(spark, "so_lines", [sold("a", 1)]))
     monkeypatch.setattr(item_days, "combined", lambda totals, _: stopping(totals))
