@@ -6,7 +6,7 @@ columns. A file that cannot be read at all gives one record, numbered 0. No faul
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -86,14 +86,15 @@ def current_files(landed_files: DataFrame, datasets: Iterable[str]) -> DataFrame
     return current.withColumn("file_date", named_date())
 
 
-def day_tables(files: DataFrame, settings: Settings) -> dict[str, DataFrame]:
-    """All ``LANDED_TABLES`` from the day's ``current_files``, and the faults as ``QUARANTINE``."""
+def day_tables(
+    files: DataFrame, settings: Settings, names: Sequence[str] = LANDED_TABLES
+) -> dict[str, DataFrame]:
+    """The named tables from the day's ``current_files``, and their faults as ``QUARANTINE``."""
 
     def read_records(table: str) -> DataFrame:
         return materialize(day_records(files, table, settings))
 
-    parsed = concurrently(files.sparkSession, read_records, LANDED_TABLES)
-    records = dict(zip(LANDED_TABLES, parsed))
+    records = dict(zip(names, concurrently(files.sparkSession, read_records, names)))
     faults = union_all(
         rows.select(F.lit(table).alias("table_name"), *ORIGIN, "problem")
         for table, rows in records.items()

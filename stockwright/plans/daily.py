@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Sequence
@@ -12,9 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.folders import materialize
 from stockwright.functions.numbers import total
-from stockwright.operators import landed
 from stockwright.operators.backorders import FLAGS
 from stockwright.operators.receivables import SEGMENTS
 from stockwright.plans import (
@@ -30,21 +27,23 @@ from stockwright.plans import (
 )
 from stockwright.session import concurrently
 from stockwright.settings import DEFAULTS, Settings
-from stockwright.sources.landed_archive import read_landed_files
+from stockwright.sources.day_load import DayLoad
+from stockwright.sources.pages import SERVICE_NAMES
 from stockwright.sources.reports import Reports
 from stockwright.sources.table_sets import TableSet
-from stockwright.sources.tables import has_table, read_table, read_tables
+from stockwright.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
 
 class DailyJob(NamedTuple):
-    """A job, the column of its result that is totalled, and the dated outputs that it must leave.
+    """A job, the tables that it reads, the column that is totalled and the outputs that it leaves.
 
     If it leaves none, its result is published under its name.
     """
 
     run: Callable[[SparkSession, str, Settings], DataFrame]
+    inputs: tuple[str, ...]
     measure: str
     outputs: tuple[str, ...] = ()
 
@@ -58,59 +57,96 @@ class DailyJob(NamedTuple):
         return f"run_log/{self.name}"
 
 
+_STOCK_TABLES = ("products", "so_lines", "po_lines", "lookups")
+_PAGE_TABLES = ("products", "downloads")
 DAILY_JOBS = (
-    DailyJob(inventory.overstock_report, "qty_to_clear", ("overstock_report", "stock_cover")),
-    DailyJob(inventory.reorder_report, "turn_qty", ("reorder_report",)),
-    DailyJob(inventory.branch_transfers, "qty", ("transfers_to_main", "transfers_to_satellite")),
+    DailyJob(
+        inventory.overstock_report,
+        _STOCK_TABLES,
+        "qty_to_clear",
+        ("overstock_report", "stock_cover"),
+    ),
+    DailyJob(inventory.reorder_report, _STOCK_TABLES, "turn_qty", ("reorder_report",)),
+    DailyJob(
+        inventory.branch_transfers,
+        ("products", "branch_stock", "so_lines", "downloads"),
+        "qty",
+        ("transfers_to_main", "transfers_to_satellite"),
+    ),
     DailyJob(
         backorders.backorder_exceptions,
+        ("sales_orders", "purchase_orders", "product_options"),
         "past_promise",
         ("backorder_exceptions", "open_purchase_orders", "sku_stock")
         + tuple(f"backorder_exceptions_{flag}" for flag in FLAGS),
     ),
-    DailyJob(competitors.market_position, "min_price", ("market_position",)),
+    DailyJob(competitors.market_position, _PAGE_TABLES, "min_price", ("market_position",)),
     DailyJob(
         kits.kit_repricing,
+        ("kits", "products", "lookups"),
         "new_special",
         ("kits_due_special", "kits_regular", "kits_inactive_components", "kit_promo_check"),
     ),
-    DailyJob(pricing.margin_check, "rrc", ("margin_check",)),
-    DailyJob(pricing.wholesale_price_list, "wholesale_price", ("wholesale_price_list",)),
-    DailyJob(catalogue.listing_backlog, "listing_priority", ("listing_backlog",)),
+    DailyJob(pricing.margin_check, ("products",), "rrc", ("margin_check",)),
+    DailyJob(
+        pricing.wholesale_price_list, ("products",), "wholesale_price", ("wholesale_price_list",)
+    ),
+    DailyJob(
+        catalogue.listing_backlog, ("products", "lookups"), "listing_priority", ("listing_backlog",)
+    ),
 )
 MORNING_JOBS = (
     *DAILY_JOBS,
-    DailyJob(orders.on_hold_by_branch, "holding_qty", ("on_hold_by_branch",)),
-    DailyJob(orders.pending_action_lines, "bo_qty"),
+    DailyJob(
+        orders.on_hold_by_branch, ("sales_orders", "lookups"), "holding_qty", ("on_hold_by_branch",)
+    ),
+    DailyJob(orders.pending_action_lines, ("sales_orders",), "bo_qty"),
     DailyJob(
         competitors.competitor_by_url,
+        _PAGE_TABLES,
         "rival_price",
         ("competitor_by_url", "product_offers", "product_page_errors"),
     ),
     DailyJob(
         competitors.competitor_by_sku,
+        _PAGE_TABLES,
         "rival_price",
         ("competitor_by_sku", "campaign_offers", "campaign_page_errors"),
     ),
-    DailyJob(competitors.watchlist_price_check, "rival_price", ("watchlist_price_check",)),
+    DailyJob(
+        competitors.watchlist_price_check, _PAGE_TABLES, "rival_price", ("watchlist_price_check",)
+    ),
     DailyJob(
         suppliers.supplier_availability,
+        ("products", "supplier_feeds", "lookups"),
         "changed",
         ("supplier_availability", "stock_message_changes"),
     ),
     DailyJob(
-        suppliers.vendor_stock_report, "stock_qty", ("vendor_stock_report", "vendor_ambiguous_skus")
+        suppliers.vendor_stock_report,
+        _PAGE_TABLES,
+        "stock_qty",
+        ("vendor_stock_report", "vendor_ambiguous_skus"),
+    ),
+    DailyJob(
+        orders.unpaid_orders,
+        ("order_list", "so_lines", "lookups"),
+        "total_incl",
+        tuple(f"unpaid_orders_{segment}" for segment in SEGMENTS),
+    ),
+    DailyJob(
+        suppliers.recent_receipts,
+        ("po_lines", "products"),
+        "qty",
+        ("recent_receipts", "bad_style_codes"),
     ),
-    DailyJob(orders.unpaid_orders, "total_incl", tuple(f"unpaid_orders_{it}" for it in SEGMENTS)),
-    DailyJob(suppliers.recent_receipts, "qty", ("recent_receipts", "bad_style_codes")),
-)
-DAILY_INPUTS = (
-    "products", "so_lines", "po_lines", "sales_orders", "purchase_orders", "product_options",
-    "branch_stock", "kits", "downloads", "lookups",
 )
+DAILY_INPUTS = tuple(dict.fromkeys(name for job in DAILY_JOBS for name in job.inputs))
 RECORD = "job string, run_order int, row_count bigint, total double, run_id string"
 # The output that holds the id of the day's last redo. A first run has no id.
 _REDO = "run_log/redo"
+# The notes on a day's tables in which their load has left its warnings.
+_PULL_WARNINGS, _FORM_WARNING = "pull_warnings", "form_warning"
 
 
 def daily_run(
@@ -130,7 +166,7 @@ def daily_run(
     if redo:
         reports.store(_REDO, spark.range(1).select(F.lit(uuid.uuid4().hex).alias("run_id")))
     redo_id = _run_id(reports, _REDO) if reports.is_published(_REDO) else None
-    run = _Run(reports, input_dir, settings, redo_id)
+    run = _Run(reports, input_dir, settings, lambda _: redo_id)
     for run_order, job in enumerate(DAILY_JOBS, start=1):
         run.finish(run_order, job)
     records = run.records(DAILY_JOBS)
@@ -145,32 +181,34 @@ def morning_run(
     The input has ``landed_files`` and, unless the vendor's forms are among them, ``downloads`` of
     kind template. All of the day's tables are stored in one commit, and the reports, which run side
     by side, read only that version. Starting again does only what is unfinished. If files have
-    landed since or the settings differ, or with ``redo``, everything is done anew. A missing form
-    or an incomplete pull is warned of, and stops nothing.
+    landed since, only their tables are loaded again, and only the reports that read those are
+    redone. With other settings or with ``redo``, everything is done anew. A missing form or an
+    incomplete pull is warned of, and stops nothing.
     """
     reports = Reports.of(spark, settings)
     tables = _loaded_tables(reports, input_dir, replace(settings, output_dir=reports.root), redo)
-    run = _Run(reports, tables.folder, settings, f"tables-{tables.version}")
+    run = _Run(reports, tables.folder, settings, lambda job: tables.stamp(job.inputs))
     concurrently(spark, lambda numbered: run.finish(*numbered), enumerate(MORNING_JOBS, start=1))
-    for warning in tables.notes["warnings"].splitlines():
-        log.warning(warning)
+    for note in (_PULL_WARNINGS, _FORM_WARNING):
+        for warning in tables.notes[note].splitlines():
+            log.warning(warning)
     return run.records(MORNING_JOBS).select("job", "report_date", "row_count", "total")
 
 
 @dataclass(frozen=True)
 class _Run:
-    """One attempt at a day's reports. A job's record counts only if it bears the ``run_id``."""
+    """One attempt at a day's reports. A job's record counts only if it bears its ``run_id``."""
 
     reports: Reports
     input_dir: str
     settings: Settings
-    run_id: str | None
+    run_id: Callable[[DailyJob], str | None]
 
     def finish(self, run_order: int, job: DailyJob) -> None:
         """Run and record the job, unless that has been done."""
         reports, settings = self.reports, replace(self.settings, output_dir=self.reports.root)
         is_whole = all(map(reports.is_published, (job.record, *(job.outputs or [job.name]))))
-        if is_whole and _run_id(reports, job.record) == self.run_id:
+        if is_whole and _run_id(reports, job.record) == self.run_id(job):
             log.info("%s is already published for %s", job.name, reports.day)
             return
         log.info("running %s for %s", job.name, reports.day)
@@ -180,7 +218,7 @@ class _Run:
             F.lit(run_order).alias("run_order"),
             F.count("*").alias("row_count"),
             total(F.col(job.measure).cast("double")).alias("total"),
-            F.lit(self.run_id).cast("string").alias("run_id"),
+            F.lit(self.run_id(job)).cast("string").alias("run_id"),
         )
         reports.store(job.record, record)
 
@@ -196,31 +234,20 @@ def _run_id(reports: Reports, name: str) -> str | None:
 
 
 def _loaded_tables(reports: Reports, input_dir: str, settings: Settings, redo: bool) -> TableSet:
-    """The day's tables, loaded unless they already come from these files and settings."""
+    """The day's tables. Those that already come from these files and settings stay as they are."""
     spark, stored = reports.spark, reports.input_tables()
-    todays = landed.dated_files(read_landed_files(spark, input_dir), settings.today)
-    files = landed.current_files(todays, (*landed.LANDED_TABLES, *landed.PAGE_DATASETS))
-    forms, sources = None, [settings, _checksum(files, "file_id", "path", "landed_at")]
-    if has_table(spark, input_dir, "downloads"):
-        forms = read_table(spark, input_dir, "downloads").where(F.col("kind") == "template")
-        sources.append(_checksum(forms, "download_id", "body"))
-    source = hashlib.sha256(repr(sources).encode()).hexdigest()
-    if stored.notes.get("source") == source and not redo:
+    load = DayLoad.of(stored, input_dir, settings, redo)
+    if not load.stale:
         return stored
-
-    tables = landed.day_tables(files, settings)
-    listed = materialize(landed.page_list_records(files))
-    downloads = landed.downloads(files, listed, tables["products"], settings, forms)
-    reports.publish_all(landed.page_faults(listed, downloads))
-
-    pages = landing.pull_completeness(spark, input_dir, settings, [settings.as_of])
-    short = pages.where("record_count IS NULL").groupBy("dataset").count().collect()
-    warnings = [f"{count} pages of {name} are wanting; see pull_gaps" for name, count in short]
-    if downloads.where(F.col("kind") == "template").isEmpty():
-        warnings.append("no vendor's form has come, so vendor_stock_report is empty")
-    notes = {"source": source, "warnings": "\n".join(sorted(warnings))}
-    return stored.publish({**tables, "downloads": downloads}, **notes)
-
-
-def _checksum(rows: DataFrame, *columns: str) -> tuple:
-    return tuple(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*columns))).first())
+    tables, notes = load.tables(reports), {**stored.notes, **load.sources}
+    if load.stale & set(SERVICE_NAMES):
+        pages = landing.pull_completeness(spark, input_dir, settings, [settings.as_of])
+        short = sorted(pages.where("record_count IS NULL").groupBy("dataset").count().collect())
+        notes[_PULL_WARNINGS] = "\n".join(
+            f"{count} pages of {name} are wanting; see pull_gaps" for name, count in short
+        )
+    if "downloads" in tables:
+        lacks_form = tables["downloads"].where(F.col("kind") == "template").isEmpty()
+        warning = "no vendor's form has come, so vendor_stock_report is empty"
+        notes[_FORM_WARNING] = warning if lacks_form else ""
+    return stored.publish(tables, **notes)

@@ -65,6 +65,11 @@ class TableSet:
         entries = (it for it in self.written_in if it.partition("/")[0] == f"{name}.parquet")
         return [f"{self._folder_of(self.written_in[entry])}/{entry}" for entry in sorted(entries)]
 
+    def stamp(self, names: Collection[str]) -> str:
+        """A text that changes whenever one of these tables is written again, and only then."""
+        paths = (path for name in sorted(names) for path in self.paths(name))
+        return " ".join(path.removeprefix(f"{self.root}/{_VERSIONS}/") for path in paths)
+
     def read(self, name: str) -> DataFrame:
         """A whole table, with all columns that it was given."""
         return self.spark.read.parquet(*self.paths(name), recursiveFileLookup=True)

@@ -12,6 +12,7 @@ from stockwright.operators import landed
 from stockwright.plans import daily, landing
 from stockwright.plans.expected import expected_sql
 from stockwright.sources import table_sets
+from stockwright.sources import tables as table_reading
 from stockwright.sources.landed_archive import read_landed_files
 from stockwright.sources.reports import Reports
 from stockwright.sources.table_sets import Partitions, TableSet
@@ -137,6 +138,56 @@ def test_the_morning_run_resumes_warns_and_takes_in_late_files(
     assert len(report_lines(root, wholesale.name)) == 1 and "form" not in caplog.text
 
 
+def test_a_late_page_reloads_only_its_table_and_redoes_only_its_reports(
+    spark, inputs, settings, monkeypatch, caplog
+):
+    wholesale, pending = (daily.MORNING_JOBS[number] for number in (7, 10))
+    monkeypatch.setattr(daily, "MORNING_JOBS", (wholesale, pending))
+    monkeypatch.setattr(landed, "LANDED_TABLES", ("products", "sales_orders"))
+    files = [export_of(1, "products", {"code": "a", "wholesale_price": 5}, {"soh": "junk"})]
+
+    def after_landing(dataset, path, body):
+        files.append(landing_of(len(files) + 1, dataset, path, body))
+        caplog.clear()
+        with caplog.at_level(logging.INFO, daily.log.name):
+            totals = daily.morning_run(spark, inputs(landed_files=files), settings)
+        assert by_key(totals, "job", "total") == {wholesale.name: 5, pending.name: 0}
+        tables = Reports.of(spark, settings).input_tables()
+        written = (it for it, version in tables.written_in.items() if version == tables.version)
+        return (
+            sorted(Path(it).stem for it in written),
+            sorted(re.findall(r"running (\w+)", caplog.text)),
+            [name for (name,) in rows_of(tables.read(landed.QUARANTINE), "table_name")],
+            "sales_orders are wanting" in caplog.text,
+        )
+
+    page = "sales_orders", "exports/0/sales_orders-01-07-2024.json"
+    assert after_landing(*page, "[{")[1:] == (
+        [pending.name, wholesale.name], ["products", "sales_orders"], True
+    )
+    assert after_landing("sheet_page", "sheet", "<table></table>") == (
+        ["downloads"], [], ["products", "sales_orders"], True
+    )
+    assert after_landing(*page, "[]") == (
+        ["quarantine", "sales_orders"], [pending.name], ["products"], False
+    )
+
+
+@pytest.mark.parametrize("job", daily.MORNING_JOBS, ids=lambda job: job.name)
+def test_a_morning_job_reads_just_the_tables_that_it_names(
+    spark, inputs, settings, monkeypatch, job
+):
+    read, checked = set(), table_reading._checked
+
+    def noting(tables, name):
+        read.add(name)
+        return checked(tables, name)
+
+    monkeypatch.setattr(table_reading, "_checked", noting)
+    job.run(spark, inputs(), settings)
+    assert read == set(job.inputs)
+
+
 def test_with_thirty_days_archived_a_days_load_opens_only_its_own_texts(spark, inputs, settings):
     def delivery(age):
         day, page = f"{ago(age):%d-%m-%Y}", landing_of(100 + age, "sheet_page", "s", str(age), age)
