@@ -173,7 +173,7 @@ def test_an_encoder_that_never_repeats_itself_still_gets_a_code_for_every_id(spa
 def test_the_order_holds_when_several_tasks_share_the_blocks_of_one_range(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     rows = [(n, [n % 300, n // 300] * 4) for n in range(400 * cores)]
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "6000"}):
         index = write_token_files(table(spark, rows[::-1], IDS), str(tmp_path), block_size=1)
     ranges = [name.split("-")[1] for (name,) in index.select("file").distinct().collect()]
     assert len(set(ranges)) < len(ranges)
