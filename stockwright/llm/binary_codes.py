@@ -70,23 +70,6 @@ class Quantizer:
         return np.maximum(1 / codes["factor"][:, cube] ** 2 - 1, 0) / (self.bits - 1)
 
 
-def common_offset(units: np.ndarray, cosine: float) -> tuple[np.ndarray, float]:
-    """The part that nearly all vectors have in common, and what is left of that cosine without it.
-
-    Many models put all vectors in one narrow cone, from which they would choose the same cells. A
-    crowd that leaves over a hundredth of the vectors outside gives no offset. Nor does a cone so
-    narrow that similar pairs would seem strangers without it.
-    """
-    mean = units.mean(axis=0)
-    axis = mean / (np.linalg.norm(mean) or 1)
-    offset = axis * max(np.quantile(units @ axis, 0.01), 0)
-    # A pair keeps its distance, which is a wider angle the nearer it lies to the offset.
-    near = np.quantile(((units - offset) ** 2).sum(axis=1), 0.1)
-    if not offset.any() or near <= 2 * (1 - cosine):
-        return np.zeros_like(offset), cosine
-    return offset, 1 - (1 - cosine) / min(near, 1)
-
-
 def nearest_cells(units: np.ndarray, cells: int, probes: int, seed: int) -> np.ndarray:
     """For each vector, the ``probes`` of ``cells`` random directions along which it reaches most.
 

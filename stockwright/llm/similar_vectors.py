@@ -16,15 +16,10 @@ from pyspark.sql import functions as F
 from stockwright.folders import materialize
 from stockwright.llm import tiles
 from stockwright.llm.batches import annotate, as_lists
-from stockwright.llm.binary_codes import (
-    Quantizer,
-    common_offset,
-    nearest_cells,
-    probes_needed,
-    unit_vectors,
-)
+from stockwright.llm.binary_codes import Quantizer, nearest_cells, probes_needed, unit_vectors
 from stockwright.llm.components import label_components, least_reachable, with_roots
 from stockwright.llm.learning import bounded_sample
+from stockwright.llm.spreading import LEAST_SAMPLE, Spreader, fit_spreader
 from stockwright.operators.relational import filter_by_keys, skew_join
 
 # Finding a vector's cells costs their number, and searching them the rows over that number.
@@ -32,8 +27,6 @@ _CELLS_PER_ROOT_OF_ROWS = 16
 # Room for rounding in the single-precision estimates.
 _ROUNDING = 1e-4
 _NUMBERS_AT_A_TIME = 1 << 20
-# Fewer sampled vectors of one length say too little about the rest to fit an offset.
-_LEAST_SAMPLE = 200
 _ENCODED = "entry binary, cells array<int>"
 _PLACE = ["group", "left_block", "right_block", "block", "id"]
 
@@ -60,8 +53,8 @@ def find_similar_vectors(
     1. Equal vectors are reduced to one binary code, stored with its correction factors.
     2. Each code goes to a few cells: enough that only about ``miss_rate`` of the pairs right at the
        threshold share none. The number of cells grows with the root of the number of vectors.
-       If a sample of at most ``max_sample`` vectors has a ``common_offset``, cells are chosen
-       without it, and are enough for at least ``min_recall`` of those pairs.
+       If a sample of at most ``max_sample`` vectors lies in narrow cones, cells are chosen without
+       the cones' axes, and are enough for about ``min_recall`` of those pairs.
     3. In a cell, the codes alone give an estimate of each cosine. A pair is in doubt if that is
        within ``standard_errors`` of the threshold, and only in the first cell that it shares.
     4. The vectors of those pairs are fetched, and their cosines computed exactly.
@@ -83,11 +76,12 @@ def find_similar_vectors(
         (F.col(within) if within else F.lit("")).cast("string").alias("label"),
     ).withColumn("digest", _digest_if_comparable())
     cells = _CELLS_PER_ROOT_OF_ROWS * (math.isqrt(embeddings.count()) + 1)
-    offsets, probes = {}, probes_needed(cells, threshold, miss_rate)
+    spreaders, probes = {}, probes_needed(cells, threshold, miss_rate)
     for units in _sampled_units(rows, max_sample):
-        offsets[units.shape[1]], cosine = common_offset(units, threshold)
-        probes = max(probes, probes_needed(cells, cosine, 1 - min_recall))
-    search = _Search(threshold, standard_errors, cells, probes, seed, offsets)
+        if spreader := fit_spreader(units, threshold):
+            spreaders[units.shape[1]], cosine = spreader, spreader.cosine_after(threshold)
+            probes = max(probes, probes_needed(cells, cosine, 1 - min_recall))
+    search = _Search(threshold, standard_errors, cells, probes, seed, spreaders)
 
     codes = materialize(_distinct_codes(rows, search))
     doubtful = materialize(_places_in_doubt(codes, search, block_size))
@@ -114,7 +108,7 @@ def _sampled_units(rows: DataFrame, size: int) -> Iterator[np.ndarray]:
     sampled = bounded_sample(rows.drop("digest"), size, "key", "label", "vector")
     vectors = sampled.where(_digest_if_comparable().isNotNull()).toArrow()["vector"]
     lengths = pc.list_value_length(vectors).to_numpy()
-    for length in np.flatnonzero(np.bincount(lengths) >= _LEAST_SAMPLE):
+    for length in np.flatnonzero(np.bincount(lengths) >= LEAST_SAMPLE):
         yield _as_units(vectors.filter(lengths == length).combine_chunks())
 
 
@@ -167,8 +161,8 @@ class _Search:
     cells: int
     probes: int
     seed: int
-    # By the length of the vectors, what is taken from them before they choose cells.
-    offsets: dict[int, np.ndarray]
+    # By the length of the vectors, what spreads them before they choose cells.
+    spreaders: dict[int, Spreader]
     quantizers: dict[int, Quantizer] = field(default_factory=dict)
 
     def encode(self, vectors: pa.ListArray) -> tuple:
@@ -179,8 +173,8 @@ class _Search:
         for length in np.unique(lengths).tolist():
             rows = np.flatnonzero(lengths == length)
             units = _as_units(vectors.take(rows))
-            centred = units - self.offsets.get(length, 0)
-            cells[rows] = nearest_cells(centred, self.cells, self.probes, self.seed)
+            spread = self.spreaders[length](units) if length in self.spreaders else units
+            cells[rows] = nearest_cells(spread, self.cells, self.probes, self.seed)
             entries = np.empty(len(rows), self._entry_type(length))
             entries["code"], entries["cells"] = self._quantizer(length).encode(units), cells[rows]
             packed[rows] = np.fromiter((entry.tobytes() for entry in entries), object)

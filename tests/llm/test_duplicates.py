@@ -12,16 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright.llm import jobs, tiles
-from stockwright.llm.binary_codes import (
-    Quantizer,
-    common_offset,
-    nearest_cells,
-    probes_needed,
-    unit_vectors,
-)
+from stockwright.llm.binary_codes import Quantizer, nearest_cells, probes_needed, unit_vectors
 from stockwright.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from stockwright.llm.odd_sketches import Sketcher
 from stockwright.llm.similar_vectors import find_similar_vectors
+from stockwright.llm.spreading import fit_spreader
 from stockwright.operators import relational
 from tests.llm.support import documents, in_order, prose, sample_table, table
 from tests.support import rows_of, sample
@@ -224,13 +219,37 @@ def test_cells_divide_vectors_that_all_lie_in_one_cone(mean_cosine):
     # Each twin is at a cosine of 0.93 and just as deep in the cone, which is the hardest case.
     twins, radius = units.copy(), (1 - mean_cosine) ** 0.5
     twins[:, 1:] = radius * at_cosine(random, units[:, 1:] / radius, 1 - 0.07 / radius**2)
-    offset, cosine = common_offset(units, 0.93)
-    probes = probes_needed(cells, cosine, 0.03)
-    left, right = (nearest_cells(it - offset, cells, probes, 0) for it in (units, twins))
+    spreader = fit_spreader(units, 0.93)
+    probes = probes_needed(cells, spreader.cosine_after(0.93), 0.03)
+    left, right = (nearest_cells(spreader(it), cells, probes, 0) for it in (units, twins))
     assert (left[:, :, None] == right[:, None]).any(axis=(1, 2)).mean() > 0.93
     assert (left[:, :, None] == right[::-1, None]).any(axis=(1, 2)).mean() < 0.05
 
 
+@pytest.mark.parametrize(("topics", "dimensions"), [(2, 64), (5, 768), (60, 768)])
+def test_cells_divide_each_of_several_cones_and_keep_pairs_at_any_depth(topics, dimensions):
+    random, cells = np.random.default_rng(topics), 16_000
+    axes = unit_vectors(random.normal(size=(topics, dimensions)))[np.arange(1500) % topics]
+    fitted, units, strangers = (at_cosine(random, axes, 0.7**0.5) for _ in range(3))
+    spreader = fit_spreader(fitted, 0.93)
+    probes = probes_needed(cells, spreader.cosine_after(0.93), 0.03)
+
+    def share_that_meets(*sides):
+        left, right = (nearest_cells(spreader(it), cells, probes, 0) for it in sides)
+        return (left[:, :, None] == right[:, None]).any(axis=(1, 2)).mean()
+
+    assert len(spreader.axes) == topics and share_that_meets(units, strangers) < 0.05
+    for vectors in (units, at_cosine(random, axes, random.uniform(0.8, 1, (1500, 1)))):
+        assert share_that_meets(vectors, at_cosine(random, vectors, 0.93)) > 0.93
+
+
+def test_even_vectors_and_crowds_of_near_copies_are_not_spread():
+    random = np.random.default_rng(6)
+    even = unit_vectors(random.normal(size=(1000, 64)))
+    crowd = at_cosine(random, even[[0] * 500], 0.98)
+    assert not any(fit_spreader(it, 0.93) for it in (even, crowd, np.vstack([crowd, even])))
+
+
 def test_links_inside_a_cone_are_found(spark):
     random = np.random.default_rng(5)
     units = cone(random, 600, 256, 0.7)
