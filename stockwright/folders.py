@@ -35,16 +35,18 @@ def output_folder(spark: SparkSession, settings: Settings) -> str:
     return settings.output_dir or scratch_folder(spark, "output")
 
 
-def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, options: Mapping[str, object] | None = None, divided_by: str | None = None
+) -> DataFrame:
     """Compute the rows once, into a scratch table that outlives any executor.
 
     This cuts the lineage of iterative jobs and lets several outputs share one result. Later joins
     also see the table's real size. It is removed when the application ends. The ``options`` are
-    those of the Parquet writer.
+    those of the Parquet writer. A column that the table is ``divided_by`` may come back last.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.options(**options or {}).parquet(folder)
+    rows.write.options(**options or {}).parquet(folder, partitionBy=divided_by)
     file_system, path = resolve(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -24,6 +24,7 @@ from stockwright.operators.tabular import CSV_FILE, json_records, table_records
 from stockwright.session import concurrently
 from stockwright.settings import Settings
 from stockwright.sources import exports, pages
+from stockwright.sources.long_texts import staged
 from stockwright.sources.schemas import REQUIRED, SCHEMAS, UNIQUE
 
 ORIGIN = ("file_id", "path", "landed_at", "record_no")
@@ -90,6 +91,7 @@ def day_tables(
     files: DataFrame, settings: Settings, names: Sequence[str] = LANDED_TABLES
 ) -> dict[str, DataFrame]:
     """The named tables from the day's ``current_files``, and their faults as ``QUARANTINE``."""
+    files = staged(files.where(F.col("dataset").isin(*names)))
 
     def read_records(table: str) -> DataFrame:
         return materialize(day_records(files, table, settings))

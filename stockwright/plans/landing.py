@@ -23,6 +23,7 @@ from stockwright.settings import DEFAULTS, Settings
 from stockwright.sources.exports import FEED_COLUMNS
 from stockwright.sources.landed_archive import archive, read_landed_files, unarchived
 from stockwright.sources.landing_folder import read_landing_folder
+from stockwright.sources.long_texts import staged
 from stockwright.sources.reports import Reports, replace_files
 from stockwright.sources.sales_history import SalesHistory
 from stockwright.sources.tables import has_table, read_table
@@ -132,7 +133,7 @@ def supplier_feed_load(
     Both are divided by feed date. A file that lands again replaces its own rows and no others.
     """
     files = landed.current_files(read_landed_files(spark, input_dir), ["supplier_feeds"])
-    records = materialize(landed.feed_records(files, settings))
+    records = materialize(landed.feed_records(staged(files), settings))
     root, is_good = output_folder(spark, settings), F.isnull("problem")
     outputs = {
         f"{root}/supplier_feeds": records.where(is_good).drop("problem"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stockwright.folders import list_names, materialize
 from stockwright.operators.landed import FILED_ON, named_date
 from stockwright.operators.relational import filter_by_keys
+from stockwright.sources.long_texts import SMALL_ROW_GROUPS, small_batches
 from stockwright.sources.schemas import SCHEMAS
 from stockwright.sources.tables import read_table
 
@@ -43,7 +44,8 @@ def archive(files: DataFrame, folder: str) -> DataFrame:
     new = filter_by_keys(files, unarchived(files, folder).select("file_id"))
     filed = new.withColumn(FILED_ON, F.coalesce(named_date(), F.col("landed_at").cast("date")))
     writer = filed.hint("rebalance", "dataset", FILED_ON).write.partitionBy("dataset", FILED_ON)
-    writer.parquet(f"{folder}/{_TABLE}.parquet", mode="append")
+    with small_batches(files.sparkSession):
+        writer.options(**SMALL_ROW_GROUPS).parquet(f"{folder}/{_TABLE}.parquet", mode="append")
     return _read_archive(files.sparkSession, folder)
 
 
