@@ -111,7 +111,7 @@ def item_day_sales_update(
     """
     reports = Reports.of(spark, settings)
     before = SalesHistory.open(spark, f"{reports.root}/sales_history", settings)
-    files = _todays_files(spark, input_dir, ["so_lines"], settings)
+    files = staged(_todays_files(spark, input_dir, ["so_lines"], settings))
     export = landed.table_rows(landed.day_records(files, "so_lines", settings), "so_lines")
     if not before.exists():
         before = before.started(read_table(spark, input_dir, "so_lines"))

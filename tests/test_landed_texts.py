@@ -13,7 +13,7 @@ from stockwright.operators import landed
 from stockwright.plans import landing
 from stockwright.sources.long_texts import TEXTS_PER_BATCH, staged
 from stockwright.sources.tables import read_table
-from tests.support import export_of, landing_of, plan_of, rows_of
+from tests.support import export_of, landing_of, plan_of, rows_of, sold
 
 BATCH_SIZE = "spark.sql.parquet.columnarReaderBatchSize"
 
@@ -55,3 +55,11 @@ def test_a_load_reads_the_texts_once_in_small_batches(spark, inputs, settings, m
     with text_scans(spark) as sizes:
         job(spark, folder, settings)
     assert sizes == [TEXTS_PER_BATCH]
+
+
+def test_the_sales_update_reads_its_export_in_small_batches(spark, inputs, settings):
+    folder = inputs(so_lines=[sold("a", 1)], landed_files=[export_of(1, "so_lines", sold("a", 3))])
+    with text_scans(spark) as sizes:
+        totals = landing.item_day_sales_update(spark, folder, settings)
+    assert sizes == [TEXTS_PER_BATCH]
+    assert rows_of(totals, "item_code", "old_units", "new_units") == [("a", 1, 3)]
