@@ -19,6 +19,7 @@ from stockwright.functions.dates import moment
 from stockwright.operators.landed import dated_files
 from stockwright.operators.relational import union_all
 from stockwright.sources.exports import FILE_DATE
+from stockwright.sources.long_texts import staged
 from stockwright.sources.pages import SERVICE_NAMES
 
 PAGES_PER_PULL = 10_000
@@ -75,7 +76,7 @@ def _landings(landed_files: DataFrame, day: date) -> DataFrame:
     """Every landing of a page. Its ``record_count`` is null if it is broken."""
     number = F.regexp_extract("path", r"\Aexports/([0-9]{1,9})/", 1).try_cast("int")
     files = dated_files(landed_files.where(F.col("dataset").isin(*SERVICE_NAMES)), day)
-    return files.where(number.isNotNull() & (F.col("path") == _path(number, day))).select(
+    return staged(files.where(number.isNotNull() & (F.col("path") == _path(number, day)))).select(
         "dataset",
         F.floor(number / PAGES_PER_PULL).cast("int").alias("pull_no"),
         (number % PAGES_PER_PULL).alias("page_no"),

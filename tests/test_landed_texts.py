@@ -63,3 +63,11 @@ def test_the_sales_update_reads_its_export_in_small_batches(spark, inputs, setti
         totals = landing.item_day_sales_update(spark, folder, settings)
     assert sizes == [TEXTS_PER_BATCH]
     assert rows_of(totals, "item_code", "old_units", "new_units") == [("a", 1, 3)]
+
+
+def test_the_check_of_pulls_reads_the_pages_in_small_batches(spark, inputs, settings):
+    folder = inputs(landed_files=[landing_of(1, "kits", "exports/0/kits-01-07-2024.json", "[]")])
+    with text_scans(spark) as sizes:
+        states = landing.pull_completeness(spark, folder, settings, [settings.as_of])
+    assert sizes == [TEXTS_PER_BATCH]
+    assert rows_of(states.where("pull_complete"), "dataset", "state") == [("kits", "end")]
