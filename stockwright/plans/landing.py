@@ -68,7 +68,7 @@ def landed_pages_load(
     tables = reports.input_tables()
     has_catalogue = has_table(spark, input_dir, "products") or not tables.version
     products = read_table(spark, input_dir if has_catalogue else tables.folder, "products")
-    files = _todays_files(spark, input_dir, landed.PAGE_DATASETS, settings)
+    files = staged(_todays_files(spark, input_dir, landed.PAGE_DATASETS, settings))
     listed = materialize(landed.page_list_records(files))
     downloads = landed.downloads(files, listed, products, settings)
     stored = tables.publish({"downloads": downloads}).read("downloads")

@@ -16,6 +16,7 @@ from stockwright.folders import materialize
 from stockwright.operators import landed
 from stockwright.settings import Settings
 from stockwright.sources.landed_archive import read_landed_files
+from stockwright.sources.long_texts import staged
 from stockwright.sources.reports import Reports
 from stockwright.sources.table_sets import TableSet
 from stockwright.sources.tables import has_table, read_table
@@ -65,8 +66,9 @@ class DayLoad:
                 tables[landed.QUARANTINE] = tables[landed.QUARANTINE].unionByName(others)
         if "downloads" in self.stale:
             products = tables["products"] if "products" in tables else self.stored.read("products")
-            listed = materialize(landed.page_list_records(self.files))
-            downloads = landed.downloads(self.files, listed, products, self.settings, self.forms)
+            pages = staged(self.files.where(F.col("dataset").isin(*landed.PAGE_DATASETS)))
+            listed = materialize(landed.page_list_records(pages))
+            downloads = landed.downloads(pages, listed, products, self.settings, self.forms)
             reports.publish_all(landed.page_faults(listed, downloads))
             tables["downloads"] = downloads
         return tables

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from stockwright.operators import landed
-from stockwright.plans import landing
+from stockwright.plans import daily, landing
 from stockwright.sources.long_texts import TEXTS_PER_BATCH, staged
 from stockwright.sources.tables import read_table
 from tests.support import export_of, landing_of, plan_of, rows_of, sold
@@ -71,3 +71,17 @@ def test_the_check_of_pulls_reads_the_pages_in_small_batches(spark, inputs, sett
         states = landing.pull_completeness(spark, folder, settings, [settings.as_of])
     assert sizes == [TEXTS_PER_BATCH]
     assert rows_of(states.where("pull_complete"), "dataset", "state") == [("kits", "end")]
+
+
+@pytest.mark.parametrize("job, passes", [(daily.morning_run, 3), (landing.landed_pages_load, 1)])
+def test_tables_pages_and_pulls_each_take_one_pass_in_small_batches(
+    spark, inputs, settings, monkeypatch, job, passes
+):
+    monkeypatch.setattr(daily, "MORNING_JOBS", daily.MORNING_JOBS[7:8])
+    monkeypatch.setattr(landed, "LANDED_TABLES", ("products", "branch_stock"))
+    files = [export_of(1, "products", {"code": "a"}), landing_of(2, "sheet_page", "s", "<p>")]
+    with text_scans(spark) as sizes:
+        job(spark, inputs(landed_files=files), settings)
+    assert sizes == [TEXTS_PER_BATCH] * passes
+    stored = read_table(spark, f"{settings.output_dir}/tables/{settings.today}", "downloads")
+    assert rows_of(stored, "kind", "body") == [("sheet", "<p>")]
