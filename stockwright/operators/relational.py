@@ -7,8 +7,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
-from stockwright.functions.columns import ColumnOrName, key_hash, unused_name
+from stockwright.functions.columns import ColumnOrName, any_of, key_hash, unused_name
 from stockwright.operators.salting import salted_join
 
 # So many ids or digests make a hash table of at most about 100 MB.
@@ -24,7 +25,8 @@ def skew_join(
     downstream relies on the join's partitioning. A join to per-key totals, or one followed by
     grouping on its key, fails that test and leaves the hot key to one task. Joining on the key's
     hash as well gives the join a partitioning of its own. A side that Spark measures as small is
-    still broadcast, and then this costs nothing.
+    still broadcast, and then this costs nothing. Rows with a null key, which a left or anti join
+    keeps, are dealt out over all tasks from the start.
 
     Where Spark's handling of skew is turned off, this is a ``salted_join``.
     """
@@ -32,7 +34,8 @@ def skew_join(
         return salted_join(rows, other, on, how)
     keys = [on] if isinstance(on, str) else list(on)
     hashed, name = key_hash(keys, rows, other), unused_name(rows, "_key_hash")
-    left, right = (side.withColumn(name, hashed) for side in (rows, other))
+    dealt = _spreading_nulls(hashed, rows, keys) if how in ("left", "left_anti") else hashed
+    left, right = rows.withColumn(name, dealt), other.withColumn(name, hashed)
     return left.join(right, [*keys, name], how).drop(name)
 
 
@@ -58,6 +61,20 @@ def repeat_rows(rows: DataFrame, times: str, share: int = 1000) -> DataFrame:
     return shares.withColumn("_copy", F.explode(copies)).drop(times, "_first", "_copy")
 
 
+def _spreading_nulls(hashed: Column, rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The keys' hash or, where one is null and matches nothing anyway, that of the row's id.
+
+    The first other text or whole number stands for the id. Hashing the whole row instead would keep
+    the scan from skipping unused columns.
+    """
+    plain = (it.name for it in rows.schema if isinstance(it.dataType, (IntegralType, StringType)))
+    row_id = next((it for it in plain if it not in keys and rows.columns.count(it) == 1), None)
+    if row_id is None:
+        return hashed
+    quoted = row_id.replace("`", "``")
+    return F.when(any_of(map(F.isnull, keys)), F.xxhash64(f"`{quoted}`")).otherwise(hashed)
+
+
 def _spark_splits_skew(spark: SparkSession) -> bool:
     switches = "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"
     return all(spark.conf.get(switch).lower() == "true" for switch in switches)

@@ -75,6 +75,16 @@ def test_a_heavy_key_is_split_when_the_other_side_turns_out_empty(spark, join):
         assert largest_share(join(hot(spark), nothing, "key", "left")) < 0.15
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_rows_without_a_key_are_dealt_out_and_match_nothing(spark, how):
+    rows = spark.range(5000).selectExpr("string(id) AS code", "IF(id % 5 = 0, id, NULL) AS key")
+    other = spark.range(2500).selectExpr("nullif(id, 0) AS key", "id AS fact")
+    with configured(spark, NO_BROADCAST):
+        joined = skew_join(rows, other, "key", how)
+        assert largest_share(joined) < 0.15
+        assert rows_of(joined) == rows_of(rows.join(other, "key", how))
+
+
 def test_the_right_side_of_a_left_join_is_split(spark):
     with configured(spark, NOT_ADAPTIVE):
         joined = salted_join(spark.range(60_000).toDF("key"), hot(spark), "key", "left")
