@@ -27,8 +27,9 @@ _ORIGIN = "fetched_at timestamp_ntz, download_id bigint, record_no int"
 def sales_lines_table(spark: SparkSession, folder: str) -> StoredTable:
     """Sales order lines, each with the date of the export that supplied it."""
     schema = SCHEMAS["so_lines"] + ", export_date date"
-    # Exports overlap heavily, so few of them are left to pile up.
-    return StoredTable(spark, folder, schema, ("order_ref",), compact_after=3)
+    # Exports overlap heavily, so few of them are left to pile up. Each has orders for every bucket
+    # and the table is read whole, so more buckets would only cost a shuffle of all lines.
+    return StoredTable(spark, folder, schema, ("order_ref",), compact_after=3, max_buckets=1)
 
 
 def merge_sales_export(table: StoredTable, export: DataFrame, export_date: date) -> None:

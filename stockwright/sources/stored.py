@@ -61,6 +61,8 @@ class StoredTable:
     bucket_by: tuple[str, ...] = ()
     # A bucket is folded into one write once it is spread over more than this many.
     compact_after: int = 24
+    # With a single bucket, rows are written where they are, without a shuffle or a sort.
+    max_buckets: int = MAX_BUCKETS
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -106,16 +108,17 @@ class StoredTable:
     def _bucket(self, buckets: int) -> Column:
         types = self._struct()
         columns = (F.col(name).cast(types[name].dataType) for name in self.bucket_by or self.key)
-        return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+        return F.pmod(F.xxhash64(*columns), F.lit(buckets)) if buckets > 1 else F.lit(0)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         commits, cores = self._started(), self.spark.sparkContext.defaultParallelism
         number = commits[-1].number + 1 if commits else 1
-        buckets = commits[0].buckets if commits else min(cores, MAX_BUCKETS)
+        buckets = commits[0].buckets if commits else min(cores, self.max_buckets)
         stored = rows.to(self._struct().add("_deleted", "boolean")).withColumns(
             {"_commit": F.lit(number), _BUCKET: self._bucket(buckets)}
         )
-        writer = marking_writer(stored.hint("rebalance", _BUCKET)).partitionBy(_BUCKET)
+        dealt = stored.hint("rebalance", _BUCKET) if buckets > 1 else stored
+        writer = marking_writer(dealt).partitionBy(_BUCKET)
         writer.parquet(f"{self.folder}/{number:08d}-{kind}{buckets}-{label}")
 
     def _merged(self, layers: list[_Layer], matching: DataFrame | None = None) -> DataFrame:
