@@ -16,6 +16,8 @@ from stockwright.operators.relational import skew_join
 from stockwright.settings import Settings
 
 WEEK = 7
+# A task works out the reviews of items with about so many sales lines between them.
+LINES_PER_TASK = 150_000
 
 
 def reorder_backtest(
@@ -49,16 +51,19 @@ def _reviews(so_lines: DataFrame, settings: Settings) -> DataFrame:
     """Per ``code``, a map from a review's number to the sales rate then and the demand after."""
     weeks, qty = settings.backtest_weeks, F.col("qty")
     first_review = F.lit(settings.days_ago(WEEK * weeks).date())
-    per_day = (
-        demand.recent_lines(so_lines, settings, WEEK * weeks + demand.HISTORY_DAYS)
-        .groupBy("item_code", F.datediff(item_days.sales_day(settings), first_review).alias("day"))
-        .agg(F.sum(qty).alias("qty"), total(qty, qty > 0).alias("sold"))
+    lines = demand.recent_lines(so_lines, settings, WEEK * weeks + demand.HISTORY_DAYS)
+    day = F.datediff(item_days.sales_day(settings), first_review).alias("day")
+    per_day = lines.groupBy("item_code", day).agg(
+        F.sum(qty).alias("qty"), total(qty, qty > 0).alias("sold")
     )
+    # Spark would size the tasks by the days that they read, not the many reviews made of each.
+    cores = so_lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, lines.count() // LINES_PER_TASK)
     # A day is demand for the review before it, and history for those of the next 180 days.
     age, earliest = F.col("review") * WEEK - F.col("day"), F.floor((F.col("day") - 1) / WEEK)
     concerned = F.sequence(earliest, F.floor((F.col("day") + demand.HISTORY_DAYS) / WEEK))
     per_review = (
-        per_day.repartition("item_code")
+        per_day.repartition(tasks, "item_code")
         .withColumn("review", F.explode(concerned.cast("array<int>")))
         .where(F.col("review").between(0, weeks - 1))
         .groupBy("item_code", "review")
